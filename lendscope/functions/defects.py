@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendscope.functions.sql_text import literal
+
 
 class Rule(NamedTuple):
     """A row for which ``broken`` is true is rejected for ``reason``, blaming ``bad_field`` if given."""
@@ -16,8 +18,10 @@ class Rule(NamedTuple):
 
     def defect(self) -> Column:
         """The struct that reports this rule."""
-        bad_field = F.lit(None).cast("string") if self.bad_field is None else F.lit(self.bad_field)
-        return F.struct(F.lit(self.reason).alias("reason"), bad_field.alias("bad_field"))
+        if isinstance(self.bad_field, Column):
+            return F.struct(F.lit(self.reason).alias("reason"), self.bad_field.alias("bad_field"))
+        bad_field = "string(NULL)" if self.bad_field is None else literal(self.bad_field)
+        return F.expr(f"struct({literal(self.reason)} AS reason, {bad_field} AS bad_field)")
 
 
 def first_defect(rules: Sequence[Rule]) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 
 from lendscope.functions.defects import Rule, first_defect
 from lendscope.functions.numeric import finite
+from lendscope.functions.sql_text import constant
 from lendscope.schema import BIGINT, DOUBLE, INT, TEXT
 
 CSV_OPTIONS = {
@@ -87,9 +88,9 @@ def split_fields(line: Column) -> Column:
 
 
 def _first_misfit(line: Column, schema: StructType) -> Column:
-    declared = F.lit([TYPE_LADDER.index(field.dataType) for field in schema])
+    declared = constant(TYPE_LADDER.index(field.dataType) for field in schema)
     misfits = F.zip_with(split_fields(line), declared, lambda text, widest: narrowest_type(text) > widest)
-    return F.get(F.lit(schema.names), (F.array_position(misfits, True) - 1).cast("int"))
+    return F.get(constant(schema.names), (F.array_position(misfits, True) - 1).cast("int"))
 
 
 def _ordinary_line_pattern(schema: StructType) -> str:

@@ -1,4 +1,9 @@
-"""What is derived from the fields of a single loan, and the rules that make it usable for the model."""
+"""What is derived from the fields of a single loan, and the rules that make it usable for the model.
+
+The larger expressions are built once per process, since building them takes thousands of JVM calls.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +35,7 @@ def age() -> Column:
     return F.col("days_birth") / -DAYS_PER_YEAR + 0.0
 
 
+@cache
 def age_bucket() -> Column:
     """0 to 3 for the fixed age bands; null for a missing or impossible age."""
     return bucket(age(), AGE_EDGES)
@@ -52,6 +58,7 @@ def _cleaned(field: str) -> Column:
     return F.col(field)
 
 
+@cache
 def ratio(name: str) -> Column:
     """One of the domain ratios, over cleaned fields."""
     numerator, divisor = RATIOS[name]
@@ -69,24 +76,25 @@ def derived_features() -> dict[str, Column]:
     }
 
 
-def _feature_rules() -> list[Rule]:
+@cache
+def scoring_defect() -> Column:
+    """Why the model can't score a loan, as ``(reason, bad_field)``; null if it can."""
+
     def lacks(field: str) -> Column:
         return F.isnull(finite(field) if FIELD_TYPES[field] == DOUBLE else field)
 
     by_divisor = sorted(RATIOS, key=lambda name: LOAN_FIELDS.index(RATIOS[name][1]))
-    return [
-        *(Rule(lacks(field), "missing_field", field) for field in REQUIRED_FIELDS),
-        *(Rule(ratio(name).isNull(), "zero_divisor", RATIOS[name][1]) for name in by_divisor),
-        Rule(age_bucket().isNull(), "age_range", "days_birth"),
-    ]
-
-
-def scoring_defect() -> Column:
-    """Why the model can't score a loan, as ``(reason, bad_field)``; null if it can."""
-    return first_defect(_feature_rules())
+    return first_defect(
+        [
+            *(Rule(lacks(field), "missing_field", field) for field in REQUIRED_FIELDS),
+            *(Rule(F.isnull(ratio(name)), "zero_divisor", RATIOS[name][1]) for name in by_divisor),
+            Rule(F.isnull(age_bucket()), "age_range", "days_birth"),
+        ]
+    )
 
 
+@cache
 def training_defect() -> Column:
     """Why the model can't learn from a loan, as ``(reason, bad_field)``; null if it can."""
-    unlabelled = F.isnull("target") | ~has_label()
-    return first_defect([Rule(unlabelled, "bad_label", "target"), *_feature_rules()])
+    unlabelled = Rule(F.isnull("target") | ~has_label(), "bad_label", "target")
+    return first_defect([unlabelled]).otherwise(scoring_defect())

@@ -5,22 +5,34 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    Bucketizer,
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.loans import scoring_defect
+from lendscope.functions.numeric import add_up
 from lendscope.functions.scores import predict
 from lendscope.models.scorecard import Scorecard
 from lendscope.models.settings import ConstantModelWarning, FitSettings, require_both_labels
-from lendscope.operators.encoding import Vocabulary, learn_vocabulary
+from lendscope.operators.encoding import MAX_CATEGORIES, TooManyCategories, Vocabulary
 from lendscope.operators.loans import engineer
 from lendscope.schema import AGE_EDGES, CATEGORY_FIELDS, INDEXED_FIELDS, MODEL_FEATURES, ONE_HOT_FIELDS
 from lendscope.sources.scratch import cached
 from lendscope.sources.tables import local_table
 
 
+def _vocabulary(indexer: StringIndexerModel) -> Vocabulary:
+    return dict(zip(indexer.getInputCols(), map(list, indexer.labelsArray), strict=True))
+
+
 def _one_hot_stages(spark: SparkSession, last_index: dict[str, int]) -> list[Transformer]:
     """Stages that give an unseen category the last one's index, whose slot the encoder then drops."""
     known = [f"{field}_known" for field in last_index]
@@ -31,8 +43,11 @@ def _one_hot_stages(spark: SparkSession, last_index: dict[str, int]) -> list[Tra
     return [SQLTransformer(statement=f"SELECT *, {', '.join(capped)} FROM __THIS__"), encoder.fit(greatest)]
 
 
-def feature_stages(spark: SparkSession, vocabulary: Vocabulary) -> list[Transformer]:
-    """Stages from an engineered, usable loan to its vector ``features``: bucket, index, one-hot, assemble."""
+def feature_stages(rows: DataFrame) -> list[Transformer]:
+    """Stages from an engineered, usable loan to its vector ``features``, with categories learnt from ``rows``."""
+    indexes = [f"{field}_index" for field in CATEGORY_FIELDS]
+    indexer = StringIndexer(inputCols=list(CATEGORY_FIELDS), outputCols=indexes, handleInvalid="keep").fit(rows)
+    vocabulary = _vocabulary(indexer)
     last_index = {field: len(vocabulary[field]) - 1 for field in ONE_HOT_FIELDS if len(vocabulary[field]) > 1}
     encoded = {
         "age_bucket": "age_index",
@@ -40,16 +55,10 @@ def feature_stages(spark: SparkSession, vocabulary: Vocabulary) -> list[Transfor
         **{field: f"{field}_vec" for field in last_index},
     }
     inputs = [encoded.get(name, name) for name in MODEL_FEATURES if name in encoded or name not in ONE_HOT_FIELDS]
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [list(vocabulary[field]) for field in CATEGORY_FIELDS],
-        inputCols=list(CATEGORY_FIELDS),
-        outputCols=[f"{field}_index" for field in CATEGORY_FIELDS],
-        handleInvalid="keep",
-    )
     return [
         Bucketizer(splits=list(AGE_EDGES), inputCol="age", outputCol="age_index"),
         indexer,
-        *(_one_hot_stages(spark, last_index) if last_index else []),
+        *(_one_hot_stages(rows.sparkSession, last_index) if last_index else []),
         VectorAssembler(inputCols=inputs, outputCol="features"),
     ]
 
@@ -74,9 +83,8 @@ class FittedPipeline:
     def scorecard(self) -> Scorecard:
         """A logistic pipeline's category lists and weights."""
         indexer = next(stage for stage in self.model.stages if isinstance(stage, StringIndexerModel))
-        vocabulary = dict(zip(indexer.getInputCols(), map(list, indexer.labelsArray), strict=True))
         regression = self.model.stages[-1]
-        return Scorecard(vocabulary, regression.coefficients.toArray().tolist(), regression.intercept)
+        return Scorecard(_vocabulary(indexer), regression.coefficients.toArray().tolist(), regression.intercept)
 
     def write(self, spark: SparkSession, path: str) -> None:
         """Write the model into the new folder ``path``."""
@@ -91,9 +99,13 @@ class FittedPipeline:
 def fit_pipeline(rows: DataFrame, classifier: Estimator) -> FittedPipeline:
     """Learn the categories of engineered, usable loans, and fit ``classifier`` on their features."""
     with cached(rows.select("label", *MODEL_FEATURES)) as training:
-        require_both_labels(*training.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first())
-        stages = feature_stages(rows.sparkSession, learn_vocabulary(training, CATEGORY_FIELDS))
-        return FittedPipeline(Pipeline(stages=[*stages, classifier]).fit(training))
+        label_counts = (F.count_if(F.col("label") == label) for label in (0, 1))
+        categories = add_up(map(F.approx_count_distinct, CATEGORY_FIELDS))
+        repaid, defaulted, n_categories = training.agg(*label_counts, categories).first()
+        require_both_labels(repaid, defaulted)
+        if n_categories > MAX_CATEGORIES:
+            raise TooManyCategories(MAX_CATEGORIES)
+        return FittedPipeline(Pipeline(stages=[*feature_stages(training), classifier]).fit(training))
 
 
 def fit_logistic_pipeline(rows: DataFrame, settings: FitSettings = FitSettings()) -> FittedPipeline:

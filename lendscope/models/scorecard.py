@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.loans import scoring_defect
-from lendscope.functions.numeric import add_up
 from lendscope.functions.scores import score_columns
 from lendscope.models.slots import INTERCEPT, slots_of
-from lendscope.models.terms import Term, contributions
+from lendscope.models.terms import Term, margin_of
 from lendscope.operators.encoding import Vocabulary
 from lendscope.operators.loans import engineer
 from lendscope.schema import INDEXED_FIELDS
@@ -47,7 +46,7 @@ class Scorecard:
 
     def margin(self) -> Column:
         """Log-odds of default for an engineered, usable loan."""
-        return add_up(contributions(self.terms()).values())
+        return margin_of(self.terms())
 
     def score_usable(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to engineered, usable loans."""

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendscope.operators.columns import as_doubles
 from lendscope.operators.encoding import Vocabulary, index_of, one_hot_of
 from lendscope.schema import DERIVED_FEATURES, INDEXED_FIELDS, MODEL_FEATURES, ONE_HOT_FIELDS, PLAIN_FEATURES
 
@@ -30,13 +31,9 @@ def slots_of(vocabulary: Vocabulary) -> list[Slot]:
 
 def feature_vector(vocabulary: Vocabulary) -> Column:
     """The feature vector of an engineered, usable loan, as an array of unscaled doubles."""
-
-    def doubles(values: list[Column]) -> Column:
-        return F.array(*(value.cast("double") for value in values))
-
     return F.concat(
-        doubles([F.col(name) for name in PLAIN_FEATURES]),
-        doubles([index_of(field, vocabulary) for field in INDEXED_FIELDS]),
+        as_doubles(PLAIN_FEATURES),
+        F.array(*(index_of(field, vocabulary).cast("double") for field in INDEXED_FIELDS)),
         *(one_hot_of(field, vocabulary) for field in ONE_HOT_FIELDS),
-        doubles([F.col(name) for name in DERIVED_FEATURES]),
+        as_doubles(DERIVED_FEATURES),
     )

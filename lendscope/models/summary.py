@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.models.design import PART, Design
-from lendscope.operators.columns import name_positions, stack
+from lendscope.operators.columns import as_doubles, name_positions, stack
 from lendscope.operators.encoding import MAX_CATEGORIES, TooManyCategories, by_frequency
 from lendscope.schema import CATEGORY_FIELDS, INDEXED_FIELDS, MODEL_FEATURES, NUMERIC_FEATURES
 
@@ -32,7 +32,7 @@ def _aggregate(rows: DataFrame) -> DataFrame:
     # A sum divided by a count can miss a constant by a rounding error, which would look like spread.
     mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
     numbers = (
-        stack(rows, [F.col(name).cast("double") for name in NUMERIC_FEATURES], cell)
+        stack(rows, as_doubles(NUMERIC_FEATURES), cell)
         .groupBy(*cell, "position")
         .agg(
             F.count("*").alias("n"),

@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import add_up, finite
+from lendscope.functions.numeric import finite
 from lendscope.functions.scores import score_columns
+from lendscope.functions.sql_text import literal
 from lendscope.models.slots import INTERCEPT
 from lendscope.operators.joins import join_lookup
 from lendscope.operators.selection import first_per_group
@@ -29,28 +30,31 @@ class Term(NamedTuple):
     weight: float
 
 
-def _contribution(feature: str, terms: Sequence[Term]) -> Column:
-    undefined = F.lit(None).cast("double")
+def _amount_sql(feature: str, terms: Sequence[Term]) -> str:
+    undefined = "double(NULL)"
     if not all(term.weight is not None and math.isfinite(term.weight) for term in terms):
         return undefined
     if feature in TEXT_FIELDS:
         weights = {term.category: term.weight for term in terms if term.category is not None}
-        if not weights:
-            return F.lit(0.0)
-        by_category = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-        return F.coalesce(F.try_element_at(by_category, F.col(feature)), F.lit(0.0))
-    weight = sum(term.weight for term in terms)
-    if feature == INTERCEPT.feature:
-        return F.lit(weight)
-    return F.col(feature).cast("double") * weight if feature in NUMERIC_INPUTS else undefined
-
-
-def contributions(terms: Iterable[Term]) -> dict[str, Column]:
-    """What each feature of one model adds to an engineered loan's log-odds, in order of feature name."""
+        by_category = f"map_from_arrays({literal(weights.keys())}, {literal(weights.values())})"
+        return f"coalesce({by_category}[{feature}], 0D)" if weights else "0D"
+    if feature == INTERCEPT.feature or feature in NUMERIC_INPUTS:
+        x = "1D" if feature == INTERCEPT.feature else f"double({feature})"
+        return "(" + " + ".join(f"{x} * {literal(term.weight)}" for term in terms) + ")"
+    return undefined
+
+
+def _amounts_sql(terms: Iterable[Term]) -> dict[str, str]:
+    """What each feature of one model adds to the log-odds. The fixed order makes their sum repeatable."""
     by_feature = defaultdict(list)
     for term in terms:
         by_feature[term.feature].append(term)
-    return {feature: _contribution(feature, by_feature[feature]) for feature in sorted(by_feature)}
+    return {feature: _amount_sql(feature, by_feature[feature]) for feature in sorted(by_feature)}
+
+
+def margin_of(terms: Iterable[Term]) -> Column:
+    """An engineered loan's log-odds of default under one model."""
+    return F.expr(" + ".join(_amounts_sql(terms).values()))
 
 
 class StoredModels:
@@ -86,11 +90,11 @@ class StoredModels:
 
     def _by_expression(self, loans: DataFrame, keep: Sequence[str], explain: bool) -> DataFrame:
         def outcome(name: str) -> Column:
-            amounts = contributions(self._inline[name])
-            fields = [F.lit(name).alias("model_name"), add_up(amounts.values()).alias("margin")]
+            terms = self._inline[name]
+            fields = [F.lit(name).alias("model_name"), margin_of(terms).alias("margin")]
             if explain:
-                parts = (F.struct(F.lit(f).alias("feature"), a.alias("amount")) for f, a in amounts.items())
-                fields.append(F.array(*parts).alias("contributions"))
+                parts = (f"({literal(f)} AS feature, {sql} AS amount)" for f, sql in _amounts_sql(terms).items())
+                fields.append(F.expr(f"array({', '.join(parts)})").alias("contributions"))
             return F.struct(*fields)
 
         return loans.select(*keep, F.inline(F.array(*map(outcome, sorted(self._inline)))))

@@ -10,23 +10,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import ColumnOrName, finite
+from lendscope.functions.sql_text import constant, for_each
 from lendscope.sources.tables import local_table
 
 
-def stack(rows: DataFrame, columns: Sequence[ColumnOrName], keep: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """One row per row and column: the ``keep`` columns, the column's ``position`` and its ``value``."""
-    return rows.select(*keep, F.posexplode(F.array(*columns)).alias("position", "value"))
+def stack(rows: DataFrame, columns: Sequence[str] | Column, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """One row per row and column: the ``keep`` columns, the column's ``position`` and its ``value``.
+
+    ``columns`` are names of columns of one type, or an array expression.
+    """
+    values = columns if isinstance(columns, Column) else for_each("{0}", columns)
+    return rows.select(*keep, F.posexplode(values).alias("position", "value"))
+
+
+def as_doubles(columns: Sequence[str]) -> Column:
+    """Numeric and boolean columns as one array of doubles."""
+    return for_each("double({0})", columns)
 
 
 def stack_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[ColumnOrName] = ()) -> DataFrame:
     """``stack`` for numeric columns: values are doubles, and null, NaN and infinite ones are left out."""
-    stacked = stack(rows, [F.col(name).cast("double") for name in columns], keep)
-    return stacked.withColumn("value", finite("value")).where(F.isnotnull("value"))
+    return stack(rows, as_doubles(columns), keep).withColumn("value", finite("value")).where(F.isnotnull("value"))
 
 
 def name_at(columns: Sequence[str], position: ColumnOrName = "position") -> Column:
     """The name of the column that was stacked at ``position``."""
-    return F.get(F.lit(list(columns)), position)
+    return F.get(constant(columns), position)
 
 
 def name_positions(stacked: DataFrame, columns: Sequence[str], name: str = "field") -> DataFrame:

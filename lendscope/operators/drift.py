@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import clamp, cuts_below, finite
+from lendscope.functions.numeric import clamp, cuts_below
 from lendscope.operators.columns import name_positions, row_per_column, stack, stack_numbers
 from lendscope.operators.joins import join_lookup
 from lendscope.operators.quantiles import exact_quantiles
@@ -29,8 +29,8 @@ def stability_index(
     deciles. Null is always a bin of its own.
     """
     cuts = _decile_cuts(old, continuous) if continuous else {}
-    bins = [*map(F.col, discrete), *(cuts_below(finite(name), cuts.get(name, [])) for name in continuous)]
-    labels = [value.cast("string") for value in bins]
+    bins = [*map(F.col, discrete), *(cuts_below(name, cuts.get(name, [])) for name in continuous)]
+    labels = F.array(*(value.cast("string") for value in bins))
     old_bins, new_bins = (
         stack(side, labels, [F.lit(is_new).alias("is_new")]) for side, is_new in ((old, False), (new, True))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import one_hot
+from lendscope.functions.sql_text import constant
 from lendscope.operators.columns import name_positions, stack
 from lendscope.operators.running import running_totals
 
@@ -57,8 +58,8 @@ def learn_vocabulary(rows: DataFrame, columns: Sequence[str], limit: int = MAX_C
 
 def index_of(field: str, vocabulary: Vocabulary) -> Column:
     """The index of a field's value: the one after the last for an unseen category, null for null."""
-    categories = list(vocabulary[field])
-    place = F.array_position(F.lit(categories).cast("array<string>"), F.col(field))
+    categories = vocabulary[field]
+    place = F.array_position(constant(categories).cast("array<string>"), F.col(field))
     return F.pmod(place - 1, F.lit(len(categories) + 1)).cast("int")
 
 

@@ -23,7 +23,7 @@ def labelled(loans: DataFrame) -> DataFrame:
 
 def with_defect(rows: DataFrame, defect: Column) -> DataFrame:
     """Add a defect's ``reason`` and ``bad_field``, evaluating it once per row."""
-    return rows.withColumn("_defect", defect).select(*rows.columns, "_defect.*")
+    return rows.withColumn("_defect", defect).select("*", "_defect.*").drop("_defect")
 
 
 def unusable(loans: DataFrame) -> DataFrame:

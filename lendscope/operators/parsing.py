@@ -22,7 +22,7 @@ def parse_lines(lines: DataFrame, schema: StructType = LOAN_SCHEMA) -> DataFrame
     """Add to every line either its typed fields, or the ``reason`` and ``bad_field`` why it has none."""
     checked = with_defect(lines, delimited.line_defect(_line(), schema))
     record = F.when(F.isnull("reason"), delimited.parse_record(_line(), schema))
-    return checked.withColumn("_record", record).select(*checked.columns, "_record.*")
+    return checked.withColumn("_record", record).select("*", "_record.*").drop("_record")
 
 
 def good_records(lines: DataFrame, schema: StructType = LOAN_SCHEMA) -> DataFrame:

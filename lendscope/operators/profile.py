@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from lendscope.functions.numeric import ColumnOrName, finite, percent, rounded_percent
+from lendscope.functions.sql_text import constant, for_each
 from lendscope.operators.columns import row_per_column, stack, stack_numbers
 from lendscope.operators.joins import join_null_safe
 
@@ -48,9 +49,8 @@ def crosstab_counts(rows: DataFrame, down: str, across: str, values: Sequence) -
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: ``n_null`` of the table's ``n_rows``."""
-    n_rows = F.count("*")
-    nulls = F.map_from_arrays(F.lit(list(columns)), F.array(*(n_rows - F.count(name) for name in columns)))
-    counted = rows.agg(n_rows.alias("n_rows"), nulls.alias("nulls"))
+    nulls = F.map_from_arrays(constant(columns), for_each("count(*) - count({0})", columns))
+    counted = rows.agg(F.count("*").alias("n_rows"), nulls.alias("nulls"))
     return counted.select(F.explode("nulls").alias("field", "n_null"), "n_rows")
 
 
@@ -87,15 +87,15 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def profile_table(rows: DataFrame) -> DataFrame:
     """``null_profile`` of every column and ``describe`` of the numeric ones, together in one scan."""
-
-    def cell(name: str) -> Column:
-        numeric = isinstance(rows.schema[name].dataType, NumericType)
-        number = (F.col(name) if numeric else F.lit(None)).cast("double")
-        return F.struct(F.isnull(name).alias("missing"), number.alias("number"))
-
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    others = [name for name in rows.columns if name not in numeric]
+    cells = F.concat(
+        for_each("struct({0} IS NULL AS missing, double({0}) AS number)", numeric),
+        for_each("struct({0} IS NULL AS missing, double(NULL) AS number)", others),
+    )
     n_null = F.count_if("value.missing")
     statistics = (
-        stack(rows, [cell(name) for name in rows.columns])
+        stack(rows, cells)
         .withColumn("number", finite("value.number"))
         .groupBy("position")
         .agg(
@@ -104,7 +104,7 @@ def profile_table(rows: DataFrame) -> DataFrame:
             *summary_statistics("number"),
         )
     )
-    return row_per_column(statistics, rows.columns, ["n_null", "n"])
+    return row_per_column(statistics, numeric + others, ["n_null", "n"])
 
 
 def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

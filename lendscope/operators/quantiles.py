@@ -9,13 +9,12 @@ counts are shuffled, about a two-hundredth of the distinct values per cut, and t
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import ColumnOrName, add_up, as_column, whole_quotient
+from lendscope.functions.numeric import ColumnOrName, as_column, whole_quotient
+from lendscope.functions.sql_text import constant, identifier
 from lendscope.operators.joins import join_lookup
 from lendscope.operators.running import running_totals
 
@@ -32,22 +31,20 @@ def ranked_cells(
     A cell has ``min_value``, ``max_value``, ``n``, ``n_before``, ``n_total`` and the ``aggregates``.
     ``value`` must not be null or NaN.
     """
-    probes = [
-        min(max(k / parts + side * _BRACKET_REACH, 0.0), 1.0) for k in range(1, parts) for side in (-1, 1)
-    ]
-    edges = [f"_edge_{index}" for index in range(len(probes))]
+    cuts = range(parts - 1)
+    ranks = [min(max((k + 1) / parts + side * _BRACKET_REACH, 0.0), 1.0) for k in cuts for side in (-1, 1)]
+    edges = [f"_{side}_{k}" for k in cuts for side in ("low", "high")]
     brackets = (
         rows.groupBy(*keys)
-        .agg(F.percentile_approx(value, probes, _SKETCH_ACCURACY).alias("_edges"))
-        .select(*keys, *(F.get("_edges", index).alias(edge) for index, edge in enumerate(edges)))
+        .agg(F.percentile_approx(value, constant(ranks), _SKETCH_ACCURACY).alias("_edges"))
+        .select(*keys, *(F.expr(f"_edges[{index}] AS {edge}") for index, edge in enumerate(edges)))
     )
 
-    number, lows, highs = F.col(value), edges[::2], edges[1::2]
-    bracketed = reduce(or_, (number.between(F.col(low), F.col(high)) for low, high in zip(lows, highs)))
-    stretch = add_up((number > F.col(high)).cast("int") for high in highs)
+    bracketed = F.expr(" OR ".join(f"{identifier(value)} BETWEEN _low_{k} AND _high_{k}" for k in cuts))
+    stretch = F.expr(" + ".join(f"int({identifier(value)} > _high_{k})" for k in cuts))
     cells = (
         join_lookup(rows, brackets, keys)
-        .groupBy(*keys, stretch.alias("_stretch"), F.when(bracketed, number).alias("_single"))
+        .groupBy(*keys, stretch.alias("_stretch"), F.when(bracketed, F.col(value)).alias("_single"))
         .agg(F.min(value).alias("min_value"), F.max(value).alias("max_value"), F.count("*").alias("n"), *aggregates)
         .drop("_stretch", "_single")
     )

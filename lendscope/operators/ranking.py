@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import clamp
+from lendscope.functions.sql_text import constant
 from lendscope.operators.quantiles import band
 from lendscope.operators.running import running_totals, small_running_totals
 
@@ -142,7 +143,7 @@ def estimate_ranking_quality(scored: DataFrame, keys: Sequence[str], points: int
     Each label's scores are reduced to ``points`` evenly spaced quantiles, and the ladder is built from
     those. Unlike fixed bins, quantiles stay accurate however narrowly the scores cluster.
     """
-    ranks = [(point + 0.5) / points for point in range(points)]
+    ranks = constant((point + 0.5) / points for point in range(points))
     sketched = scored.groupBy(*keys, "label").agg(
         F.count("*").alias("rows"), F.percentile_approx("probability", ranks, 4 * points).alias("quantiles")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import ColumnOrName, percent
+from lendscope.functions.sql_text import for_each
 from lendscope.operators.columns import name_positions, row_per_column, stack, stack_numbers
 from lendscope.operators.joins import join_null_safe
 from lendscope.operators.quantiles import band, ranked_cells
@@ -57,10 +58,10 @@ def rate_by_category(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def rate_by_missingness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the number and default rate of the rows that lack it, and of those that have it."""
-    classes = rows.groupBy("target").agg(F.count("*").alias("_rows"), *(F.count(c).alias(c) for c in columns))
-    present, missing, target = F.col("value"), F.col("_rows") - F.col("value"), F.col("target")
+    classes = rows.groupBy("target").agg(F.count("*").alias("n"), for_each("count({0})", columns).alias("present"))
+    present, missing, target = F.col("value"), F.col("n") - F.col("value"), F.col("target")
     sides = (
-        stack(classes, columns, ["target", "_rows"])
+        stack(classes, F.col("present"), ["target", "n"])
         .groupBy("position")
         .agg(
             F.sum(missing).alias("n_missing"),

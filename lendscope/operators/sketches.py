@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import finite
+from lendscope.functions.sql_text import constant, for_each
 from lendscope.operators.columns import name_positions, row_per_column, stack, stack_numbers
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -23,7 +24,7 @@ def estimate_percentiles(
     features = (
         stack_numbers(rows, columns)
         .groupBy("position")
-        .agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"))
+        .agg(F.count("*").alias("n"), F.map_from_arrays(constant(percents), estimates).alias("estimates"))
         .select("position", "n", F.explode("estimates").alias("pct", "estimate"))
     )
     return name_positions(features.select("position", "pct", "n", "estimate"), columns, "feature")
@@ -31,7 +32,7 @@ def estimate_percentiles(
 
 def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column of any type: its ``n`` non-null values and a ``distinct_estimate`` of them."""
-    hashes = [F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns]
+    hashes = for_each("if({0} IS NULL, NULL, xxhash64({0}))", columns)
     n, estimate = F.count("value"), F.hll_sketch_estimate(F.hll_sketch_agg("value", _HLL_BITS))
     fields = (
         stack(rows, hashes).groupBy("position").agg(n.alias("n"), F.least(estimate, n).alias("distinct_estimate"))

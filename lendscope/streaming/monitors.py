@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lendscope.functions.loans import age, employment_anomaly
 from lendscope.functions.numeric import finite, percent
-from lendscope.operators.columns import row_per_column, stack
+from lendscope.operators.columns import as_doubles, row_per_column, stack
 from lendscope.operators.loans import current_outcomes, valid_scores, with_labels
 from lendscope.operators.metrics import CELLS, accuracy, cell_counts
 from lendscope.operators.profile import grand_total, summary_statistics
@@ -53,7 +53,7 @@ class FieldProfile(StreamJob):
         """Takes the stream of application messages."""
         distinct = first_deliveries(messages.select("message_id", *self.FIELDS), "message_id")
         profile = (
-            stack(distinct, [F.col(name).cast("double") for name in self.FIELDS])
+            stack(distinct, as_doubles(self.FIELDS))
             .withColumn("value", finite("value"))
             .groupBy("position")
             .agg(F.count_if(F.isnull("value")).alias("n_missing"), *summary_statistics("value"))
