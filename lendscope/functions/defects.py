@@ -1,6 +1,8 @@
 """Ordered validation rules, and the ``(reason, bad_field)`` struct that reports the first broken one."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -10,9 +12,9 @@ from lendscope.functions.sql_text import literal
 
 
 class Rule(NamedTuple):
-    """A row for which ``broken`` is true is rejected for ``reason``, blaming ``bad_field`` if given."""
+    """A row for which ``holds`` is false or null is rejected for ``reason``, blaming ``bad_field`` if given."""
 
-    broken: Column
+    holds: Column
     reason: str
     bad_field: str | Column | None = None
 
@@ -24,10 +26,20 @@ class Rule(NamedTuple):
         return F.expr(f"struct({literal(self.reason)} AS reason, {bad_field} AS bad_field)")
 
 
+def fails(condition: Column) -> Column:
+    """Whether the condition is false or null: true for just the rows that a filter on it would drop."""
+    return ~condition.eqNullSafe(True)
+
+
+def all_hold(rules: Sequence[Rule]) -> Column:
+    """Whether no rule is broken. As a filter it beats ``first_defect``: its parts are pushed to the scan."""
+    return reduce(and_, (rule.holds for rule in rules))
+
+
 def first_defect(rules: Sequence[Rule]) -> Column:
     """The defect of the first broken rule; null if none is broken."""
     first, *others = rules
-    defect = F.when(first.broken, first.defect())
+    defect = F.when(fails(first.holds), first.defect())
     for rule in others:
-        defect = defect.when(rule.broken, rule.defect())
+        defect = defect.when(fails(rule.holds), rule.defect())
     return defect

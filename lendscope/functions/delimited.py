@@ -60,13 +60,15 @@ def parse_as(text: Column, data_type: DataType) -> Column:
 
 def narrowest_type(text: Column) -> Column:
     """Position in ``TYPE_LADDER`` of the first type that fits the text; null for empty text."""
-    position = F.when(text == "", None).when(text.isin("0", "1"), 0)
+    # Flags and words, which make up most fields, are told without a pattern.
+    position = F.when(text == "", None).when(text.isin("0", "1"), 0).when(text >= "A", TYPE_LADDER.index(TEXT))
     for index, data_type in enumerate(TYPE_LADDER):
         position = position.when(parse_as(text, data_type).isNotNull(), index)
     return position
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text that a well-quoted field stands for."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
@@ -82,14 +84,14 @@ def has_fields(line: Column, count: int) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a well-quoted line, without their enclosing quotes."""
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(line, ","))
+    """The fields of a well-quoted line, each as written, quotes included."""
+    minding_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    return F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ","))
 
 
 def _first_misfit(line: Column, schema: StructType) -> Column:
     declared = constant(TYPE_LADDER.index(field.dataType) for field in schema)
-    misfits = F.zip_with(split_fields(line), declared, lambda text, widest: narrowest_type(text) > widest)
+    misfits = F.zip_with(split_fields(line), declared, lambda field, widest: narrowest_type(unquote(field)) > widest)
     return F.get(constant(schema.names), (F.array_position(misfits, True) - 1).cast("int"))
 
 
@@ -111,10 +113,10 @@ def line_defect(line: Column, schema: StructType) -> Column:
     misfit = _first_misfit(line, schema)
     diagnosis = first_defect(
         [
-            Rule(is_blank(line), "blank"),
-            Rule(~is_well_quoted(line), "bad_quoting"),
-            Rule(~has_fields(line, len(schema)), "field_count"),
-            Rule(misfit.isNotNull(), "bad_number", misfit),
+            Rule(~is_blank(line), "blank"),
+            Rule(is_well_quoted(line), "bad_quoting"),
+            Rule(has_fields(line, len(schema)), "field_count"),
+            Rule(misfit.isNull(), "bad_number", misfit),
         ]
     )
     return F.when(~_matches(line, _ordinary_line_pattern(schema)), diagnosis)
@@ -128,7 +130,7 @@ def parse_record(line: Column, schema: StructType) -> Column:
 def writable(value: Column, data_type: DataType) -> Column:
     """The nearest value that a line can hold: no line breaks, no empty text, no NaN or infinity."""
     if data_type == TEXT:
-        return F.when(value != "", F.regexp_replace(value, r"[\r\n]", " "))
+        return F.when(value != "", F.replace(F.replace(value, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" ")))
     if data_type == DOUBLE:
         return F.when(finite(value).isNotNull(), value)
     return value

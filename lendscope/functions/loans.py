@@ -8,8 +8,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendscope.functions.defects import Rule, first_defect
-from lendscope.functions.numeric import ColumnOrName, as_column, bucket, finite, safe_ratio
+from lendscope.functions.defects import Rule, all_hold, first_defect
+from lendscope.functions.numeric import ColumnOrName, as_column, bucket, is_finite, safe_ratio
 from lendscope.schema import (
     AGE_EDGES,
     APPLICATION_FIELDS,
@@ -77,24 +77,35 @@ def derived_features() -> dict[str, Column]:
 
 
 @cache
-def scoring_defect() -> Column:
-    """Why the model can't score a loan, as ``(reason, bad_field)``; null if it can."""
-
-    def lacks(field: str) -> Column:
-        return F.isnull(finite(field) if FIELD_TYPES[field] == DOUBLE else field)
-
-    by_divisor = sorted(RATIOS, key=lambda name: LOAN_FIELDS.index(RATIOS[name][1]))
-    return first_defect(
-        [
-            *(Rule(lacks(field), "missing_field", field) for field in REQUIRED_FIELDS),
-            *(Rule(F.isnull(ratio(name)), "zero_divisor", RATIOS[name][1]) for name in by_divisor),
-            Rule(F.isnull(age_bucket()), "age_range", "days_birth"),
-        ]
+def _input_rules() -> tuple[Rule, ...]:
+    def present(field: str) -> Column:
+        return is_finite(field) if FIELD_TYPES[field] == DOUBLE else F.isnotnull(field)
+
+    by_divisor = sorted(RATIOS.values(), key=lambda fields: LOAN_FIELDS.index(fields[1]))
+    return (
+        *(Rule(present(field), "missing_field", field) for field in REQUIRED_FIELDS),
+        *(Rule(is_finite(F.try_divide(top, divisor)), "zero_divisor", divisor) for top, divisor in by_divisor),
+        Rule(F.col("days_birth").between(-AGE_EDGES[-1] * DAYS_PER_YEAR, 0), "age_range", "days_birth"),
     )
 
 
+def _training_rules() -> tuple[Rule, ...]:
+    return (Rule(has_label(), "bad_label", "target"), *_input_rules())
+
+
+@cache
+def is_scorable() -> Column:
+    """Whether the model can score a loan. Like any filter, it may say no by null."""
+    return all_hold(_input_rules())
+
+
+@cache
+def is_usable() -> Column:
+    """Whether the model can learn from a loan. Like any filter, it may say no by null."""
+    return all_hold(_training_rules())
+
+
 @cache
 def training_defect() -> Column:
     """Why the model can't learn from a loan, as ``(reason, bad_field)``; null if it can."""
-    unlabelled = Rule(F.isnull("target") | ~has_label(), "bad_label", "target")
-    return first_defect([unlabelled]).otherwise(scoring_defect())
+    return first_defect(_training_rules())

@@ -18,10 +18,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def is_finite(number: ColumnOrName) -> Column:
+    """Whether a double is neither NaN nor infinite; null for null."""
+    return F.abs(number) < math.inf
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value as a double; null if it is NaN or infinite. Negative zero becomes zero."""
     number = as_column(value).cast("double")
-    return F.when(F.abs(number) < math.inf, number + 0.0)
+    return F.when(is_finite(number), number + 0.0)
 
 
 def safe_ratio(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
@@ -78,7 +83,6 @@ def cuts_below(column: str, cuts: Sequence[float]) -> Column:
 
 
 def one_hot(index: ColumnOrName, size: int) -> Column:
-    """An array of ``size`` doubles with 1 at ``index``: all zeros beyond the end, null for null."""
-    index, zero = as_column(index), F.lit(0.0)
-    marked = F.array_insert(F.array_repeat(zero, size - 1), index + 1, F.lit(1.0))
-    return F.when(index < size, marked).when(index >= size, F.array_repeat(zero, size))
+    """An array of ``size`` doubles with 1 at ``index``: all zeros for the index ``size``, null for null."""
+    zeros = F.array_repeat(F.lit(0.0), size)
+    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), size + 1 - as_column(index), size)

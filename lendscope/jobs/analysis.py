@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendscope.jobs.intake import load_files
 from lendscope.models.pipeline import FittedPipeline, fit_logistic_pipeline
 from lendscope.models.settings import FitSettings
-from lendscope.models.store import load_model, save_model
+from lendscope.models.store import save_model
 from lendscope.operators.exploration import exploration_report, offer_to_sql
 from lendscope.operators.loans import training_rows, unusable
 from lendscope.operators.metrics import confusion_matrix
@@ -49,7 +49,7 @@ def train_from_files(
     """
     work_folder = f"{model_folder}/training"
     model, rows = _fit(_load(spark, data_folder, work_folder), work_folder, settings)
-    return load_model(spark, save_model(spark, model, model_folder)).score_usable(rows)
+    return FittedPipeline.read(spark, save_model(spark, model, model_folder)).scorecard().score_usable(rows)
 
 
 def analyse_files(

@@ -8,10 +8,12 @@ from lendscope.schema import LOAN_SCHEMA
 from lendscope.sources.loan_files import read_lines, write_loan_files
 from lendscope.sources.outputs import Screened, publish_screened
 
+_EVIDENCE = ("file_path", *LINE_EVIDENCE)
+
 
 def load_files(spark: SparkSession, data_folder: str, output_folder: str) -> Screened:
-    """Publish the good lines as a table of the 37 loan fields, and quarantine the others with their text."""
-    return publish_screened(parse_lines(read_lines(spark, data_folder)), output_folder, LINE_EVIDENCE)
+    """Publish the good lines as a table of the 37 loan fields, and quarantine the others with file and text."""
+    return publish_screened(parse_lines(read_lines(spark, data_folder)), output_folder, _EVIDENCE)
 
 
 def load_first_ten_fields(spark: SparkSession, data_folder: str, output_folder: str) -> Screened:
@@ -21,7 +23,7 @@ def load_first_ten_fields(spark: SparkSession, data_folder: str, output_folder:
     """
     parsed = parse_leading_fields(read_lines(spark, data_folder), LOAN_SCHEMA[:10])
     with_ratio = parsed.withColumn("credit_income_percent", F.try_divide("amt_credit", "amt_income_total"))
-    return publish_screened(with_ratio, output_folder, LINE_EVIDENCE)
+    return publish_screened(with_ratio, output_folder, _EVIDENCE)
 
 
 def export_files(loans: DataFrame, data_folder: str) -> DataFrame:

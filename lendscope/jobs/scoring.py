@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lendscope.functions.loans import REQUIRED_FIELDS
 from lendscope.models.settings import FitSettings, to_convergence
 from lendscope.models.store import load_model, save_model
 from lendscope.models.terms import StoredModels
 from lendscope.models.trainer import ModelSpec, fit_model
+from lendscope.operators.imputation import fill_gaps, typical_values
 from lendscope.operators.loans import current_applications, engineer, training_rows
+from lendscope.schema import APPLICATION_FIELDS, CATEGORY_FIELDS
 from lendscope.sources.outputs import publish_table
 
 SCORE_COLUMNS = ("loan_id", "message_id", "probability", "prediction")
@@ -40,6 +44,17 @@ def stored_model_scores(
     return models.score(current, ["loan_id", "message_id", *keep], explain)
 
 
+def scores_with_gaps_filled(messages: DataFrame, terms: DataFrame, history: DataFrame) -> DataFrame:
+    """Like ``stored_model_scores``, for the loans that lack a field which the default model needs.
+
+    Those fields, named in ``filled``, get the typical values of ``history``.
+    """
+    numbers = [name for name in REQUIRED_FIELDS if name not in CATEGORY_FIELDS]
+    typical = typical_values(history, numbers, CATEGORY_FIELDS)
+    mended = fill_gaps(current_applications(messages, APPLICATION_FIELDS), typical).where(F.col("filled") != "")
+    return StoredModels(terms).score(engineer(mended), ["loan_id", "message_id", "filled"])
+
+
 def score_with_stored_models(messages: DataFrame, terms: DataFrame, scores_folder: str) -> DataFrame:
     """Score with every model of a table of terms, and publish the scores."""
     return publish_table(stored_model_scores(messages, terms).select("model_name", *SCORE_COLUMNS), scores_folder)

@@ -6,6 +6,7 @@ in standard deviations of that slot.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lendscope.operators.batches import reduce_batches
+from lendscope.operators.batches import reduce_batches, unpack
 from lendscope.operators.encoding import Vocabulary
 from lendscope.schema import CATEGORY_FIELDS, MODEL_FEATURES, ONE_HOT_FIELDS
 
@@ -42,8 +43,8 @@ class Design:
         for row, name in enumerate(MODEL_FEATURES):
             column = batch.column(name)
             if name in CATEGORY_FIELDS:
-                known = pa.array(self.vocabulary[name], column.type)
-                column = pc.index_in(column, known).fill_null(len(known))
+                known = pa.array(self.vocabulary[name], column.dictionary.type)
+                column = pc.index_in(column.dictionary, known).fill_null(len(known)).take(column.indices)
             features[row] = column.to_numpy(zero_copy_only=False)
         return features
 
@@ -84,7 +85,7 @@ class WeightedRows:
         labels = batch.column("label").to_numpy()
         weights = self.weights[np.searchsorted(self.parts, batch.column(PART).to_numpy()), labels]
         counted = weights != 0
-        return self.design.encode(batch.filter(counted)), labels[counted], weights[counted]
+        return self.design.encode(batch if counted.all() else batch.filter(counted)), labels[counted], weights[counted]
 
 
 class Probe(NamedTuple):
@@ -115,14 +116,17 @@ def _measure_batch(probe: Probe, features: np.ndarray, labels: np.ndarray, weigh
     return np.r_[loss, gradient, hessian.ravel()]
 
 
-def measure(rows: DataFrame, probes: Sequence[Probe]) -> list[Measurement]:
-    """Measure all probes in one pass over ``rows``, which hold ``part``, ``label`` and the features."""
+def measure(packed: DataFrame, probes: Sequence[Probe]) -> list[Measurement]:
+    """Measure all probes in one pass over packed rows that hold ``part``, ``label`` and the features."""
 
     def summarise(batch: pa.RecordBatch) -> list[np.ndarray]:
         taken = {subset: subset.take(batch) for subset in {probe.rows for probe in probes}}
         return [_measure_batch(probe, *taken[probe.rows]) for probe in probes]
 
-    totals = reduce_batches(rows, summarise, lambda left, right: list(map(np.add, left, right)))
+    def add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+        return list(map(np.add, left, right))
+
+    totals = reduce_batches(packed, lambda stored: reduce(add, map(summarise, unpack(stored))), add)
     measurements = []
     for index, (_, theta, working) in enumerate(probes):
         places, size = len(theta), len(working)

@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.models.design import PART, Design, Measurement, Probe, WeightedRows, measure
+from lendscope.models.design import Design, Measurement, Probe, WeightedRows, measure
 from lendscope.models.newton import NewtonSearch
 from lendscope.models.settings import FitSettings
 from lendscope.models.trainer import Fit, ModelSpec, finish, model_inputs, trainer_for
+from lendscope.operators.batches import pack
 from lendscope.sources.filesystem import Location
 from lendscope.sources.scratch import cached
 
@@ -45,21 +46,21 @@ class OnlineModel:
             if len(fit.design.means) > MAX_SLOTS:
                 raise ValueError(f"A model with more than {MAX_SLOTS} slots has to be refitted, not updated.")
             everything = WeightedRows(fit.design, trainer.summary.parts, trainer.weights())
-            (measured,) = measure(trainer.rows, [Probe(everything, fit.theta, np.arange(len(fit.theta)))])
+            (measured,) = measure(trainer.packed, [Probe(everything, fit.theta, np.arange(len(fit.theta)))])
         return cls(fit, settings, measured.gradient, measured.hessian)
 
     def updated(self, changes: DataFrame) -> "OnlineModel":
         """The model after adding the engineered, usable loans with ``sign`` 1 and retracting those with -1."""
-        with cached(model_inputs(changes, F.col("sign"))) as rows:
-            added = rows.agg(F.sum(PART)).first()[0]
-            if added is None:
-                return self
+        added = changes.agg(F.sum("sign")).first()[0]
+        if added is None:
+            return self
+        with cached(pack(model_inputs(changes, F.col("sign")))) as packed:
             old, n = self.fit, self.fit.n + added
             signed = WeightedRows(old.design, _SIGNS, np.outer(_SIGNS, [1, 1]) / n)
             places = np.arange(len(old.theta))
 
             def measure_all(theta: np.ndarray) -> Measurement:
-                (new,) = measure(rows, [Probe(signed, theta, places)])
+                (new,) = measure(packed, [Probe(signed, theta, places)])
                 remembered = _expand(Measurement(old.log_loss, self.gradient, self.hessian), theta - old.theta)
                 return Measurement(*(old.n / n * before + now for before, now in zip(remembered, new)))
 

@@ -2,191 +2,159 @@
 
 Each fit minimises the group's summed log-loss plus half the sum of its squared coefficients; the
 intercept is free. All groups take the same damped Newton steps. Ordinary groups take them inside a
-task, thousands at a time. For groups too large for a task, Spark aggregates each step's sums.
+task, thousands at a time. The rows of a large group stay where they are, and Spark aggregates the
+sums that each step needs.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import add_up
-from lendscope.functions.scores import log_odds, margin_log_loss, sigmoid
-from lendscope.operators.joins import join_lookup
-from lendscope.sources.scratch import checkpoint, scratch_table
+from lendscope.functions.scores import margin_log_loss, sigmoid
 
-MAX_TASK_ROWS = 1_000_000
+MAX_TASK_ROWS = 100_000
+# A large group also holds more than one in this many of all rows, so there are fewer such groups than this.
+MAX_LARGE_GROUPS = 500_000
 _MAX_STEPS = 200
 # A group is done when a step moves no row's log-odds by more than about this.
 _FINAL_STEP = 1e-4
-_SEARCH_COLUMNS = "accepted ARRAY<DOUBLE>, objective DOUBLE, trial ARRAY<DOUBLE>, loss DOUBLE, done BOOLEAN"
-
-
-class _Search(NamedTuple):
-    """Per group: the best point so far and its objective, the point to try next, and its expected loss."""
-
-    accepted: np.ndarray
-    objective: np.ndarray
-    trial: np.ndarray
-    loss: np.ndarray
-    done: np.ndarray
 
 
 class _Sums(NamedTuple):
-    """Per group, at its trial point: the loss, its derivatives, and each input's greatest magnitude."""
+    """Per group, at some point: the loss, its derivatives, and each input's greatest magnitude."""
 
-    trial_loss: np.ndarray
+    loss: np.ndarray
     gradient: np.ndarray
     hessian: np.ndarray
     reach: np.ndarray
 
 
-def _choose(condition: np.ndarray, chosen: _Search, otherwise: _Search) -> _Search:
-    return _Search(*(np.where(condition, a.T, b.T).T for a, b in zip(chosen, otherwise)))
-
+def _minimise(groups: pa.Table, size: int, measure: Callable[[np.ndarray, np.ndarray], _Sums]) -> pa.Table:
+    """Add the optimum (``b0``, ``b1``, ...) and its ``loss`` to groups with ``n`` and ``defaults``.
 
-def _advance(search: _Search, sums: _Sums) -> _Search:
-    trial, size = search.trial, search.trial.shape[1]
+    ``measure`` is given the places of the unfinished groups and one point for each.
+    """
+    n, defaults = groups["n"].to_numpy(), groups["defaults"].to_numpy()
     ridge = np.r_[0.0, np.ones(size - 1)]
-    objective = sums.trial_loss + trial**2 @ ridge / 2
-    improved = objective <= search.objective * (1 + 1e-10)
-
-    hessian = sums.hessian.reshape(-1, size, size)
-    hessian = hessian + np.eye(size) * (ridge + 1e-13 * (1 + hessian))
-    step = np.linalg.solve(hessian, (sums.gradient + ridge * trial)[..., None])[..., 0]
-    settled = (np.abs(step) * sums.reach <= _FINAL_STEP) | (np.abs(step) <= 1e-10 * np.abs(trial))
-    forward = _Search(
-        trial, objective, trial - step, sums.trial_loss - (sums.gradient * step).sum(axis=1), settled.all(axis=1)
-    )
-    back = search._replace(trial=(trial + search.accepted) / 2)
-    return _choose(search.done, search, _choose(improved, forward, back))
-
+    trial = np.outer(np.log(defaults / (n - defaults)), 1 - ridge)
+    accepted, best = trial.copy(), np.full(len(n), np.inf)
+    loss, unfinished = np.zeros(len(n)), np.ones(len(n), bool)
 
-def _to_arrow(search: _Search) -> dict[str, pa.Array]:
-    def convert(values: np.ndarray) -> pa.Array:
-        if values.ndim == 1:
-            return pa.array(values)
-        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
+    for _ in range(_MAX_STEPS):
+        places = np.flatnonzero(unfinished)
+        if not places.size:
+            break
+        sums = measure(places, trial[places])
+        objective = sums.loss + trial[places] ** 2 @ ridge / 2
+        improved = objective <= best[places] * (1 + 1e-10)
+        overshot, ahead = places[~improved], places[improved]
+        trial[overshot] = (trial[overshot] + accepted[overshot]) / 2
 
-    return dict(zip(search._fields, map(convert, search)))
+        sums = _Sums(*(values[improved] for values in sums))
+        accepted[ahead], best[ahead] = trial[ahead], objective[improved]
+        hessian = sums.hessian.reshape(-1, size, size)
+        hessian = hessian + np.eye(size) * (ridge + 1e-13 * (1 + hessian))
+        step = np.linalg.solve(hessian, (sums.gradient + ridge * trial[ahead])[..., None])[..., 0]
+        trial[ahead] -= step
+        loss[ahead] = sums.loss - (sums.gradient * step).sum(axis=1)
+        settled = (np.abs(step) * sums.reach <= _FINAL_STEP) | (np.abs(step) <= 1e-10 * np.abs(trial[ahead]))
+        unfinished[ahead] = ~settled.all(axis=1)
 
+    for name, values in {**_named(trial), "loss": loss}.items():
+        groups = groups.append_column(name, pa.array(values, mask=unfinished))
+    return groups
 
-def _from_arrow[T: (_Search, _Sums)](kind: type[T], batch: pa.RecordBatch) -> T:
-    def convert(column: pa.Array) -> np.ndarray:
-        if pa.types.is_list(column.type):
-            return column.flatten().to_numpy().reshape(len(column), -1)
-        return column.to_numpy(zero_copy_only=False)
 
-    return kind(*(convert(batch.column(name)) for name in kind._fields))
+def _named(points: np.ndarray) -> dict[str, np.ndarray]:
+    return {f"b{place}": values for place, values in enumerate(points.T)}
 
 
-def _fit_whole_groups(rows: pa.Table) -> pa.Table:
+def _fit_in_task(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("key")
-    runs = pc.run_end_encode(rows.column("key").combine_chunks())
-    n = np.diff(runs.run_ends.to_numpy().astype(np.int64), prepend=0)
-    starts, group = np.cumsum(n) - n, np.repeat(np.arange(len(n)), n)
-    labels = rows.column("label").to_numpy().astype(np.int64)
-    inputs = np.array([np.ones(len(labels)), *(rows.column(c).to_numpy() for c in rows.column_names if c[0] == "x")])
-
-    def total(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, starts, axis=-1).T
-
-    defaults, reach = total(labels), np.maximum.reduceat(np.abs(inputs), starts, axis=1).T
-    start = np.zeros((len(n), len(inputs)))
-    start[:, 0] = np.log(defaults / (n - defaults))
-    search = _Search(start, np.full(len(n), np.inf), start, np.zeros(len(n)), np.zeros(len(n), bool))
-    for _ in range(_MAX_STEPS):
-        margins = (inputs * search.trial.T[:, group]).sum(axis=0)
+    runs = pc.run_end_encode(rows["key"].combine_chunks(), run_end_type=pa.int64())
+    n, labels = np.diff(runs.run_ends, prepend=0), rows["label"].to_numpy().astype(np.int64)
+    defaults = np.add.reduceat(labels, np.cumsum(n) - n)
+    mixed = np.flatnonzero((defaults > 0) & (defaults < n))
+    inputs = np.array([np.ones(len(labels)), *rows.drop_columns(["key", "label", "bundle"]).columns])
+
+    def measure(places: np.ndarray, points: np.ndarray) -> _Sums:
+        chosen = np.isin(np.arange(len(n)), mixed[places])
+        sizes, x, y = n[chosen], inputs.compress(np.repeat(chosen, n), axis=1), labels[np.repeat(chosen, n)]
+        starts = np.cumsum(sizes) - sizes
+        margins = (x * np.repeat(points.T, sizes, axis=1)).sum(axis=0)
         softplus = np.logaddexp(0, margins)
-        probabilities = np.exp(margins - softplus)
-        weighted = inputs * (probabilities * (1 - probabilities))
-        hessian = np.hstack([total(weighted * values) for values in inputs])
-        gradient = total(inputs * (probabilities - labels))
-        search = _advance(search, _Sums(total(softplus - labels * margins), gradient, hessian, reach))
-        if search.done.all():
-            break
-    return pa.table({"key": runs.values, "n": n, "defaults": defaults, **_to_arrow(search)})
+        p = np.exp(margins - softplus)
+        weighted = x * (p * (1 - p))
+        return _Sums(
+            np.add.reduceat(softplus - y * margins, starts),
+            np.add.reduceat(x * (p - y), starts, axis=1).T,
+            np.vstack([np.add.reduceat(weighted * values, starts, axis=1) for values in x]).T,
+            np.maximum.reduceat(np.abs(x), starts, axis=1).T,
+        )
 
+    return _minimise(pa.table({"key": runs.values, "n": n, "defaults": defaults}).take(mixed), len(inputs), measure)
 
-def _sum_columns(names: Sequence[str]) -> list[Column]:
-    inputs = [F.lit(1.0), *map(F.col, names)]
-    probability = F.col("probability")
-    residual, weight = probability - F.col("label"), probability * (1 - probability)
-    return [
-        F.sum(margin_log_loss("margin", "label")).alias("trial_loss"),
+
+def _fit_across_tasks(rows: DataFrame, groups: pa.Table, features: Sequence[str]) -> DataFrame:
+    spark, p = rows.sparkSession, F.col("p")
+    inputs = [F.lit(1.0), *map(F.col, features)]
+    margin = add_up(F.col(f"b{place}") * x for place, x in enumerate(inputs))
+    residual, weight = p - F.col("label"), p * (1 - p)
+    aggregates = [
+        F.sum(margin_log_loss("margin", "label")).alias("loss"),
         F.array(*(F.sum(residual * x) for x in inputs)).alias("gradient"),
         F.array(*(F.sum(weight * (x * y)) for x in inputs for y in inputs)).alias("hessian"),
         F.array(*(F.max(F.abs(x)) for x in inputs)).alias("reach"),
     ]
 
+    def measure(places: np.ndarray, points: np.ndarray) -> _Sums:
+        trials = pa.table({"key": groups["key"].take(places), "place": places, **_named(points)})
+        scored = rows.join(F.broadcast(spark.createDataFrame(trials)), "key").withColumn("margin", margin)
+        sums = scored.withColumn("p", sigmoid("margin")).groupBy("place").agg(*aggregates).toArrow().sort_by("place")
+        return _Sums(*(np.stack(sums[name].to_numpy()) for name in _Sums._fields))
 
-def _advance_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        search = _advance(_from_arrow(_Search, batch), _from_arrow(_Sums, batch))
-        yield pa.record_batch({**{name: batch.column(name) for name in ("key", "n", "defaults")}, **_to_arrow(search)})
-
-
-def _fit_across_tasks(rows: DataFrame, groups: DataFrame, names: Sequence[str], schema: str) -> DataFrame:
-    start = F.array(log_odds(F.col("defaults") / F.col("n")), *(F.lit(0.0) for _ in names))
-    initial = _Search(start, F.lit(math.inf), start, F.lit(0.0), F.lit(False))
-    searches = groups.withColumns(initial._asdict())
-    margin = F.col("b0") + add_up(F.col(f"b{place}") * F.col(name) for place, name in enumerate(names, 1))
-
-    for _ in range(_MAX_STEPS):
-        unfinished = searches.where(~F.col("done"))
-        if unfinished.isEmpty():
-            break
-        trials = unfinished.select("key", *(F.get("trial", i).alias(f"b{i}") for i in range(len(names) + 1)))
-        sums = (
-            join_lookup(rows, trials, ["key"])
-            .withColumn("margin", margin)
-            .withColumn("probability", sigmoid("margin"))
-            .groupBy("key")
-            .agg(*_sum_columns(names))
-        )
-        advanced = unfinished.join(sums, "key").mapInArrow(_advance_batches, schema)
-        searches = scratch_table(searches.where("done").unionByName(advanced))
-    return searches
+    return spark.createDataFrame(_minimise(groups, len(inputs), measure))
 
 
-def fit_per_group(
-    rows: DataFrame, key: str, features: Sequence[str], max_task_rows: int = MAX_TASK_ROWS
-) -> DataFrame:
+def fit_per_group(rows: DataFrame, key: str, features: Sequence[str], max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """Per non-null ``key`` with both labels: ``n``, ``defaults``, ``intercept``, ``coefficients``, ``log_loss``.
 
     ``rows`` have a 0/1 ``label`` and finite ``features``, and are read more than once. A group whose
     numbers are too extreme to converge gets nulls instead of a wrong answer.
     """
-    names = [f"x{place}" for place in range(1, len(features) + 1)]
+    spark = rows.sparkSession
+    places = range(1, len(features) + 1)
+    names, coefficients = [f"x{place}" for place in places], [f"b{place}" for place in places]
     inputs = (F.col(feature).cast("double").alias(name) for feature, name in zip(features, names))
     rows = rows.where(F.isnotnull(key)).select(F.col(key).alias("key"), "label", *inputs)
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, n BIGINT, defaults BIGINT, {_SEARCH_COLUMNS}"
 
-    groups = checkpoint(rows.groupBy("key").agg(F.count("*").alias("n"), F.sum("label").alias("defaults")))
-    mixed, large = F.col("defaults").between(1, F.col("n") - 1), F.col("n") > max_task_rows
-    total_rows, any_large = groups.agg(F.sum("n"), F.bool_or(mixed & large)).first()
+    groups = rows.groupBy("key").agg(F.count("*").alias("n"), F.sum("label").alias("defaults"))
+    total_rows = rows.count()
+    large = groups.where(F.col("n") > max(max_task_rows, total_rows // MAX_LARGE_GROUPS)).toArrow()
 
-    bundles = max(rows.sparkSession.sparkContext.defaultParallelism, 10 * (total_rows or 0) // max_task_rows)
-    searches = (
-        join_lookup(rows, groups.where(large | ~mixed).select("key"), ["key"], "left_anti")
+    bundles = max(4 * spark.sparkContext.defaultParallelism, total_rows // max_task_rows)
+    doubles = ", ".join(f"{name} DOUBLE" for name in ("b0", *coefficients, "loss"))
+    fits = (
+        rows.join(F.broadcast(spark.createDataFrame(large)), "key", "left_anti")
         .withColumn("bundle", F.pmod(F.xxhash64("key"), F.lit(bundles)))
         .groupBy("bundle")
-        .applyInArrow(_fit_whole_groups, schema)
+        .applyInArrow(_fit_in_task, f"key {rows.dtypes[0][1]}, n BIGINT, defaults BIGINT, {doubles}")
     )
-    if any_large:
-        searches = searches.unionByName(_fit_across_tasks(rows, groups.where(mixed & large), names, schema))
+    mixed = large.filter((pc.field("defaults") > 0) & (pc.field("defaults") < pc.field("n")))
+    if mixed.num_rows:
+        fits = fits.unionByName(_fit_across_tasks(rows, mixed, names))
 
-    done = F.col("done")
-    return searches.select(
+    return fits.select(
         F.col("key").alias(key),
         "n",
         "defaults",
-        F.when(done, F.get("trial", 0)).alias("intercept"),
-        F.when(done, F.slice("trial", 2, len(names))).alias("coefficients"),
-        F.when(done, F.col("loss") / F.col("n")).alias("log_loss"),
+        F.col("b0").alias("intercept"),
+        F.array(*coefficients).alias("coefficients"),
+        (F.col("loss") / F.col("n")).alias("log_loss"),
     )

@@ -17,12 +17,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.loans import scoring_defect
+from lendscope.functions.defects import fails
+from lendscope.functions.loans import is_scorable
 from lendscope.functions.numeric import add_up
 from lendscope.functions.scores import predict
 from lendscope.models.scorecard import Scorecard
-from lendscope.models.settings import ConstantModelWarning, FitSettings, require_both_labels
-from lendscope.operators.encoding import MAX_CATEGORIES, TooManyCategories, Vocabulary
+from lendscope.models.settings import (
+    MAX_CATEGORIES,
+    ConstantModelWarning,
+    FitSettings,
+    TooManyCategories,
+    require_both_labels,
+)
+from lendscope.operators.encoding import Vocabulary
 from lendscope.operators.loans import engineer
 from lendscope.schema import AGE_EDGES, CATEGORY_FIELDS, INDEXED_FIELDS, MODEL_FEATURES, ONE_HOT_FIELDS
 from lendscope.sources.scratch import cached
@@ -33,14 +40,11 @@ def _vocabulary(indexer: StringIndexerModel) -> Vocabulary:
     return dict(zip(indexer.getInputCols(), map(list, indexer.labelsArray), strict=True))
 
 
-def _one_hot_stages(spark: SparkSession, last_index: dict[str, int]) -> list[Transformer]:
-    """Stages that give an unseen category the last one's index, whose slot the encoder then drops."""
-    known = [f"{field}_known" for field in last_index]
-    capped = (f"least({field}_index, {last}) AS {field}_known" for field, last in last_index.items())
-    encoder = OneHotEncoder(inputCols=known, outputCols=[f"{field}_vec" for field in last_index], dropLast=True)
+def _one_hot_encoder(spark: SparkSession, last_index: dict[str, int]) -> Transformer:
+    numbers = [f"{field}_no" for field in last_index]
+    encoder = OneHotEncoder(inputCols=numbers, outputCols=[f"{field}_vec" for field in last_index], dropLast=True)
     # All that the encoder learns is each field's greatest index, so it need not scan the loans for it.
-    greatest = local_table(spark, [tuple(last_index.values())], ", ".join(f"{name} INT" for name in known))
-    return [SQLTransformer(statement=f"SELECT *, {', '.join(capped)} FROM __THIS__"), encoder.fit(greatest)]
+    return encoder.fit(local_table(spark, [tuple(last_index.values())], ", ".join(f"{name} INT" for name in numbers)))
 
 
 def feature_stages(rows: DataFrame) -> list[Transformer]:
@@ -49,16 +53,24 @@ def feature_stages(rows: DataFrame) -> list[Transformer]:
     indexer = StringIndexer(inputCols=list(CATEGORY_FIELDS), outputCols=indexes, handleInvalid="keep").fit(rows)
     vocabulary = _vocabulary(indexer)
     last_index = {field: len(vocabulary[field]) - 1 for field in ONE_HOT_FIELDS if len(vocabulary[field]) > 1}
+
+    # Indexes go on as plain numbers, which trees can split however many there are. In a one-hot field
+    # an unseen category takes the last one's number, whose slot the encoder then drops.
+    numbers = [
+        *(f"double({field}_index) AS {field}_no" for field in INDEXED_FIELDS),
+        *(f"least({field}_index, {last}) AS {field}_no" for field, last in last_index.items()),
+    ]
     encoded = {
         "age_bucket": "age_index",
-        **{field: f"{field}_index" for field in INDEXED_FIELDS},
+        **{field: f"{field}_no" for field in INDEXED_FIELDS},
         **{field: f"{field}_vec" for field in last_index},
     }
     inputs = [encoded.get(name, name) for name in MODEL_FEATURES if name in encoded or name not in ONE_HOT_FIELDS]
     return [
         Bucketizer(splits=list(AGE_EDGES), inputCol="age", outputCol="age_index"),
         indexer,
-        *(_one_hot_stages(rows.sparkSession, last_index) if last_index else []),
+        SQLTransformer(statement=f"SELECT *, {', '.join(numbers)} FROM __THIS__"),
+        *([_one_hot_encoder(rows.sparkSession, last_index)] if last_index else []),
         VectorAssembler(inputCols=inputs, outputCol="features"),
     ]
 
@@ -77,8 +89,8 @@ class FittedPipeline:
 
     def score(self, loans: DataFrame) -> DataFrame:
         """Engineer and score any loans. Those that the model can't use get null."""
-        rows, usable = engineer(loans), scoring_defect().isNull()
-        return self.score_usable(rows.where(usable)).unionByName(rows.where(~usable), allowMissingColumns=True)
+        scored = self.score_usable(engineer(loans.where(is_scorable())))
+        return scored.unionByName(engineer(loans.where(fails(is_scorable()))), allowMissingColumns=True)
 
     def scorecard(self) -> Scorecard:
         """A logistic pipeline's category lists and weights."""
@@ -104,7 +116,7 @@ def fit_pipeline(rows: DataFrame, classifier: Estimator) -> FittedPipeline:
         repaid, defaulted, n_categories = training.agg(*label_counts, categories).first()
         require_both_labels(repaid, defaulted)
         if n_categories > MAX_CATEGORIES:
-            raise TooManyCategories(MAX_CATEGORIES)
+            raise TooManyCategories
         return FittedPipeline(Pipeline(stages=[*feature_stages(training), classifier]).fit(training))
 
 

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.loans import scoring_defect
+from lendscope.functions.loans import is_scorable
 from lendscope.functions.scores import score_columns
 from lendscope.models.slots import INTERCEPT, slots_of
 from lendscope.models.terms import Term, margin_of
@@ -54,7 +54,7 @@ class Scorecard:
 
     def score(self, loans: DataFrame) -> DataFrame:
         """Engineer and score any loans. Those that the model can't use get null."""
-        margin = F.when(scoring_defect().isNull(), self.margin())
+        margin = F.when(is_scorable(), self.margin())
         return engineer(loans).withColumn("_margin", margin).withColumns(score_columns("_margin")).drop("_margin")
 
     def coefficient_table(self, spark: SparkSession, **figures: Sequence[float]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendscope.operators.columns import as_doubles
-from lendscope.operators.encoding import Vocabulary, index_of, one_hot_of
+from lendscope.operators.encoding import Indexed, Vocabulary
 from lendscope.schema import DERIVED_FEATURES, INDEXED_FIELDS, MODEL_FEATURES, ONE_HOT_FIELDS, PLAIN_FEATURES
 
 
@@ -29,11 +29,10 @@ def slots_of(vocabulary: Vocabulary) -> list[Slot]:
     ]
 
 
-def feature_vector(vocabulary: Vocabulary) -> Column:
+def feature_vector(loans: Indexed) -> Column:
     """The feature vector of an engineered, usable loan, as an array of unscaled doubles."""
     return F.concat(
-        as_doubles(PLAIN_FEATURES),
-        F.array(*(index_of(field, vocabulary).cast("double") for field in INDEXED_FIELDS)),
-        *(one_hot_of(field, vocabulary) for field in ONE_HOT_FIELDS),
+        as_doubles([*PLAIN_FEATURES, *(f"{field}_index" for field in INDEXED_FIELDS)]),
+        *map(loans.one_hot, ONE_HOT_FIELDS),
         as_doubles(DERIVED_FEATURES),
     )

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.models.design import PART, Design
+from lendscope.models.settings import MAX_CATEGORIES, TooManyCategories
 from lendscope.operators.columns import as_doubles, name_positions, stack
-from lendscope.operators.encoding import MAX_CATEGORIES, TooManyCategories, by_frequency
+from lendscope.operators.encoding import by_frequency
 from lendscope.schema import CATEGORY_FIELDS, INDEXED_FIELDS, MODEL_FEATURES, NUMERIC_FEATURES
 
 _MAX_SUMMARY_ROWS = 1_000_000
@@ -28,27 +29,22 @@ class SlotStatistics(NamedTuple):
 
 
 def _aggregate(rows: DataFrame) -> DataFrame:
-    cell, value = [PART, "label"], F.col("value")
-    # A sum divided by a count can miss a constant by a rounding error, which would look like spread.
-    mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
-    numbers = (
-        stack(rows, as_doubles(NUMERIC_FEATURES), cell)
-        .groupBy(*cell, "position")
+    """Per part and label, one cell for each numeric feature and one for each category of a text field."""
+    value, variance = F.col("value"), F.var_pop("value")
+    values = F.concat(F.array_repeat(F.lit(0.0), len(CATEGORY_FIELDS)), as_doubles(NUMERIC_FEATURES))
+    category = F.coalesce(F.get("texts", "position"), F.lit("")).alias("category")
+    cells = (
+        stack(rows.withColumn("texts", F.array(*CATEGORY_FIELDS)), values, [PART, "label", "texts"])
+        .groupBy(PART, "label", "position", category)
         .agg(
             F.count("*").alias("n"),
             F.count_if(value != 0).alias("nonzero"),
-            mean.alias("centre"),
-            F.var_pop(value).alias("variance"),
+            # A sum divided by a count can miss a constant by a rounding error, which would look like spread.
+            F.when(variance == 0, F.min(value)).otherwise(F.avg(value)).alias("centre"),
+            variance.alias("variance"),
         )
     )
-    categories = (
-        stack(rows, CATEGORY_FIELDS, cell)
-        .groupBy(*cell, "position", value.alias("category"))
-        .agg(F.count("*").alias("n"))
-    )
-    return name_positions(numbers, NUMERIC_FEATURES, "feature").unionByName(
-        name_positions(categories, CATEGORY_FIELDS, "feature"), allowMissingColumns=True
-    )
+    return name_positions(cells, [*CATEGORY_FIELDS, *NUMERIC_FEATURES], "feature")
 
 
 def _single_slot(cells: pd.DataFrame) -> np.ndarray:
@@ -72,8 +68,8 @@ class FeatureSummary:
         table = _aggregate(rows)
         found = table.take(_MAX_SUMMARY_ROWS + 1)
         cells = pd.DataFrame(found, columns=table.columns).sort_values([PART, "label", "category"])
-        if len(cells[["feature", "category"]].dropna().drop_duplicates()) > MAX_CATEGORIES:
-            raise TooManyCategories(MAX_CATEGORIES)
+        if len(cells[["feature", "category"]].drop_duplicates()) - len(NUMERIC_FEATURES) > MAX_CATEGORIES:
+            raise TooManyCategories
         if len(found) > _MAX_SUMMARY_ROWS:
             raise ValueError("The training rows are divided into too many parts to fit a model for each.")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import finite
 from lendscope.functions.scores import score_columns
-from lendscope.functions.sql_text import literal
+from lendscope.functions.sql_text import constant, literal
 from lendscope.models.slots import INTERCEPT
 from lendscope.operators.joins import join_lookup
 from lendscope.operators.selection import first_per_group
@@ -81,21 +81,23 @@ class StoredModels:
         """Per engineered loan and model: ``keep``, ``model_name``, ``margin``, ``probability``, ``prediction``.
 
         The ``keep`` columns must identify a loan's row. The score is null if the model needs a number
-        that the loan lacks. With ``explain``, ``contributions`` lists each ``feature`` and its ``amount``.
+        that the loan lacks. With ``explain``, the arrays ``features`` and ``amounts`` break the margin down.
         """
         margins = self._by_expression(loans, keep, explain) if self._inline else self._by_join(loans, keep)
-        details = ["contributions"] if explain else []
+        if "amounts" in margins.columns:
+            margins = margins.withColumn("margin", F.aggregate("amounts", F.lit(0.0), lambda a, b: a + b))
+        details = ["features", "amounts"] if explain else []
         checked = margins.select(*keep, "model_name", finite("margin").alias("margin"), *details)
         return checked.withColumns(score_columns("margin"))
 
     def _by_expression(self, loans: DataFrame, keep: Sequence[str], explain: bool) -> DataFrame:
         def outcome(name: str) -> Column:
-            terms = self._inline[name]
-            fields = [F.lit(name).alias("model_name"), margin_of(terms).alias("margin")]
-            if explain:
-                parts = (f"({literal(f)} AS feature, {sql} AS amount)" for f, sql in _amounts_sql(terms).items())
-                fields.append(F.expr(f"array({', '.join(parts)})").alias("contributions"))
-            return F.struct(*fields)
+            model_name, terms = F.lit(name).alias("model_name"), self._inline[name]
+            if not explain:
+                return F.struct(model_name, margin_of(terms).alias("margin"))
+            parts = _amounts_sql(terms)
+            amounts = F.expr(f"array({', '.join(parts.values())})")
+            return F.struct(model_name, constant(parts.keys()).alias("features"), amounts.alias("amounts"))
 
         return loans.select(*keep, F.inline(F.array(*map(outcome, sorted(self._inline)))))
 
@@ -106,29 +108,29 @@ class StoredModels:
 
         # Every loan offers an input that is NaN, so that terms which can't be applied spoil the sum.
         inputs = F.array(
-            model_input(INTERCEPT.feature, F.lit(1)),
             model_input(_UNKNOWN_FEATURE, F.lit(math.nan)),
+            *(model_input(name, F.lit(1)) for name in (INTERCEPT.feature, *TEXT_FIELDS)),
             *(model_input(name, F.lit(1), F.col(name)) for name in TEXT_FIELDS),
             *(model_input(name, F.coalesce(finite(name), F.lit(math.nan))) for name in NUMERIC_INPUTS),
         )
         feature, is_text = F.col("feature"), F.col("feature").isin(*TEXT_FIELDS)
         applicable = (is_text | feature.isin(INTERCEPT.feature, *NUMERIC_INPUTS)) & finite("weight").isNotNull()
-        terms = self._terms.where(~(applicable & is_text & F.isnull("category"))).select(
+        terms = self._terms.fillna(math.nan, ["weight"]).select(
             "model_name",
             F.when(applicable, feature).otherwise(_UNKNOWN_FEATURE).alias("input"),
             F.when(applicable & is_text, F.col("category")).alias("text"),
-            F.coalesce("weight", F.lit(math.nan)).alias("weight"),
+            F.when(applicable & is_text & F.isnull("category"), 0.0).otherwise(F.col("weight")).alias("weight"),
         )
-        # A zero intercept for every model keeps the loans that match none of its other terms.
-        zeros = self.names().select("model_name", F.lit(INTERCEPT.feature), F.lit(None), F.lit(0.0))
+        # A text field contributes zero, rather than nothing, to a loan that has none of its categories.
+        zeros = terms.where(F.isnotnull("text")).select("model_name", "input", F.lit(None), F.lit(0.0)).distinct()
 
         matched = join_lookup(loans.select(*keep, F.inline(inputs)), terms.union(zeros), ["input", "text"])
         return (
             matched.groupBy(*keep, "model_name", F.col("input").alias("feature"))
             .agg(F.sum(F.col("weight") * F.col("x")).alias("amount"))
             .groupBy(*keep, "model_name")
-            .agg(F.sort_array(F.collect_list(F.struct("feature", "amount"))).alias("contributions"))
-            .withColumn("margin", F.aggregate("contributions.amount", F.lit(0.0), lambda a, b: a + b))
+            .agg(F.sort_array(F.collect_list(F.struct("feature", "amount"))).alias("parts"))
+            .withColumns({"features": F.col("parts.feature"), "amounts": F.col("parts.amount")})
         )
 
 
@@ -137,13 +139,16 @@ def top_reasons(explained: DataFrame, count: int = 3, min_excess: float = 1e-6)
 
     ``explained`` comes from ``StoredModels.score`` with ``explain``, one row per ``loan_id`` and model.
     """
-    key = ["model_name", "feature"]
+    key = ["model_name", "place"]
     amounts = explained.where(F.isnotnull("margin")).select(
-        "model_name", "loan_id", "prediction", F.inline("contributions")
+        "model_name", "loan_id", "prediction", "features", F.posexplode("amounts").alias("place", "amount")
     )
     usual = amounts.groupBy(*key).agg(F.avg("amount").alias("usual"))
+    # In one query both sides share their input's shuffles, and adaptive execution sizes up the averages.
     excesses = (
-        join_lookup(amounts.where(F.col("prediction") == 1), usual, key)
+        amounts.where(F.col("prediction") == 1)
+        .withColumn("feature", F.get("features", "place"))
+        .join(usual, key)
         .withColumn("excess", F.col("amount") - F.col("usual"))
         .where(F.col("excess") > min_excess)
     )

@@ -22,6 +22,7 @@ from lendscope.models.scorecard import Scorecard
 from lendscope.models.settings import ConvergenceWarning, FitSettings, require_both_labels, to_convergence
 from lendscope.models.slots import slots_of
 from lendscope.models.summary import FeatureSummary
+from lendscope.operators.batches import pack
 from lendscope.schema import MODEL_FEATURES
 from lendscope.sources.scratch import cached
 
@@ -66,12 +67,12 @@ def finish(search: NewtonSearch, design: Design, n: int) -> Fit:
     return Fit(design, search.theta, n, float(search.log_loss), float(search.objective))
 
 
+@dataclass(frozen=True)
 class Trainer:
     """Fits models on one table of ``part``, ``label`` and features. Get one from ``trainer_for``."""
 
-    def __init__(self, rows: DataFrame) -> None:
-        self.rows = rows
-        self.summary = FeatureSummary(rows)
+    summary: FeatureSummary
+    packed: DataFrame
 
     def label_counts(self, parts: Collection[int] | None = None) -> list[int]:
         """How many repaid and how many defaulted loans these parts hold."""
@@ -103,7 +104,7 @@ class Trainer:
         return WeightedRows(design, self.summary.parts, weights), theta, measured
 
     def _measure(self, probes: Sequence[Probe]) -> list[Measurement]:
-        return [found for group in batched(probes, _MODELS_PER_PASS) for found in measure(self.rows, group)]
+        return [found for group in batched(probes, _MODELS_PER_PASS) for found in measure(self.packed, group)]
 
     def fit(self, specs: Sequence[ModelSpec]) -> list[Fit]:
         """Fit all models. Each learns categories, scales and weights from its own parts only."""
@@ -146,8 +147,9 @@ def model_inputs(rows: DataFrame, part: Column | None = None) -> DataFrame:
 @contextmanager
 def trainer_for(rows: DataFrame, part: Column | None = None) -> Iterator[Trainer]:
     """A trainer on engineered, usable loans, which stay cached for as long as the block runs."""
-    with cached(model_inputs(rows, part)) as inputs:
-        yield Trainer(inputs)
+    inputs = model_inputs(rows, part)
+    with cached(pack(inputs)) as packed:
+        yield Trainer(FeatureSummary(inputs), packed)
 
 
 def fit_model(rows: DataFrame, spec: ModelSpec = ModelSpec()) -> Fit:

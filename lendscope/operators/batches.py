@@ -12,6 +12,33 @@ from pyspark.sql import DataFrame
 FAN_IN = 64
 
 
+def pack(rows: DataFrame) -> DataFrame:
+    """The rows as compressed Arrow batches, one per row of the result.
+
+    Converting rows to Arrow costs far more than the arithmetic on them, so this is the form in which
+    to cache a table that ``reduce_batches`` is to read many times.
+    """
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+
+    def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+        for batch in batches:
+            columns = zip(batch.schema.names, batch.columns)
+            coded = pa.record_batch({name: c.dictionary_encode() if name in texts else c for name, c in columns})
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, coded.schema, options=options) as writer:
+                writer.write_batch(coded)
+            yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
+
+    return rows.mapInArrow(serialise, "batch BINARY")
+
+
+def unpack(packed: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batches that some rows of ``pack`` hold. Their text columns are dictionary-encoded."""
+    for stored in packed.column("batch"):
+        yield from pa.ipc.open_stream(stored.as_buffer())
+
+
 def _one_per_task[T](
     rows: DataFrame, summarise: Callable[[pa.RecordBatch], T], merge: Callable[[T, T], T]
 ) -> DataFrame:
@@ -35,13 +62,13 @@ def reduce_batches[T](
     A summary must consist of plain containers and arrays whose size doesn't depend on the row count.
     """
 
-    def merge_packed(batch: pa.RecordBatch) -> T:
+    def merge_received(batch: pa.RecordBatch) -> T:
         return reduce(merge, map(pickle.loads, batch.column("summary").to_pylist()))
 
     summaries = _one_per_task(rows, summarise, merge)
     tasks = summaries.rdd.getNumPartitions()
     while tasks > fan_in:
         tasks = math.ceil(tasks / fan_in)
-        summaries = _one_per_task(summaries.repartition(tasks), merge_packed, merge)
+        summaries = _one_per_task(summaries.repartition(tasks), merge_received, merge)
     collected = [pickle.loads(row.summary) for row in summaries.collect()]
     return reduce(merge, collected) if collected else None

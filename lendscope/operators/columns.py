@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import ColumnOrName, finite
+from lendscope.functions.numeric import ColumnOrName, is_finite
 from lendscope.functions.sql_text import constant, for_each
+from lendscope.operators.joins import join_null_safe
 from lendscope.sources.tables import local_table
 
 
@@ -30,7 +31,7 @@ def as_doubles(columns: Sequence[str]) -> Column:
 
 def stack_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[ColumnOrName] = ()) -> DataFrame:
     """``stack`` for numeric columns: values are doubles, and null, NaN and infinite ones are left out."""
-    return stack(rows, as_doubles(columns), keep).withColumn("value", finite("value")).where(F.isnotnull("value"))
+    return stack(rows, as_doubles(columns), keep).where(is_finite("value")).withColumn("value", F.col("value") + 0.0)
 
 
 def name_at(columns: Sequence[str], position: ColumnOrName = "position") -> Column:
@@ -47,7 +48,8 @@ def name_positions(stacked: DataFrame, columns: Sequence[str], name: str = "fiel
 def complete(summary: DataFrame, key: str, values: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Give a summary one row for each of ``values``; in added rows ``counts`` are 0 and the rest null."""
     wanted = local_table(summary.sparkSession, [(value,) for value in values], f"{key} STRING")
-    return wanted.join(summary, key, "left").fillna(0, list(counts))
+    # From a plain join Spark would infer a null check on the key, and repeat it for every input row.
+    return join_null_safe(wanted, summary, [key], "left").fillna(0, list(counts))
 
 
 def row_per_column(

@@ -1,6 +1,7 @@
 """Categories as numbers: index 0 for the most frequent, ties in code point order."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,25 +9,16 @@ from pyspark.sql import functions as F
 from lendscope.functions.numeric import one_hot
 from lendscope.functions.sql_text import constant
 from lendscope.operators.columns import name_positions, stack
+from lendscope.operators.joins import join_lookup
 from lendscope.operators.running import running_totals
 
-# Category lists are part of a model and travel with every task; each entry can be a slot in every row.
-MAX_CATEGORIES = 20_000
+# Up to this many categories are compiled into the query itself; more are joined to the rows.
+MAX_INLINE_CATEGORIES = 2_000
 
 # Per field, its categories in index order.
 Vocabulary = Mapping[str, Sequence[str]]
 
 
-class TooManyCategories(ValueError):
-    """The fields hold too many different values to be encoded in vectors."""
-
-    def __init__(self, limit: int) -> None:
-        super().__init__(
-            f"The category fields hold more than {limit} different values. Merge rare or misspelt "
-            "ones first; the reports profile_text_fields and category_index show where they are."
-        )
-
-
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     present = stack(rows, columns).where(F.isnotnull("value"))
     return present.groupBy("position", F.col("value").alias("category")).agg(F.count("*").alias("n"))
@@ -45,24 +37,35 @@ def by_frequency(counts: Mapping[str, int]) -> list[str]:
     return sorted((category for category in counts if counts[category]), key=lambda c: (-counts[c], c))
 
 
-def learn_vocabulary(rows: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> Vocabulary:
-    """The categories of all ``columns``, from one scan. More than ``limit`` in all is an error."""
-    found = _value_counts(rows, columns).take(limit + 1)
-    if len(found) > limit:
-        raise TooManyCategories(limit)
-    return {
-        name: by_frequency({row.category: row.n for row in found if row.position == position})
-        for position, name in enumerate(columns)
-    }
+class Indexed(NamedTuple):
+    """Rows with a column ``<field>_index`` per text field, and each field's number of categories."""
+
+    rows: DataFrame
+    sizes: Mapping[str, int]
+
+    def one_hot(self, field: str) -> Column:
+        """The field with one slot per category but the last, which sets no slot; null for null."""
+        return one_hot(f"{field}_index", max(self.sizes[field] - 1, 0))
+
 
+def index_categories(rows: DataFrame, columns: Sequence[str], max_inline: int = MAX_INLINE_CATEGORIES) -> Indexed:
+    """Learn the categories of the text ``columns`` from the rows, and add their indexes; null for null."""
+    found = _value_counts(rows, columns).take(max_inline + 1)
+    if len(found) > max_inline:
+        return _index_by_join(rows, columns)
 
-def index_of(field: str, vocabulary: Vocabulary) -> Column:
-    """The index of a field's value: the one after the last for an unseen category, null for null."""
-    categories = vocabulary[field]
-    place = F.array_position(constant(categories).cast("array<string>"), F.col(field))
-    return F.pmod(place - 1, F.lit(len(categories) + 1)).cast("int")
+    indexes, sizes = {}, {}
+    for position, field in enumerate(columns):
+        categories = by_frequency({row.category: row.n for row in found if row.position == position})
+        place = F.array_position(constant(categories).cast("array<string>"), F.col(field))
+        indexes[f"{field}_index"], sizes[field] = (place - 1).cast("int"), len(categories)
+    return Indexed(rows.withColumns(indexes), sizes)
 
 
-def one_hot_of(field: str, vocabulary: Vocabulary) -> Column:
-    """A field's value with one slot per category but the last; that one and unseen ones set no slot."""
-    return one_hot(index_of(field, vocabulary), max(len(vocabulary[field]) - 1, 0))
+def _index_by_join(rows: DataFrame, columns: Sequence[str]) -> Indexed:
+    index = frequency_index(rows, columns)
+    sizes = dict.fromkeys(columns, 0) | dict(index.groupBy("field").count().collect())
+    for field in columns:
+        own = index.where(F.col("field") == field).select("category", "category_no").toDF(field, f"{field}_index")
+        rows = join_lookup(rows, own, [field], "left")
+    return Indexed(rows, sizes)

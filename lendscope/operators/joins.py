@@ -24,19 +24,17 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    """Attach a flat table with one row per key to many rows, one key of which may dominate.
-
-    The lookup is computed now and measured. If it is small it is broadcast and the rows don't move.
-    Otherwise both sides are shuffled; since the lookup is by then a plain stored table, adaptive
-    execution is free to split a dominant key over many tasks.
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Compute and measure a flat table that is to be joined to many rows, one key of which may dominate.
+
+    If it is small it is marked for broadcast, and the rows won't move. Otherwise both sides will be
+    shuffled; as this one is by then a plain stored table, adaptive execution is free to split a
+    dominant key over many tasks.
     """
-    stored = checkpoint(lookup)
-    small = _size_in_bytes(stored) <= max_broadcast_bytes
-    return join_null_safe(rows, F.broadcast(stored) if small else stored.hint("merge"), keys, how)
+    stored = checkpoint(table)
+    return F.broadcast(stored) if _size_in_bytes(stored) <= MAX_BROADCAST_BYTES else stored.hint("merge")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_null_safe`` of many rows with ``as_lookup`` of a table."""
+    return join_null_safe(rows, as_lookup(lookup), keys, how)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.loans import derived_features, has_label, training_defect
+from lendscope.functions.defects import fails
+from lendscope.functions.loans import derived_features, has_label, is_usable, training_defect
 from lendscope.operators.selection import latest
 from lendscope.schema import MESSAGE_ORDER, REPORT_ORDER
 
@@ -28,13 +29,13 @@ def with_defect(rows: DataFrame, defect: Column) -> DataFrame:
 
 def unusable(loans: DataFrame) -> DataFrame:
     """The loans that the model can't learn from, with their ``reason`` and ``bad_field``."""
-    defect = training_defect()
-    return with_defect(loans.where(defect.isNotNull()), defect)
+    # They are few and scattered, so they are gathered into tasks, and later files, of a sensible size.
+    return with_defect(loans.where(fails(is_usable())).hint("rebalance"), training_defect())
 
 
 def training_rows(loans: DataFrame) -> DataFrame:
     """The loans that the model can learn from, engineered."""
-    return engineer(loans.where(training_defect().isNull()))
+    return engineer(loans.where(is_usable()))
 
 
 def current_applications(messages: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -92,6 +92,23 @@ def calibration(scored: DataFrame, keys: Sequence[ColumnOrName], bands: int = 10
     )
 
 
+def decision_changes(scores: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per group: what changed from the first to the last version, by ``order``, of each ``loan_id``.
+
+    Only the ``n_amended`` loans count that have more than one version, and a score for those two.
+    """
+    version = F.struct(*order, "probability")
+    loans = scores.groupBy(*keys, "loan_id").agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    before, after = F.col("first.probability"), F.col("last.probability")
+    amended = loans.where((F.col("first") != F.col("last")) & before.isNotNull() & after.isNotNull())
+    return amended.groupBy(*keys).agg(
+        F.count("*").alias("n_amended"),
+        F.count_if(predict(before) > predict(after)).alias("n_cleared"),
+        F.count_if(predict(before) < predict(after)).alias("n_newly_flagged"),
+        F.avg(after - before).alias("mean_change"),
+    )
+
+
 def decisions_per_loan(scores: DataFrame) -> DataFrame:
     """From one score per loan and scorer to one row per loan, with its ``decisions`` in scorer order."""
     decision = F.struct("scorer", predict("probability").alias("prediction"))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.numeric import percent
 from lendscope.operators.columns import name_positions, stack_numbers
 from lendscope.operators.joins import join_lookup
-from lendscope.operators.quantiles import cut, quartiles
-from lendscope.operators.running import running_totals
+from lendscope.operators.quantiles import cut, quartiles, ranked_values
 
 
 def _beyond_fences(value: str, spreads: float) -> Column:
@@ -32,13 +31,12 @@ def find_placeholders(
 
     Columns whose quartiles coincide, such as rare flags, are skipped.
     """
-    counts = stack_numbers(rows, columns).groupBy("position", "value").agg(F.count("*").alias("n"))
     frequent = F.when(
         F.col("n") * one_in >= F.col("n_total"),
         F.struct(F.col("value").alias("sentinel"), "n", percent("n", "n_total").alias("percentage")),
     )
     fields = (
-        running_totals(counts, ["position"], [F.asc("value")], ["n"])
+        ranked_values(stack_numbers(rows, columns), ["position"], "value")
         .groupBy("position")
         .agg(
             cut(1, 4, "value").alias("q1"),

@@ -49,9 +49,9 @@ def parse_leading_fields(lines: DataFrame, schema: StructType) -> DataFrame:
         {field.name: delimited.parse_as(F.get("_parts", i), field.dataType) for i, field in enumerate(schema)}
     )
     rules = [
-        Rule(delimited.is_blank(_line()), "blank"),
-        Rule(F.size("_parts") < width, "field_count"),
-        *(Rule(F.isnull(field.name), "bad_number", field.name) for field in schema if field.dataType != TEXT),
+        Rule(~delimited.is_blank(_line()), "blank"),
+        Rule(F.size("_parts") >= width, "field_count"),
+        *(Rule(F.isnotnull(field.name), "bad_number", field.name) for field in schema if field.dataType != TEXT),
     ]
     return with_defect(typed, first_defect(rules)).drop("_parts")
 
@@ -87,7 +87,8 @@ def infer_types(lines: DataFrame, schema: StructType = LOAN_SCHEMA) -> DataFrame
         "file_name", F.posexplode(delimited.split_fields(_line())).alias("field_no", "text")
     )
     per_file = (
-        fields.withColumn("rung", delimited.narrowest_type(F.col("text")))
+        fields.withColumn("text", delimited.unquote(F.col("text")))
+        .withColumn("rung", delimited.narrowest_type(F.col("text")))
         .groupBy("file_name", "field_no")
         .agg(F.count("rung").alias("n_values"), F.max("rung").alias("file_rung"))
     )

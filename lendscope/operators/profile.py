@@ -2,16 +2,19 @@
 
 import string
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from lendscope.functions.numeric import ColumnOrName, finite, percent, rounded_percent
-from lendscope.functions.sql_text import constant, for_each
+from lendscope.functions.numeric import ColumnOrName, add_up, finite, percent, rounded_percent
+from lendscope.functions.sql_text import constant, for_each, identifier, literal
 from lendscope.operators.columns import row_per_column, stack, stack_numbers
 from lendscope.operators.joins import join_null_safe
 
+_MASK_BITS = 63
+
 
 def grand_total(counts: DataFrame, column: str) -> Column:
     """The sum of a column over the whole table, usable in any of its rows.
@@ -62,10 +65,16 @@ def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def null_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per set of columns that are null together, named in ``pattern``: how many rows lack just those."""
-    pattern = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in columns))
-    n_fields = F.size(F.array_remove(F.split("pattern", ","), ""))
-    shares = share_of_total(rows, [pattern.alias("pattern")])
-    return shares.select("pattern", n_fields.alias("n_fields"), "n", "percentage")
+    # Rows are counted by bit masks, and only the few different masks are spelt out.
+    words = {f"_mask_{number}": word for number, word in enumerate(batched(columns, _MASK_BITS))}
+    masks, names = [], []
+    for mask, word in words.items():
+        bits = (f"shiftleft(bigint({identifier(name)} IS NULL), {bit})" for bit, name in enumerate(word))
+        masks.append(F.expr(" | ".join(bits)).alias(mask))
+        names += [f"if(getbit({mask}, {bit}) = 1, {literal(name)}, NULL)" for bit, name in enumerate(word)]
+    pattern = F.expr(f"concat_ws(',', {', '.join(names)})").alias("pattern")
+    n_fields = add_up(map(F.bit_count, words)).alias("n_fields")
+    return share_of_total(rows, masks).select(pattern, n_fields, "n", "percentage")
 
 
 def summary_statistics(value: ColumnOrName) -> list[Column]:

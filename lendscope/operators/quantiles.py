@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import ColumnOrName, as_column, whole_quotient
 from lendscope.functions.sql_text import constant, identifier
-from lendscope.operators.joins import join_lookup
+from lendscope.operators.joins import as_lookup, join_null_safe
 from lendscope.operators.running import running_totals
 
 _SKETCH_ACCURACY = 1000
@@ -23,36 +23,43 @@ _SKETCH_ACCURACY = 1000
 _BRACKET_REACH = 2 / _SKETCH_ACCURACY
 
 
-def ranked_cells(
-    rows: DataFrame, keys: Sequence[str], value: str, parts: int, *aggregates: Column
-) -> DataFrame:
+def _brackets(rows: DataFrame, keys: Sequence[str], value: str, parts: int, *aggregates: Column) -> DataFrame:
+    cuts = range(parts - 1)
+    ranks = [min(max((k + 1) / parts + side * _BRACKET_REACH, 0.0), 1.0) for k in cuts for side in (-1, 1)]
+    edges = [f"_{side}_{k}" for k in cuts for side in ("low", "high")]
+    sketch = F.percentile_approx(value, constant(ranks), _SKETCH_ACCURACY).alias("_edges")
+    named_edges = (f"_edges[{index}] AS {edge}" for index, edge in enumerate(edges))
+    return as_lookup(rows.groupBy(*keys).agg(sketch, *aggregates).selectExpr("*", *named_edges).drop("_edges"))
+
+
+def _cells(bracketed: DataFrame, keys: Sequence[str], value: str, parts: int, *aggregates: Column) -> DataFrame:
+    cuts, column = range(parts - 1), identifier(value)
+    inside = F.expr(" OR ".join(f"{column} BETWEEN _low_{k} AND _high_{k}" for k in cuts))
+    stretch = F.expr(" + ".join(f"int({column} > _high_{k})" for k in cuts))
+    cells = bracketed.groupBy(*keys, stretch.alias("_stretch"), F.when(inside, F.col(value)).alias("_single")).agg(
+        F.min(value).alias("min_value"), F.max(value).alias("max_value"), F.count("*").alias("n"), *aggregates
+    )
+    return running_totals(cells.drop("_stretch", "_single"), keys, [F.asc("min_value")], ["n"])
+
+
+def ranked_cells(rows: DataFrame, keys: Sequence[str], value: str, parts: int, *aggregates: Column) -> DataFrame:
     """Condense each group's values into ordered cells, such that every cut is alone in its cell.
 
     A cell has ``min_value``, ``max_value``, ``n``, ``n_before``, ``n_total`` and the ``aggregates``.
     ``value`` must not be null or NaN.
     """
-    cuts = range(parts - 1)
-    ranks = [min(max((k + 1) / parts + side * _BRACKET_REACH, 0.0), 1.0) for k in cuts for side in (-1, 1)]
-    edges = [f"_{side}_{k}" for k in cuts for side in ("low", "high")]
-    brackets = (
-        rows.groupBy(*keys)
-        .agg(F.percentile_approx(value, constant(ranks), _SKETCH_ACCURACY).alias("_edges"))
-        .select(*keys, *(F.expr(f"_edges[{index}] AS {edge}") for index, edge in enumerate(edges)))
-    )
+    bracketed = join_null_safe(rows, _brackets(rows, keys, value, parts), keys)
+    return _cells(bracketed, keys, value, parts, *aggregates)
 
-    bracketed = F.expr(" OR ".join(f"{identifier(value)} BETWEEN _low_{k} AND _high_{k}" for k in cuts))
-    stretch = F.expr(" + ".join(f"int({identifier(value)} > _high_{k})" for k in cuts))
-    cells = (
-        join_lookup(rows, brackets, keys)
-        .groupBy(*keys, stretch.alias("_stretch"), F.when(bracketed, F.col(value)).alias("_single"))
-        .agg(F.min(value).alias("min_value"), F.max(value).alias("max_value"), F.count("*").alias("n"), *aggregates)
-        .drop("_stretch", "_single")
-    )
-    return running_totals(cells, keys, [F.asc("min_value")], ["n"])
+
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's different values with their ``n``, ``n_before`` and ``n_total``, from a single scan."""
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
+    return running_totals(counts, keys, [F.asc(value)], ["n"])
 
 
 def cut(k: int, parts: int, value: str = "min_value") -> Column:
-    """Aggregate over a group's cells, or over its counted values: the ``k``-th cut."""
+    """Aggregate over a group's cells, or over its ``ranked_values``: the ``k``-th cut."""
     reached = (F.col("n_before") + F.col("n")) * parts >= F.col("n_total") * k
     return F.min(F.when(reached, F.col(value)))
 
@@ -62,13 +69,19 @@ def band(before: ColumnOrName, total: ColumnOrName, parts: int) -> Column:
     return (whole_quotient(as_column(before) * parts, total) + 1).cast("int")
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, names: Sequence[str]) -> DataFrame:
-    """Per group, evenly spaced cuts under the given ``names``: three for quartiles, nine for deciles."""
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, names: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Per group: any ``aggregates``, which cost no further scan, and evenly spaced cuts under the given ``names``."""
     parts = len(names) + 1
-    cuts = [cut(k, parts).alias(name) for k, name in enumerate(names, start=1)]
-    return ranked_cells(rows, keys, value, parts).groupBy(*keys).agg(*cuts)
+    brackets = _brackets(rows, keys, value, parts, *aggregates)
+    cells = _cells(join_null_safe(rows.select(*keys, value), brackets, keys), keys, value, parts)
+    cuts = cells.groupBy(*keys).agg(*(cut(k, parts).alias(name) for k, name in enumerate(names, start=1)))
+    if not aggregates:
+        return cuts
+    return join_null_safe(brackets.select(*brackets.columns[: len(keys) + len(aggregates)]), cuts, keys)
 
 
-def quartiles(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, the exact ``q1``, ``median`` and ``q3``."""
-    return exact_quantiles(rows, keys, value, ["q1", "median", "q3"])
+def quartiles(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+    """Per group: any ``aggregates``, and the exact ``q1``, ``median`` and ``q3``."""
+    return exact_quantiles(rows, keys, value, ["q1", "median", "q3"], *aggregates)

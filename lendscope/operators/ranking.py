@@ -91,6 +91,26 @@ def roc_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def cheapest_cutoffs(scored: DataFrame, keys: Sequence[str], miss_costs: Sequence[int]) -> DataFrame:
+    """Per group and ``miss_cost``: the ``threshold`` of least ``cost``, the higher one on a tie.
+
+    A repayer at or above the threshold costs 1, and a defaulter below it ``miss_cost``. ``saving`` is
+    measured against flagging nobody, so a scorer that isn't worth using has none.
+    """
+    tp, fp, miss_cost = _flagged("defaults"), _flagged("repaid"), F.col("miss_cost")
+    cost = fp + miss_cost * (F.col("defaults_total") - tp)
+    saving = miss_cost * tp - fp
+    choice = F.struct(saving.alias("saving"), "threshold", tp.alias("tp"), fp.alias("fp"), cost.alias("cost"))
+    # Going down to a step that holds no defaulter only adds cost.
+    steps = ladder(scored, keys).where((F.col("defaults") > 0) | (_both("_before") == 0))
+    return (
+        steps.withColumn("miss_cost", F.explode(constant(miss_costs)))
+        .groupBy(*keys, "miss_cost")
+        .agg(F.max(choice).alias("best"))
+        .select(*keys, "miss_cost", *(f"best.{name}" for name in ("threshold", "tp", "fp", "cost", "saving")))
+    )
+
+
 def gains(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and decile of risk: the share of all defaults ``captured`` so far, and the ``lift``."""
     deciles = (

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import ColumnOrName, percent
+from lendscope.functions.numeric import ColumnOrName, clamp, percent
 from lendscope.functions.sql_text import for_each
 from lendscope.operators.columns import name_positions, row_per_column, stack, stack_numbers
 from lendscope.operators.joins import join_null_safe
@@ -105,3 +105,24 @@ def monthly_trend(rows: DataFrame, key: str, time: str, trailing_months: int = 3
     trailing_pct = percent(F.sum("defaults").over(recent), F.sum("n").over(recent))
     trend = _with_default_pct(counts).withColumn("trailing_pct", trailing_pct)
     return join_null_safe(trend, overall, ["month_start"])
+
+
+def vintage_curves(rows: DataFrame, opened: str, reported: str) -> DataFrame:
+    """Per month of opening (``vintage``) and ``months_on_book``: the outcomes known by then.
+
+    ``rows`` are all loans, with null in ``reported`` and ``target`` while they have no outcome.
+    ``default_pct`` is taken of the whole vintage, so that vintages can be compared at the same age.
+    """
+    vintage, report_month = (F.trunc(F.col(time).cast("date"), "month") for time in (opened, reported))
+    age = clamp(F.months_between(report_month, vintage), 0).cast("int")
+    counts = default_counts(rows.where(F.isnotnull(opened)), [vintage.alias("vintage"), age.alias("months_on_book")])
+    whole = Window.partitionBy("vintage")
+    so_far = whole.orderBy(F.asc_nulls_last("months_on_book"))
+    curves = counts.select(
+        "vintage",
+        "months_on_book",
+        F.sum("n").over(whole).alias("n"),
+        F.sum("n").over(so_far).alias("n_reported"),
+        F.sum("defaults").over(so_far).alias("defaults"),
+    )
+    return _with_default_pct(curves.where(F.isnotnull("months_on_book")))

@@ -33,8 +33,11 @@ def running_totals(
     """
     # The range bounds come from a sample, so they are fixed by a checkpoint before being used twice.
     ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    piece = [*keys, "_range"]
+    ranges = ranged.rdd.getNumPartitions()
+    if ranges <= 1:
+        return small_running_totals(ranged.drop("_range"), keys, order, counts)
 
+    piece = [*keys, "_range"]
     pieces = ranged.groupBy(*piece).agg(F.lit(1).alias("_pieces"), *(F.sum(c).alias(c) for c in counts))
     carried = small_running_totals(pieces, keys, [F.asc("_range")], [*counts, "_pieces"])
     # Only a range's first and last group can reach into another range, so whatever the data, this
@@ -45,7 +48,7 @@ def running_totals(
         *((F.col(f"{name}_total") - F.col(name)).alias(f"_{name}_total") for name in counts),
     )
 
-    local = small_running_totals(ranged, piece, order, counts)
+    local = small_running_totals(ranged.repartitionById(ranges, "_range"), piece, order, counts)
     sums = [f"{name}_{part}" for part in ("before", "total") for name in counts]
     return join_null_safe(local, F.broadcast(carried), piece, "left").select(
         *rows.columns, *((F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in sums)

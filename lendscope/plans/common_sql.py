@@ -6,7 +6,14 @@ slow, and use nothing of the library but its lists of field names.
 
 from collections.abc import Iterable
 
-from lendscope.schema import APPLICATION_FIELDS, NUMERIC_FEATURES, NUMERIC_FIELDS, TEXT_FIELDS
+from lendscope.schema import (
+    APPLICATION_FIELDS,
+    DISCRETE_FEATURES,
+    NUMERIC_FEATURES,
+    NUMERIC_FIELDS,
+    RATIOS,
+    TEXT_FIELDS,
+)
 
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
@@ -107,6 +114,39 @@ def stored_scores(source: str) -> str:
     """
 
 
+def stability_index(old: str, new: str) -> str:
+    """Per ``feature``, its ``n_bins`` and the index ``psi`` between two sets of loans."""
+    features = [*DISCRETE_FEATURES, *RATIOS]
+    cuts = "coalesce((SELECT cuts FROM deciles WHERE field = '{0}'), []) AS {0}_cuts"
+    bins = "if({0} IS NULL, NULL, len([cut FOR cut IN {0}_cuts IF cut < {0}])) AS {0}"
+    return f"""
+        WITH past AS MATERIALIZED ({engineered(old)}),
+        deciles AS (
+            SELECT field, [{", ".join(value_at(k, 10) for k in range(1, 10))}] AS cuts
+            FROM ({numbers("past", RATIOS)}) GROUP BY field
+        ),
+        sides AS (
+            SELECT *, false AS is_new FROM past
+            UNION ALL BY NAME SELECT *, true AS is_new FROM ({engineered(new)})
+        ),
+        binned AS MATERIALIZED (
+            SELECT * REPLACE ({each(bins, RATIOS)}) FROM (SELECT *, {each(cuts, RATIOS)} FROM sides)
+        ),
+        shares AS (
+            SELECT *, (n_old + 0.5) / sum(n_old + 0.5) OVER (PARTITION BY feature) AS old_share,
+                (n_new + 0.5) / sum(n_new + 0.5) OVER (PARTITION BY feature) AS new_share,
+                (new_share - old_share) * ln(new_share / old_share) AS term
+            FROM (
+                SELECT field AS feature, count(*) FILTER (NOT is_new) AS n_old, count(*) FILTER (is_new) AS n_new
+                FROM ({texts("binned", features, "is_new")}) GROUP BY field, value
+            )
+        )
+        SELECT feature, count(term) AS n_bins, if(sum(n_old) > 0 AND sum(n_new) > 0, sum(term), NULL) AS psi
+        FROM (SELECT unnest({features}) AS feature) LEFT JOIN shares USING (feature)
+        GROUP BY feature
+    """
+
+
 LABELLED = "(SELECT * FROM loan_history WHERE target IN (0, 1))"
 
 CURRENT_APPLICATIONS = """(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.jobs import analysis, intake
 from lendscope.operators import parsing
-from lendscope.sources.loan_files import restore_deliveries
+from lendscope.sources.loan_files import restore_lines
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _data_folder(spark: SparkSession, tables: str) -> str:
-    return restore_deliveries(read_table(spark, tables, "loan_lines"), scratch_folder(spark, "deliveries"))
+    return restore_lines(_lines(spark, tables), scratch_folder(spark, "deliveries"))
 
 
 def audit_raw_files(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ from lendscope.models.studies import describe_slots
 from lendscope.operators import drift, encoding
 from lendscope.operators.association import correlation_matrix
 from lendscope.operators.loans import current_applications, engineer, training_rows, with_defect
-from lendscope.schema import CATEGORY_FIELDS, NUMERIC_FEATURES, ONE_HOT_FIELDS, RATIOS, TEXT_FIELDS
+from lendscope.schema import CATEGORY_FIELDS, DISCRETE_FEATURES, NUMERIC_FEATURES, ONE_HOT_FIELDS, RATIOS
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import read_table, read_tables
 
@@ -36,20 +36,19 @@ def category_index(spark: SparkSession, tables: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, tables: str) -> DataFrame:
     """Each loan's text fields as indexes, and the many-valued ones also one-hot without the last category."""
-    loans = read_table(spark, tables, "loan_history")
-    vocabulary = encoding.learn_vocabulary(loans, CATEGORY_FIELDS)
-    return loans.select(
+    loans = encoding.index_categories(read_table(spark, tables, "loan_history"), CATEGORY_FIELDS)
+    return loans.rows.select(
         "loan_id",
-        *(encoding.index_of(field, vocabulary).alias(f"{field}_index") for field in CATEGORY_FIELDS),
-        *(encoding.one_hot_of(field, vocabulary).alias(f"{field}_vec") for field in ONE_HOT_FIELDS),
+        *(f"{field}_index" for field in CATEGORY_FIELDS),
+        *(loans.one_hot(field).alias(f"{field}_vec") for field in ONE_HOT_FIELDS),
     )
 
 
 def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
     """Every usable loan as its label and the vector of the model's 40 features."""
     rows = training_rows(read_table(spark, tables, "loan_history", spread=True))
-    vocabulary = encoding.learn_vocabulary(rows, CATEGORY_FIELDS)
-    return rows.select("loan_id", "label", feature_vector(vocabulary).alias("features"))
+    loans = encoding.index_categories(rows, CATEGORY_FIELDS)
+    return loans.rows.select("loan_id", "label", feature_vector(loans).alias("features"))
 
 
 def feature_slots(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,7 +58,7 @@ def feature_slots(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """The correlation of every two numeric features over the usable loans, to find redundant ones."""
-    return correlation_matrix(training_rows(read_table(spark, tables, "loan_history")), NUMERIC_FEATURES)
+    return correlation_matrix(training_rows(read_table(spark, tables, "loan_history", spread=True)), NUMERIC_FEATURES)
 
 
 def unseen_categories(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,6 +74,6 @@ def unseen_categories(spark: SparkSession, tables: str) -> DataFrame:
 
 def population_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Per feature, how far the current applications have moved from the past loans."""
-    discrete, continuous = [*TEXT_FIELDS, "age_bucket", "days_employed_anom"], list(RATIOS)
     history, feed = map(engineer, read_tables(spark, tables, "loan_history", "application_feed"))
-    return drift.stability_index(history, current_applications(feed, discrete + continuous), discrete, continuous)
+    current = current_applications(feed, [*DISCRETE_FEATURES, *RATIOS])
+    return drift.stability_index(history, current, DISCRETE_FEATURES, list(RATIOS))

@@ -6,9 +6,9 @@ from lendscope.plans.common_sql import (
     engineered,
     judged,
     numbers,
+    stability_index,
     texts,
     usable,
-    value_at,
 )
 from lendscope.schema import (
     CATEGORY_FIELDS,
@@ -19,7 +19,6 @@ from lendscope.schema import (
     ONE_HOT_FIELDS,
     PLAIN_FEATURES,
     RATIOS,
-    TEXT_FIELDS,
 )
 
 DERIVED_COLUMNS = f"age, age_bucket, days_employed_anom, days_employed, {each('{0}', RATIOS)}"
@@ -113,33 +112,4 @@ UNSEEN_CATEGORIES = f"""
     WHERE value IS NOT NULL GROUP BY field, value
 """
 
-_DISCRETE = (*TEXT_FIELDS, "age_bucket", "days_employed_anom")
-_CUTS = "coalesce((SELECT cuts FROM deciles WHERE field = '{0}'), []) AS {0}_cuts"
-_BIN = "if({0} IS NULL, NULL, len([cut FOR cut IN {0}_cuts IF cut < {0}])) AS {0}"
-
-POPULATION_DRIFT = f"""
-    WITH past AS MATERIALIZED ({engineered("loan_history")}),
-    deciles AS (
-        SELECT field, [{", ".join(value_at(k, 10) for k in range(1, 10))}] AS cuts
-        FROM ({numbers("past", RATIOS)}) GROUP BY field
-    ),
-    sides AS (
-        SELECT *, false AS is_new FROM past
-        UNION ALL BY NAME SELECT *, true AS is_new FROM ({engineered(CURRENT_APPLICATIONS)})
-    ),
-    binned AS MATERIALIZED (
-        SELECT * REPLACE ({each(_BIN, RATIOS)}) FROM (SELECT *, {each(_CUTS, RATIOS)} FROM sides)
-    ),
-    shares AS (
-        SELECT *, (n_old + 0.5) / sum(n_old + 0.5) OVER (PARTITION BY feature) AS old_share,
-            (n_new + 0.5) / sum(n_new + 0.5) OVER (PARTITION BY feature) AS new_share
-        FROM (
-            SELECT field AS feature, count(*) FILTER (NOT is_new) AS n_old, count(*) FILTER (is_new) AS n_new
-            FROM ({texts("binned", [*_DISCRETE, *RATIOS], "is_new")}) GROUP BY field, value
-        )
-    )
-    SELECT feature, count(n_old) AS n_bins,
-        if(sum(n_old) > 0 AND sum(n_new) > 0, sum((new_share - old_share) * ln(new_share / old_share)), NULL) AS psi
-    FROM (SELECT unnest({[*_DISCRETE, *RATIOS]}) AS feature) LEFT JOIN shares USING (feature)
-    GROUP BY feature
-"""
+POPULATION_DRIFT = stability_index("loan_history", CURRENT_APPLICATIONS)

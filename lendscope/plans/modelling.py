@@ -93,5 +93,6 @@ def score_with_saved_model(spark: SparkSession, tables: str, output: str | None
 
 def retrain_and_promote(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A model retrained on the merged outcomes against the stored ones; the best on held-out loans is promoted."""
-    inputs = read_tables(spark, tables, "loan_history", "application_feed", "loan_outcomes", "model_terms")
-    return refresh_model(*inputs, output or scratch_folder(spark, "refresh")).drop("model_path")
+    history = read_table(spark, tables, "loan_history", spread=True)
+    others = read_tables(spark, tables, "application_feed", "loan_outcomes", "model_terms")
+    return refresh_model(history, *others, output or scratch_folder(spark, "refresh")).drop("model_path")

@@ -57,11 +57,11 @@ def profile_text_fields(spark: SparkSession, tables: str) -> DataFrame:
 
 def describe_by_target(spark: SparkSession, tables: str) -> DataFrame:
     """Repaid against defaulted loans: mean, spread and exact quartiles of age, job tenure and the ratios."""
-    features, key = ["age", "days_employed", *RATIOS], ["position", "target"]
+    features = ["age", "days_employed", *RATIOS]
     loans = engineer(labelled(read_table(spark, tables, "loan_history", spread=True)))
     values = stack_numbers(loans, features, ["target"])
-    moments = values.groupBy(*key).agg(*profile.summary_statistics("value")).drop("min_value", "max_value")
-    return name_positions(moments.join(quartiles(values, key, "value"), key), features, "feature")
+    described = quartiles(values, ["position", "target"], "value", *profile.summary_statistics("value"))
+    return name_positions(described.drop("min_value", "max_value"), features, "feature")
 
 
 def sentinel_scan(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,8 @@ CLASS_SHARE = """
     FROM loan_history GROUP BY target
 """
 
+CLASS_SHARE_BY_SQL = CLASS_SHARE
+
 BRANCH_SHARE = """
     SELECT *, n * 100 / sum(n) OVER (PARTITION BY branch_id) AS pct_of_branch,
         n * 100 / sum(n) OVER (PARTITION BY target) AS pct_of_target,

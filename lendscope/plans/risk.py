@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.models.settings import FitSettings
-from lendscope.operators import association, exploration, rates
-from lendscope.operators.loans import engineer, labelled
-from lendscope.schema import APPLICATION_FIELDS, NUMERIC_FEATURES, RATIOS, TEXT_FIELDS
-from lendscope.sources.tables import read_table
+from lendscope.operators import association, drift, exploration, rates
+from lendscope.operators.loans import current_applications, current_outcomes, engineer, labelled
+from lendscope.schema import APPLICATION_FIELDS, DISCRETE_FEATURES, NUMERIC_FEATURES, RATIOS, TEXT_FIELDS
+from lendscope.sources.tables import read_table, read_tables
 
 
 def _labelled_loans(spark: SparkSession, tables: str, spread: bool = False) -> DataFrame:
@@ -50,6 +50,24 @@ def branch_monthly_trend(spark: SparkSession, tables: str) -> DataFrame:
     return rates.monthly_trend(_labelled_loans(spark, tables), "branch_id", "applied_at")
 
 
+def vintage_curves(spark: SparkSession, tables: str) -> DataFrame:
+    """How defaults build up, month by month, among the applications of each month."""
+    messages, reports = read_tables(spark, tables, "application_feed", "loan_outcomes")
+    loans = current_applications(messages, []).join(current_outcomes(reports), "loan_id", "left")
+    return rates.vintage_curves(loans, "submitted_at", "reported_at")
+
+
+def information_value(spark: SparkSession, tables: str) -> DataFrame:
+    """How well each feature alone separates defaulters from repayers, even where its effect isn't linear.
+
+    This is the stability index between the two classes, with ratios binned at the repayers' deciles.
+    """
+    loans = engineer(_labelled_loans(spark, tables))
+    repaid, defaulted = (loans.where(F.col("target") == target) for target in (0, 1))
+    features = drift.stability_index(repaid, defaulted, DISCRETE_FEATURES, list(RATIOS))
+    return features.withColumnRenamed("psi", "information_value")
+
+
 def category_association(spark: SparkSession, tables: str) -> DataFrame:
     """How strongly each text field is tied to default, also the two that the model leaves out."""
     return association.chi_square(_labelled_loans(spark, tables), TEXT_FIELDS)

@@ -1,6 +1,17 @@
 """The reports of ``risk`` as DuckDB SQL, which the tests compare them with."""
 
-from lendscope.plans.common_sql import DEFAULT_COUNTS, LABELLED, each, engineered, finite, numbers, texts
+from lendscope.plans.common_sql import (
+    CURRENT_APPLICATIONS,
+    CURRENT_OUTCOMES,
+    DEFAULT_COUNTS,
+    LABELLED,
+    each,
+    engineered,
+    finite,
+    numbers,
+    stability_index,
+    texts,
+)
 from lendscope.schema import APPLICATION_FIELDS, NUMERIC_FEATURES, RATIOS, TEXT_FIELDS
 
 ANOMALY_DEFAULT_RATE = """
@@ -68,6 +79,24 @@ BRANCH_MONTHLY_TREND = f"""
         recent AS (PARTITION BY branch_id ORDER BY month_start RANGE INTERVAL 2 MONTH PRECEDING)
 """
 
+VINTAGE_CURVES = f"""
+    WITH loans AS (
+        SELECT target, date_trunc('month', submitted_at)::DATE AS vintage,
+            if(target IS NULL, NULL, greatest(date_diff('month', submitted_at, reported_at), 0))::INT AS months
+        FROM {CURRENT_APPLICATIONS} LEFT JOIN {CURRENT_OUTCOMES} USING (loan_id) WHERE submitted_at IS NOT NULL
+    )
+    SELECT vintage, months_on_book, count(*) AS n, count(*) FILTER (months <= months_on_book) AS n_reported,
+        count(*) FILTER (months <= months_on_book AND target = 1) AS defaults, defaults * 100 / n AS default_pct
+    FROM (SELECT DISTINCT vintage, months AS months_on_book FROM loans WHERE months IS NOT NULL)
+    JOIN loans USING (vintage)
+    GROUP BY vintage, months_on_book
+"""
+
+INFORMATION_VALUE = f"""
+    SELECT feature, n_bins, psi AS information_value
+    FROM ({stability_index("(FROM loan_history WHERE target = 0)", "(FROM loan_history WHERE target = 1)")})
+"""
+
 CATEGORY_ASSOCIATION = f"""
     WITH loans AS (SELECT *, avg(target) OVER () AS rate FROM {LABELLED}),
     cells AS (

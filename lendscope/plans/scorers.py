@@ -63,6 +63,11 @@ def roc_curve(spark: SparkSession, tables: str) -> DataFrame:
     return ranking.roc_curve(_labelled_scores(spark, tables), _SCORER)
 
 
+def cheapest_cutoffs(spark: SparkSession, tables: str) -> DataFrame:
+    """Each scorer's best cut-off when a missed default costs 1, 2, 5, 10 or 20 wrongly refused loans."""
+    return ranking.cheapest_cutoffs(_labelled_scores(spark, tables), _SCORER, [1, 2, 5, 10, 20])
+
+
 def gains_table(spark: SparkSession, tables: str) -> DataFrame:
     """The share of all defaults that each scorer catches in its riskiest tenth, fifth, and so on."""
     return ranking.gains(_labelled_scores(spark, tables), _SCORER)

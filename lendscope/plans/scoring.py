@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.functions.numeric import is_finite
 from lendscope.jobs.refresh import update_training_table
-from lendscope.jobs.scoring import score_with_stored_models, stored_model_scores
+from lendscope.jobs.scoring import score_with_stored_models, scores_with_gaps_filled, stored_model_scores
 from lendscope.models.terms import StoredModels, top_reasons
 from lendscope.operators.loans import engineer, labelled
-from lendscope.operators.metrics import CELLS, accuracy, cell_counts
+from lendscope.operators.metrics import CELLS, accuracy, cell_counts, decision_changes
 from lendscope.operators.selection import first_per_group
+from lendscope.schema import MESSAGE_ORDER
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import read_table, read_tables
 
@@ -19,6 +21,37 @@ def score_stored_models(spark: SparkSession, tables: str, output: str | None = N
     return score_with_stored_models(messages, terms, output or scratch_folder(spark, "scores"))
 
 
+def score_incomplete_applications(spark: SparkSession, tables: str) -> DataFrame:
+    """Rough scores for applications with gaps, which are filled with the typical values of past loans."""
+    history, messages, terms = read_tables(spark, tables, "loan_history", "application_feed", "model_terms")
+    return scores_with_gaps_filled(messages, terms, history).drop("margin")
+
+
+def amendment_effects(spark: SparkSession, tables: str) -> DataFrame:
+    """How often amending an application turns a model's decision: a sign of applicants gaming the model."""
+    messages, terms = read_tables(spark, tables, "application_feed", "model_terms")
+    models = StoredModels(terms)
+    versions = engineer(messages).select("loan_id", *MESSAGE_ORDER, *models.inputs()).distinct()
+    return decision_changes(models.score(versions, ["loan_id", *MESSAGE_ORDER]), ["model_name"], MESSAGE_ORDER)
+
+
+def credit_at_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """Per stored model and branch: the credit applied for, and how much of it is expected to default."""
+    messages, terms = read_tables(spark, tables, "application_feed", "model_terms")
+    credit = F.col("amt_credit")
+    return (
+        stored_model_scores(messages, terms, ["branch_id", "amt_credit"])
+        .where(F.isnotnull("margin") & is_finite(credit) & (credit > 0))
+        .groupBy("model_name", "branch_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("probability").alias("expected_defaults"),
+            F.sum(credit).alias("credit"),
+            F.sum(credit * F.col("probability")).alias("credit_at_risk"),
+        )
+    )
+
+
 def score_reasons(spark: SparkSession, tables: str) -> DataFrame:
     """For each predicted default, the three features that lift its risk most above the average."""
     messages, terms = read_tables(spark, tables, "application_feed", "model_terms")
@@ -53,7 +86,8 @@ def evaluate_stored_models(spark: SparkSession, tables: str) -> DataFrame:
 
 def merge_outcomes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The training table after merging the reported outcomes, and what the merge did to each loan."""
-    history, messages, reports = read_tables(spark, tables, "loan_history", "application_feed", "loan_outcomes")
+    history = read_table(spark, tables, "loan_history", spread=True)
+    messages, reports = read_tables(spark, tables, "application_feed", "loan_outcomes")
     merged = update_training_table(history, messages, reports, output or scratch_folder(spark, "merge"))
     before = history.select("loan_id", F.col("target").alias("old_target"), F.lit(True).alias("existed"))
     action = (

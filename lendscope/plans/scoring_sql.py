@@ -5,14 +5,70 @@ from lendscope.plans.common_sql import (
     CURRENT_APPLICATIONS,
     CURRENT_OUTCOMES,
     LABELLED,
+    each,
+    finite,
     stored_scores,
+    value_at,
 )
+from lendscope.schema import APPLICATION_FIELDS, CATEGORY_FIELDS, NUMERIC_FIELDS
 
 SCORE_STORED_MODELS = f"""
     WITH {stored_scores(CURRENT_APPLICATIONS)}
     SELECT model_name, loan_id, message_id, probability, prediction FROM scores
 """
 
+_NUMBERS = NUMERIC_FIELDS[1:]
+_MEDIAN = f"""if(isfinite({{0}}::DOUBLE), {{0}}, (
+    SELECT {value_at(1, 2, "{0}")} FROM loan_history WHERE isfinite({{0}}::DOUBLE)
+)) AS {{0}}"""
+_MODE = """coalesce({0}, (
+    SELECT {0} FROM loan_history WHERE {0} IS NOT NULL GROUP BY {0} ORDER BY count(*) DESC, {0} LIMIT 1
+)) AS {0}"""
+_GAPS = ", ".join(
+    f"if({finite(name) if name in _NUMBERS else name} IS NULL, '{name}', NULL)"
+    for name in APPLICATION_FIELDS
+    if name in (*_NUMBERS, *CATEGORY_FIELDS)
+)
+_MENDED = f"""(
+    SELECT *, array_to_string([gap FOR gap IN gaps IF NOT list_contains([{_GAPS}], gap)], ',') AS filled
+    FROM (
+        SELECT * REPLACE ({each(_MEDIAN, _NUMBERS)}, {each(_MODE, CATEGORY_FIELDS)})
+        FROM (SELECT *, [{_GAPS}] AS gaps FROM {CURRENT_APPLICATIONS})
+    )
+    WHERE filled <> ''
+)"""
+
+SCORE_INCOMPLETE_APPLICATIONS = f"""
+    WITH {stored_scores(_MENDED)}
+    SELECT loan_id, message_id, filled, model_name, probability, prediction FROM scores
+"""
+
+# Every version is scored as if it were a loan of its own.
+_VERSIONS = """(
+    SELECT * RENAME (loan_id AS application, message_id AS loan_id)
+    FROM (SELECT DISTINCT ON (message_id) * FROM application_feed)
+)"""
+
+AMENDMENT_EFFECTS = f"""
+    WITH {stored_scores(_VERSIONS)}
+    SELECT model_name, count(*) AS n_amended,
+        count(*) FILTER (stated[1] > 0.5 AND stated[-1] <= 0.5) AS n_cleared,
+        count(*) FILTER (stated[1] <= 0.5 AND stated[-1] > 0.5) AS n_newly_flagged,
+        avg(stated[-1] - stated[1]) AS mean_change
+    FROM (
+        SELECT model_name, list(probability ORDER BY submitted_at NULLS FIRST, loan_id) AS stated
+        FROM scores GROUP BY model_name, application
+    )
+    WHERE len(stated) > 1 AND stated[1] IS NOT NULL AND stated[-1] IS NOT NULL GROUP BY model_name
+"""
+
+CREDIT_AT_RISK = f"""
+    WITH {stored_scores(CURRENT_APPLICATIONS)}
+    SELECT model_name, branch_id, count(*) AS n, sum(probability) AS expected_defaults,
+        sum(amt_credit) AS credit, sum(amt_credit * probability) AS credit_at_risk
+    FROM scores WHERE probability IS NOT NULL AND isfinite(amt_credit) AND amt_credit > 0 GROUP BY ALL
+"""
+
 SCORE_REASONS = f"""
     WITH {stored_scores(CURRENT_APPLICATIONS)}
     SELECT model_name, loan_id,

@@ -79,6 +79,7 @@ MODEL_FEATURES = (*PLAIN_FEATURES, *INDEXED_FIELDS, *ONE_HOT_FIELDS, *DERIVED_FE
 
 NUMERIC_FEATURES = (*PLAIN_FEATURES, *DERIVED_FEATURES)
 CATEGORY_FIELDS = (*INDEXED_FIELDS, *ONE_HOT_FIELDS)
+DISCRETE_FEATURES = (*TEXT_FIELDS, "age_bucket", "days_employed_anom")
 
 TABLE_SCHEMAS = {
     "loan_history": _schema(loan_id=BIGINT, branch_id=BIGINT, applied_at=TIME, **FIELD_TYPES),

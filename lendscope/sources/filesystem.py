@@ -1,5 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Location:
     """A file or folder, addressed as Spark addresses it (local path, ``hdfs://``, ``s3a://``, ...)."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path(path)
         self._filesystem = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -28,21 +31,22 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._filesystem.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """How many row groups this Parquet file has: the most tasks that can share the reading of it."""
+        parquet = self._apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._filesystem.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def create_text(self, text: str) -> None:
         """Write a new, small UTF-8 file. It is an error if the file exists."""
-        stream = self._filesystem.create(self._path, False)
-        try:
+        with closing(self._filesystem.create(self._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def read_text(self) -> str:
         """Read a small UTF-8 file."""
-        stream = self._filesystem.open(self._path)
-        try:
+        with closing(self._filesystem.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_temporary_folder(self) -> None:
         """Make a new folder that goes away when the application ends. It is an error if it exists."""

@@ -1,6 +1,6 @@
 """Folders of headerless loan CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.delimited import CSV_OPTIONS, writable
@@ -8,10 +8,13 @@ from lendscope.schema import FIELD_TYPES, LOAN_FIELDS
 from lendscope.sources.outputs import OutputFolder, resolve
 from lendscope.sources.tables import MAX_BYTES_PER_TRIGGER
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file in or below ``folder``, blank ones too, as ``raw_line``."""
-    return spark.read.text(resolve(spark, folder), recursiveFileLookup=True).toDF("raw_line")
+    """Every line of every file in or below ``folder``, blank ones too, as ``raw_line`` with its ``file_path``."""
+    lines = spark.read.text(resolve(spark, folder), recursiveFileLookup=True)
+    return lines.select("_metadata.file_path", F.col("value").alias("raw_line"))
 
 
 def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,14 +37,26 @@ def write_loan_files(loans: DataFrame, folder: str) -> str:
     return path
 
 
+def _archived_line() -> Column:
+    # A reader drops a byte order mark that opens a file. Doubled, it spoils its line wherever that lands.
+    line = F.col("raw_line")
+    return F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+
+
+def restore_lines(lines: DataFrame, folder: str) -> str:
+    """Lay archived lines (``raw_line``) out as files of even size in ``folder``, and return it."""
+    lines.select(_archived_line().alias("raw_line")).write.mode("append").text(folder)
+    return folder
+
+
 def restore_deliveries(lines: DataFrame, folder: str) -> str:
-    """Turn archived lines (``file_name``, ``raw_line``) back into files in ``folder``, and return it.
+    """Like ``restore_lines``, but keeping the lines of each ``file_name`` apart.
 
     Each delivery becomes a subfolder ``file_name=<name>`` of parts, so that a huge one is written by
     many tasks. Names are URL-encoded, since they may hold anything.
     """
-    named = lines.select(F.url_encode("file_name").alias("file_name"), "raw_line")
-    named.write.mode("append").partitionBy("file_name").text(folder)
+    named = lines.select(F.url_encode("file_name").alias("file_name"), _archived_line().alias("raw_line"))
+    named.hint("rebalance", "file_name").write.mode("append").partitionBy("file_name").text(folder)
     return folder
 
 

@@ -10,8 +10,6 @@ from lendscope.schema import TABLE_SCHEMAS
 from lendscope.sources.filesystem import Location
 from lendscope.sources.outputs import resolve
 
-# With less than this per core, a table has too few Parquet row groups to keep all cores busy.
-_BYTES_PER_CORE = 16 << 20
 # A stream that has fallen behind catches up in micro-batches of at most this much input.
 MAX_BYTES_PER_TRIGGER = 64 << 30
 
@@ -23,14 +21,14 @@ def _path(tables: str, name: str) -> str:
 def read_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<tables>/<name>.parquet``: a file, a folder of files or a published output folder.
 
-    ``spread`` is for callers that work hard on every row. It deals a small table out over all cores;
-    a table large enough to be read in parallel anyway is never shuffled for it.
+    ``spread`` is for callers that work hard on every row. A single file with too few row groups to
+    keep even half of the cores busy is then dealt out over them. No other table is shuffled for it.
     """
     path = resolve(spark, _path(tables, name))
     table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and Location(spark, path).size() < cores * _BYTES_PER_CORE:
-        return table.repartition(cores)
+    cores, location = spark.sparkContext.defaultParallelism, Location(spark, path)
+    if spread and not location.is_folder() and 2 * location.row_groups() < cores:
+        return table.repartition(cores, table.columns[0])
     return table
 
 

@@ -1,6 +1,6 @@
 """Turning the streams of applications and outcomes into training examples, and those into model updates."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -30,7 +30,7 @@ class LabelledExamples(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = 180) -> None:
         super().__init__(spark, folder)
         self._days = days
-        self._arrivals = StreamTable(spark, f"{folder}/arrivals", _pair_schema("event_time TIMESTAMP_NTZ"), append)
+        self._arrivals = StreamTable(spark, f"{folder}/arrivals", _pair_schema("day DATE"), append)
         self._examples = StreamTable(spark, f"{folder}/examples", _pair_schema("days_to_report INT"), append)
 
     def writer(self, messages: DataFrame, reports: DataFrame) -> DataStreamWriter:
@@ -38,25 +38,22 @@ class LabelledExamples(StreamJob):
         sent = first_deliveries(messages.where(F.isnotnull("submitted_at")), "message_id")
         reported = first_deliveries(labelled(reports).withColumnRenamed("target", "label"), "report_id")
         arrivals = sent.unionByName(reported, allowMissingColumns=True)
-        timed = arrivals.withColumn("event_time", F.coalesce("submitted_at", "reported_at"))
-        return timed.writeStream.foreachBatch(self._absorb)
-
-    def _horizon(self) -> Column:
-        return F.make_dt_interval(F.lit(self._days))
+        dated = arrivals.withColumn("day", F.coalesce("submitted_at", "reported_at").cast("date"))
+        return dated.writeStream.foreachBatch(self._absorb)
 
     def _match(self, with_messages: DataFrame, with_reports: DataFrame) -> DataFrame:
         messages = with_messages.where(F.isnotnull("message_id")).select(*_MESSAGE.names)
         reports = with_reports.where(F.isnotnull("report_id")).select("loan_id", *REPORT_ORDER, "label")
         delay = F.col("reported_at") - F.col("submitted_at")
-        in_time = (F.col("reported_at") >= F.col("submitted_at")) & (delay <= self._horizon())
+        in_time = (F.col("reported_at") >= F.col("submitted_at")) & (delay <= F.make_dt_interval(F.lit(self._days)))
         matches = messages.join(reports, "loan_id").where(in_time)
         return matches.withColumn("days_to_report", F.extract(F.lit("DAY"), delay))
 
     def _absorb(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         new = self._arrivals.upsert(arrivals, batch_id)
-        earliest = new.agg(F.min("event_time") - self._horizon()).scalar()
-        last = new.agg(F.max("event_time") + self._horizon()).scalar()
-        earlier = self._arrivals.read(before=batch_id).where(F.col("event_time").between(earliest, last))
+        earliest = new.agg(F.min("day") - self._days).scalar()
+        last = new.agg(F.max("day") + self._days).scalar()
+        earlier = self._arrivals.read(before=batch_id).where(F.col("day").between(earliest, last))
         # A pair is found exactly once: in the batch in which its second half arrives.
         matches = self._match(new, new.unionByName(earlier)).unionByName(self._match(earlier, new))
         return self._examples.upsert(matches, batch_id)
