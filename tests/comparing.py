@@ -34,7 +34,8 @@ def _same(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(_same(a, b, tolerance) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 1000)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 1000)
     return left == right
 
 
@@ -43,11 +44,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
     actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
     for found, wanted in zip(actual, expected):
         assert found == wanted or _same(found, wanted, tolerance), f"found {found}, expected {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
 def assert_matches_sql(result: DataFrame, tables: str, sql: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for ``sql``."""
     expected = run_sql(tables, sql)
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert result.schema.simpleString() == schema.simpleString(), f"expected {schema.simpleString()}"
     assert_same_rows(rows_of(result), rows_of(expected))

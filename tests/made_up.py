@@ -239,8 +239,8 @@ def single_row_tables() -> dict[str, Rows]:
 
 
 def all_null_tables() -> dict[str, Rows]:
-    """One row in every table, null wherever it may be."""
-    return _one_row_each(dict.fromkeys(LOAN_FIELDS))
+    """One row in every table, with nothing but ids and times."""
+    return _one_row_each(dict.fromkeys(LOAN_FIELDS), applied_at=datetime(2025, 1, 1))
 
 
 def as_arrow(name: str, rows: Rows) -> pa.Table:
