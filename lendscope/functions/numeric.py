@@ -8,8 +8,6 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendscope.functions.sql_text import identifier, literal
-
 ColumnOrName = Column | str
 
 
@@ -76,12 +74,6 @@ def bucket(value: ColumnOrName, edges: Sequence[float]) -> Column:
     return number.when(value <= edges[-1], len(edges) - 2)
 
 
-def cuts_below(column: str, cuts: Sequence[float]) -> Column:
-    """How many of the ``cuts`` lie strictly below a column's value; null unless that is finite."""
-    passed = (f"int({identifier(column)} > {literal(cut)})" for cut in cuts)
-    return F.when(F.isnotnull(finite(column)), F.expr(" + ".join(["0", *passed])))
-
-
 def one_hot(index: ColumnOrName, size: int) -> Column:
     """An array of ``size`` doubles with 1 at ``index``: all zeros for the index ``size``, null for null."""
     zeros = F.array_repeat(F.lit(0.0), size)

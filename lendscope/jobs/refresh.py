@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.functions.defects import fails
 from lendscope.functions.loans import has_label
 from lendscope.functions.scores import log_loss
 from lendscope.models.scorecard import Scorecard
@@ -12,7 +13,7 @@ from lendscope.models.terms import StoredModels
 from lendscope.models.trainer import fit_model
 from lendscope.operators.joins import join_lookup
 from lendscope.operators.loans import current_applications, current_outcomes, labelled, training_rows
-from lendscope.schema import APPLICATION_FIELDS
+from lendscope.schema import APPLICATION_FIELDS, TABLE_SCHEMAS
 from lendscope.sources.outputs import OutputFolder, publish_table, read_published
 from lendscope.sources.scratch import checkpoint
 from lendscope.sources.tables import local_table
@@ -21,64 +22,63 @@ from lendscope.sources.tables import local_table
 _PROBABILITY_FLOOR = 1e-6
 
 
-def _apply_outcomes(loans: DataFrame, messages: DataFrame, reports: DataFrame) -> DataFrame:
-    # Outcomes meet only the ids and labels of the stored loans. The few that change a label are then
-    # looked up, so the wide table itself is not shuffled.
+def _changes(loans: DataFrame, messages: DataFrame, reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``reported`` labels that differ from stored ones, and the applications to insert."""
+    # Outcomes meet only the ids and labels of the stored loans, so the wide table itself is not shuffled.
     stored = loans.select("loan_id", "target", F.lit(True).alias("stored"))
     outcomes = current_outcomes(reports).select("loan_id", F.col("target").alias("reported"))
-    placed = checkpoint(outcomes.join(stored, "loan_id", "left").where(~F.col("reported").eqNullSafe(F.col("target"))))
-    corrections = placed.where(F.isnotnull("stored")).select("loan_id", "reported")
-    newcomers = placed.where(F.isnull("stored")).select("loan_id", F.col("reported").alias("target"))
-
-    corrected = join_lookup(loans, corrections, ["loan_id"], "left").withColumn("target", F.coalesce("reported", "target"))
-    added = (
-        current_applications(messages, ["branch_id", *APPLICATION_FIELDS])
-        .join(newcomers, "loan_id")
-        .withColumnRenamed("submitted_at", "applied_at")
-    )
-    return corrected.select(*loans.columns).unionByName(added.select(*loans.columns))
+    news = checkpoint(outcomes.join(stored, "loan_id", "left").where(fails(F.col("reported") == F.col("target"))))
+
+    corrections = news.where(F.isnotnull("stored")).select("loan_id", "reported")
+    newcomers = news.where(F.isnull("stored")).select("loan_id", F.col("reported").alias("target"))
+    applications = current_applications(messages, ["branch_id", *APPLICATION_FIELDS])
+    inserts = applications.join(newcomers, "loan_id").withColumnRenamed("submitted_at", "applied_at")
+    return corrections, inserts.select(*loans.columns)
 
 
 def _rejected_reports(reports: DataFrame, merged: DataFrame) -> DataFrame:
-    bad_target = reports.where(F.isnull("target") | ~has_label()).withColumn("reason", F.lit("bad_target"))
+    bad_target = reports.where(fails(has_label())).withColumn("reason", F.lit("bad_target"))
     unknown = labelled(reports).join(merged, "loan_id", "left_anti").withColumn("reason", F.lit("unknown_loan"))
     return bad_target.unionByName(unknown).distinct()
 
 
-def update_training_table(
-    history: DataFrame, messages: DataFrame, reports: DataFrame, output_folder: str
-) -> DataFrame:
+def update_training_table(history: DataFrame, messages: DataFrame, reports: DataFrame, output_folder: str) -> DataFrame:
     """Upsert each loan's latest valid outcome into the stored table ``loans``, and return that table.
 
     A stored loan gets the new label; an application that isn't stored yet is inserted in its latest
-    version. The first run starts the table as a copy of ``history``; later runs build on the table.
-    Reports with a bad target or an unknown loan are published as ``rejected_reports``.
+    version. The first run starts the table as a copy of ``history``; later runs build on the table, and
+    rewrite it only if something changes. Reports with a bad target or an unknown loan are published as
+    ``rejected_reports``.
     """
     spark, table_folder = history.sparkSession, f"{output_folder}/loans"
     started = OutputFolder(spark, table_folder).versions()
     loans = read_published(spark, table_folder) if started else history
-    merged = publish_table(_apply_outcomes(loans, messages, reports), table_folder)
-    publish_table(_rejected_reports(reports, merged), f"{output_folder}/rejected_reports")
-    return merged
-
-
-def _compare(retrained: Scorecard, stored: StoredModels, test_rows: DataFrame) -> DataFrame:
-    key = ["origin", "model_name"]
-    new_scores = retrained.score_usable(test_rows).withColumns({"origin": F.lit("new"), "model_name": F.lit("retrained")})
-    stored_scores = stored.score(test_rows, ["loan_id", "label"]).withColumn("origin", F.lit("stored"))
+    corrections, inserts = _changes(loans, messages, reports)
+    if not (started and corrections.isEmpty() and inserts.isEmpty()):
+        label = F.coalesce("reported", "target")
+        corrected = join_lookup(loans, corrections, ["loan_id"], "left").withColumn("target", label).drop("reported")
+        loans = publish_table(corrected.unionByName(inserts), table_folder)
+    publish_table(_rejected_reports(reports, loans), f"{output_folder}/rejected_reports")
+    return loans
+
+
+def _compare(retrained: Scorecard, terms: DataFrame, test_rows: DataFrame) -> DataFrame:
+    # All models are scored in the same scan, under names that start with their origin.
+    new_terms = [("new/retrained", *term) for term in retrained.terms()]
+    new = local_table(terms.sparkSession, new_terms, TABLE_SCHEMAS["model_terms"].toDDL())
+    entrants = StoredModels(new.unionByName(terms.withColumn("model_name", F.concat(F.lit("stored/"), "model_name"))))
     losses = (
-        new_scores.select(*key, "label", "probability")
-        .unionByName(stored_scores.select(*key, "label", "probability"))
-        .groupBy(*key)
+        entrants.score(test_rows, ["loan_id", "label"])
+        .groupBy("model_name")
         .agg(
             F.count("probability").alias("n_scored"),
             F.avg(log_loss("probability", "label", _PROBABILITY_FLOOR)).alias("log_loss"),
         )
     )
-    entrants = local_table(test_rows.sparkSession, [("new", "retrained")], "origin STRING, model_name STRING")
-    entrants = entrants.unionByName(stored.names().withColumn("origin", F.lit("stored")))
+    every_model = entrants.names().join(losses, "model_name", "left").fillna(0, ["n_scored"])
+    name = F.split("model_name", "/", 2)
     # The winner is found by equality, so the losses must be summed once, in one order.
-    results = checkpoint(entrants.join(losses, key, "left").fillna(0, ["n_scored"]))
+    results = checkpoint(every_model.select(name[0].alias("origin"), name[1].alias("model_name"), *losses.columns[1:]))
 
     standing = F.struct("log_loss", (F.col("origin") == "new").alias("is_new"), "model_name")
     best = results.where(F.isnotnull("log_loss")).agg(F.min(standing)).scalar()
@@ -97,7 +97,7 @@ def refresh_model(
     rows = training_rows(update_training_table(history, messages, reports, output_folder))
     retrained = fit_model(rows.where(~is_held_out())).scorecard()
     path = save_model(history.sparkSession, retrained, f"{output_folder}/models")
-    results = _compare(retrained, StoredModels(terms), rows.where(is_held_out()))
+    results = _compare(retrained, terms, rows.where(is_held_out()))
     recorded = results.withColumn("model_path", F.when(F.col("origin") == "new", path))
     return publish_table(recorded, f"{output_folder}/promotion")
 

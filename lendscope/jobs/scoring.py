@@ -35,13 +35,11 @@ def score_applications(messages: DataFrame, model_folder: str, scores_folder: st
     return publish_table(scores, scores_folder or f"{model_folder}/scores")
 
 
-def stored_model_scores(
-    messages: DataFrame, terms: DataFrame, keep: Sequence[str] = (), explain: bool = False
-) -> DataFrame:
+def stored_model_scores(messages: DataFrame, terms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``StoredModels.score`` for each loan's latest message, with its ``message_id`` and ``keep`` columns."""
     models = StoredModels(terms)
     current = current_applications(engineer(messages), [*keep, *models.inputs()])
-    return models.score(current, ["loan_id", "message_id", *keep], explain)
+    return models.score(current, ["loan_id", "message_id", *keep])
 
 
 def scores_with_gaps_filled(messages: DataFrame, terms: DataFrame, history: DataFrame) -> DataFrame:

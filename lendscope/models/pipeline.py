@@ -4,7 +4,7 @@ import warnings
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import (
     Bucketizer,
     OneHotEncoder,
@@ -139,14 +139,11 @@ def fit_logistic_pipeline(rows: DataFrame, settings: FitSettings = FitSettings()
     return fitted
 
 
-def fit_forest(rows: DataFrame, trees: int = 40, depth: int = 7, seed: int = 0) -> FittedPipeline:
-    """Fit a random forest. Its trees grow side by side, so the passes over the data number its depth."""
-    forest = RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=depth,
-        minInstancesPerNode=40,
-        featureSubsetStrategy="0.25",
-        impurity="entropy",
-        seed=seed,
-    )
-    return fit_pipeline(rows, forest)
+def fit_boosted_trees(rows: DataFrame, trees: int = 16, depth: int = 2) -> FittedPipeline:
+    """Fit gradient-boosted trees, in ``trees`` times ``depth`` passes over the binned rows.
+
+    Default risk is mostly a sum of many small effects, which shallow trees in sequence find better than
+    a forest of deep ones. The step is long because the gradients of a rare label are small.
+    """
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.7, minInstancesPerNode=40, seed=0)
+    return fit_pipeline(rows, boosting)

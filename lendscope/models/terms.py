@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from lendscope.functions.numeric import finite
 from lendscope.functions.scores import score_columns
 from lendscope.functions.sql_text import constant, literal
 from lendscope.models.slots import INTERCEPT
-from lendscope.operators.joins import join_lookup
+from lendscope.operators.joins import as_lookup, join_lookup, join_null_safe
 from lendscope.operators.selection import first_per_group
 from lendscope.schema import NUMERIC_FEATURES, TEXT_FIELDS
 
@@ -57,6 +57,20 @@ def margin_of(terms: Iterable[Term]) -> Column:
     return F.expr(" + ".join(_amounts_sql(terms).values()))
 
 
+def _breakdown_of(terms: Iterable[Term]) -> list[Column]:
+    amounts = _amounts_sql(terms)
+    array = F.expr(f"array({', '.join(amounts.values())})")
+    return [constant(amounts.keys()).alias("features"), array.alias("amounts")]
+
+
+def _sum_of_amounts() -> Column:
+    return F.aggregate("amounts", F.lit(0.0), lambda total, amount: total + amount)
+
+
+def _with_scores(rows: DataFrame, margin: Column) -> DataFrame:
+    return rows.withColumn("margin", finite(margin)).withColumns(score_columns("margin"))
+
+
 class StoredModels:
     """All models of a table of ``model_name``, ``feature``, ``category`` and ``weight``."""
 
@@ -77,31 +91,48 @@ class StoredModels:
         used = {term.feature for terms in self._inline.values() for term in terms}
         return [name for name in (*TEXT_FIELDS, *NUMERIC_INPUTS) if name in used or not self._inline]
 
-    def score(self, loans: DataFrame, keep: Sequence[str], explain: bool = False) -> DataFrame:
+    def score(self, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per engineered loan and model: ``keep``, ``model_name``, ``margin``, ``probability``, ``prediction``.
 
-        The ``keep`` columns must identify a loan's row. The score is null if the model needs a number
-        that the loan lacks. With ``explain``, the arrays ``features`` and ``amounts`` break the margin down.
+        Rows that are equal in ``keep`` must be copies, and may be merged. The score is null if the model
+        needs a number that the loan lacks.
         """
-        margins = self._by_expression(loans, keep, explain) if self._inline else self._by_join(loans, keep)
-        if "amounts" in margins.columns:
-            margins = margins.withColumn("margin", F.aggregate("amounts", F.lit(0.0), lambda a, b: a + b))
-        details = ["features", "amounts"] if explain else []
-        checked = margins.select(*keep, "model_name", finite("margin").alias("margin"), *details)
-        return checked.withColumns(score_columns("margin"))
-
-    def _by_expression(self, loans: DataFrame, keep: Sequence[str], explain: bool) -> DataFrame:
-        def outcome(name: str) -> Column:
-            model_name, terms = F.lit(name).alias("model_name"), self._inline[name]
-            if not explain:
-                return F.struct(model_name, margin_of(terms).alias("margin"))
-            parts = _amounts_sql(terms)
-            amounts = F.expr(f"array({', '.join(parts.values())})")
-            return F.struct(model_name, constant(parts.keys()).alias("features"), amounts.alias("amounts"))
-
-        return loans.select(*keep, F.inline(F.array(*map(outcome, sorted(self._inline)))))
-
-    def _by_join(self, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
+        if self._inline:
+            margins = self._per_model(loans, keep, lambda terms: [margin_of(terms).alias("margin")])
+            return _with_scores(margins, F.col("margin"))
+        return _with_scores(self._breakdown_by_join(loans, keep), _sum_of_amounts()).drop("features", "amounts")
+
+    def reasons(self, loans: DataFrame, count: int = 3, min_excess: float = 1e-6) -> DataFrame:
+        """For each predicted default, the features that lift its risk most above the model's average loan.
+
+        ``loans`` are engineered, and there is one per ``loan_id``.
+        """
+        keep, key = ["loan_id"], ["model_name", "place"]
+        parts = self._per_model(loans, keep, _breakdown_of) if self._inline else self._breakdown_by_join(loans, keep)
+        amounts = (
+            _with_scores(parts, _sum_of_amounts())
+            .where(F.isnotnull("margin"))
+            .select("model_name", "loan_id", "prediction", "features", F.posexplode("amounts").alias("place", "amount"))
+        )
+        usual = amounts.groupBy(*key).agg(F.avg("amount").alias("usual"))
+        # There are no more averages than terms.
+        lookup = F.broadcast(usual) if self._inline else as_lookup(usual)
+        excesses = (
+            join_null_safe(amounts.where(F.col("prediction") == 1), lookup, key)
+            .withColumns({"feature": F.get("features", "place"), "excess": F.col("amount") - F.col("usual")})
+            .where(F.col("excess") > min_excess)
+        )
+        order = [F.desc("excess"), F.asc("feature")]
+        ranked = first_per_group(excesses, ["model_name", "loan_id"], order, count, "reason_no")
+        return ranked.select("model_name", "loan_id", "reason_no", "feature", "excess")
+
+    def _per_model(
+        self, loans: DataFrame, keep: Sequence[str], columns: Callable[[list[Term]], list[Column]]
+    ) -> DataFrame:
+        models = (F.struct(F.lit(name).alias("model_name"), *columns(terms)) for name, terms in self._inline.items())
+        return loans.select(*keep, F.inline(F.array(*models)))
+
+    def _breakdown_by_join(self, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
         def model_input(feature: str, x: Column, category: Column | None = None) -> Column:
             text = F.lit(category).cast("string")
             return F.struct(F.lit(feature).alias("input"), text.alias("text"), x.cast("double").alias("x"))
@@ -124,34 +155,12 @@ class StoredModels:
         # A text field contributes zero, rather than nothing, to a loan that has none of its categories.
         zeros = terms.where(F.isnotnull("text")).select("model_name", "input", F.lit(None), F.lit(0.0)).distinct()
 
-        matched = join_lookup(loans.select(*keep, F.inline(inputs)), terms.union(zeros), ["input", "text"])
+        offered = loans.dropDuplicates(list(keep)).select(*keep, F.inline(inputs))
         return (
-            matched.groupBy(*keep, "model_name", F.col("input").alias("feature"))
+            join_lookup(offered, terms.union(zeros), ["input", "text"])
+            .groupBy(*keep, "model_name", "input")
             .agg(F.sum(F.col("weight") * F.col("x")).alias("amount"))
             .groupBy(*keep, "model_name")
-            .agg(F.sort_array(F.collect_list(F.struct("feature", "amount"))).alias("parts"))
-            .withColumns({"features": F.col("parts.feature"), "amounts": F.col("parts.amount")})
+            .agg(F.sort_array(F.collect_list(F.struct("input", "amount"))).alias("parts"))
+            .selectExpr(*keep, "model_name", "parts.input AS features", "parts.amount AS amounts")
         )
-
-
-def top_reasons(explained: DataFrame, count: int = 3, min_excess: float = 1e-6) -> DataFrame:
-    """For each predicted default, the features that lift its risk most above the model's average loan.
-
-    ``explained`` comes from ``StoredModels.score`` with ``explain``, one row per ``loan_id`` and model.
-    """
-    key = ["model_name", "place"]
-    amounts = explained.where(F.isnotnull("margin")).select(
-        "model_name", "loan_id", "prediction", "features", F.posexplode("amounts").alias("place", "amount")
-    )
-    usual = amounts.groupBy(*key).agg(F.avg("amount").alias("usual"))
-    # In one query both sides share their input's shuffles, and adaptive execution sizes up the averages.
-    excesses = (
-        amounts.where(F.col("prediction") == 1)
-        .withColumn("feature", F.get("features", "place"))
-        .join(usual, key)
-        .withColumn("excess", F.col("amount") - F.col("usual"))
-        .where(F.col("excess") > min_excess)
-    )
-    order = [F.desc("excess"), F.asc("feature")]
-    ranked = first_per_group(excesses, ["model_name", "loan_id"], order, count, "reason_no")
-    return ranked.select("model_name", "loan_id", "reason_no", "feature", "excess")

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import clamp, cuts_below
-from lendscope.operators.columns import name_positions, row_per_column, stack, stack_numbers
+from lendscope.functions.numeric import clamp, is_finite
+from lendscope.functions.sql_text import for_each
+from lendscope.operators.columns import as_doubles, complete, name_at, name_positions, stack, stack_numbers
 from lendscope.operators.joins import join_lookup
 from lendscope.operators.quantiles import exact_quantiles
 
@@ -14,10 +15,24 @@ from lendscope.operators.quantiles import exact_quantiles
 _SMOOTHING = 0.5
 
 
-def _decile_cuts(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+def _count_sides(binned: DataFrame, columns: Sequence[str], bin_of_value: Column) -> DataFrame:
+    counts = binned.groupBy("position", bin_of_value).agg(
+        F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new")
+    )
+    return counts.select(name_at(columns).alias("feature"), "n_old", "n_new")
+
+
+def _count_values(sides: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _count_sides(stack(sides, for_each("string({0})", columns), ["is_new"]), columns, F.col("value"))
+
+
+def _count_deciles(sides: DataFrame, old: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = [f"cut_{k}" for k in range(1, 10)]
-    per_column = exact_quantiles(stack_numbers(rows, columns), ["position"], "value", names)
-    return {columns[position]: cuts for position, *cuts in per_column.collect()}
+    # One row per column.
+    cuts = F.broadcast(exact_quantiles(stack_numbers(old, columns), ["position"], "value", names))
+    values = stack(sides, as_doubles(columns), ["is_new"]).join(cuts, "position", "left")
+    cuts_below = F.expr(" + ".join(f"if(value > {name}, 1, 0)" for name in names))
+    return _count_sides(values, columns, F.when(is_finite("value"), cuts_below).otherwise(-1))
 
 
 def stability_index(
@@ -28,27 +43,19 @@ def stability_index(
     Each value of a discrete column is a bin; a continuous one is binned at the old side's exact
     deciles. Null is always a bin of its own.
     """
-    cuts = _decile_cuts(old, continuous) if continuous else {}
-    bins = [*map(F.col, discrete), *(cuts_below(name, cuts.get(name, [])) for name in continuous)]
-    labels = F.array(*(value.cast("string") for value in bins))
-    old_bins, new_bins = (
-        stack(side, labels, [F.lit(is_new).alias("is_new")]) for side, is_new in ((old, False), (new, True))
-    )
-    counts = (
-        old_bins.unionByName(new_bins)
-        .groupBy("position", "value")
-        .agg(F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new"))
-    )
+    columns = [*discrete, *continuous]
+    sides = old.select(*columns, F.lit(False).alias("is_new")).union(new.select(*columns, F.lit(True)))
+    counts = _count_values(sides, discrete).union(_count_deciles(sides, old, continuous))
 
     # Both sides' shares sum to 1, so the totals drop out of the logarithm and one aggregation suffices.
     old_count, new_count = F.col("n_old") + _SMOOTHING, F.col("n_new") + _SMOOTHING
     growth = F.log(new_count / old_count)
     psi = F.sum(new_count * growth) / F.sum(new_count) - F.sum(old_count * growth) / F.sum(old_count)
     both_sides = (F.sum("n_old") > 0) & (F.sum("n_new") > 0)
-    features = counts.groupBy("position").agg(
+    features = counts.groupBy("feature").agg(
         F.count("*").alias("n_bins"), F.when(both_sides, clamp(psi, 0.0)).alias("psi")
     )
-    return row_per_column(features, [*discrete, *continuous], ["n_bins"], "feature")
+    return complete(features, "feature", columns, ["n_bins"])
 
 
 def rows_with_unseen_values(

@@ -17,6 +17,7 @@ from lendscope.functions.numeric import ColumnOrName, as_column, whole_quotient
 from lendscope.functions.sql_text import constant, identifier
 from lendscope.operators.joins import as_lookup, join_null_safe
 from lendscope.operators.running import running_totals
+from lendscope.operators.sketches import grouped_for_sketches
 
 _SKETCH_ACCURACY = 1000
 # Twice the sketch's greatest rank error, so that a bracket can't miss its cut.
@@ -29,7 +30,8 @@ def _brackets(rows: DataFrame, keys: Sequence[str], value: str, parts: int, *agg
     edges = [f"_{side}_{k}" for k in cuts for side in ("low", "high")]
     sketch = F.percentile_approx(value, constant(ranks), _SKETCH_ACCURACY).alias("_edges")
     named_edges = (f"_edges[{index}] AS {edge}" for index, edge in enumerate(edges))
-    return as_lookup(rows.groupBy(*keys).agg(sketch, *aggregates).selectExpr("*", *named_edges).drop("_edges"))
+    sketched = grouped_for_sketches(rows, *keys).agg(sketch, *aggregates)
+    return as_lookup(sketched.selectExpr("*", *named_edges).drop("_edges"))
 
 
 def _cells(bracketed: DataFrame, keys: Sequence[str], value: str, parts: int, *aggregates: Column) -> DataFrame:
@@ -39,7 +41,12 @@ def _cells(bracketed: DataFrame, keys: Sequence[str], value: str, parts: int, *a
     cells = bracketed.groupBy(*keys, stretch.alias("_stretch"), F.when(inside, F.col(value)).alias("_single")).agg(
         F.min(value).alias("min_value"), F.max(value).alias("max_value"), F.count("*").alias("n"), *aggregates
     )
-    return running_totals(cells.drop("_stretch", "_single"), keys, [F.asc("min_value")], ["n"])
+    ranked = running_totals(cells.drop("_stretch", "_single"), keys, [F.asc("min_value")], ["n"])
+
+    # Should a sketch ever break its guarantee, the job fails instead of giving a cut that is slightly off.
+    band_after = F.least(band(F.col("n_before") + F.col("n"), "n_total", parts), F.lit(parts))
+    exact = (F.col("min_value") == F.col("max_value")) | (band_after == band("n_before", "n_total", parts))
+    return ranked.where(F.assert_true(exact, "A quantile lies outside its bracket.").isNull())
 
 
 def ranked_cells(rows: DataFrame, keys: Sequence[str], value: str, parts: int, *aggregates: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from lendscope.functions.numeric import clamp
 from lendscope.functions.sql_text import constant
 from lendscope.operators.quantiles import band
 from lendscope.operators.running import running_totals, small_running_totals
+from lendscope.operators.sketches import grouped_for_sketches
 
 _CLASSES = ("defaults", "repaid")
 # Standard errors on either side of a 95% confidence interval.
@@ -164,7 +165,7 @@ def estimate_ranking_quality(scored: DataFrame, keys: Sequence[str], points: int
     those. Unlike fixed bins, quantiles stay accurate however narrowly the scores cluster.
     """
     ranks = constant((point + 0.5) / points for point in range(points))
-    sketched = scored.groupBy(*keys, "label").agg(
+    sketched = grouped_for_sketches(scored, *keys, "label").agg(
         F.count("*").alias("rows"), F.percentile_approx("probability", ranks, 4 * points).alias("quantiles")
     )
     group = Window.partitionBy(*keys)

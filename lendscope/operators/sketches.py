@@ -3,10 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import finite
+from lendscope.functions.numeric import ColumnOrName, finite
 from lendscope.functions.sql_text import constant, for_each
 from lendscope.operators.columns import name_positions, row_per_column, stack, stack_numbers
 
@@ -14,6 +14,12 @@ from lendscope.operators.columns import name_positions, row_per_column, stack, s
 _HLL_BITS = 14
 # Ranks are then off by less than 0.4%.
 _KLL_SIZE = 800
+_MAX_SKETCHING_TASKS = 10_000
+
+
+def grouped_for_sketches(rows: DataFrame, *keys: ColumnOrName) -> GroupedData:
+    """``groupBy``, fed by a bounded number of tasks, since one task merges all the sketches of a group."""
+    return rows.coalesce(_MAX_SKETCHING_TASKS).groupBy(*keys)
 
 
 def estimate_percentiles(
@@ -22,8 +28,7 @@ def estimate_percentiles(
     """Per numeric column and ``pct``: a value whose rank is off by at most ``rank_error`` times ``n``."""
     estimates = F.percentile_approx("value", [pct / 100 for pct in percents], math.ceil(1 / rank_error))
     features = (
-        stack_numbers(rows, columns)
-        .groupBy("position")
+        grouped_for_sketches(stack_numbers(rows, columns), "position")
         .agg(F.count("*").alias("n"), F.map_from_arrays(constant(percents), estimates).alias("estimates"))
         .select("position", "n", F.explode("estimates").alias("pct", "estimate"))
     )
@@ -34,8 +39,8 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column of any type: its ``n`` non-null values and a ``distinct_estimate`` of them."""
     hashes = for_each("if({0} IS NULL, NULL, xxhash64({0}))", columns)
     n, estimate = F.count("value"), F.hll_sketch_estimate(F.hll_sketch_agg("value", _HLL_BITS))
-    fields = (
-        stack(rows, hashes).groupBy("position").agg(n.alias("n"), F.least(estimate, n).alias("distinct_estimate"))
+    fields = grouped_for_sketches(stack(rows, hashes), "position").agg(
+        n.alias("n"), F.least(estimate, n).alias("distinct_estimate")
     )
     return row_per_column(fields, columns, ["n", "distinct_estimate"])
 
@@ -49,8 +54,7 @@ def estimate_frequent(rows: DataFrame, columns: Sequence[str], share: float = 0.
     reported_share, tracked = 0.9 * share, math.ceil(50 / share)
     top = F.call_function("approx_top_k", F.col("value"), F.lit(math.ceil(1.25 / share)), F.lit(tracked))
     frequent = (
-        stack_numbers(rows, columns)
-        .groupBy("position")
+        grouped_for_sketches(stack_numbers(rows, columns), "position")
         .agg(F.count("*").alias("n"), top.alias("top"))
         .select("position", "n", F.inline("top").alias("frequent_value", "count_estimate"))
         .where(F.col("count_estimate") >= reported_share * F.col("n"))
@@ -62,15 +66,11 @@ def summarise_months(rows: DataFrame, time: str, counted: str, amount: str) -> D
     """Per ``month``: ``n`` rows, a sketch of the different ``counted`` ids and one of the ``amount``."""
     month = F.trunc(F.col(time).cast("date"), "month").alias("month")
     amounts = finite(amount)
-    return (
-        rows.where(F.isnotnull(time))
-        .groupBy(month)
-        .agg(
-            F.count("*").alias("n"),
-            F.count(amounts).alias("n_amounts"),
-            F.hll_sketch_agg(counted, _HLL_BITS).alias("id_sketch"),
-            F.kll_sketch_agg_double(amounts, _KLL_SIZE).alias("amount_sketch"),
-        )
+    return grouped_for_sketches(rows.where(F.isnotnull(time)), month).agg(
+        F.count("*").alias("n"),
+        F.count(amounts).alias("n_amounts"),
+        F.hll_sketch_agg(counted, _HLL_BITS).alias("id_sketch"),
+        F.kll_sketch_agg_double(amounts, _KLL_SIZE).alias("amount_sketch"),
     )
 
 

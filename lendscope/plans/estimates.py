@@ -33,6 +33,7 @@ def approx_frequent_values(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_monthly_summaries(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Loans, active branches and median credit per month, year and in all, from stored monthly sketches."""
-    months = sketches.summarise_months(read_table(spark, tables, "loan_history"), "applied_at", "branch_id", "amt_credit")
+    loans = read_table(spark, tables, "loan_history")
+    months = sketches.summarise_months(loans, "applied_at", "branch_id", "amt_credit")
     periods = sketches.roll_up_months(publish_table(months, output or scratch_folder(spark, "months")))
     return periods.withColumnsRenamed({"distinct_estimate": "branches_estimate", "median": "median_credit"})

@@ -8,7 +8,7 @@ from lendscope.jobs.refresh import refresh_model
 from lendscope.jobs.scoring import score_applications, train_and_save
 from lendscope.models import studies
 from lendscope.models.per_group import fit_per_group
-from lendscope.models.pipeline import fit_forest
+from lendscope.models.pipeline import fit_boosted_trees
 from lendscope.models.store import save_model
 from lendscope.models.trainer import ModelSpec, fit_model
 from lendscope.operators.loans import training_rows
@@ -40,7 +40,8 @@ def feature_group_importance(spark: SparkSession, tables: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     """The model on loans that it wasn't trained on, beside its figures on the training rows."""
-    return studies.holdout(_usable_loans(spark, tables)).select("subset", "n", "defaults", "log_loss", "accuracy", "auc")
+    subsets = studies.holdout(_usable_loans(spark, tables))
+    return subsets.select("subset", "n", "defaults", "log_loss", "accuracy", "auc")
 
 
 def backtest_by_year(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,11 +65,11 @@ def class_weighted_model(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tree_challenger(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The held-out loans as scored by a random forest, the logistic model's non-linear challenger."""
+    """The held-out loans as scored by boosted trees, the logistic model's non-linear challenger."""
     rows = _usable_loans(spark, tables)
-    forest = fit_forest(rows.where(~studies.is_held_out()))
-    save_model(spark, forest, output or scratch_folder(spark, "model"))
-    return forest.score_usable(rows.where(studies.is_held_out())).select(*_SCORED_LOAN)
+    trees = fit_boosted_trees(rows.where(~studies.is_held_out()))
+    save_model(spark, trees, output or scratch_folder(spark, "model"))
+    return trees.score_usable(rows.where(studies.is_held_out())).select(*_SCORED_LOAN)
 
 
 def branch_models(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lendscope.functions.numeric import is_finite
 from lendscope.jobs.refresh import update_training_table
 from lendscope.jobs.scoring import score_with_stored_models, scores_with_gaps_filled, stored_model_scores
-from lendscope.models.terms import StoredModels, top_reasons
-from lendscope.operators.loans import engineer, labelled
+from lendscope.models.terms import StoredModels
+from lendscope.operators.loans import current_applications, engineer, labelled
 from lendscope.operators.metrics import CELLS, accuracy, cell_counts, decision_changes
 from lendscope.operators.selection import first_per_group
 from lendscope.schema import MESSAGE_ORDER
@@ -30,9 +30,8 @@ def score_incomplete_applications(spark: SparkSession, tables: str) -> DataFrame
 def amendment_effects(spark: SparkSession, tables: str) -> DataFrame:
     """How often amending an application turns a model's decision: a sign of applicants gaming the model."""
     messages, terms = read_tables(spark, tables, "application_feed", "model_terms")
-    models = StoredModels(terms)
-    versions = engineer(messages).select("loan_id", *MESSAGE_ORDER, *models.inputs()).distinct()
-    return decision_changes(models.score(versions, ["loan_id", *MESSAGE_ORDER]), ["model_name"], MESSAGE_ORDER)
+    versions = StoredModels(terms).score(engineer(messages), ["loan_id", *MESSAGE_ORDER])
+    return decision_changes(versions, ["model_name"], MESSAGE_ORDER)
 
 
 def credit_at_risk(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,7 +54,8 @@ def credit_at_risk(spark: SparkSession, tables: str) -> DataFrame:
 def score_reasons(spark: SparkSession, tables: str) -> DataFrame:
     """For each predicted default, the three features that lift its risk most above the average."""
     messages, terms = read_tables(spark, tables, "application_feed", "model_terms")
-    return top_reasons(stored_model_scores(messages, terms, explain=True))
+    models = StoredModels(terms)
+    return models.reasons(current_applications(engineer(messages), models.inputs()))
 
 
 def riskiest_per_branch(spark: SparkSession, tables: str, count: int = 10) -> DataFrame:

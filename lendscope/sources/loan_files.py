@@ -55,8 +55,9 @@ def restore_deliveries(lines: DataFrame, folder: str) -> str:
     Each delivery becomes a subfolder ``file_name=<name>`` of parts, so that a huge one is written by
     many tasks. Names are URL-encoded, since they may hold anything.
     """
-    named = lines.select(F.url_encode("file_name").alias("file_name"), _archived_line().alias("raw_line"))
-    named.hint("rebalance", "file_name").write.mode("append").partitionBy("file_name").text(folder)
+    ranged = lines.repartitionByRange("file_name", "line_id")
+    named = ranged.select(F.url_encode("file_name").alias("file_name"), _archived_line().alias("raw_line"))
+    named.write.mode("append").partitionBy("file_name").text(folder)
     return folder
 
 

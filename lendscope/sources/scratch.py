@@ -17,6 +17,12 @@ def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = f"{parent}/lendscope-{purpose}-{uuid.uuid4().hex}"
+    Location(spark, folder).create_temporary_folder()
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
@@ -27,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not on_one_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="lendscope-")
+        folder = _new_folder(spark, f"file:{tempfile.gettempdir()}", "shared")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -35,9 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder. It lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/lendscope-{purpose}-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+    return _new_folder(spark, shared_folder(spark), purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

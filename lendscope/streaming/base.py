@@ -1,7 +1,7 @@
 """What all stream jobs share: one folder for checkpoint and outputs, and one way to start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -21,30 +21,42 @@ _STATE_ON_DISK = {
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset, until the block ends."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Adjust the session while a query starts, which takes its own copy of the settings."""
+    settings = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    if on_one_machine(spark):
+        # Every partition opens its own state store in every batch, and adaptive execution can't merge them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """Each row once, however often and however late rows with its id arrive.
+def thin_copies(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop the copies of a row that lie in the same Arrow batch.
 
-    Copies that lie in the same Arrow batch are dropped before the shuffle, so that a row delivered
-    millions of times doesn't swamp the one task that remembers its id.
+    On a stream, ``dropDuplicates`` reduces nothing before its shuffle. Without this step a row that is
+    delivered millions of times would swamp the one task that remembers its id.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch.column(id_column).to_numpy(), return_index=True)[1])
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
+    return stream.mapInArrow(thin, stream.schema)
+
+
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each row once, however often and however late rows with its id arrive."""
+    return thin_copies(stream, id_column).dropDuplicates([id_column])
 
 
 class StreamJob(ABC):
@@ -65,11 +77,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as ``"1 minute"``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = dict(_STATE_ON_DISK)
-        if on_one_machine(self.spark):
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _session_defaults(self.spark, settings):
+        with _stream_settings(self.spark):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from lendscope.models.settings import FitSettings, to_convergence
 from lendscope.operators.loans import labelled, training_rows
 from lendscope.schema import MESSAGE_ORDER, REPORT_ORDER, TABLE_SCHEMAS
 from lendscope.sources.outputs import OutputFolder
-from lendscope.streaming.base import StreamJob, first_deliveries
+from lendscope.streaming.base import StreamJob, thin_copies
 from lendscope.streaming.sink import StreamTable, append, keep_latest
 
 _MESSAGE = TABLE_SCHEMAS["application_feed"]
@@ -35,9 +35,9 @@ class LabelledExamples(StreamJob):
 
     def writer(self, messages: DataFrame, reports: DataFrame) -> DataStreamWriter:
         """Takes the stream of application messages and that of outcome reports."""
-        sent = first_deliveries(messages.where(F.isnotnull("submitted_at")), "message_id")
-        reported = first_deliveries(labelled(reports).withColumnRenamed("target", "label"), "report_id")
-        arrivals = sent.unionByName(reported, allowMissingColumns=True)
+        sent = thin_copies(messages.where(F.isnotnull("submitted_at")), "message_id")
+        reported = thin_copies(labelled(reports).withColumnRenamed("target", "label"), "report_id")
+        arrivals = sent.unionByName(reported, allowMissingColumns=True).dropDuplicates(["message_id", "report_id"])
         dated = arrivals.withColumn("day", F.coalesce("submitted_at", "reported_at").cast("date"))
         return dated.writeStream.foreachBatch(self._absorb)
 

@@ -45,7 +45,8 @@ class FieldProfile(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "position INT, n_missing BIGINT, n BIGINT, mean DOUBLE, stddev DOUBLE, min_value DOUBLE, max_value DOUBLE"
+        statistics = "n BIGINT, mean DOUBLE, stddev DOUBLE, min_value DOUBLE, max_value DOUBLE"
+        schema = f"position INT, n_missing BIGINT, {statistics}"
         # Counts only grow, so the row with the greatest counts is the newest.
         self._profile = StreamTable(spark, f"{folder}/profile", schema, keep_latest(["position"], ["n", "n_missing"]))
 

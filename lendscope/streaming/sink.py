@@ -17,7 +17,7 @@ from lendscope.sources.filesystem import Location
 from lendscope.sources.outputs import OutputFolder, publish_table
 from lendscope.sources.tables import local_table
 
-# Reduces rows to one per key. Combining in several rounds must give the same as combining at once.
+# Reduces rows to one per key. Combining in several steps must give the same as combining at once.
 Combine = Callable[[DataFrame], DataFrame]
 
 

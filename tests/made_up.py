@@ -23,12 +23,12 @@ _CATEGORIES = {
     "name_education_type": ["School", "College", "None"],
     "name_family_status": ["Single", "Wedded"],
     "name_housing_type": ["Own home", "Rented"],
-    "organization_type": ["Farm", "Farm", "Shop, small", 'The "Mill"', "Café", "Café"],
+    "organization_type": ["Farm", "Farm", "Shop, small", 'The "Mill"', "Caf\u00e9", "Cafe\u0301"],
 }
 
 # U+FF5E sorts before the emoji by code point, but after it in UTF-16.
 _ODD_VALUES = {
-    TEXT: [None, "", " ", " Farm ", "farm", "～", "\U0001f600", "É", "a\\b", "it's", "${x}", '"', ",",
+    TEXT: [None, "", " ", " Farm ", "farm", "\uff5e", "\U0001f600", "\u00c9", "a\\b", "it's", "${x}", '"', ",",
            "two\nlines\r\n", "null", "#1", "\t", "x" * 3000],
     INT: [None, 0, -1, 2, 365243, 2**31 - 1, -(2**31)],
     DOUBLE: [None, 0.0, -0.0, -1.5, math.nan, math.inf, -math.inf, 9999999.0, 0.1 + 0.2],
@@ -37,7 +37,7 @@ _EDGE_AGES_IN_DAYS = [0, 1, -1, 9124, 9125, 12774, 12775, 20074, 20075, 36500, 3
 
 _ODD_NUMBERS = [
     " 1", "1 ", "+1", "-0", "007", "1.", ".5", ".", "1e3", "1E-3", "+1.5e+2", "1e999", "1e-999", "NaN", "Inf",
-    "Infinity", "1d", "0x10", "1_000", "١", "2147483647", "2147483648", "-2147483648", "9223372036854775808",
+    "Infinity", "1d", "0x10", "1_000", "\u0661", "2147483647", "2147483648", "-2147483648", "9223372036854775808",
     "0" * 30 + "1", '"1"', '""', '"1,000"', "2024-01-01", "-", "e1",
 ]
 _ODD_TEXTS = ['""', '"a,b"', '"a""b"', '""""', 'a"b', 'a""b', ' "a"', '"a" ', '"a"b', '"open', "a\\", '"a\\"', "\\N"]
@@ -50,7 +50,7 @@ MODEL_TERMS = [
         ("plain", "credit_term", None, 4.0),
         ("plain", "days_employed", None, 0.0001),
         ("plain", "days_employed_anom", None, -0.4),
-        ("plain", "organization_type", "Café", 0.9),
+        ("plain", "organization_type", "Caf\u00e9", 0.9),
         ("plain", "organization_type", 'The "Mill"', -0.7),
         ("plain", "organization_type", "Nobody works here", 5.0),
         ("plain", "organization_type", None, 7.0),
@@ -126,7 +126,7 @@ def _awkward_lines(rng: random.Random) -> list[str]:
         lines += [line(loan(rng), **{name: text}) for text in _ODD_NUMBERS]
     for name in ("code_gender", "name_income_type", "organization_type"):
         lines += [line(loan(rng), **{name: text}) for text in _ODD_TEXTS]
-    lines += ["", "", " \t", " ", header, header.upper(), good + ",", good[:-2], good.replace(",", ";")]
+    lines += ["", "", " \t", "\u00a0", header, header.upper(), good + ",", good[:-2], good.replace(",", ";")]
     lines += ["," * 36, "," * 37, '"', "#" + good, "0,a,b,c,d,1,2,3,4,,,", "0,,,,,1,0,3,4,,x", '"x",' * 20_000]
     lines += [good] * 300
     rng.shuffle(lines)
@@ -192,7 +192,7 @@ def _score_log(rng: random.Random, history: Rows) -> list[dict]:
     rows = []
     for _ in range(3000):
         past = _dominated(rng, history)
-        scorer = _dominated(rng, ["fine", "Fine", "coarse", "narrow", "～", "\U0001f600"])
+        scorer = _dominated(rng, ["fine", "Fine", "coarse", "narrow", "\uff5e", "\U0001f600"])
         stated = rng.betavariate(2 + (past["target"] == 1), 3)
         stated = {"coarse": round(stated, 1), "narrow": 0.3 + stated * 1e-9}.get(scorer, stated)
         rows.append((past["loan_id"], scorer, rng.choice(odd) if rng.random() < 0.1 else stated))
@@ -210,7 +210,7 @@ def awkward_tables(seed: int = 0) -> dict[str, Rows]:
     """Tables full of nulls, edge values, ties and copies, in which one key holds a third of the rows."""
     rng = random.Random(seed)
     history = _history(rng)
-    files = ["a.csv", "a.csv", "A.csv", "_hidden", ".dot", "in/a b+c%20=*.csv", "007", "é", ""]
+    files = ["a.csv", "a.csv", "A.csv", "_hidden", ".dot", "in/a b+c%20=*.csv", "007", "\u00e9", ""]
     return {
         "loan_history": history,
         "loan_lines": [

@@ -51,7 +51,7 @@ def test_every_line_is_parsed_or_quarantined(spark, data_folder, tmp_path):
 
 
 def test_an_archived_byte_order_mark_spoils_its_line_wherever_it_lands(spark, tmp_path):
-    marked = "﻿" + made_up.line(made_up.loan(random.Random(8)))
+    marked = "\ufeff" + made_up.line(made_up.loan(random.Random(8)))
     tables = made_up.write_tables(tmp_path, {"loan_lines": made_up.archived([marked] * 30)})
     assert deliveries.load_loan_files(spark, tables).count() == 0
     assert deliveries.rejected_lines(spark, tables).count() == 30
@@ -83,7 +83,7 @@ def test_validation_quarantines_what_it_rules_out(spark, awkward, tmp_path):
 def test_export_replaces_the_earlier_one_and_keeps_every_bit(spark, tmp_path):
     rng = random.Random(9)
     amounts = [5e-324, 1.7976931348623157e308, 1e22, 1e-7, 0.1 + 0.2, 2.0**53 + 2]
-    texts = ['"', '""', '"a', 'a"', '\\"', "a\\", " a ", "\x00", "#", " ", "\x85", "﻿", "NULL", "\\N", "\x1a"]
+    texts = ['"', '""', '"a', 'a"', '\\"', "a\\", " a ", "\x00", "#", "\u2028", "\x85", "\ufeff", "NULL", "\\N", "\x1a"]
     loans = [made_up.loan(rng, amt_credit=amount, organization_type=text) for amount in amounts for text in texts]
     table = spark.createDataFrame(made_up.as_arrow("loan_history", loans))
     export_files(table.limit(3), str(tmp_path))
@@ -107,6 +107,7 @@ def test_merging_in_steps_and_again_gives_the_same_table(spark, awkward, tmp_pat
     for known in (early, reports, reports):
         merged = refresh.update_training_table(history, messages, known, str(tmp_path))
     assert_matches_sql(merged, awkward, f"SELECT * EXCLUDE (merge_action) FROM ({MERGED_LOANS})")
+    assert len(OutputFolder(spark, f"{tmp_path}/loans").versions()) == 2
 
     rejected = """
         SELECT DISTINCT *, if(target IN (0, 1), 'unknown_loan', 'bad_target') AS reason FROM loan_outcomes
@@ -134,4 +135,5 @@ def test_a_half_written_model_is_never_promoted(spark, awkward, tmp_path, monkey
     second = refresh.promoted_model(spark, str(tmp_path))
     versions = OutputFolder(spark, f"{tmp_path}/models").versions()
     assert [version.path for version in versions] == [first.model_path, second.model_path]
-    assert load_model(spark, first.model_path).intercept == pytest.approx(load_model(spark, second.model_path).intercept)
+    earlier, later = (load_model(spark, version.path) for version in versions)
+    assert later.intercept == pytest.approx(earlier.intercept)

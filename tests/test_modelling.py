@@ -155,7 +155,7 @@ def test_recalibration(spark, awkward):
         assert (n, odds_factor, before, after) == pytest.approx(expected, rel=CONVERGED)
 
 
-def test_forest_keeps_up_with_the_logistic_model(spark, small, tmp_path):
+def test_trees_keep_up_with_the_logistic_model(spark, small, tmp_path):
     logistic = {row.subset: row for row in modelling.holdout_evaluation(spark, small).collect()}
     scores = modelling.tree_challenger(spark, small, str(tmp_path)).toPandas()
     assert len(scores) == logistic["test"].n and (scores.loan_id % 5 == 0).all()

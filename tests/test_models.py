@@ -21,7 +21,7 @@ from lendscope.models.settings import (
     to_convergence,
 )
 from lendscope.models.store import load_model, save_model
-from lendscope.models.terms import StoredModels, top_reasons
+from lendscope.models.terms import StoredModels
 from lendscope.models.trainer import ModelSpec, fit_model
 from lendscope.operators.loans import engineer, training_rows
 from lendscope.operators.metrics import classification_metrics
@@ -71,8 +71,8 @@ def test_shared_passes_reach_the_optimum_of_spark_ml(rows, fit, fitted_pipeline)
 
 def test_scorecard_scores_as_its_pipeline_does(spark, awkward, fitted_pipeline):
     messages = read_table(spark, awkward, "application_feed")
-    by_expression, by_stages = (m.score(messages).select(*SCORE) for m in (fitted_pipeline.scorecard(), fitted_pipeline))
-    assert_same_rows(rows_of(by_expression), rows_of(by_stages))
+    by_expression, by_stages = fitted_pipeline.scorecard().score(messages), fitted_pipeline.score(messages)
+    assert_same_rows(rows_of(by_expression.select(*SCORE)), rows_of(by_stages.select(*SCORE)))
 
 
 def test_saving_replaces_the_model_and_changes_no_score(spark, history, fit, fitted_pipeline, tmp_path):
@@ -113,10 +113,11 @@ def test_a_strong_signal_survives_the_default_penalty(spark):
     assert classification_metrics(model.score_usable(loans)).first().accuracy == 1
 
 
-def test_forest_takes_a_two_valued_field_with_many_spellings(spark):
+def test_trees_take_a_two_valued_field_with_many_spellings(spark):
     rng = random.Random(3)
     loans = usable(spark, [made_up.loan(rng, code_gender=f"spelling {i % 70}") for i in range(70)])
-    assert pipeline.fit_forest(loans, trees=2).score_usable(loans).where("probability BETWEEN 0 AND 1").count() == 70
+    scored = pipeline.fit_boosted_trees(loans, trees=2).score_usable(loans)
+    assert scored.where("probability BETWEEN 0 AND 1").count() == 70
 
 
 def test_too_few_iterations_warn(rows):
@@ -139,9 +140,10 @@ def test_impossible_settings_are_refused(settings):
 
 def test_joined_terms_score_as_compiled_ones_do(spark, awkward, history):
     terms, loans = read_table(spark, awkward, "model_terms"), engineer(history)
-    compiled, joined = (StoredModels(terms, limit).score(loans, ["loan_id"], explain=True) for limit in (100, 1))
-    assert_same_rows(*(rows_of(scores.select("model_name", *SCORE)) for scores in (joined, compiled)))
-    assert_same_rows(rows_of(top_reasons(joined)), rows_of(top_reasons(compiled)))
+    compiled, joined = StoredModels(terms), StoredModels(terms, max_inline_terms=1)
+    delivered_twice = loans.union(loans)
+    assert_same_rows(rows_of(joined.score(delivered_twice, ["loan_id"])), rows_of(compiled.score(loans, ["loan_id"])))
+    assert_same_rows(rows_of(joined.reasons(loans)), rows_of(compiled.reasons(loans)))
 
 
 def test_no_terms_give_no_scores(spark, awkward, history):
