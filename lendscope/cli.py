@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.catalog import TOPICS, all_reports, reports_of
@@ -18,10 +19,6 @@ from lendscope.sources.tables import read_table
 from lendscope.streaming.intake import FileLoader
 
 
-def _settings(args: argparse.Namespace) -> FitSettings:
-    return FitSettings(args.penalty, args.l1_share, args.max_iterations)
-
-
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load loan files into a typed table, and count the quarantined lines by reason."""
     return load_files(spark, args.data, args.output).quarantined.groupBy("reason", "bad_field").count()
@@ -34,13 +31,13 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit the default model on loan files and save it."""
-    scored = train_from_files(spark, args.data, args.model, _settings(args))
+    scored = train_from_files(spark, args.data, args.model, args.settings)
     return scored.select("label", "age", "credit_income_percent", "probability", "prediction")
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Explore loan files, fit the default model and give its confusion matrix."""
-    return analyse_files(spark, args.data, args.output, _settings(args))
+    return analyse_files(spark, args.data, args.output, args.settings)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -101,20 +98,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _print_reports() -> None:
+def _listing() -> str:
+    lines = []
     for topic in TOPICS:
-        print(topic.__doc__.splitlines()[0])
-        for name, report in reports_of(topic).items():
-            print(f"  {name:30}{report.__doc__.splitlines()[0]}")
+        lines.append(topic.__doc__.splitlines()[0])
+        lines += [f"  {name:31}{report.__doc__.splitlines()[0]}" for name, report in reports_of(topic).items()]
+    return "\n".join(lines)
+
+
+def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if "penalty" in args:
+        try:
+            args.settings = FitSettings(args.penalty, args.l1_share, args.max_iterations)
+        except ValueError as error:
+            parser.error(str(error))
+    return args
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the start of its result."""
-    args = _parser().parse_args(arguments)
+    args = _parse(arguments)
     if args.command == "list":
-        _print_reports()
+        print(_listing())
         return
     try:
         args.run(build_session(args.master), args).show(args.rows, truncate=60)
-    except (MissingLabel, TooManyCategories, FileNotFoundError) as error:
+    except (MissingLabel, TooManyCategories, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(f"lendscope: {error}") from error

@@ -14,11 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lendscope.operators.batches import reduce_batches, unpack
+from lendscope.operators.batches import FAN_IN, reduce_batches, unpack
 from lendscope.operators.encoding import Vocabulary
 from lendscope.schema import CATEGORY_FIELDS, MODEL_FEATURES, ONE_HOT_FIELDS
 
 PART = "part"
+# Wide Hessians are merged fewer at a time, so that nobody receives more numbers than this at once.
+_MAX_RECEIVED_CELLS = 16 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -126,7 +128,9 @@ def measure(packed: DataFrame, probes: Sequence[Probe]) -> list[Measurement]:
     def add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
         return list(map(np.add, left, right))
 
-    totals = reduce_batches(packed, lambda stored: reduce(add, map(summarise, unpack(stored))), add)
+    cells = sum(len(probe.theta) + len(probe.working) ** 2 for probe in probes)
+    fan_in = max(2, min(FAN_IN, _MAX_RECEIVED_CELLS // cells))
+    totals = reduce_batches(packed, lambda stored: reduce(add, map(summarise, unpack(stored))), add, fan_in)
     measurements = []
     for index, (_, theta, working) in enumerate(probes):
         places, size = len(theta), len(working)

@@ -46,7 +46,17 @@ FIELD_TYPES = {
     "reg_region_not_live_region": INT,
     "reg_region_not_work_region": INT,
     "organization_type": TEXT,
-    **{f"flag_document_{number}": INT for number in range(2, 13)},
+    "flag_document_2": INT,
+    "flag_document_3": INT,
+    "flag_document_4": INT,
+    "flag_document_5": INT,
+    "flag_document_6": INT,
+    "flag_document_7": INT,
+    "flag_document_8": INT,
+    "flag_document_9": INT,
+    "flag_document_10": INT,
+    "flag_document_11": INT,
+    "flag_document_12": INT,
 }
 
 LOAN_SCHEMA = _schema(**FIELD_TYPES)

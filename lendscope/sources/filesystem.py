@@ -48,9 +48,13 @@ class Location:
         with closing(self._filesystem.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def create_folder(self) -> None:
+        """Make this folder and any above it, unless they exist."""
+        self._filesystem.mkdirs(self._path)
+
     def create_temporary_folder(self) -> None:
         """Make a new folder that goes away when the application ends. It is an error if it exists."""
         if self.exists():
             raise FileExistsError(self._path.toString())
-        self._filesystem.mkdirs(self._path)
+        self.create_folder()
         self._filesystem.deleteOnExit(self._path)

@@ -53,7 +53,8 @@ def restore_deliveries(lines: DataFrame, folder: str) -> str:
     """Like ``restore_lines``, but keeping the lines of each ``file_name`` apart.
 
     Each delivery becomes a subfolder ``file_name=<name>`` of parts, so that a huge one is written by
-    many tasks. Names are URL-encoded, since they may hold anything.
+    many tasks. Names are URL-encoded, since they may hold anything; one that is then too long for the
+    file system fails the write.
     """
     ranged = lines.repartitionByRange("file_name", "line_id")
     named = ranged.select(F.url_encode("file_name").alias("file_name"), _archived_line().alias("raw_line"))

@@ -40,13 +40,17 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._markers = Location(spark, f"{self.folder}/_published")
+
+    def exists(self) -> bool:
+        """Whether any run has begun to write here."""
+        return self._markers.is_folder()
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        markers = Location(self.spark, f"{self.folder}/_published").names()
         return sorted(
             Version(int(name["number"]), f"{self.folder}/{name[0]}", name["label"] or "")
-            for name in map(_VERSION_NAME.fullmatch, markers)
+            for name in map(_VERSION_NAME.fullmatch, self._markers.names())
             if name
         )
 
@@ -60,6 +64,7 @@ class OutputFolder:
     @contextmanager
     def publishing(self, label: str = "") -> Iterator[str]:
         """Yield an unused path to write to, and make it current if the block ends without an error."""
+        self._markers.create_folder()
         number = max((version.number for version in self.versions()), default=0) + 1
         name = f"v{number:06d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
         yield f"{self.folder}/{name}"
@@ -68,8 +73,8 @@ class OutputFolder:
 
 def resolve(spark: SparkSession, path: str) -> str:
     """The current version if ``path`` is an output folder, else ``path`` itself."""
-    versions = OutputFolder(spark, path).versions()
-    return versions[-1].path if versions else path
+    output = OutputFolder(spark, path)
+    return output.current().path if output.exists() else path
 
 
 def publish_table(rows: DataFrame, folder: str, label: str = "") -> DataFrame:

@@ -67,8 +67,9 @@ class ModelUpdates(LabelledExamples):
     """Keeps the model in ``<folder>/model`` current as applications get their labels.
 
     The model is fitted once on past loans. From then on each loan counts by its latest example: an
-    amended application or an overturned label retracts the one before. Every batch publishes a new
-    version, which the scoring job can load like any saved model.
+    amended application or an overturned label retracts the one before. Past loans are never read
+    again, so one that also comes as an application counts as both. Every batch publishes a new version,
+    which the scoring job can load like any saved model.
     """
 
     def __init__(

@@ -28,13 +28,16 @@ _CATEGORIES = {
 
 # U+FF5E sorts before the emoji by code point, but after it in UTF-16.
 _ODD_VALUES = {
-    TEXT: [None, "", " ", " Farm ", "farm", "\uff5e", "\U0001f600", "\u00c9", "a\\b", "it's", "${x}", '"', ",",
-           "two\nlines\r\n", "null", "#1", "\t", "x" * 3000],
+    TEXT: [
+        *(None, "", " ", " Farm ", "farm", "\uff5e", "\U0001f600", "\u00c9", "a\\b", "it's", "${x}", '"', ","),
+        *("two\nlines\r\n", "null", "#1", "\t", "x" * 3000),
+    ],
     INT: [None, 0, -1, 2, 365243, 2**31 - 1, -(2**31)],
     DOUBLE: [None, 0.0, -0.0, -1.5, math.nan, math.inf, -math.inf, 9999999.0, 0.1 + 0.2],
 }
 _EDGE_AGES_IN_DAYS = [0, 1, -1, 9124, 9125, 12774, 12775, 20074, 20075, 36500, 36501]
 
+# Fields of delivered lines, deliberately corrupted for the tests.
 _ODD_NUMBERS = [
     " 1", "1 ", "+1", "-0", "007", "1.", ".5", ".", "1e3", "1E-3", "+1.5e+2", "1e999", "1e-999", "NaN", "Inf",
     "Infinity", "1d", "0x10", "1_000", "\u0661", "2147483647", "2147483648", "-2147483648", "9223372036854775808",

@@ -37,3 +37,11 @@ def test_foreseeable_errors_end_in_a_message(lone, tmp_path):
         cli.main(["score", lone, str(tmp_path), str(tmp_path / "scores")])
     with pytest.raises(SystemExit, match="needs both labels"):
         cli.main(["report", "model_coefficients", lone])
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        cli.main(["load", str(tmp_path / "nowhere"), str(tmp_path / "loans")])
+
+
+def test_impossible_settings_are_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["train", "data", "model", "--penalty", "-1"])
+    assert "Expected penalty >= 0" in capsys.readouterr().err

@@ -74,6 +74,7 @@ def test_the_first_broken_rule_is_named(spark, lone, changes, defect):
 
 
 def test_text_constants_arrive_unparsed(spark):
+    # Made up to look like SQL.
     texts = ["it's", "a\\n", "${spark.app.name}", "') OR true --", "\n", "\u00e9\U0001f600", ""]
     assert spark.range(1).select(constant(texts)).first()[0] == texts
 

@@ -15,7 +15,7 @@ from lendscope.models.store import load_model
 from lendscope.plans import deliveries, features
 from lendscope.plans.scoring_sql import MERGED_LOANS
 from lendscope.schema import LOAN_FIELDS, LOAN_SCHEMA
-from lendscope.sources.loan_files import read_inferred
+from lendscope.sources.loan_files import read_inferred, read_lines
 from lendscope.sources.outputs import OutputFolder, publish_table, read_published
 from lendscope.sources.tables import read_table, read_tables
 from tests import made_up
@@ -82,6 +82,7 @@ def test_validation_quarantines_what_it_rules_out(spark, awkward, tmp_path):
 
 def test_export_replaces_the_earlier_one_and_keeps_every_bit(spark, tmp_path):
     rng = random.Random(9)
+    # Made-up values that CSV writers and readers tend to mangle.
     amounts = [5e-324, 1.7976931348623157e308, 1e22, 1e-7, 0.1 + 0.2, 2.0**53 + 2]
     texts = ['"', '""', '"a', 'a"', '\\"', "a\\", " a ", "\x00", "#", "\u2028", "\x85", "\ufeff", "NULL", "\\N", "\x1a"]
     loans = [made_up.loan(rng, amt_credit=amount, organization_type=text) for amount in amounts for text in texts]
@@ -101,6 +102,14 @@ def test_a_failed_write_leaves_the_earlier_output_in_force(spark, tmp_path):
     assert read_published(spark, str(tmp_path)).count() == 3
 
 
+def test_a_first_export_that_failed_is_not_read(spark, tmp_path):
+    with pytest.raises(InterruptedError), OutputFolder(spark, str(tmp_path)).publishing() as path:
+        spark.range(5).write.csv(path)
+        raise InterruptedError
+    with pytest.raises(FileNotFoundError, match="Nothing has been published"):
+        read_lines(spark, str(tmp_path))
+
+
 def test_merging_in_steps_and_again_gives_the_same_table(spark, awkward, tmp_path):
     history, messages, reports = read_tables(spark, awkward, *MERGE_INPUTS)
     early = reports.where(F.col("reported_at") < datetime(2025, 6, 1))
