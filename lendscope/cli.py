@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lendscope.catalog import TOPICS, all_reports, reports_of
 from lendscope.jobs.analysis import analyse_files, explore_files, train_from_files
 from lendscope.jobs.intake import load_files
-from lendscope.jobs.scoring import score_applications
+from lendscope.jobs.refresh import promoted_terms, refresh_model
+from lendscope.jobs.scoring import score_applications, score_with_stored_models
 from lendscope.models.settings import FitSettings, MissingLabel, TooManyCategories
 from lendscope.session import build_session
 from lendscope.sources.loan_files import watch_lines
 from lendscope.sources.outputs import publish_table
-from lendscope.sources.tables import read_table
+from lendscope.sources.tables import read_table, read_tables
 from lendscope.streaming.intake import FileLoader
 
 
@@ -45,6 +46,15 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return score_applications(read_table(spark, args.tables, "application_feed"), args.model, args.output)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge new outcomes, retrain, promote the best model and score the applications with it."""
+    names = ("loan_history", "application_feed", "loan_outcomes", "model_terms")
+    history, messages, reports, terms = read_tables(spark, args.tables, *names)
+    comparison = refresh_model(history, messages, reports, terms, args.output)
+    score_with_stored_models(messages, promoted_terms(spark, args.output), f"{args.output}/scores")
+    return comparison
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the loan files that have arrived since the last run."""
     loader = FileLoader(spark, args.output)
@@ -90,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--l1-share", type=float, default=FitSettings.l1_share)
         command.add_argument("--max-iterations", type=int, default=FitSettings.max_iterations)
     add("score", _score, "tables", "model", "output")
+    add("refresh", _refresh, "tables", "output")
     add("watch", _watch, "data", "output").add_argument("--every", help='keep watching, e.g. "1 minute"')
     report = add("report", _report)
     report.add_argument("name", choices=all_reports(), metavar="name")

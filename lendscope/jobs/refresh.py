@@ -1,6 +1,6 @@
 """Keeping the training table and the promoted model current as outcomes are reported."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.defects import fails
@@ -62,27 +62,34 @@ def update_training_table(history: DataFrame, messages: DataFrame, reports: Data
     return loans
 
 
-def _compare(retrained: Scorecard, terms: DataFrame, test_rows: DataFrame) -> DataFrame:
-    # All models are scored in the same scan, under names that start with their origin.
+def _entrants(retrained: Scorecard, stored_terms: DataFrame) -> DataFrame:
+    """The terms of all models in one table, under names of the form ``<origin>/<name>``."""
     new_terms = [("new/retrained", *term) for term in retrained.terms()]
-    new = local_table(terms.sparkSession, new_terms, TABLE_SCHEMAS["model_terms"].toDDL())
-    entrants = StoredModels(new.unionByName(terms.withColumn("model_name", F.concat(F.lit("stored/"), "model_name"))))
+    new = local_table(stored_terms.sparkSession, new_terms, TABLE_SCHEMAS["model_terms"].toDDL())
+    return new.unionByName(stored_terms.withColumn("model_name", F.concat(F.lit("stored/"), "model_name")))
+
+
+def _origin_and_name() -> list[Column]:
+    parts = F.split("model_name", "/", 2)
+    return [parts[0].alias("origin"), parts[1].alias("model_name")]
+
+
+def _compare(models: StoredModels, test_rows: DataFrame) -> DataFrame:
     losses = (
-        entrants.score(test_rows, ["loan_id", "label"])
+        models.score(test_rows, ["loan_id", "label"])
         .groupBy("model_name")
         .agg(
             F.count("probability").alias("n_scored"),
             F.avg(log_loss("probability", "label", _PROBABILITY_FLOOR)).alias("log_loss"),
         )
     )
-    every_model = entrants.names().join(losses, "model_name", "left").fillna(0, ["n_scored"])
-    name = F.split("model_name", "/", 2)
-    # The winner is found by equality, so the losses must be summed once, in one order.
-    results = checkpoint(every_model.select(name[0].alias("origin"), name[1].alias("model_name"), *losses.columns[1:]))
+    # The losses are summed once, so that those which are recorded are those which decided.
+    return checkpoint(models.names().join(losses, "model_name", "left").fillna(0, ["n_scored"]))
+
 
-    standing = F.struct("log_loss", (F.col("origin") == "new").alias("is_new"), "model_name")
-    best = results.where(F.isnotnull("log_loss")).agg(F.min(standing)).scalar()
-    return results.withColumn("promoted", standing.eqNullSafe(best))
+def _winner(results: DataFrame) -> str | None:
+    standing = F.struct("log_loss", F.col("model_name").startswith("new/"), "model_name")
+    return results.where(F.isnotnull("log_loss")).agg(F.min_by("model_name", standing)).first()[0]
 
 
 def refresh_model(
@@ -90,21 +97,26 @@ def refresh_model(
 ) -> DataFrame:
     """Merge outcomes, retrain, and promote whichever model has the least log-loss on held-out loans.
 
-    The new model becomes a further version in ``models``. The comparison, which is returned, is
-    published last, as ``promotion``: a run that stops earlier leaves the previous decision in force,
-    and running again finishes the work. A stored model wins a tie.
+    The new model becomes a further version in ``models``, and the ``comparison`` is published and
+    returned. A stored model wins a tie. The winner's terms are published last, as ``promoted``: a run
+    that stops earlier, or finds no winner, leaves the previous one in force.
     """
     rows = training_rows(update_training_table(history, messages, reports, output_folder))
     retrained = fit_model(rows.where(~is_held_out())).scorecard()
-    path = save_model(history.sparkSession, retrained, f"{output_folder}/models")
-    results = _compare(retrained, terms, rows.where(is_held_out()))
-    recorded = results.withColumn("model_path", F.when(F.col("origin") == "new", path))
-    return publish_table(recorded, f"{output_folder}/promotion")
-
-
-def promoted_model(spark: SparkSession, output_folder: str) -> Row | None:
-    """The record of the model that ``refresh_model`` promoted last; None if it never promoted one."""
-    for version in reversed(OutputFolder(spark, f"{output_folder}/promotion").versions()):
-        if record := spark.read.parquet(version.path).where("promoted").first():
-            return record
-    return None
+    save_model(history.sparkSession, retrained, f"{output_folder}/models")
+
+    entrants = _entrants(retrained, terms)
+    results = _compare(StoredModels(entrants), rows.where(is_held_out()))
+    winner = _winner(results)
+    has_won = F.col("model_name").eqNullSafe(winner)
+    recorded = results.select(*_origin_and_name(), "n_scored", "log_loss", has_won.alias("promoted"))
+    comparison = publish_table(recorded, f"{output_folder}/comparison")
+    if winner:
+        promoted = entrants.where(has_won).select(*_origin_and_name(), "feature", "category", "weight")
+        publish_table(promoted, f"{output_folder}/promoted")
+    return comparison
+
+
+def promoted_terms(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The model that ``refresh_model`` promoted last, as a table of terms that the scoring jobs take."""
+    return read_published(spark, f"{output_folder}/promoted")

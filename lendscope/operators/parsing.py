@@ -1,5 +1,7 @@
 """From lines of text, in a column ``raw_line``, to typed loans and to reports on what was delivered."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,23 +20,27 @@ def _line() -> Column:
     return F.col("raw_line")
 
 
+@cache
+def _defect(schema: StructType) -> Column:
+    return delimited.line_defect(_line(), schema)
+
+
 def parse_lines(lines: DataFrame, schema: StructType = LOAN_SCHEMA) -> DataFrame:
     """Add to every line either its typed fields, or the ``reason`` and ``bad_field`` why it has none."""
-    checked = with_defect(lines, delimited.line_defect(_line(), schema))
+    checked = with_defect(lines, _defect(schema))
     record = F.when(F.isnull("reason"), delimited.parse_record(_line(), schema))
     return checked.withColumn("_record", record).select("*", "_record.*").drop("_record")
 
 
 def good_records(lines: DataFrame, schema: StructType = LOAN_SCHEMA) -> DataFrame:
     """The typed fields of the lines that are records of ``schema``."""
-    good = lines.where(delimited.line_defect(_line(), schema).isNull())
+    good = lines.where(_defect(schema).isNull())
     return good.select(delimited.parse_record(_line(), schema).alias("_record")).select("_record.*")
 
 
 def bad_lines(lines: DataFrame, schema: StructType = LOAN_SCHEMA) -> DataFrame:
     """The lines that are no records of ``schema``, with their ``reason`` and ``bad_field``."""
-    defect = delimited.line_defect(_line(), schema)
-    return with_defect(lines.where(defect.isNotNull()), defect)
+    return with_defect(lines.where(_defect(schema).isNotNull()), _defect(schema))
 
 
 def parse_leading_fields(lines: DataFrame, schema: StructType) -> DataFrame:

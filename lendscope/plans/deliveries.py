@@ -28,7 +28,7 @@ def audit_raw_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every line that can't be loaded, with its place and the reason, for the sender to repair."""
-    return parsing.bad_lines(_lines(spark, tables)).drop("raw_line")
+    return parsing.bad_lines(read_table(spark, tables, "loan_lines")).drop("raw_line")
 
 
 def infer_file_types(spark: SparkSession, tables: str) -> DataFrame:

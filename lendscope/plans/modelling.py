@@ -96,4 +96,4 @@ def retrain_and_promote(spark: SparkSession, tables: str, output: str | None = N
     """A model retrained on the merged outcomes against the stored ones; the best on held-out loans is promoted."""
     history = read_table(spark, tables, "loan_history", spread=True)
     others = read_tables(spark, tables, "application_feed", "loan_outcomes", "model_terms")
-    return refresh_model(history, *others, output or scratch_folder(spark, "refresh")).drop("model_path")
+    return refresh_model(history, *others, output or scratch_folder(spark, "refresh"))

@@ -66,7 +66,7 @@ def describe_by_target(spark: SparkSession, tables: str) -> DataFrame:
 
 def sentinel_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Placeholders in any numeric field: values that are both frequent and far from all the others."""
-    return outliers.find_placeholders(read_table(spark, tables, "loan_history", spread=True), NUMERIC_FIELDS)
+    return outliers.find_placeholders(read_table(spark, tables, "loan_history"), NUMERIC_FIELDS)
 
 
 def credit_outliers(spark: SparkSession, tables: str) -> DataFrame:

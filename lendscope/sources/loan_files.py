@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.delimited import CSV_OPTIONS, writable
 from lendscope.schema import FIELD_TYPES, LOAN_FIELDS
 from lendscope.sources.outputs import OutputFolder, resolve
-from lendscope.sources.tables import MAX_BYTES_PER_TRIGGER
+from lendscope.sources.tables import arriving_files
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -44,7 +44,7 @@ def _archived_line() -> Column:
 
 
 def restore_lines(lines: DataFrame, folder: str) -> str:
-    """Lay archived lines (``raw_line``) out as files of even size in ``folder``, and return it."""
+    """Lay the rows of ``loan_lines`` out as files of even size in ``folder``, and return it."""
     lines.select(_archived_line().alias("raw_line")).write.mode("append").text(folder)
     return folder
 
@@ -67,9 +67,7 @@ def watch_lines(spark: SparkSession, folder: str, in_parts: bool = False) -> Dat
 
     With ``in_parts``, deliveries are subfolders as ``restore_deliveries`` writes them.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
-    # By default Spark skips files that were last changed a week before the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = arriving_files(spark)
     if in_parts:
         lines = reader.schema("value STRING, file_name STRING").text(folder)
         name = F.coalesce(F.url_decode("file_name"), F.lit(""))

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lendscope.schema import TABLE_SCHEMAS
@@ -11,7 +12,7 @@ from lendscope.sources.filesystem import Location
 from lendscope.sources.outputs import resolve
 
 # A stream that has fallen behind catches up in micro-batches of at most this much input.
-MAX_BYTES_PER_TRIGGER = 64 << 30
+_MAX_BYTES_PER_TRIGGER = 64 << 30
 
 
 def _path(tables: str, name: str) -> str:
@@ -37,14 +38,19 @@ def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame
     return [read_table(spark, tables, name) for name in names]
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader for streams of files that misses none of them."""
+    # By default Spark skips files that were last changed a week before the newest one it has seen.
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=_MAX_BYTES_PER_TRIGGER)
+
+
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read ``<tables>/<name>.parquet`` as a stream: what is there now, then files added to it."""
     path = _path(tables, name)
     if not Location(spark, path).is_folder():
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         path = _path(tables, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).parquet(path)
+    return arriving_files(spark).schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

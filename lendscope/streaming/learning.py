@@ -30,7 +30,7 @@ class LabelledExamples(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = 180) -> None:
         super().__init__(spark, folder)
         self._days = days
-        self._arrivals = StreamTable(spark, f"{folder}/arrivals", _pair_schema("day DATE"), append)
+        self._arrivals = StreamTable(spark, f"{folder}/arrivals", _pair_schema("day INT"), append)
         self._examples = StreamTable(spark, f"{folder}/examples", _pair_schema("days_to_report INT"), append)
 
     def writer(self, messages: DataFrame, reports: DataFrame) -> DataStreamWriter:
@@ -38,7 +38,7 @@ class LabelledExamples(StreamJob):
         sent = thin_copies(messages.where(F.isnotnull("submitted_at")), "message_id")
         reported = thin_copies(labelled(reports).withColumnRenamed("target", "label"), "report_id")
         arrivals = sent.unionByName(reported, allowMissingColumns=True).dropDuplicates(["message_id", "report_id"])
-        dated = arrivals.withColumn("day", F.coalesce("submitted_at", "reported_at").cast("date"))
+        dated = arrivals.withColumn("day", F.unix_date(F.coalesce("submitted_at", "reported_at").cast("date")))
         return dated.writeStream.foreachBatch(self._absorb)
 
     def _match(self, with_messages: DataFrame, with_reports: DataFrame) -> DataFrame:
@@ -51,9 +51,9 @@ class LabelledExamples(StreamJob):
 
     def _absorb(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         new = self._arrivals.upsert(arrivals, batch_id)
-        earliest = new.agg(F.min("day") - self._days).scalar()
-        last = new.agg(F.max("day") + self._days).scalar()
-        earlier = self._arrivals.read(before=batch_id).where(F.col("day").between(earliest, last))
+        # Only as constants do the bounds let Parquet skip what lies outside them.
+        first, last = new.agg(F.min("day") - self._days, F.max("day") + self._days).first()
+        earlier = self._arrivals.read(before=batch_id).where(F.col("day").between(first, last))
         # A pair is found exactly once: in the batch in which its second half arrives.
         matches = self._match(new, new.unionByName(earlier)).unionByName(self._match(earlier, new))
         return self._examples.upsert(matches, batch_id)

@@ -27,6 +27,12 @@ def test_export_train_and_score(spark, tiny, tmp_path, capsys):
     assert read_published(spark, scores).select("probability").distinct().count() > 100
 
 
+def test_refresh_scores_with_the_model_it_promotes(spark, tiny, tmp_path):
+    cli.main(["refresh", tiny, str(tmp_path)])
+    promoted = read_published(spark, f"{tmp_path}/comparison").where("promoted").select("model_name")
+    assert read_published(spark, f"{tmp_path}/scores").select("model_name").distinct().collect() == promoted.collect()
+
+
 def test_a_report_can_be_saved(spark, lone, tmp_path):
     cli.main(["report", "missing_values", lone, "--output", str(tmp_path)])
     assert read_published(spark, f"{tmp_path}/result").count() == 37

@@ -17,7 +17,7 @@ from lendscope.plans.scoring_sql import MERGED_LOANS
 from lendscope.schema import LOAN_FIELDS, LOAN_SCHEMA
 from lendscope.sources.loan_files import read_inferred, read_lines
 from lendscope.sources.outputs import OutputFolder, publish_table, read_published
-from lendscope.sources.tables import read_table, read_tables
+from lendscope.sources.tables import read_tables
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -127,9 +127,8 @@ def test_merging_in_steps_and_again_gives_the_same_table(spark, awkward, tmp_pat
 
 
 def test_a_half_written_model_is_never_promoted(spark, awkward, tmp_path, monkeypatch):
-    inputs = [*read_tables(spark, awkward, *MERGE_INPUTS), read_table(spark, awkward, "model_terms").limit(0)]
-    refresh.refresh_model(*inputs, str(tmp_path))
-    first = refresh.promoted_model(spark, str(tmp_path))
+    *inputs, terms = read_tables(spark, awkward, *MERGE_INPUTS, "model_terms")
+    folder = str(tmp_path)
 
     def stop_half_way(model, session, path):
         session.range(1).write.json(path)
@@ -137,12 +136,23 @@ def test_a_half_written_model_is_never_promoted(spark, awkward, tmp_path, monkey
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Scorecard, "write", stop_half_way)
-        refresh.refresh_model(*inputs, str(tmp_path))
-    assert refresh.promoted_model(spark, str(tmp_path)) == first
-
-    refresh.refresh_model(*inputs, str(tmp_path))
-    second = refresh.promoted_model(spark, str(tmp_path))
-    versions = OutputFolder(spark, f"{tmp_path}/models").versions()
-    assert [version.path for version in versions] == [first.model_path, second.model_path]
-    earlier, later = (load_model(spark, version.path) for version in versions)
-    assert later.intercept == pytest.approx(earlier.intercept)
+        refresh.refresh_model(*inputs, terms.limit(0), folder)
+    with pytest.raises(FileNotFoundError):
+        refresh.promoted_terms(spark, folder)
+
+    refresh.refresh_model(*inputs, terms.limit(0), folder)
+    saved = [("new", "retrained", *term) for term in load_model(spark, f"{folder}/models").terms()]
+    assert_same_rows(rows_of(refresh.promoted_terms(spark, folder)), saved, 0)
+
+
+def test_a_stored_model_wins_a_tie_and_earlier_models_are_kept(spark, tmp_path):
+    # Loans that differ in nothing but their label leave every model at even odds.
+    fields = made_up.loan(random.Random(11))
+    history = [fields | {"loan_id": number, "target": number % 2} for number in range(20)]
+    terms = [{"model_name": name, "feature": "intercept", "weight": 0.0} for name in ("z/2", "z/1")]
+    tables = made_up.write_tables(tmp_path / "tables", {"loan_history": history, "model_terms": terms})
+    for _ in range(2):
+        comparison = refresh.refresh_model(*read_tables(spark, tables, *MERGE_INPUTS, "model_terms"), str(tmp_path))
+    assert comparison.select("log_loss").distinct().count() == 1
+    assert rows_of(comparison.where("promoted").select("origin", "model_name")) == [("stored", "z/1")]
+    assert len(OutputFolder(spark, f"{tmp_path}/models").versions()) == 2

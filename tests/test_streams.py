@@ -1,6 +1,8 @@
 """Arrival order, batch boundaries, replayed batches and restarts don't change what a stream job keeps."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,7 +32,10 @@ def forget_last_commit(job_folder: Path) -> None:
 
 
 def run_in_instalments(spark, report, tmp_path: Path, instalments: int = 3):
-    """Deliver the awkward tables shuffled and in parts, with a restart after each and one crash."""
+    """Deliver the awkward tables shuffled and in parts, with a restart after each and one crash.
+
+    Each part was last changed a month before the previous one, as files copied from an archive may be.
+    """
     content, rng = made_up.awkward_tables(), random.Random(5)
     tables, job = tmp_path / "tables", tmp_path / "job"
     for name, rows in content.items():
@@ -40,7 +45,10 @@ def run_in_instalments(spark, report, tmp_path: Path, instalments: int = 3):
         for name, rows in content.items():
             if name in STREAMED or number == 0:
                 arrived = made_up.as_arrow(name, rows[number::instalments] if name in STREAMED else rows)
-                pq.write_table(arrived, tables / f"{name}.parquet" / f"{number}.parquet")
+                file = tables / f"{name}.parquet" / f"{number}.parquet"
+                pq.write_table(arrived, file)
+                written = time.time() - number * 30 * 24 * 3600
+                os.utime(file, (written, written))
         result = report(spark, str(tables), str(job))
         if number == 1:
             forget_last_commit(job)
