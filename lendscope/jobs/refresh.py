@@ -11,7 +11,7 @@ from lendscope.models.store import save_model
 from lendscope.models.studies import is_held_out
 from lendscope.models.terms import StoredModels
 from lendscope.models.trainer import fit_model
-from lendscope.operators.joins import join_lookup
+from lendscope.operators.joins import Lookup, join_salted
 from lendscope.operators.loans import current_applications, current_outcomes, labelled, training_rows
 from lendscope.schema import APPLICATION_FIELDS, TABLE_SCHEMAS
 from lendscope.sources.outputs import OutputFolder, publish_table, read_published
@@ -38,8 +38,8 @@ def _changes(loans: DataFrame, messages: DataFrame, reports: DataFrame) -> tuple
 
 def _rejected_reports(reports: DataFrame, merged: DataFrame) -> DataFrame:
     bad_target = reports.where(fails(has_label())).withColumn("reason", F.lit("bad_target"))
-    unknown = labelled(reports).join(merged, "loan_id", "left_anti").withColumn("reason", F.lit("unknown_loan"))
-    return bad_target.unionByName(unknown).distinct()
+    unknown = join_salted(labelled(reports), merged.select("loan_id"), ["loan_id"], "left_anti")
+    return bad_target.unionByName(unknown.withColumn("reason", F.lit("unknown_loan"))).distinct()
 
 
 def update_training_table(history: DataFrame, messages: DataFrame, reports: DataFrame, output_folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def update_training_table(history: DataFrame, messages: DataFrame, reports: Data
     corrections, inserts = _changes(loans, messages, reports)
     if not (started and corrections.isEmpty() and inserts.isEmpty()):
         label = F.coalesce("reported", "target")
-        corrected = join_lookup(loans, corrections, ["loan_id"], "left").withColumn("target", label).drop("reported")
+        corrected = Lookup(corrections, ["loan_id"]).attach(loans, "left").withColumn("target", label).drop("reported")
         loans = publish_table(corrected.unionByName(inserts), table_folder)
     publish_table(_rejected_reports(reports, loans), f"{output_folder}/rejected_reports")
     return loans

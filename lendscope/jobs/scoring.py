@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendscope.functions.loans import REQUIRED_FIELDS
 from lendscope.models.settings import FitSettings, to_convergence
 from lendscope.models.store import load_model, save_model
 from lendscope.models.terms import StoredModels
 from lendscope.models.trainer import ModelSpec, fit_model
-from lendscope.operators.imputation import fill_gaps, typical_values
+from lendscope.operators.imputation import mend_incomplete, typical_values
 from lendscope.operators.loans import current_applications, engineer, training_rows
 from lendscope.schema import APPLICATION_FIELDS, CATEGORY_FIELDS
 from lendscope.sources.outputs import publish_table
@@ -49,7 +48,7 @@ def scores_with_gaps_filled(messages: DataFrame, terms: DataFrame, history: Data
     """
     numbers = [name for name in REQUIRED_FIELDS if name not in CATEGORY_FIELDS]
     typical = typical_values(history, numbers, CATEGORY_FIELDS)
-    mended = fill_gaps(current_applications(messages, APPLICATION_FIELDS), typical).where(F.col("filled") != "")
+    mended = mend_incomplete(current_applications(messages, APPLICATION_FIELDS), typical)
     return StoredModels(terms).score(engineer(mended), ["loan_id", "message_id", "filled"])
 
 

@@ -12,7 +12,7 @@ from lendscope.functions.numeric import finite
 from lendscope.functions.scores import score_columns
 from lendscope.functions.sql_text import constant, literal
 from lendscope.models.slots import INTERCEPT
-from lendscope.operators.joins import as_lookup, join_lookup, join_null_safe
+from lendscope.operators.joins import Lookup
 from lendscope.operators.selection import first_per_group
 from lendscope.schema import NUMERIC_FEATURES, TEXT_FIELDS
 
@@ -115,13 +115,10 @@ class StoredModels:
             .select("model_name", "loan_id", "prediction", "features", F.posexplode("amounts").alias("place", "amount"))
         )
         usual = amounts.groupBy(*key).agg(F.avg("amount").alias("usual"))
+        flagged = amounts.where(F.col("prediction") == 1).withColumn("feature", F.get("features", "place"))
         # There are no more averages than terms.
-        lookup = F.broadcast(usual) if self._inline else as_lookup(usual)
-        excesses = (
-            join_null_safe(amounts.where(F.col("prediction") == 1), lookup, key)
-            .withColumns({"feature": F.get("features", "place"), "excess": F.col("amount") - F.col("usual")})
-            .where(F.col("excess") > min_excess)
-        )
+        compared = flagged.join(F.broadcast(usual), key) if self._inline else Lookup(usual, key).attach(flagged)
+        excesses = compared.withColumn("excess", F.col("amount") - F.col("usual")).where(F.col("excess") > min_excess)
         order = [F.desc("excess"), F.asc("feature")]
         ranked = first_per_group(excesses, ["model_name", "loan_id"], order, count, "reason_no")
         return ranked.select("model_name", "loan_id", "reason_no", "feature", "excess")
@@ -157,7 +154,8 @@ class StoredModels:
 
         offered = loans.dropDuplicates(list(keep)).select(*keep, F.inline(inputs))
         return (
-            join_lookup(offered, terms.union(zeros), ["input", "text"])
+            Lookup(terms.union(zeros), ["input", "text"])
+            .attach(offered)
             .groupBy(*keep, "model_name", "input")
             .agg(F.sum(F.col("weight") * F.col("x")).alias("amount"))
             .groupBy(*keep, "model_name")

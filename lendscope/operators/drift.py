@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.numeric import clamp, is_finite
 from lendscope.functions.sql_text import for_each
 from lendscope.operators.columns import as_doubles, complete, name_at, name_positions, stack, stack_numbers
-from lendscope.operators.joins import join_lookup
+from lendscope.operators.joins import Lookup
 from lendscope.operators.quantiles import exact_quantiles
 
 # Added to each side's count in every bin, so that a bin which only one side fills stays finite.
@@ -68,4 +68,4 @@ def rows_with_unseen_values(
         new_values.select(F.lit(False).alias("known"), *key)
     )
     unseen = sides.groupBy(*key).agg(F.bool_or("known").alias("known")).where(~F.col("known")).select(*key)
-    return name_positions(join_lookup(new_values, unseen, key).withColumnRenamed("value", "category"), columns)
+    return name_positions(Lookup(unseen, key).attach(new_values).withColumnRenamed("value", "category"), columns)

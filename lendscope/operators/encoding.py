@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.numeric import one_hot
 from lendscope.functions.sql_text import constant
 from lendscope.operators.columns import name_positions, stack
-from lendscope.operators.joins import join_lookup
+from lendscope.operators.joins import Lookup
 from lendscope.operators.running import running_totals
 
 # Up to this many categories are compiled into the query itself; more are joined to the rows.
@@ -67,5 +67,5 @@ def _index_by_join(rows: DataFrame, columns: Sequence[str]) -> Indexed:
     sizes = dict.fromkeys(columns, 0) | dict(index.groupBy("field").count().collect())
     for field in columns:
         own = index.where(F.col("field") == field).select("category", "category_no").toDF(field, f"{field}_index")
-        rows = join_lookup(rows, own, [field], "left")
+        rows = Lookup(own, [field]).attach(rows, "left")
     return Indexed(rows, sizes)

@@ -1,11 +1,14 @@
 """Filling gaps with typical values, for callers who want a rough score rather than none."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import finite
+from lendscope.functions.defects import fails
+from lendscope.functions.numeric import is_finite
 from lendscope.functions.sql_text import constant
 from lendscope.operators.columns import stack, stack_numbers
 from lendscope.operators.quantiles import cut, ranked_values
@@ -27,13 +30,12 @@ def typical_values(rows: DataFrame, numbers: Sequence[str], texts: Sequence[str]
     }
 
 
-def fill_gaps(rows: DataFrame, values: Mapping[str, float | str]) -> DataFrame:
-    """Put ``values`` in place of null, NaN and infinity, and name the columns so changed in ``filled``."""
+def mend_incomplete(rows: DataFrame, values: Mapping[str, float | str]) -> DataFrame:
+    """The rows with null, NaN or infinity in a column of ``values``, mended; ``filled`` names those columns."""
     types = {name: kind for name, kind in rows.dtypes if name in values}
-
-    def known(name: str) -> Column:
-        return finite(name) if types[name] == "double" else F.col(name)
-
-    filled = F.concat_ws(",", *(F.when(known(name).isNull(), name) for name in types))
-    whole = {name: F.coalesce(known(name), constant(values[name]).cast(kind)) for name, kind in types.items()}
-    return rows.withColumns({"filled": filled, **whole})
+    gaps = {name: fails(is_finite(name)) if kind == "double" else F.isnull(name) for name, kind in types.items()}
+    mended = {
+        name: F.when(gap, constant(values[name]).cast(types[name])).otherwise(F.col(name)) for name, gap in gaps.items()
+    }
+    filled = F.concat_ws(",", *(F.when(gap, name) for name, gap in gaps.items()))
+    return rows.where(reduce(or_, gaps.values(), F.lit(False))).withColumns({"filled": filled, **mended})

@@ -1,4 +1,4 @@
-"""Joining per-key results back onto the rows they came from."""
+"""Attaching per-key tables to many rows, one key of which may dominate."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import add_up
+from lendscope.operators.skew import SALT, salt
 from lendscope.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -18,23 +19,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join with a table of any size, in which many tasks share each hot key of ``rows``."""
+    divided, copied, salted_keys = salt(rows, lookup, keys)
+    return divided.join(copied, salted_keys, how).drop(SALT)
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
     row_bytes = add_up([F.lit(8 * (len(table.columns) + 1)), *texts])
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def as_lookup(table: DataFrame) -> DataFrame:
-    """Compute and measure a flat table that is to be joined to many rows, one key of which may dominate.
-
-    If it is small it is marked for broadcast, and the rows won't move. Otherwise both sides will be
-    shuffled; as this one is by then a plain stored table, adaptive execution is free to split a
-    dominant key over many tasks.
-    """
-    stored = checkpoint(table)
-    return F.broadcast(stored) if _size_in_bytes(stored) <= MAX_BROADCAST_BYTES else stored.hint("merge")
+class Lookup:
+    """A flat table of per-key results, computed once and measured."""
 
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self.table, self.keys = checkpoint(table), keys
+        self._small = _size_in_bytes(self.table) <= MAX_BROADCAST_BYTES
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """``join_null_safe`` of many rows with ``as_lookup`` of a table."""
-    return join_null_safe(rows, as_lookup(lookup), keys, how)
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``join_null_safe`` with the rows: by broadcast if the table is small, else shuffled and salted."""
+        if self._small:
+            return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
+        divided, copied, salted_keys = salt(rows, self.table, self.keys)
+        return join_null_safe(divided, copied.hint("merge"), salted_keys, how).drop(SALT)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.defects import fails
 from lendscope.functions.loans import derived_features, has_label, is_usable, training_defect
+from lendscope.operators.joins import join_salted
 from lendscope.operators.selection import latest
 from lendscope.schema import MESSAGE_ORDER, REPORT_ORDER
 
@@ -54,11 +55,11 @@ def valid_scores(score_log: DataFrame) -> DataFrame:
     return score_log.where(F.col("probability").between(0.0, 1.0))
 
 
-def with_labels(scores: DataFrame, loans: DataFrame, *loan_columns: Column | str) -> DataFrame:
-    """Pair each score with its loan's ``label`` and any ``loan_columns``; unlabelled ones drop out.
+def labels_of(loans: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per labelled loan: its ``loan_id``, its ``label`` and any further ``columns``."""
+    return labelled(loans).select("loan_id", F.col("target").alias("label"), *columns)
+
 
-    ``loans`` has one row per ``loan_id``, so the join multiplies nothing, and adaptive execution
-    splits a loan that was scored very often.
-    """
-    labels = labelled(loans).select("loan_id", F.col("target").alias("label"), *loan_columns)
-    return scores.join(labels, "loan_id")
+def with_labels(scores: DataFrame, loans: DataFrame, *loan_columns: Column | str) -> DataFrame:
+    """Pair each score with its loan's ``label`` and any ``loan_columns``; unlabelled ones drop out."""
+    return join_salted(scores, labels_of(loans, *loan_columns), ["loan_id"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import percent
 from lendscope.operators.columns import name_positions, stack_numbers
-from lendscope.operators.joins import join_lookup
+from lendscope.operators.joins import Lookup
 from lendscope.operators.quantiles import cut, quartiles, ranked_values
 
 
@@ -21,7 +21,7 @@ def outliers(rows: DataFrame, keys: Sequence[str], value: str, spreads: float =
     """Rows more than ``spreads`` interquartile ranges outside their group's ``q1`` and ``q3``."""
     present = rows.where(F.isnotnull(value))
     fences = quartiles(present, keys, value).drop("median")
-    return join_lookup(present, fences, keys).where(_beyond_fences(value, spreads))
+    return Lookup(fences, keys).attach(present).where(_beyond_fences(value, spreads))
 
 
 def find_placeholders(

@@ -15,26 +15,29 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import ColumnOrName, as_column, whole_quotient
 from lendscope.functions.sql_text import constant, identifier
-from lendscope.operators.joins import as_lookup, join_null_safe
+from lendscope.operators.joins import Lookup, join_null_safe
 from lendscope.operators.running import running_totals
-from lendscope.operators.sketches import grouped_for_sketches
+from lendscope.operators.skew import grouped_for_sketches
 
 _SKETCH_ACCURACY = 1000
 # Twice the sketch's greatest rank error, so that a bracket can't miss its cut.
 _BRACKET_REACH = 2 / _SKETCH_ACCURACY
 
 
-def _brackets(rows: DataFrame, keys: Sequence[str], value: str, parts: int, *aggregates: Column) -> DataFrame:
+def _brackets(rows: DataFrame, keys: Sequence[str], value: str, parts: int, *aggregates: Column) -> Lookup:
+    """The first scan. Per group: the ``aggregates``, then ``_low_<k>`` and ``_high_<k>`` around each cut."""
     cuts = range(parts - 1)
     ranks = [min(max((k + 1) / parts + side * _BRACKET_REACH, 0.0), 1.0) for k in cuts for side in (-1, 1)]
     edges = [f"_{side}_{k}" for k in cuts for side in ("low", "high")]
     sketch = F.percentile_approx(value, constant(ranks), _SKETCH_ACCURACY).alias("_edges")
     named_edges = (f"_edges[{index}] AS {edge}" for index, edge in enumerate(edges))
     sketched = grouped_for_sketches(rows, *keys).agg(sketch, *aggregates)
-    return as_lookup(sketched.selectExpr("*", *named_edges).drop("_edges"))
+    return Lookup(sketched.selectExpr("*", *named_edges).drop("_edges"), keys)
 
 
-def _cells(bracketed: DataFrame, keys: Sequence[str], value: str, parts: int, *aggregates: Column) -> DataFrame:
+def _cells(rows: DataFrame, brackets: Lookup, value: str, parts: int, *aggregates: Column) -> DataFrame:
+    """The second scan, which gives the ``ranked_cells``."""
+    keys, bracketed = brackets.keys, brackets.attach(rows)
     cuts, column = range(parts - 1), identifier(value)
     inside = F.expr(" OR ".join(f"{column} BETWEEN _low_{k} AND _high_{k}" for k in cuts))
     stretch = F.expr(" + ".join(f"int({column} > _high_{k})" for k in cuts))
@@ -55,8 +58,7 @@ def ranked_cells(rows: DataFrame, keys: Sequence[str], value: str, parts: int, *
     A cell has ``min_value``, ``max_value``, ``n``, ``n_before``, ``n_total`` and the ``aggregates``.
     ``value`` must not be null or NaN.
     """
-    bracketed = join_null_safe(rows, _brackets(rows, keys, value, parts), keys)
-    return _cells(bracketed, keys, value, parts, *aggregates)
+    return _cells(rows, _brackets(rows, keys, value, parts), value, parts, *aggregates)
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -82,11 +84,12 @@ def exact_quantiles(
     """Per group: any ``aggregates``, which cost no further scan, and evenly spaced cuts under the given ``names``."""
     parts = len(names) + 1
     brackets = _brackets(rows, keys, value, parts, *aggregates)
-    cells = _cells(join_null_safe(rows.select(*keys, value), brackets, keys), keys, value, parts)
+    cells = _cells(rows.select(*keys, value), brackets, value, parts)
     cuts = cells.groupBy(*keys).agg(*(cut(k, parts).alias(name) for k, name in enumerate(names, start=1)))
     if not aggregates:
         return cuts
-    return join_null_safe(brackets.select(*brackets.columns[: len(keys) + len(aggregates)]), cuts, keys)
+    aggregated = brackets.table.columns[: len(keys) + len(aggregates)]
+    return join_null_safe(brackets.table.select(*aggregated), cuts, keys)
 
 
 def quartiles(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from lendscope.functions.numeric import clamp
 from lendscope.functions.sql_text import constant
 from lendscope.operators.quantiles import band
 from lendscope.operators.running import running_totals, small_running_totals
-from lendscope.operators.sketches import grouped_for_sketches
+from lendscope.operators.skew import grouped_for_sketches
 
 _CLASSES = ("defaults", "repaid")
 # Standard errors on either side of a 95% confidence interval.

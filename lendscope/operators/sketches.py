@@ -3,23 +3,18 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import ColumnOrName, finite
+from lendscope.functions.numeric import finite
 from lendscope.functions.sql_text import constant, for_each
 from lendscope.operators.columns import name_positions, row_per_column, stack, stack_numbers
+from lendscope.operators.skew import grouped_for_sketches
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
 # Ranks are then off by less than 0.4%.
 _KLL_SIZE = 800
-_MAX_SKETCHING_TASKS = 10_000
-
-
-def grouped_for_sketches(rows: DataFrame, *keys: ColumnOrName) -> GroupedData:
-    """``groupBy``, fed by a bounded number of tasks, since one task merges all the sketches of a group."""
-    return rows.coalesce(_MAX_SKETCHING_TASKS).groupBy(*keys)
 
 
 def estimate_percentiles(

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from lendscope.functions.loans import age_bucket
 from lendscope.models.recalibration import fit_recalibration
 from lendscope.operators import metrics, ranking
-from lendscope.operators.loans import valid_scores, with_labels
+from lendscope.operators.loans import labels_of, valid_scores, with_labels
 from lendscope.operators.selection import latest
 from lendscope.sources.tables import read_table
 
@@ -77,4 +77,4 @@ def scorer_swap_sets(spark: SparkSession, tables: str) -> DataFrame:
     """Where two scorers' latest decisions on the same loans differ, and how those loans turned out."""
     scores = valid_scores(read_table(spark, tables, "score_log"))
     decisions = metrics.decisions_per_loan(latest(scores, ["loan_id", "scorer"], ["scored_at", "probability"]))
-    return metrics.swap_sets(with_labels(decisions, read_table(spark, tables, "loan_history")))
+    return metrics.swap_sets(decisions.join(labels_of(read_table(spark, tables, "loan_history")), "loan_id"))

@@ -7,13 +7,24 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lendscope.operators import joins
+from lendscope.operators import joins, skew
 from lendscope.operators.batches import reduce_batches
 from lendscope.operators.encoding import index_categories
 from lendscope.operators.profile import null_patterns, profile_table
 from lendscope.operators.quantiles import exact_quantiles
 from lendscope.operators.running import running_totals, small_running_totals
-from lendscope.plans import features, features_sql, profiling, profiling_sql, scoring, scoring_sql
+from lendscope.plans import (
+    features,
+    features_sql,
+    profiling,
+    profiling_sql,
+    scorers,
+    scorers_sql,
+    scoring,
+    scoring_sql,
+    streams,
+    streams_sql,
+)
 from lendscope.sources import scratch
 from lendscope.sources.tables import local_table, read_table
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -56,6 +67,32 @@ def test_quantiles_are_exact_whatever_the_distribution(spark):
 )
 def test_lookups_too_large_to_broadcast_are_joined(spark, awkward, monkeypatch, report, sql):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    assert_matches_sql(report(spark, awkward), awkward, sql)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_copies_of_a_row_are_joined_by_many_tasks(spark, how):
+    rows = spark.range(90_000, numPartitions=32).selectExpr("if(id % 3 = 0, id, id % 3) AS key")
+    lookup = spark.range(0, 90_000, 2).selectExpr("int(id) AS key", "id % 7 AS found").hint("merge")
+    assert len(skew.hot_keys(rows, ["key"])) == 2
+    salted = rows_of(joins.join_salted(rows, lookup, ["key"], how).withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in salted) == Counter(rows_of(rows.join(lookup, "key", how)))
+    assert max(Counter(salted).values()) < 30_000 / 3
+
+
+@pytest.mark.parametrize(
+    ("report", "sql"),
+    [
+        (scorers.error_rates_by_group, scorers_sql.ERROR_RATES_BY_GROUP),
+        (scorers.roc_curve, scorers_sql.ROC_CURVE),
+        (streams.stream_rolling_accuracy, streams_sql.STREAM_ROLLING_ACCURACY),
+    ],
+    ids=["errors", "roc", "stream"],
+)
+def test_salting_changes_no_result(spark, awkward, monkeypatch, report, sql):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    assert skew.hot_keys(read_table(spark, awkward, "score_log"), ["loan_id"])
     assert_matches_sql(report(spark, awkward), awkward, sql)
 
 

@@ -106,6 +106,7 @@ def model_inputs(spark, tables):
         profiling.profile_loan_fields,
         scoring.evaluate_stored_models,
         scoring.score_reasons,
+        scoring.score_incomplete_applications,
     ],
 )
 def test_generated_code_is_short_enough_to_be_compiled(spark, tiny, report):
