@@ -33,7 +33,7 @@ class Design:
 
     @property
     def scales(self) -> np.ndarray:
-        """Per slot, one over its standard deviation; 0 for a constant slot, which thus never counts."""
+        """Per slot, one over its standard deviation; 0 if that is 0 or overflows, so that it never counts."""
         return np.divide(1, self.stddevs, out=np.zeros(len(self.stddevs)), where=self.stddevs > 0)
 
     def _widths(self) -> list[int]:
@@ -61,7 +61,7 @@ class Design:
             raw = features[feature]
             if MODEL_FEATURES[feature] in ONE_HOT_FIELDS:
                 raw = raw == slot - first_slot[feature]
-            np.multiply(raw - self.means[slot], scale, out=row)
+            row[:] = (raw - self.means[slot]) * scale if scale else 0
         return values
 
     def project(self, features: np.ndarray, residuals: np.ndarray) -> np.ndarray:
@@ -71,7 +71,7 @@ class Design:
             for name, width, values, product in zip(MODEL_FEATURES, self._widths(), features, features @ residuals)
         ]
         total = residuals.sum()
-        return np.r_[total, (np.concatenate(sums) - self.means * total) * self.scales]
+        return np.r_[total, np.nan_to_num(np.concatenate(sums) - self.means * total) * self.scales]
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,24 +1,29 @@
 """Updating a fitted model from new examples without reading the old ones again.
 
-All examples seen so far are remembered only as the second-order expansion of their log-loss around
-the current weights. An update minimises that expansion, plus the exact loss of the new examples, plus
-the penalty. It therefore lands very near the model that a refit on everything would give.
+Each example is remembered only as the second-order expansion of its log-loss around the weights of the
+first fit. Expansions add up, so examples can be added and retracted in any order and in any batches with
+the same result. The current weights minimise their mean plus the penalty. They lie very near those of a
+refit on everything for as long as they stay near the first ones; once they don't, it is time to refit.
 """
 
 import json
-from dataclasses import asdict, dataclass
+import math
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from operator import and_
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.models.design import Design, Measurement, Probe, WeightedRows, measure
 from lendscope.models.newton import NewtonSearch
 from lendscope.models.settings import FitSettings
+from lendscope.models.slots import slots_of
 from lendscope.models.trainer import Fit, ModelSpec, finish, model_inputs, trainer_for
 from lendscope.operators.batches import pack
+from lendscope.schema import NUMERIC_FEATURES
 from lendscope.sources.filesystem import Location
-from lendscope.sources.scratch import cached
 
 MEMORY_FILE = "memory.json"
 # The memory holds a number for every two slots.
@@ -26,68 +31,78 @@ MAX_SLOTS = 1_000
 _SIGNS = np.array([-1, 1])
 
 
+def _expansion(packed: DataFrame, fit: Fit) -> Measurement:
+    """The summed loss of rows and its derivatives at a fit's weights. A row's part is its sign."""
+    signed = WeightedRows(fit.design, _SIGNS, np.outer(_SIGNS, [1.0, 1.0]))
+    return measure(packed, [Probe(signed, fit.theta, np.arange(len(fit.theta)))])[0]
+
+
 @dataclass(frozen=True, eq=False)
 class OnlineModel:
-    """A fit, with the gradient and Hessian of the mean log-loss of its examples at its weights.
-
-    The category lists and slot scales stay those of the first fit.
-    """
+    """The first fit, whose category lists and slot scales stay, and the expansion of all ``n`` examples."""
 
-    fit: Fit
+    first: Fit
     settings: FitSettings
-    gradient: np.ndarray
-    hessian: np.ndarray
+    n: int
+    expansion: Measurement
 
     @classmethod
     def train(cls, rows: DataFrame, settings: FitSettings) -> "OnlineModel":
         """The first fit, on engineered, usable loans."""
-        with trainer_for(rows) as trainer:
+        with trainer_for(rows, F.lit(1)) as trainer:
             (fit,) = trainer.fit([ModelSpec(settings)])
             if len(fit.design.means) > MAX_SLOTS:
                 raise ValueError(f"A model with more than {MAX_SLOTS} slots has to be refitted, not updated.")
-            everything = WeightedRows(fit.design, trainer.summary.parts, trainer.weights())
-            (measured,) = measure(trainer.packed, [Probe(everything, fit.theta, np.arange(len(fit.theta)))])
-        return cls(fit, settings, measured.gradient, measured.hessian)
+            return cls(fit, settings, fit.n, _expansion(trainer.packed, fit))
+
+    def is_plausible(self) -> Column:
+        """Whether no feature of an engineered loan lies further out than any row of the first fit can have.
+
+        That is the root of their number, in standard deviations. It keeps one absurd amount from moving
+        the weights by much more than their sampling error.
+        """
+        design, reach = self.first.design, math.sqrt(self.first.n)
+        within_reach = (
+            F.col(slot.feature).cast("double").between(mean - reach * stddev, mean + reach * stddev)
+            for slot, mean, stddev in zip(slots_of(design.vocabulary), design.means.tolist(), design.stddevs.tolist())
+            if slot.feature in NUMERIC_FEATURES and 0 < stddev < math.inf
+        )
+        return reduce(and_, within_reach, F.lit(True))
 
     def updated(self, changes: DataFrame) -> "OnlineModel":
-        """The model after adding the engineered, usable loans with ``sign`` 1 and retracting those with -1."""
-        added = changes.agg(F.sum("sign")).first()[0]
+        """The model after adding the engineered, usable loans with ``sign`` 1 and retracting those with -1.
+
+        It learns nothing from loans that fail ``is_plausible``.
+        """
+        examples = changes.where(self.is_plausible())
+        added = examples.agg(F.sum("sign")).first()[0]
         if added is None:
             return self
-        with cached(pack(model_inputs(changes, F.col("sign")))) as packed:
-            old, n = self.fit, self.fit.n + added
-            signed = WeightedRows(old.design, _SIGNS, np.outer(_SIGNS, [1, 1]) / n)
-            places = np.arange(len(old.theta))
-
-            def measure_all(theta: np.ndarray) -> Measurement:
-                (new,) = measure(packed, [Probe(signed, theta, places)])
-                remembered = _expand(Measurement(old.log_loss, self.gradient, self.hessian), theta - old.theta)
-                return Measurement(*(old.n / n * before + now for before, now in zip(remembered, new)))
-
-            search = NewtonSearch(old.theta, self.settings, np.ones(len(places), bool))
-            search.working = places
-            while not search.done:
-                measured_at, measured = search.theta, measure_all(search.theta)
-                search.advance(measured)
-        final = _expand(measured, search.theta - measured_at)
-        return OnlineModel(finish(search, old.design, n), self.settings, final.gradient, final.hessian)
+        change = _expansion(pack(model_inputs(examples, F.col("sign"))), self.first)
+        return replace(self, n=self.n + added, expansion=Measurement(*map(np.add, self.expansion, change)))
+
+    def current(self) -> Fit:
+        """The best weights for all examples so far. Finding them reads no data."""
+        loss, gradient, hessian = (total / self.n for total in self.expansion)
+        search = NewtonSearch(self.first.theta, self.settings, np.ones(len(gradient), bool))
+        while not search.done:
+            shift = search.theta - self.first.theta
+            bend = hessian @ shift
+            curvature = hessian[np.ix_(search.working, search.working)]
+            search.advance(Measurement(loss + (gradient + bend / 2) @ shift, gradient + bend, curvature))
+        return finish(search, self.first.design, self.n)
 
     def write(self, spark: SparkSession, path: str) -> None:
         """Write the scorecard, which is all that scoring needs, and the memory into the new folder ``path``."""
-        self.fit.scorecard().write(spark, path)
+        self.current().scorecard().write(spark, path)
         Location(spark, f"{path}/{MEMORY_FILE}").create_text(json.dumps(asdict(self), default=np.ndarray.tolist))
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "OnlineModel":
         """Read what ``write`` wrote."""
         stored = json.loads(Location(spark, f"{path}/{MEMORY_FILE}").read_text())
-        fit, design = stored["fit"], stored["fit"]["design"]
+        fit, design = stored["first"], stored["first"]["design"]
         fit["design"] = Design(design["vocabulary"], np.array(design["means"]), np.array(design["stddevs"]))
         fit["theta"] = np.array(fit["theta"])
-        settings = FitSettings(**stored["settings"])
-        return cls(Fit(**fit), settings, np.array(stored["gradient"]), np.array(stored["hessian"]))
-
-
-def _expand(measured: Measurement, shift: np.ndarray) -> Measurement:
-    loss, gradient, hessian = measured
-    return Measurement(loss + gradient @ shift + shift @ hessian @ shift / 2, gradient + hessian @ shift, hessian)
+        expansion = Measurement(*map(np.array, stored["expansion"]))
+        return cls(Fit(**fit), FitSettings(**stored["settings"]), stored["n"], expansion)

@@ -1,4 +1,4 @@
-"""Models as standard Spark ML pipelines, which any Spark application can load and apply."""
+"""Models as standard Spark ML pipelines, which any Spark application can load and apply to engineered loans."""
 
 import warnings
 from dataclasses import dataclass

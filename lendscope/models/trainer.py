@@ -56,7 +56,7 @@ class Fit:
     def scorecard(self) -> Scorecard:
         """The model on the features' own scales."""
         coefficients = self.theta[1:] * self.design.scales + 0.0
-        intercept = self.theta[0] - coefficients @ self.design.means
+        intercept = self.theta[0] - coefficients @ np.nan_to_num(self.design.means)
         return Scorecard(self.design.vocabulary, coefficients.tolist(), float(intercept))
 
 
@@ -98,7 +98,7 @@ class Trainer:
         theta = np.r_[math.log(rate / (1 - rate)), np.zeros(len(design.means))]
         measured = Measurement(
             loss=-rate * math.log(rate) - (1 - rate) * math.log1p(-rate),
-            gradient=np.r_[0, -label_covariance * design.scales],
+            gradient=np.r_[0, -np.nan_to_num(label_covariance) * design.scales],
             hessian=np.array([[rate * (1 - rate)]]),
         )
         return WeightedRows(design, self.summary.parts, weights), theta, measured

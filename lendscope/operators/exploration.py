@@ -52,7 +52,10 @@ def _section(name: str, table: DataFrame, item: Column, figures: Mapping[str, Co
 
 
 def exploration_report(loans: DataFrame) -> DataFrame:
-    """The whole first look as one long table of ``section``, ``item``, ``statistic`` and ``figure``."""
+    """The whole first look as one long table of ``section``, ``item``, ``statistic`` and ``figure``.
+
+    Only the null counts read every column. Each of the other sections reads one or two.
+    """
     n, field = F.col("n"), F.col("field")
     target_text = F.coalesce(F.col("target").cast("string"), F.lit("null"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.sources.loan_files import restore_deliveries, watch_lines
+from lendscope.sources.outputs import OutputFolder
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import read_table, stream_table
 from lendscope.streaming.intake import FeatureWriter, FileLoader
@@ -23,10 +24,17 @@ def _reports(spark: SparkSession, tables: str) -> DataFrame:
     return stream_table(spark, tables, "loan_outcomes")
 
 
-def stream_load_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """The archived files replayed through the folder watcher: per file, what it loaded and quarantined."""
-    inbox = restore_deliveries(read_table(spark, tables, "loan_lines"), scratch_folder(spark, "deliveries"))
-    return FileLoader(spark, scratch_folder(spark, "stream")).catch_up(watch_lines(spark, inbox, in_parts=True))
+def stream_load_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The archived files replayed through the folder watcher: per file, what it loaded and quarantined.
+
+    The first run restores the archive to an inbox; a run that resumes goes on with the same files.
+    """
+    loader = FileLoader(spark, _folder(spark, output))
+    inbox = OutputFolder(spark, f"{loader.folder}/inbox")
+    if not inbox.versions():
+        with inbox.publishing() as path:
+            restore_deliveries(read_table(spark, tables, "loan_lines"), path)
+    return loader.catch_up(watch_lines(spark, inbox.current().path, in_parts=True))
 
 
 def stream_engineer_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

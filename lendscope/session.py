@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write accepted and quarantined rows side by side instead of sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The JVM never compiles a longer method, so such a stage is quicker without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

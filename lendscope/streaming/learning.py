@@ -105,8 +105,8 @@ class ModelUpdates(LabelledExamples):
 
     def result(self) -> DataFrame:
         """Per slot: its current and its initial coefficient, and the ``n_examples`` behind the former."""
-        initial = self._model_after(0).fit.scorecard()
-        current = OnlineModel.read(self.spark, self._models.current().path).fit
+        model = OnlineModel.read(self.spark, self._models.current().path)
+        initial, current = model.first.scorecard(), model.current()
         table = current.scorecard().coefficient_table(
             self.spark, initial_coefficient=[initial.intercept, *initial.coefficients]
         )

@@ -171,6 +171,27 @@ def test_updates_land_near_a_refit_and_can_be_retracted(spark):
         return loans.agg(F.avg(F.abs(left.scorecard().margin() - right.scorecard().margin()))).first()[0]
 
     refit = fit_model(loans)
-    assert (updated.fit.n, undone.fit.n) == (4000, 3000)
-    assert distance(updated.fit, refit) < 0.1 * distance(start.fit, refit)
-    assert distance(undone.fit, start.fit) < 0.1 * distance(updated.fit, start.fit)
+    assert (updated.n, undone.n) == (4000, 3000)
+    assert distance(updated.current(), refit) < 0.1 * distance(start.first, refit)
+    assert undone.current().theta == pytest.approx(start.first.theta, abs=1e-7)
+
+
+@pytest.mark.filterwarnings("error::lendscope.models.settings.ConvergenceWarning")
+@pytest.mark.filterwarnings("ignore:invalid value:RuntimeWarning")
+def test_a_feature_whose_spread_overflows_gets_no_weight(spark):
+    rng = random.Random(12)
+    absurd = [made_up.loan(rng, cnt_fam_members=1.7e308, target=1) for _ in range(9)]
+    model = fit_model(usable(spark, [*absurd, *(made_up.loan(rng) for _ in range(500))])).scorecard()
+    weights = {term.feature: term.weight for term in model.terms()}
+    assert "cnt_fam_members" not in weights and weights["age"] < 0 and np.isfinite(weights["intercept"])
+
+
+@pytest.mark.filterwarnings("error::lendscope.models.settings.ConvergenceWarning")
+@pytest.mark.parametrize("amount", [1e7, 1e9, 1e15, 1e300])
+def test_one_absurd_example_does_not_spoil_an_updated_model(spark, amount):
+    rng = random.Random(13)
+    start = OnlineModel.train(usable(spark, [made_up.loan(rng) for _ in range(500)]), to_convergence())
+    absurd = usable(spark, [made_up.loan(rng, amt_annuity=amount, target=0)])
+    added = start.updated(absurd.withColumn("sign", F.lit(1)))
+    for model in (added, added.updated(absurd.withColumn("sign", F.lit(-1)))):
+        assert model.current().theta == pytest.approx(start.first.theta, abs=1e-7)

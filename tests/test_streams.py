@@ -10,14 +10,15 @@ import pytest
 
 from lendscope.jobs.scoring import score_applications
 from lendscope.plans import streams, streams_sql
-from lendscope.plans.common_sql import usable
+from lendscope.schema import NUMERIC_FEATURES
 from lendscope.sources.loan_files import watch_lines
 from lendscope.sources.outputs import OutputFolder
 from lendscope.sources.tables import local_table, read_table
 from lendscope.streaming.intake import FileLoader
 from lendscope.streaming.sink import StreamTable, add_counts
 from tests import made_up
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.brute_force import usable_loans
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 STREAMED = ("application_feed", "loan_outcomes", "score_log")
 
@@ -81,13 +82,16 @@ def test_model_updates_count_each_loan_once_by_its_latest_example(spark, awkward
             PARTITION BY loan_id ORDER BY reported_at DESC, report_id DESC, submitted_at DESC, message_id DESC
         ) = 1
     )"""
-    examples = sum(run_sql(awkward, usable(source)).num_rows for source in ("loan_history", latest_examples))
+    past, new = (usable_loans(awkward, source) for source in ("loan_history", latest_examples))
+    past, new = (loans[list(NUMERIC_FEATURES)].astype(float) for loans in (past, new))
+    far_out = ((new - past.mean()).abs() > len(past) ** 0.5 * past.std()) & (past.std() > 0)
+    examples = len(past) + len(new) - far_out.any(axis=1).sum()
 
     in_parts = run_in_instalments(spark, streams.stream_model_update, tmp_path).toPandas()
     at_once = streams.stream_model_update(spark, awkward).toPandas()
     assert set(in_parts.n_examples) == set(at_once.n_examples) == {examples}
-    learnt = (at_once.coefficient - at_once.initial_coefficient).abs().sum()
-    assert (in_parts.coefficient - at_once.coefficient).abs().sum() < 0.1 * learnt
+    assert list(in_parts.coefficient) == pytest.approx(list(at_once.coefficient))
+    assert list(at_once.coefficient) != pytest.approx(list(at_once.initial_coefficient), rel=0.01)
 
     scores = score_applications(read_table(spark, awkward, "application_feed"), str(tmp_path / "job" / "model"))
     assert scores.where("probability BETWEEN 0 AND 1").count() > 0
@@ -110,6 +114,13 @@ def test_watched_folder_is_loaded_once(spark, tmp_path):
     assert_same_rows(rows_of(loader.outputs().quarantined), quarantined)
 
 
+def test_a_replay_of_the_archive_resumes(spark, awkward, tmp_path):
+    streams.stream_load_lines(spark, awkward, str(tmp_path))
+    forget_last_commit(tmp_path)
+    resumed = streams.stream_load_lines(spark, awkward, str(tmp_path))
+    assert_matches_sql(resumed, awkward, streams_sql.STREAM_LOAD_LINES)
+
+
 def test_merging_pieces_keeps_the_table_and_its_past(spark, tmp_path):
     schema = "key INT, n BIGINT"
     table = StreamTable(spark, str(tmp_path), schema, add_counts(["key"]), merge_at=3)
