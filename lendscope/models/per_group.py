@@ -76,6 +76,7 @@ def _named(points: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _fit_in_task(rows: pa.Table) -> pa.Table:
+    """The fits of a bundle of whole groups, with each step's sums taken over runs of equal keys."""
     rows = rows.sort_by("key")
     runs = pc.run_end_encode(rows["key"].combine_chunks(), run_end_type=pa.int64())
     n, labels = np.diff(runs.run_ends, prepend=0), rows["label"].to_numpy().astype(np.int64)
@@ -102,6 +103,7 @@ def _fit_in_task(rows: pa.Table) -> pa.Table:
 
 
 def _fit_across_tasks(rows: DataFrame, groups: pa.Table, features: Sequence[str]) -> DataFrame:
+    """The fits of the large ``groups``. Each step broadcasts one point per group and collects one row of sums."""
     spark, p = rows.sparkSession, F.col("p")
     inputs = [F.lit(1.0), *map(F.col, features)]
     margin = add_up(F.col(f"b{place}") * x for place, x in enumerate(inputs))

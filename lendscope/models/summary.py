@@ -4,10 +4,11 @@ From these alone follow the category lists and slot statistics of any training s
 whole parts, so that folds, years or class weights cost no scan of their own.
 """
 
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from lendscope.models.design import PART, Design
 from lendscope.models.settings import MAX_CATEGORIES, TooManyCategories
 from lendscope.operators.columns import as_doubles, name_positions, stack
 from lendscope.operators.encoding import by_frequency
-from lendscope.schema import CATEGORY_FIELDS, INDEXED_FIELDS, MODEL_FEATURES, NUMERIC_FEATURES
+from lendscope.schema import CATEGORY_FIELDS, MODEL_FEATURES, NUMERIC_FEATURES, ONE_HOT_FIELDS
 
 _MAX_SUMMARY_ROWS = 1_000_000
 
@@ -28,8 +29,20 @@ class SlotStatistics(NamedTuple):
     label_covariance: np.ndarray
 
 
+class _Cell(NamedTuple):
+    """One feature over the ``n`` rows of a part and label, and of a category if it is a text field."""
+
+    part: int
+    label: int
+    category: str
+    n: int
+    nonzero: int
+    centre: float
+    variance: float
+
+
 def _aggregate(rows: DataFrame) -> DataFrame:
-    """Per part and label, one cell for each numeric feature and one for each category of a text field."""
+    """All cells, each after the name of its ``feature``."""
     value, variance = F.col("value"), F.var_pop("value")
     values = F.concat(F.array_repeat(F.lit(0.0), len(CATEGORY_FIELDS)), as_doubles(NUMERIC_FEATURES))
     category = F.coalesce(F.get("texts", "position"), F.lit("")).alias("category")
@@ -47,57 +60,64 @@ def _aggregate(rows: DataFrame) -> DataFrame:
     return name_positions(cells, [*CATEGORY_FIELDS, *NUMERIC_FEATURES], "feature")
 
 
-def _single_slot(cells: pd.DataFrame) -> np.ndarray:
-    share, centre = cells.share.to_numpy(), cells.centre.to_numpy(float)
+def _single_slot(cells: Sequence[_Cell], share: np.ndarray) -> np.ndarray:
+    """Mean, variance, covariance with the label and non-zero rows, of cells with these shares of the weight."""
+    _, label, _, _, nonzero, centre, variance = map(np.array, zip(*cells))
     mean = centre[0] + share @ (centre - centre[0])
-    variance = share @ (cells.variance.to_numpy(float) + (centre - mean) ** 2)
-    return np.array([[mean, variance, share @ (cells.label.to_numpy() * (centre - mean)), cells.nonzero.sum()]])
+    deviation = centre - mean
+    return np.array([[mean, share @ (variance + deviation**2), share @ (label * deviation), nonzero.sum()]])
 
 
-def _one_hot_slots(cells: pd.DataFrame, index: pd.Series) -> np.ndarray:
-    defaulted = cells.share * cells.label
-    share = np.bincount(index, cells.share)
-    covariance = np.bincount(index, defaulted) - share * defaulted.sum()
-    return np.column_stack([share, share * (1 - share), covariance, np.bincount(index, cells.n)])[:-1]
+def _one_hot_slots(cells: Sequence[_Cell], share: np.ndarray) -> np.ndarray:
+    """``_single_slot`` for each category but the last, of cells whose centre is their category's index."""
+    _, label, _, n, _, index, _ = map(np.array, zip(*cells))
+    mean = np.bincount(index, share)
+    covariance = np.bincount(index, share * label) - mean * (share @ label)
+    return np.column_stack([mean, mean * (1 - mean), covariance, np.bincount(index, n)])[:-1]
+
+
+def _indexed(cells: Sequence[_Cell]) -> tuple[list[str], list[_Cell]]:
+    """A text field's categories in index order, and its cells as those of that index."""
+    counts = Counter()
+    for cell in cells:
+        counts[cell.category] += cell.n
+    index = {category: place for place, category in enumerate(by_frequency(counts))}
+    return list(index), [c._replace(centre=index[c.category], nonzero=c.n if index[c.category] else 0) for c in cells]
 
 
 class FeatureSummary:
     """Summary of engineered, usable loans that also have an integer column ``part``."""
 
     def __init__(self, rows: DataFrame) -> None:
-        table = _aggregate(rows)
-        found = table.take(_MAX_SUMMARY_ROWS + 1)
-        cells = pd.DataFrame(found, columns=table.columns).sort_values([PART, "label", "category"])
-        if len(cells[["feature", "category"]].drop_duplicates()) - len(NUMERIC_FEATURES) > MAX_CATEGORIES:
+        found = _aggregate(rows).take(_MAX_SUMMARY_ROWS + 1)
+        if len({(row.feature, row.category) for row in found if row.feature in CATEGORY_FIELDS}) > MAX_CATEGORIES:
             raise TooManyCategories
         if len(found) > _MAX_SUMMARY_ROWS:
             raise ValueError("The training rows are divided into too many parts to fit a model for each.")
+        self._cells = defaultdict(list)
+        for feature, *cell in sorted(found):
+            self._cells[feature].append(_Cell(*cell))
 
-        self.parts, part_index = np.unique(cells[PART].to_numpy(int), return_inverse=True)
-        self._cells = cells.assign(part_index=part_index)
+        self.parts = np.unique([row[PART] for row in found]).astype(int)
+        self._part_index = {part: index for index, part in enumerate(self.parts.tolist())}
         # Row counts by [index in `parts`, label].
         self.counts = np.zeros((len(self.parts), 2), int)
-        for cell in self._cells[self._cells.feature == NUMERIC_FEATURES[0]].itertuples():
-            self.counts[cell.part_index, cell.label] = cell.n
+        for cell in self._cells[NUMERIC_FEATURES[0]]:
+            self.counts[self._part_index[cell.part], cell.label] = cell.n
 
     def slot_statistics(self, weights: np.ndarray) -> SlotStatistics:
         """Statistics of the rows with a weight. ``weights`` is laid out like ``counts``; over rows it sums to 1."""
-        weight = weights[self._cells.part_index, self._cells.label]
-        cells = self._cells.assign(share=weight * self._cells.n)[weight > 0]
-        by_feature = dict(list(cells.groupby("feature")))
+
+        def share_of(cell: _Cell) -> float:
+            return cell.n * weights[self._part_index[cell.part], cell.label]
 
         vocabulary, blocks = {}, []
         for name in MODEL_FEATURES:
-            own = by_feature[name]
-            if name not in CATEGORY_FIELDS:
-                blocks.append(_single_slot(own))
-                continue
-            vocabulary[name] = by_frequency(own.groupby("category").n.sum().to_dict())
-            index = own.category.map({category: place for place, category in enumerate(vocabulary[name])})
-            if name in INDEXED_FIELDS:
-                blocks.append(_single_slot(own.assign(centre=index, variance=0, nonzero=own.n * (index > 0))))
-            else:
-                blocks.append(_one_hot_slots(own, index))
+            cells = [cell for cell in self._cells[name] if share_of(cell) > 0]
+            if name in CATEGORY_FIELDS:
+                vocabulary[name], cells = _indexed(cells)
+            statistics_of = _one_hot_slots if name in ONE_HOT_FIELDS else _single_slot
+            blocks.append(statistics_of(cells, np.array([share_of(cell) for cell in cells])))
 
         means, variances, covariances, nonzero = np.concatenate(blocks).T
         n = self.counts[weights > 0].sum()

@@ -83,7 +83,7 @@ class Trainer:
             return self.summary.counts
         return self.summary.counts * np.isin(self.summary.parts, list(parts))[:, None]
 
-    def weights(self, parts: Collection[int] | None = None, balanced: bool = False) -> np.ndarray:
+    def _weights(self, parts: Collection[int] | None, balanced: bool = False) -> np.ndarray:
         """A row's weight by part and label, such that the rows of ``parts`` weigh 1 together."""
         counts = self._counts(parts)
         divisor = 2 * counts.sum(axis=0) if balanced else counts.sum()
@@ -92,7 +92,7 @@ class Trainer:
     def _start(self, parts: tuple[int, ...] | None, balanced: bool) -> tuple[WeightedRows, np.ndarray, Measurement]:
         """A training set, its best constant model, and the loss there, all known without a pass."""
         require_both_labels(*self.label_counts(parts))
-        weights = self.weights(parts, balanced)
+        weights = self._weights(parts, balanced)
         design, _, label_covariance = self.summary.slot_statistics(weights)
         rate = weights[:, 1] @ self.summary.counts[:, 1]
         theta = np.r_[math.log(rate / (1 - rate)), np.zeros(len(design.means))]
@@ -130,7 +130,7 @@ class Trainer:
         """For each fit and some parts, its mean log-loss on their rows (0 without rows), in one pass."""
         probes = [
             Probe(
-                WeightedRows(fit.design, self.summary.parts, self.weights(parts)),
+                WeightedRows(fit.design, self.summary.parts, self._weights(parts)),
                 fit.theta,
                 np.union1d([0], np.flatnonzero(fit.theta)),
             )

@@ -30,7 +30,7 @@ _CATEGORIES = {
 _ODD_VALUES = {
     TEXT: [
         *(None, "", " ", " Farm ", "farm", "\uff5e", "\U0001f600", "\u00c9", "a\\b", "it's", "${x}", '"', ","),
-        *("two\nlines\r\n", "null", "#1", "\t", "x" * 3000),
+        *("two\nlines\r\n", "null", "#1", "\t", "a\0b", "a\0c", "x" * 3000),
     ],
     INT: [None, 0, -1, 2, 365243, 2**31 - 1, -(2**31)],
     DOUBLE: [None, 0.0, -0.0, -1.5, math.nan, math.inf, -math.inf, 9999999.0, 0.1 + 0.2],
