@@ -4,19 +4,22 @@ Adaptive execution finds skew by compressed bytes. That misses a row which was d
 times, as its copies compress to almost nothing. So here the dominant keys are found by counting rows.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import ColumnOrName
+from lendscope.functions.sql_text import constant
 
 SALT = "_salt"
 # A key is hot if it holds one in this many rows, so there are no more hot keys than this.
 MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 10_000
 _COUNTED_SHARE = 0.01
-_SALTS = 4_096
+# Hot keys are cut into parts of one in this many rows, which also bounds the copies of lookup rows.
+_PARTS = 20_000
 _MAX_SKETCHING_TASKS = 10_000
 
 
@@ -25,11 +28,15 @@ def grouped_for_sketches(rows: DataFrame, *keys: ColumnOrName) -> GroupedData:
     return rows.coalesce(_MAX_SKETCHING_TASKS).groupBy(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the dominant values of ``keys``, estimated. A mistake costs time and changes no result."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The estimated share of each dominant value of ``keys``, by its hash.
+
+    A mistake in this estimate costs time and changes no result: every row is joined either way.
+    """
     top = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS))
     ((n, frequent),) = grouped_for_sketches(rows.sample(_COUNTED_SHARE, seed=0)).agg(F.count("*"), top).collect()
-    return [value for value, count in frequent if count >= max(n / MAX_HOT_KEYS, MIN_HOT_ROWS * _COUNTED_SHARE)]
+    enough = max(n / MAX_HOT_KEYS, MIN_HOT_ROWS * _COUNTED_SHARE)
+    return {hashed: count / n for hashed, count in frequent if count >= enough}
 
 
 def salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -42,7 +49,8 @@ def salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataF
         return rows, lookup, list(keys)
     # Equal numbers hash alike only if they are of the same type.
     hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    salts = F.when(hashed.isin(hot), _SALTS).otherwise(1)
-    divided = rows.withColumn(SALT, F.spark_partition_id() % salts)
-    copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    parts_by_hash = F.map_from_arrays(constant(hot), constant(math.ceil(share * _PARTS) for share in hot.values()))
+    parts = F.when(hashed.isin(list(hot)), parts_by_hash[hashed]).otherwise(1)
+    divided = rows.withColumn(SALT, F.spark_partition_id() % parts)
+    copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
     return divided, copied, [*keys, SALT]
