@@ -133,7 +133,24 @@ def test_merging_pieces_keeps_the_table_and_its_past(spark, tmp_path):
     assert_same_rows(rows_of(table.read(before=2)), [(0, 1), (1, 10)])
 
 
-def test_starting_a_job_leaves_the_session_as_it_was(spark, lone):
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    inbox, loader = tmp_path / "inbox", FileLoader(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    query = loader.start(watch_lines(spark, str(inbox)), every="100 milliseconds")
+    try:
+        for count, name in enumerate(["a.csv", "b.csv"], start=1):
+            (tmp_path / name).write_text(made_up.line(made_up.loan(random.Random(count))))
+            (inbox / name).hardlink_to(tmp_path / name)
+            # The first call may only see the end of a look at the folder that began before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert loader.outputs().accepted.count() == count
+    finally:
+        query.stop()
+
+
+def test_state_goes_to_disk_and_the_session_stays_as_it_was(spark, lone, tmp_path):
     before = spark.conf.getAll
-    streams.stream_engineer_features(spark, lone)
+    streams.stream_engineer_features(spark, lone, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.getAll == before
