@@ -13,6 +13,10 @@ class Location:
         self._path = self._apache.hadoop.fs.Path(path)
         self._filesystem = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with the file system's scheme, so that it means the same on every machine."""
+        return self._filesystem.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._filesystem.exists(self._path)
