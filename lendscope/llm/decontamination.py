@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lendscope.llm.arrays import extend_hash, owners, ranges, slices_by_size, starts_of
+from lendscope.llm.arrays import extend_hash, owners, ranges, slices_by_size, starts_of, sums
 from lendscope.llm.rows import document_key, look_up, named
 from lendscope.llm.words import chunks, clean_text, hash_forms, split_words
 from lendscope.sources.scratch import scratch_table
@@ -30,7 +30,8 @@ from lendscope.sources.scratch import scratch_table
 SLICE_BYTES = 8 << 20
 _INDEX_BYTES_PER_ITEM = 200
 _CHUNK_BYTES = 2 << 20
-_SHINGLES_AT_ONCE, _CANDIDATES_AT_ONCE = 50_000, 1_000_000
+_SHINGLES_AT_ONCE, _WINDOWS_AT_ONCE, _CANDIDATES_AT_ONCE = 30_000, 200_000, 1_000_000
+_ROUNDING_ALLOWANCE = 0.1
 _HEAVIEST_WORD = 8
 
 _LEAKS = pa.schema(
@@ -47,6 +48,12 @@ class Matching:
     min_similarity: float = 0.8
 
 
+def _newly_covered(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far the windows up to each one reach, and how many shingles it is the first to cover."""
+    reach = np.maximum.accumulate(stops)
+    return reach, reach - np.maximum(starts, np.pad(reach, (1, 0))[:-1])
+
+
 class Shingles(NamedTuple):
     """The shingles of some texts end to end, and how many each text has."""
 
@@ -55,16 +62,15 @@ class Shingles(NamedTuple):
     counts: np.ndarray
 
     def fingerprints(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """The weighted SimHash of ascending windows, from running sums over the shingles that they cover."""
+        """The weighted SimHash of windows by ascending start, from running sums over the shingles that they cover."""
         prints = np.zeros(len(starts), np.uint64)
-        for part in slices_by_size(stops - starts, _SHINGLES_AT_ONCE):
-            start, stop = starts[part], stops[part]
-            fresh = stop - np.maximum(start, np.concatenate([[0], stop[:-1]]))
-            covered, ends = ranges(stop - fresh, fresh), np.cumsum(fresh)
+        for part in slices_by_size(_newly_covered(starts, stops)[1] + 1, _SHINGLES_AT_ONCE):
+            reach, fresh = _newly_covered(starts[part], stops[part])
+            covered, skipped = ranges(reach - fresh, fresh), reach - np.cumsum(fresh)
             signs = np.unpackbits(self.hashes[covered].view(np.uint8)).view(np.int8).reshape(-1, 64) * 2 - 1
             running = np.zeros((len(covered) + 1, 64), np.int32)
             np.cumsum(signs * self.weights[covered, None], axis=0, dtype=np.int32, out=running[1:])
-            prints[part] = np.packbits(running[ends] > running[ends - (stop - start)]).view(np.uint64)
+            prints[part] = np.packbits(running[stops[part] - skipped] > running[starts[part] - skipped]).view(np.uint64)
         return prints
 
     def bag(self, start: int, stop: int) -> Counter:
@@ -93,6 +99,11 @@ def shingle(texts: pa.Array, shingle_words: int) -> Shingles:
     return Shingles(extend_hash(0, combined[firsts]), sum(letters[place] for place in places)[firsts], counts)
 
 
+def _weighted_jaccard(left: Counter, right: Counter) -> float:
+    shared = (left & right).total()
+    return shared / (left.total() + right.total() - shared)
+
+
 class HammingIndex:
     """Fingerprints of windows of several sizes, searchable for all those of one size within a radius."""
 
@@ -113,15 +124,16 @@ class HammingIndex:
     def _keys(fingerprints: np.ndarray, sizes: np.ndarray, block: range) -> np.ndarray:
         return extend_hash(extend_hash(block.start, sizes), (fingerprints >> block.start) & ((1 << len(block)) - 1))
 
-    def search(self, fingerprints: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-        """Each pair (position in ``fingerprints``, position in the index) within the radius, once."""
-        keys = np.column_stack([self._keys(fingerprints, np.array([size]), block) for block in self._blocks])
+    def search(self, fingerprints: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each pair (position in ``fingerprints``, position in the index) within the radius, once; near ones early."""
+        keys = np.column_stack([self._keys(fingerprints, sizes, block) for block in self._blocks])
         first = np.searchsorted(self._sorted_keys, keys)
         hits = np.searchsorted(self._sorted_keys, keys, "right") - first
         for part in slices_by_size(hits.sum(axis=1), _CANDIDATES_AT_ONCE):
             probe = part.start + owners(hits[part].sum(axis=1))
             entry = self._entries[ranges(first[part].ravel(), hits[part].ravel())]
-            near = np.bitwise_count(fingerprints[probe] ^ self._fingerprints[entry]) <= self._radius
+            distance = np.bitwise_count(fingerprints[probe] ^ self._fingerprints[entry])
+            near = np.argsort(distance, kind="stable")[: np.count_nonzero(distance <= self._radius)]
             yield from dict.fromkeys(zip(probe[near].tolist(), entry[near].tolist()))
 
 
@@ -134,48 +146,49 @@ class _Benchmark:
         self._ids, self._sizes = items["item_id"].filter(worded).to_pylist(), self._items.counts[worded]
         self._starts, self._stops = starts_of(self._sizes), np.cumsum(self._sizes)
         self._index = HammingIndex(self._items.fingerprints(self._starts, self._stops), self._sizes, matching.radius)
-        self._shift = 64 - (16 * len(self._items.hashes) + 1).bit_length()
-        self._maybe_known = np.zeros(1 << (64 - self._shift), bool)
-        self._maybe_known[self._items.hashes >> self._shift] = True
+        self._known = np.unique(self._items.hashes)
+        self._shift = 64 - (32 * len(self._known) + 1).bit_length()
+        self._known_prefixes = np.zeros(1 << (64 - self._shift), bool)
+        self._known_prefixes[self._known >> self._shift] = True
+
+    def _is_known(self, hashes: np.ndarray) -> np.ndarray:
+        known = self._known_prefixes[(hashes >> self._shift).view(np.int64)]
+        known[known] = self._known.take(np.searchsorted(self._known, hashes[known]), mode="clip") == hashes[known]
+        return known
 
-    def _windows(self, shingles: Shingles) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each size of item, the starts and stops of its windows; a shorter text is one window.
+    def _windows(self, shingles: Shingles) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of windows of every size of item, as texts, starts, stops and sizes. A shorter text is one window.
 
         A window in which shingles foreign to the whole benchmark weigh too much would fail verification
         against any item. Skipping those changes no result, and spares clean text its fingerprints.
         """
-        known = self._maybe_known[shingles.hashes >> self._shift]
-        weight, known_weight = (np.cumsum(np.pad(w, (1, 0))) for w in (shingles.weights, shingles.weights * known))
-        needed = self._matching.min_similarity * (1 - 1e-9)
+        known = self._is_known(shingles.hashes)
+        surplus = np.cumsum(np.pad(shingles.weights * (known - self._matching.min_similarity), (1, 0)))
+        suspects = np.flatnonzero(sums(known, shingles.counts))
         text_starts, text_stops = starts_of(shingles.counts), np.cumsum(shingles.counts)
-        for size in np.unique(self._sizes).tolist():
-            widths, stride = np.minimum(shingles.counts, size), max(size // 2, 1)
-            # Neighbouring windows are first ruled out together, by what any and what all of them cover.
-            n_runs = np.where(widths > 0, (shingles.counts - widths) // stride + 1, 0)
-            text = owners(n_runs)
-            first, width = text_starts[text] + stride * ranges(0, n_runs), widths[text]
-            last = np.minimum(first + stride - 1, text_stops[text] - width)
-            in_any, in_all = known_weight[last + width] - known_weight[first], weight[first + width] - weight[last]
-            open_runs = in_any >= needed * in_all
-            n_windows = (last - first + 1)[open_runs]
-            starts = ranges(first[open_runs], n_windows)
-            stops = starts + np.repeat(width[open_runs], n_windows)
-            possible = known_weight[stops] - known_weight[starts] >= needed * (weight[stops] - weight[starts])
-            if possible.any():
-                yield size, starts[possible], stops[possible]
+        lengths = shingles.counts[suspects]
+        all_texts, all_starts = np.repeat(suspects, lengths), ranges(text_starts[suspects], lengths)
+        sizes = np.unique(self._sizes)
+        for part in slices_by_size(np.full(len(all_starts), len(sizes)), _WINDOWS_AT_ONCE):
+            texts, starts = all_texts[part, None], all_starts[part, None]
+            stops = np.minimum(starts + sizes, text_stops[texts])
+            fitting = (stops - starts == sizes) | (starts == text_starts[texts])
+            start, size = np.nonzero(fitting & (surplus[stops] - surplus[starts] > -_ROUNDING_ALLOWANCE))
+            yield texts[start, 0], starts[start, 0], stops[start, size], sizes[size]
 
     def _best_windows(self, texts: pa.Array) -> dict[tuple[int, int], tuple[int, float]]:
         shingles, best = shingle(texts, self._matching.shingle_words), {}
-        text_starts, text_stops = starts_of(shingles.counts), np.cumsum(shingles.counts)
-        for size, starts, stops in self._windows(shingles):
-            text_of = np.searchsorted(text_stops, starts, "right").tolist()
-            for window, item in self._index.search(shingles.fingerprints(starts, stops), size):
-                found = shingles.bag(starts[window], stops[window])
-                wanted = self._items.bag(self._starts[item], self._stops[item])
-                similarity = (found & wanted).total() / (found | wanted).total()
-                pair = text_of[window], self._ids[item]
-                if similarity >= self._matching.min_similarity and similarity > best.get(pair, (0, 0.0))[1]:
-                    best[pair] = int(starts[window] - text_starts[text_of[window]]), similarity
+        text_starts = starts_of(shingles.counts)
+        for text_of, starts, stops, sizes in self._windows(shingles):
+            for window, item in self._index.search(shingles.fingerprints(starts, stops), sizes):
+                text = int(text_of[window])
+                first_word = int(starts[window] - text_starts[text])
+                earlier, to_beat = best.get((text, self._ids[item]), (math.inf, self._matching.min_similarity))
+                if to_beat < 1 or first_word < earlier:
+                    found = shingles.bag(starts[window], stops[window])
+                    similarity = _weighted_jaccard(found, self._items.bag(self._starts[item], self._stops[item]))
+                    if (similarity, -first_word) > (to_beat, -earlier):
+                        best[text, self._ids[item]] = first_word, similarity
         return best
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

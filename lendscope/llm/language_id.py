@@ -11,22 +11,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import ColumnOrName
 from lendscope.functions.sql_text import constant
 from lendscope.llm import crf
-from lendscope.llm.arrays import extend_hash, owners, ranges, run_lengths, starts_of, sums
+from lendscope.llm.arrays import owners, ranges, run_lengths, starts_of, sums
 from lendscope.llm.rows import draw
 from lendscope.llm.sparse import Adagrad, SparseRows
-from lendscope.llm.words import CHUNK_BYTES, Words, chunks, clean_text, hash_forms, map_texts, split_words
+from lendscope.llm.words import CHUNK_BYTES, Words, as_bytes, chunks, clean_text, hash_forms, map_texts, split_words
 from lendscope.sources.scratch import scratch_table
 
 UNDETERMINED = "und"
-_FEATURE_BITS = 18
+# Features are hashed by multiplying with 2**32 over the golden ratio and keeping the leading bits.
+_MULTIPLIER, _FEATURE_BITS = 0x9E3779B1, 18
 _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
-_FORMS_AT_ONCE = 10_000
+_FORMS_AT_ONCE = 4_000
 _PASSAGE_CHARS, _LONGEST_RUN, _RUNS_PER_SEQUENCE, _RUNS_PER_BATCH = 400, 32, 4, 128
 
 _VERDICT = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("n_words", pa.int64())])
@@ -45,26 +47,23 @@ def _letter_words(texts: pa.Array) -> Words:
 
 
 def _features(forms: pa.Array, lexicon: Lexicon) -> SparseRows:
-    spelled = forms.to_pylist()
-    sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
-    letters = np.frombuffer("".join(spelled).encode("utf-32-le"), np.uint32)
-    form, position = owners(sizes), ranges(0, sizes)
-    remaining = sizes[form] - position
-
-    groups, grams = [], 0
+    sizes = pc.utf8_length(forms).to_numpy()
+    letters, starts = np.frombuffer(b"".join(as_bytes(forms)).decode().encode("utf-32-le"), "<u4"), starts_of(sizes)
+    groups, grams = [], 1
     for n in range(1, _LONGEST_AFFIX + 1):
-        grams = extend_hash(grams, np.roll(letters, 1 - n))
-        fits = remaining >= n
+        grams = (grams * _MULTIPLIER ^ np.roll(letters, 1 - n)) * _MULTIPLIER
+        counts = np.maximum(sizes - n + 1, 0)
         if n <= _LONGEST_NGRAM:
-            groups.append((form[fits], grams[fits]))
-        for kind, affix in enumerate((fits & (position == 0), remaining == n)):
-            groups.append((form[affix], extend_hash(kind, grams[affix])))
+            groups.append((owners(counts), grams[ranges(starts, counts)]))
+        long_enough = np.flatnonzero(counts)
+        for end, place in enumerate((starts, starts + counts - 1), 1):
+            groups.append((long_enough, (grams[place[long_enough]] + end) * _MULTIPLIER))
 
     hashes = hash_forms(forms)
     first = np.searchsorted(lexicon.words, hashes)
     listings = np.searchsorted(lexicon.words, hashes, "right") - first
-    groups.append((owners(listings), lexicon.features[ranges(first, listings)]))
-    return SparseRows.of(len(forms), ((rows, hashed >> (64 - _FEATURE_BITS), 1.0) for rows, hashed in groups))
+    groups.append((owners(listings), lexicon.features[ranges(first, listings)].astype(np.uint32)))
+    return SparseRows.of(len(forms), ((rows, hashed >> (32 - _FEATURE_BITS), 1.0) for rows, hashed in groups))
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ shuffled and sorted by variant, so that only a spanning forest of the links ever
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, islice, pairwise, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from lendscope.operators.joins import Lookup
 from lendscope.sources.scratch import scratch_table
 
 _HASH_SEED = 42
-_SHINGLES_AT_ONCE, _PAIRS_AT_ONCE = 100_000, 1_000_000
+_SHINGLES_AT_ONCE, _PAIRS_AT_ONCE = 60_000, 1_000_000
 _VARIANTS_PER_TASK = 1_000_000
 # A variant that more different fingerprints share is cut into parts of about this many.
 PART_SIZE = 2_000
@@ -34,9 +34,10 @@ PART_SIZE = 2_000
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, skipped, None) for skipped in range(min(shingle_words, len(words)))))
+    pending = map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED))
     votes, total = np.zeros(64, np.int64), 0
-    for hashes in batched(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED)), _SHINGLES_AT_ONCE):
-        votes += np.unpackbits(np.array(hashes, ">u8").view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+    while len(hashes := np.fromiter(islice(pending, _SHINGLES_AT_ONCE), np.uint64)):
+        votes += np.unpackbits(hashes.astype(">u8").view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
         total += len(hashes)
     return int.from_bytes(np.packbits(2 * votes > total).tobytes(), signed=True)
 
