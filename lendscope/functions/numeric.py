@@ -52,9 +52,9 @@ def rounded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def clamp(value: ColumnOrName, low: float, high: float = math.inf) -> Column:
-    """The value kept within ``low`` and ``high``. Unlike ``least`` and ``greatest``, null stays null."""
+    """The value kept within ``low`` and ``high``. Null and NaN give null, where ``least`` would give a bound."""
     value = as_column(value)
-    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+    return F.when(value <= math.inf, F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
 def add_up(terms: Iterable[Column]) -> Column:
@@ -76,5 +76,6 @@ def bucket(value: ColumnOrName, edges: Sequence[float]) -> Column:
 
 def one_hot(index: ColumnOrName, size: int) -> Column:
     """An array of ``size`` doubles with 1 at ``index``: all zeros for the index ``size``, null for null."""
-    zeros = F.array_repeat(F.lit(0.0), size)
-    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), size + 1 - as_column(index), size)
+    index, zero = as_column(index), F.lit(0.0)
+    one = F.array_repeat(F.lit(1.0), (index < size).cast("int"))
+    return F.concat(F.array_repeat(zero, index), one, F.array_repeat(zero, size - 1 - index))

@@ -4,19 +4,17 @@ from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import clamp
+from lendscope.functions.statistics import correlation
 from lendscope.operators.batches import reduce_batches
 from lendscope.operators.columns import row_per_column, stack_numbers
+from lendscope.operators.moments import as_matrix, merge_moments, moments_of
 from lendscope.operators.rates import category_counts, overall_rate
 from lendscope.sources.tables import local_table
 
-# Row count, column means, and the sums of products of deviations from those means.
-Comoments = tuple[int, np.ndarray, np.ndarray]
-
 
 def chi_square(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: Pearson's ``chi_square`` against a 0/1 target, and ``cramers_v``.
@@ -43,35 +41,18 @@ def chi_square(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def correlation_with_target(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column, over its ``n`` finite values: ``correlation`` and the target's ``target_stddev``."""
     target = F.col("target").cast("double")
-    target_stddev = F.stddev_pop(target)
-    correlation = F.try_divide(F.covar_pop("value", target), F.stddev_pop("value") * target_stddev)
     features = (
         stack_numbers(rows, columns, ["target"])
         .groupBy("position")
         .agg(
             F.count("*").alias("n"),
-            clamp(correlation, -1.0, 1.0).alias("correlation"),
-            target_stddev.alias("target_stddev"),
+            correlation("value", target).alias("correlation"),
+            F.stddev_pop(target).alias("target_stddev"),
         )
     )
     return row_per_column(features, columns, ["n"], "feature")
 
 
-def _comoments(batch: pa.RecordBatch) -> Comoments:
-    values = np.array([column.to_numpy() for column in batch.columns])
-    # Measuring from the first row leaves a constant column with a spread of exactly zero.
-    means = values[:, 0] + (values - values[:, :1]).mean(axis=1)
-    deviations = values - means[:, None]
-    return batch.num_rows, means, deviations @ deviations.T
-
-
-def _merge_comoments(left: Comoments, right: Comoments) -> Comoments:
-    (left_n, left_means, left_sums), (right_n, right_means, right_sums) = left, right
-    n, shift = left_n + right_n, right_means - left_means
-    between = np.outer(shift, shift) * (left_n * right_n / n)
-    return n, left_means + shift * (right_n / n), left_sums + right_sums + between
-
-
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``correlation`` of every two columns, in one scan; null where a column is constant.
 
@@ -79,8 +60,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     names = sorted(columns)
     numbers = rows.select(*(F.col(name).cast("double") for name in names))
-    nothing = (0, None, np.zeros((len(names), len(names))))
-    n, _, sums = reduce_batches(numbers, _comoments, _merge_comoments) or nothing
+    nothing = (0, np.zeros((len(names), len(names))))
+    n, *_, sums = reduce_batches(numbers, lambda batch: moments_of(as_matrix(batch, names)), merge_moments) or nothing
 
     spreads = np.sqrt(np.diag(sums))
     with np.errstate(divide="ignore", invalid="ignore"):

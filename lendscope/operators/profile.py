@@ -10,8 +10,10 @@ from pyspark.sql.types import NumericType
 
 from lendscope.functions.numeric import ColumnOrName, add_up, finite, percent, rounded_percent
 from lendscope.functions.sql_text import constant, for_each, identifier, literal
+from lendscope.functions.statistics import mean, sample_stddev
 from lendscope.operators.columns import row_per_column, stack, stack_numbers
 from lendscope.operators.joins import join_null_safe
+from lendscope.sources.tables import local_table
 
 _MASK_BITS = 63
 
@@ -81,8 +83,8 @@ def summary_statistics(value: ColumnOrName) -> list[Column]:
     """Aggregates ``n``, ``mean``, sample ``stddev``, ``min_value`` and ``max_value`` of non-null values."""
     return [
         F.count(value).alias("n"),
-        (F.avg(value) + 0.0).alias("mean"),
-        F.stddev_samp(value).alias("stddev"),
+        mean(value).alias("mean"),
+        sample_stddev(value).alias("stddev"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     ]
@@ -116,6 +118,29 @@ def profile_table(rows: DataFrame) -> DataFrame:
     return row_per_column(statistics, numeric + others, ["n_null", "n"])
 
 
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Per numeric or text column, in one scan: its type, nulls and values, their range and mean or their length."""
+    spark, (names, kinds) = rows.sparkSession, zip(*rows.dtypes)
+    measured = (F.length(name) if kind == "string" else F.col(name) for name, kind in rows.dtypes)
+    value, is_text = F.col("value"), F.col("column_type") == "string"
+    figures = {"min_value": F.min(value), "max_value": F.max(value), "mean": mean(value)}
+    summary = (
+        stack(rows, F.array(*(column.cast("double") + 0.0 for column in measured)))
+        .groupBy("position")
+        .agg(
+            F.count_if(value.isNull()).alias("n_null"),
+            F.count(value).alias("n_values"),
+            *(figure.alias(name) for name, figure in figures.items()),
+            F.sum(value).alias("total"),
+        )
+    )
+    columns = local_table(spark, zip(range(len(names)), names, kinds), "position INT, field STRING, column_type STRING")
+    every = join_null_safe(columns, summary, ["position"], "left").fillna(0, ["n_null", "n_values", "total"])
+    by_kind = {name: F.when(~is_text, F.col(name)) for name in figures}
+    described = every.withColumns(by_kind | {"n_chars": F.when(is_text, F.col("total")).cast("bigint")})
+    return described.drop("total").withColumnRenamed("position", "field_no")
+
+
 def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: values, blanks, distinct values as spelt and as meant, and the commonest value."""
     value, n = F.col("value"), F.col("count")
