@@ -1,12 +1,14 @@
 """The logistic loss and its derivatives, summed over a table for many models in the same pass.
 
 A model is a point ``theta``: first the log-odds of the average loan, then one coefficient per slot,
-in standard deviations of that slot.
+in standard deviations of that slot. One-hot slots are never built. A loan sets at most one per field,
+so their sums are kept per category, and per pair of categories that some loan has together.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -14,13 +16,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from lendscope.models.newton import Curvature, Measurement
 from lendscope.operators.batches import FAN_IN, reduce_batches, unpack
 from lendscope.operators.encoding import Vocabulary
 from lendscope.schema import CATEGORY_FIELDS, MODEL_FEATURES, ONE_HOT_FIELDS
 
 PART = "part"
-# Wide Hessians are merged fewer at a time, so that nobody receives more numbers than this at once.
+# The sums of wide models are merged fewer at a time, so that nobody receives many more numbers than this at once.
 _MAX_RECEIVED_CELLS = 16 << 20
+_ONE_HOT_ROWS = [MODEL_FEATURES.index(name) for name in ONE_HOT_FIELDS]
+# In standard deviations: a value further out is taken to lie here, so that log-odds stay finite.
+_FURTHEST = 1e300
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,14 +37,25 @@ class Design:
     means: np.ndarray
     stddevs: np.ndarray
 
-    @property
+    @cached_property
     def scales(self) -> np.ndarray:
-        """Per slot, one over its standard deviation; 0 if that is 0 or overflows, so that it never counts."""
+        """Per slot, one over its standard deviation; 0 for a constant slot, so that it never counts."""
         return np.divide(1, self.stddevs, out=np.zeros(len(self.stddevs)), where=self.stddevs > 0)
 
+    @cached_property
     def _widths(self) -> list[int]:
         return [len(self.vocabulary[name]) - 1 if name in ONE_HOT_FIELDS else 1 for name in MODEL_FEATURES]
 
+    @cached_property
+    def _feature_of(self) -> np.ndarray:
+        return np.repeat(np.arange(len(MODEL_FEATURES)), self._widths)
+
+    @cached_property
+    def category_index(self) -> np.ndarray:
+        """Per slot, the index of the category that sets it; -1 unless it is a one-hot slot."""
+        index = np.concatenate([np.arange(width) for width in self._widths])
+        return np.where(np.isin(self._feature_of, _ONE_HOT_ROWS), index, -1)
+
     def encode(self, batch: pa.RecordBatch) -> np.ndarray:
         """A batch as one row per feature, with categories as indexes."""
         features = np.empty((len(MODEL_FEATURES), batch.num_rows))
@@ -51,24 +68,26 @@ class Design:
         return features
 
     def standardised(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """A row of ones, then the standardised values of just these slots."""
-        widths = self._widths()
-        source = np.repeat(np.arange(len(widths)), widths)
-        first_slot = np.cumsum(widths) - widths
-        values = np.ones((1 + len(slots), features.shape[1]))
-        for row, slot, scale in zip(values[1:], slots, self.scales[slots]):
-            feature = source[slot]
-            raw = features[feature]
-            if MODEL_FEATURES[feature] in ONE_HOT_FIELDS:
-                raw = raw == slot - first_slot[feature]
-            row[:] = (raw - self.means[slot]) * scale if scale else 0
-        return values
+        """A row of ones, then the standardised values of these slots, none of which is one-hot."""
+        with np.errstate(over="ignore"):
+            values = (features[self._feature_of[slots]] - self.means[slots, None]) * self.scales[slots, None]
+        return np.vstack([np.ones(features.shape[1]), values.clip(-_FURTHEST, _FURTHEST, out=values)])
+
+    def slots_set(self, features: np.ndarray, slots: np.ndarray) -> list[np.ndarray]:
+        """Per one-hot field and loan: the position in ``slots`` of the slot that it sets, or -1."""
+        found = []
+        for row in _ONE_HOT_ROWS:
+            own = np.flatnonzero(self._feature_of[slots] == row)
+            positions = np.full(self._widths[row] + 2, -1)
+            positions[self.category_index[slots[own]]] = own
+            found.append(positions[features[row].astype(int)])
+        return found
 
     def project(self, features: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        """The residuals summed plainly, then against every standardised slot, without building the slots."""
+        """The residuals summed plainly, then against every standardised slot."""
         sums = [
             np.bincount(values.astype(int), residuals, width)[:width] if name in ONE_HOT_FIELDS else [product]
-            for name, width, values, product in zip(MODEL_FEATURES, self._widths(), features, features @ residuals)
+            for name, width, values, product in zip(MODEL_FEATURES, self._widths, features, features @ residuals)
         ]
         total = residuals.sum()
         return np.r_[total, np.nan_to_num(np.concatenate(sums) - self.means * total) * self.scales]
@@ -97,43 +116,85 @@ class Probe(NamedTuple):
     theta: np.ndarray
     working: np.ndarray
 
+    def is_one_hot(self) -> np.ndarray:
+        """Per working place, whether it is a one-hot slot."""
+        return np.r_[False, self.rows.design.category_index >= 0][self.working]
+
+
+def logistic_terms(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's log-loss and its first two derivatives by the margin, all accurate far into the tails."""
+    signs = 1 - 2 * labels
+    losses = np.logaddexp(0, signs * margins)
+    errors = np.exp(signs * margins - losses)
+    return losses, signs * errors, errors * np.exp(-losses)
+
+
+def _sum_by_key(keys: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> list[np.ndarray]:
+    different, entry = np.unique(np.concatenate(keys), return_inverse=True)
+    return [different, np.bincount(entry, np.concatenate(values), len(different))]
+
+
+def _sum_batch(probe: Probe, features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """Loss, gradient, and curvature: among plain slots, of those with categories, and by pair of categories."""
+    design, one_hot = probe.rows.design, probe.is_one_hot()
+    plain, slots = probe.working[~one_hot], probe.working[one_hot] - 1
+    values, positions = design.standardised(features, plain[1:] - 1), design.slots_set(features, slots)
+    jumps = probe.theta[slots + 1] * design.scales[slots]
+    margins = probe.theta[plain] @ values - jumps @ design.means[slots] + sum(np.r_[jumps, 0][at] for at in positions)
+    losses, residuals, bends = (weights * term for term in logistic_terms(margins, labels))
+
+    bent, by_category = values * bends, np.zeros((len(slots), len(plain)))
+    for at in positions:
+        if (at >= 0).any():
+            by_category += np.column_stack([np.bincount(at + 1, row, len(slots) + 1)[1:] for row in bent])
+    both_set = [(first, second, (first >= 0) & (second >= 0)) for first, second in combinations(positions, 2)]
+    pairs = [first[both] * len(slots) + second[both] for first, second, both in both_set]
+    by_pair = _sum_by_key(pairs, [bends[both] for _, _, both in both_set])
+    return [losses.sum(), design.project(features, residuals), bent @ values.T, by_category, *by_pair]
+
+
+def _add_sums(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+    return [*map(np.add, left[:-2], right[:-2]), *_sum_by_key(*zip(left[-2:], right[-2:]))]
 
-class Measurement(NamedTuple):
-    """The weighted log-loss, its gradient in all places and its Hessian in the working ones."""
 
-    loss: float
-    gradient: np.ndarray
-    hessian: np.ndarray
+def _curvature(
+    probe: Probe, among_plain: np.ndarray, by_category: np.ndarray, pairs: np.ndarray, by_pair: np.ndarray
+) -> Curvature:
+    """The sums hold for one-hot slots of 0 and 1. Centring those would fill them in, so it is done to the vectors."""
+    design, one_hot = probe.rows.design, probe.is_one_hot()
+    slots = probe.working[one_hot] - 1
+    means, scales, own = design.means[slots], design.scales[slots], by_category[:, 0]
+    first, second = np.divmod(pairs, len(slots))
 
+    def times(vector: np.ndarray) -> np.ndarray:
+        plain, jumps, product = vector[~one_hot], vector[one_hot] * scales, np.empty(len(vector))
+        plain[0] -= jumps @ means
+        crossed = sum(np.bincount(a, by_pair * jumps[b], len(slots)) for a, b in ((first, second), (second, first)))
+        product[~one_hot] = among_plain @ plain + jumps @ by_category
+        product[one_hot] = (by_category @ plain + own * jumps + crossed - means * product[0]) * scales
+        return product
 
-def _measure_batch(probe: Probe, features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    design = probe.rows.design
-    values = design.standardised(features, probe.working[1:] - 1)
-    margins = probe.theta[probe.working] @ values
-    softplus = np.logaddexp(0, margins)
-    probabilities = np.exp(margins - softplus)
-    loss = weights @ (softplus - labels * margins)
-    gradient = design.project(features, weights * (probabilities - labels))
-    hessian = (values * (weights * probabilities * (1 - probabilities))) @ values.T
-    return np.r_[loss, gradient, hessian.ravel()]
+    diagonal = np.empty(len(one_hot))
+    diagonal[~one_hot] = among_plain.diagonal()
+    diagonal[one_hot] = (own * (1 - 2 * means) + among_plain[0, 0] * means**2) * scales**2
+    return Curvature(times, diagonal)
 
 
 def measure(packed: DataFrame, probes: Sequence[Probe]) -> list[Measurement]:
     """Measure all probes in one pass over packed rows that hold ``part``, ``label`` and the features."""
 
-    def summarise(batch: pa.RecordBatch) -> list[np.ndarray]:
+    def summarise(batch: pa.RecordBatch) -> list[list[np.ndarray]]:
         taken = {subset: subset.take(batch) for subset in {probe.rows for probe in probes}}
-        return [_measure_batch(probe, *taken[probe.rows]) for probe in probes]
+        return [_sum_batch(probe, *taken[probe.rows]) for probe in probes]
 
-    def add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-        return list(map(np.add, left, right))
+    def add(left: list[list[np.ndarray]], right: list[list[np.ndarray]]) -> list[list[np.ndarray]]:
+        return list(map(_add_sums, left, right))
 
-    cells = sum(len(probe.theta) + len(probe.working) ** 2 for probe in probes)
+    cells = sum(len(probe.theta) + len(probe.working) * len(MODEL_FEATURES) for probe in probes)
     fan_in = max(2, min(FAN_IN, _MAX_RECEIVED_CELLS // cells))
     totals = reduce_batches(packed, lambda stored: reduce(add, map(summarise, unpack(stored))), add, fan_in)
-    measurements = []
-    for index, (_, theta, working) in enumerate(probes):
-        places, size = len(theta), len(working)
-        total = totals[index] if totals else np.zeros(1 + places + size**2)
-        measurements.append(Measurement(total[0], total[1 : 1 + places], total[1 + places :].reshape(size, size)))
-    return measurements
+    no_rows = np.zeros((len(MODEL_FEATURES), 0)), np.zeros(0), np.zeros(0)
+    return [
+        Measurement(loss, gradient, _curvature(probe, *bends))
+        for probe, (loss, gradient, *bends) in zip(probes, totals or [_sum_batch(probe, *no_rows) for probe in probes])
+    ]

@@ -5,20 +5,64 @@ fit converges in about six passes over the data, where a gradient method takes t
 """
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from lendscope.models.design import Measurement
-from lendscope.models.settings import FitSettings
+from lendscope.models.settings import FitSettings, NotConverged
 
 # Convergence is quadratic: after a step this small, the error left is near its square.
 _FINAL_STEP = 1e-4
-# At most this many slots join the working set per pass, which keeps the Hessian small.
-_NEW_SLOTS_PER_PASS = 256
 _ROUNDING = 1e-12
+# Up to this many working slots, a step is found by linear solves; beyond, from products with the Hessian alone.
+MAX_DIRECT_SLOTS = 256
+# A step that isn't exact after this many products is taken as it is, and the next pass improves on it.
+_PRODUCTS_PER_STEP = 5_000
 
 
-def _minimise_quadratic(hessian: np.ndarray, pull: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
+class Curvature(NamedTuple):
+    """A Hessian that may be too large to write down: its product with a vector, and its diagonal."""
+
+    times: Callable[[np.ndarray], np.ndarray]
+    diagonal: np.ndarray
+
+    def within(self, places: np.ndarray, factor: float = 1.0) -> Self:
+        """Only these rows and columns, times ``factor``."""
+
+        def times(vector: np.ndarray) -> np.ndarray:
+            whole = np.zeros(len(self.diagonal))
+            whole[places] = vector
+            return self.times(whole)[places] * factor
+
+        return type(self)(times, self.diagonal[places] * factor)
+
+    def plus(self, other: Self) -> Self:
+        """The sum of both."""
+        return type(self)(lambda vector: self.times(vector) + other.times(vector), self.diagonal + other.diagonal)
+
+    def matrix(self, places: np.ndarray) -> np.ndarray:
+        """These rows and columns, written down."""
+        return np.array(list(map(self.within(places).times, np.eye(len(places)))))
+
+
+class Measurement(NamedTuple):
+    """The weighted log-loss, its gradient in all places and its curvature in the working ones."""
+
+    loss: float
+    gradient: np.ndarray
+    curvature: Curvature
+
+    def plus(self, other: Self) -> Self:
+        """The measurement of the rows of both."""
+        return type(self)(self.loss + other.loss, self.gradient + other.gradient, self.curvature.plus(other.curvature))
+
+    def averaged(self, n: int, working: np.ndarray) -> Self:
+        """From sums over ``n`` rows with curvature in all places, to means with curvature in the ``working`` ones."""
+        return type(self)(self.loss / n, self.gradient / n, self.curvature.within(working, 1 / n))
+
+
+def _minimise_directly(hessian: np.ndarray, pull: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Minimise ``x'Hx / 2 - pull'x + sum(l1 * |x|)``.
 
     A sweep of coordinate descent proposes the signs; one linear solve then goes as far as they hold.
@@ -39,6 +83,29 @@ def _minimise_quadratic(hessian: np.ndarray, pull: np.ndarray, l1: np.ndarray, s
     return point + 0.0
 
 
+def _minimise_by_products(hessian: Curvature, pull: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The same minimum, by accelerated proximal gradient steps with restarts (O'Donoghue and Candès, 2015)."""
+    stiffness, momentum = hessian.diagonal, 1.0
+    point = ahead = start
+    bend = bend_ahead = hessian.times(start)
+    for _ in range(_PRODUCTS_PER_STEP):
+        free = ahead + (pull - bend_ahead) / stiffness
+        trial = np.sign(free) * np.maximum(np.abs(free) - l1 / stiffness, 0)
+        move, bend_trial = trial - ahead, hessian.times(trial)
+        if np.abs(move).max() < 1e-11:
+            break
+        if move @ (bend_trial - bend_ahead) > stiffness @ move**2:
+            stiffness = 2 * stiffness
+            continue
+        if stiffness @ (move * (trial - point)) < 0:
+            momentum = 1.0
+        grown = (1 + math.sqrt(1 + 4 * momentum**2)) / 2
+        carry = (momentum - 1) / grown
+        ahead, bend_ahead = trial + carry * (trial - point), bend_trial + carry * (bend_trial - bend)
+        point, bend, momentum = trial, bend_trial, grown
+    return point + 0.0
+
+
 class NewtonSearch:
     """The search for one model's optimum. Measure the loss at ``theta`` and ``advance`` until ``done``."""
 
@@ -59,6 +126,12 @@ class NewtonSearch:
         """Whether the optimum is reached or the iterations are used up."""
         return self.converged or self._passes_left < 0
 
+    def optimum(self) -> np.ndarray:
+        """The outcome of a search that is done. One that merely ran out of iterations has none."""
+        if not self.converged:
+            raise NotConverged("A fit stopped short of its optimum; raise max_iterations or the penalty.")
+        return self.theta
+
     def _penalty(self, theta: np.ndarray) -> float:
         return self._l1 @ np.abs(theta) + self._l2 @ theta**2 / 2
 
@@ -71,16 +144,19 @@ class NewtonSearch:
             self._step(measured)
         else:
             self.theta = (self.theta + self._accepted) / 2
-        if self.done and not self.converged:
-            self.theta = self._accepted
 
     def _step(self, measured: Measurement) -> None:
         working, here = self.working, self.theta[self.working]
         gradient = measured.gradient[working]
         # A trace of damping keeps the step defined where slots are collinear and nothing else does.
-        hessian = measured.hessian + 1e-10 * np.eye(len(working))
-        ridged = hessian + np.diag(self._l2[working])
-        there = _minimise_quadratic(ridged, hessian @ here - gradient, self._l1[working], here)
+        damping, curvature = 1e-10, measured.curvature
+        ridge = self._l2[working] + damping
+        ridged = curvature.plus(Curvature(lambda vector: ridge * vector, ridge))
+        problem = curvature.times(here) + damping * here - gradient, self._l1[working], here
+        if len(working) <= MAX_DIRECT_SLOTS:
+            there = _minimise_directly(ridged.matrix(np.arange(len(working))), *problem)
+        else:
+            there = _minimise_by_products(ridged, *problem)
         self.theta = np.zeros(len(self.theta))
         self.theta[working] = there
 
@@ -91,7 +167,6 @@ class NewtonSearch:
         step = there - here
         self.converged = bool(np.abs(step).max() < _FINAL_STEP and np.all(pressure <= self._l1 + _ROUNDING))
         if self.converged:
-            self.log_loss += gradient @ step + step @ hessian @ step / 2
+            self.log_loss += gradient @ step + step @ curvature.times(step) / 2
             self.objective = self.log_loss + self._penalty(self.theta)
-        strongest = np.argsort(-pressure)[:_NEW_SLOTS_PER_PASS]
-        self.working = np.union1d(working, strongest[pressure[strongest] > 0.7 * self._l1[strongest]])
+        self.working = np.union1d(working, np.flatnonzero(pressure > 0.7 * self._l1))

@@ -15,13 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import add_up
+from lendscope.functions.numeric import add_up, clamp
 from lendscope.functions.scores import margin_log_loss, sigmoid
+from lendscope.models.design import logistic_terms
+from lendscope.models.settings import NotConverged
 
 MAX_TASK_ROWS = 100_000
 # A large group also holds more than one in this many of all rows, so there are fewer such groups than this.
 MAX_LARGE_GROUPS = 500_000
-_MAX_STEPS = 200
+# Ordinary groups need about six steps. An outlier costs about five more for each power of ten.
+_MAX_STEPS = 2_000
+# An input of this size already decides its loan's probability under any weight that matters, and can be squared.
+_LARGEST_INPUT = 1e100
 # A group is done when a step moves no row's log-odds by more than about this.
 _FINAL_STEP = 1e-4
 
@@ -66,8 +71,10 @@ def _minimise(groups: pa.Table, size: int, measure: Callable[[np.ndarray, np.nda
         settled = (np.abs(step) * sums.reach <= _FINAL_STEP) | (np.abs(step) <= 1e-10 * np.abs(trial[ahead]))
         unfinished[ahead] = ~settled.all(axis=1)
 
+    if unfinished.any():
+        raise NotConverged(f"No optimum was reached for the groups {groups['key'].filter(unfinished).to_pylist()}.")
     for name, values in {**_named(trial), "loss": loss}.items():
-        groups = groups.append_column(name, pa.array(values, mask=unfinished))
+        groups = groups.append_column(name, pa.array(values))
     return groups
 
 
@@ -88,13 +95,11 @@ def _fit_in_task(rows: pa.Table) -> pa.Table:
         chosen = np.isin(np.arange(len(n)), mixed[places])
         sizes, x, y = n[chosen], inputs.compress(np.repeat(chosen, n), axis=1), labels[np.repeat(chosen, n)]
         starts = np.cumsum(sizes) - sizes
-        margins = (x * np.repeat(points.T, sizes, axis=1)).sum(axis=0)
-        softplus = np.logaddexp(0, margins)
-        p = np.exp(margins - softplus)
-        weighted = x * (p * (1 - p))
+        losses, residuals, bends = logistic_terms((x * np.repeat(points.T, sizes, axis=1)).sum(axis=0), y)
+        weighted = x * bends
         return _Sums(
-            np.add.reduceat(softplus - y * margins, starts),
-            np.add.reduceat(x * (p - y), starts, axis=1).T,
+            np.add.reduceat(losses, starts),
+            np.add.reduceat(x * residuals, starts, axis=1).T,
             np.vstack([np.add.reduceat(weighted * values, starts, axis=1) for values in x]).T,
             np.maximum.reduceat(np.abs(x), starts, axis=1).T,
         )
@@ -104,10 +109,10 @@ def _fit_in_task(rows: pa.Table) -> pa.Table:
 
 def _fit_across_tasks(rows: DataFrame, groups: pa.Table, features: Sequence[str]) -> DataFrame:
     """The fits of the large ``groups``. Each step broadcasts one point per group and collects one row of sums."""
-    spark, p = rows.sparkSession, F.col("p")
+    spark, p, q = rows.sparkSession, F.col("p"), F.col("q")
     inputs = [F.lit(1.0), *map(F.col, features)]
     margin = add_up(F.col(f"b{place}") * x for place, x in enumerate(inputs))
-    residual, weight = p - F.col("label"), p * (1 - p)
+    residual, weight = F.when(F.col("label") == 1, -q).otherwise(p), p * q
     aggregates = [
         F.sum(margin_log_loss("margin", "label")).alias("loss"),
         F.array(*(F.sum(residual * x) for x in inputs)).alias("gradient"),
@@ -118,7 +123,8 @@ def _fit_across_tasks(rows: DataFrame, groups: pa.Table, features: Sequence[str]
     def measure(places: np.ndarray, points: np.ndarray) -> _Sums:
         trials = pa.table({"key": groups["key"].take(places), "place": places, **_named(points)})
         scored = rows.join(F.broadcast(spark.createDataFrame(trials)), "key").withColumn("margin", margin)
-        sums = scored.withColumn("p", sigmoid("margin")).groupBy("place").agg(*aggregates).toArrow().sort_by("place")
+        scored = scored.withColumns({"p": sigmoid("margin"), "q": sigmoid(-F.col("margin"))})
+        sums = scored.groupBy("place").agg(*aggregates).toArrow().sort_by("place")
         return _Sums(*(np.stack(sums[name].to_numpy()) for name in _Sums._fields))
 
     return spark.createDataFrame(_minimise(groups, len(inputs), measure))
@@ -127,13 +133,14 @@ def _fit_across_tasks(rows: DataFrame, groups: pa.Table, features: Sequence[str]
 def fit_per_group(rows: DataFrame, key: str, features: Sequence[str], max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """Per non-null ``key`` with both labels: ``n``, ``defaults``, ``intercept``, ``coefficients``, ``log_loss``.
 
-    ``rows`` have a 0/1 ``label`` and finite ``features``, and are read more than once. A group whose
-    numbers are too extreme to converge gets nulls instead of a wrong answer.
+    ``rows`` have a 0/1 ``label`` and finite ``features``, and are read more than once. Should a group
+    ever fail to converge, the job stops and names it.
     """
     spark = rows.sparkSession
     places = range(1, len(features) + 1)
     names, coefficients = [f"x{place}" for place in places], [f"b{place}" for place in places]
-    inputs = (F.col(feature).cast("double").alias(name) for feature, name in zip(features, names))
+    bounded = (clamp(F.col(feature).cast("double"), -_LARGEST_INPUT, _LARGEST_INPUT) for feature in features)
+    inputs = (value.alias(name) for value, name in zip(bounded, names))
     rows = rows.where(F.isnotnull(key)).select(F.col(key).alias("key"), "label", *inputs)
 
     groups = rows.groupBy("key").agg(F.count("*").alias("n"), F.sum("label").alias("defaults"))

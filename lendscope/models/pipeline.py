@@ -5,31 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import (
-    Bucketizer,
-    OneHotEncoder,
-    SQLTransformer,
-    StringIndexer,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.defects import fails
 from lendscope.functions.loans import is_scorable
-from lendscope.functions.numeric import add_up
 from lendscope.functions.scores import predict
 from lendscope.models.scorecard import Scorecard
-from lendscope.models.settings import (
-    MAX_CATEGORIES,
-    ConstantModelWarning,
-    FitSettings,
-    TooManyCategories,
-    require_both_labels,
-)
-from lendscope.operators.encoding import Vocabulary
+from lendscope.models.settings import ConstantModelWarning, FitSettings, require_both_labels
+from lendscope.operators.encoding import Vocabulary, by_frequency, count_categories
 from lendscope.operators.loans import engineer
 from lendscope.schema import AGE_EDGES, CATEGORY_FIELDS, INDEXED_FIELDS, MODEL_FEATURES, ONE_HOT_FIELDS
 from lendscope.sources.scratch import cached
@@ -40,6 +26,18 @@ def _vocabulary(indexer: StringIndexerModel) -> Vocabulary:
     return dict(zip(indexer.getInputCols(), map(list, indexer.labelsArray), strict=True))
 
 
+def _indexer(spark: SparkSession, vocabulary: Vocabulary) -> StringIndexerModel:
+    # ``from_arrays_of_labels`` would pad the lists to one length, which moves the index of unseen categories.
+    gateway = spark.sparkContext._gateway
+    labels = gateway.new_array(gateway.jvm.String, len(vocabulary), 0)
+    for place, categories in enumerate(vocabulary.values()):
+        labels[place] = own = gateway.new_array(gateway.jvm.String, len(categories))
+        own[:] = categories
+    indexer = StringIndexerModel(gateway.jvm.org.apache.spark.ml.feature.StringIndexerModel(labels))
+    indexes = [f"{field}_index" for field in vocabulary]
+    return indexer.setInputCols(list(vocabulary)).setOutputCols(indexes).setHandleInvalid("keep")
+
+
 def _one_hot_encoder(spark: SparkSession, last_index: dict[str, int]) -> Transformer:
     numbers = [f"{field}_no" for field in last_index]
     encoder = OneHotEncoder(inputCols=numbers, outputCols=[f"{field}_vec" for field in last_index], dropLast=True)
@@ -47,11 +45,8 @@ def _one_hot_encoder(spark: SparkSession, last_index: dict[str, int]) -> Transfo
     return encoder.fit(local_table(spark, [tuple(last_index.values())], ", ".join(f"{name} INT" for name in numbers)))
 
 
-def feature_stages(rows: DataFrame) -> list[Transformer]:
-    """Stages from an engineered, usable loan to its vector ``features``, with categories learnt from ``rows``."""
-    indexes = [f"{field}_index" for field in CATEGORY_FIELDS]
-    indexer = StringIndexer(inputCols=list(CATEGORY_FIELDS), outputCols=indexes, handleInvalid="keep").fit(rows)
-    vocabulary = _vocabulary(indexer)
+def feature_stages(spark: SparkSession, vocabulary: Vocabulary) -> list[Transformer]:
+    """Stages from an engineered, usable loan to its vector ``features``."""
     last_index = {field: len(vocabulary[field]) - 1 for field in ONE_HOT_FIELDS if len(vocabulary[field]) > 1}
 
     # Indexes go on as plain numbers, which trees can split however many there are. In a one-hot field
@@ -68,9 +63,9 @@ def feature_stages(rows: DataFrame) -> list[Transformer]:
     inputs = [encoded.get(name, name) for name in MODEL_FEATURES if name in encoded or name not in ONE_HOT_FIELDS]
     return [
         Bucketizer(splits=list(AGE_EDGES), inputCol="age", outputCol="age_index"),
-        indexer,
+        _indexer(spark, vocabulary),
         SQLTransformer(statement=f"SELECT *, {', '.join(numbers)} FROM __THIS__"),
-        *([_one_hot_encoder(rows.sparkSession, last_index)] if last_index else []),
+        *([_one_hot_encoder(spark, last_index)] if last_index else []),
         VectorAssembler(inputCols=inputs, outputCol="features"),
     ]
 
@@ -111,13 +106,10 @@ class FittedPipeline:
 def fit_pipeline(rows: DataFrame, classifier: Estimator) -> FittedPipeline:
     """Learn the categories of engineered, usable loans, and fit ``classifier`` on their features."""
     with cached(rows.select("label", *MODEL_FEATURES)) as training:
-        label_counts = (F.count_if(F.col("label") == label) for label in (0, 1))
-        categories = add_up(map(F.approx_count_distinct, CATEGORY_FIELDS))
-        repaid, defaulted, n_categories = training.agg(*label_counts, categories).first()
-        require_both_labels(repaid, defaulted)
-        if n_categories > MAX_CATEGORIES:
-            raise TooManyCategories
-        return FittedPipeline(Pipeline(stages=[*feature_stages(training), classifier]).fit(training))
+        counts = count_categories(training, ["label", *CATEGORY_FIELDS])
+        require_both_labels(counts["label"]["0"], counts["label"]["1"])
+        stages = feature_stages(rows.sparkSession, {field: by_frequency(counts[field]) for field in CATEGORY_FIELDS})
+        return FittedPipeline(Pipeline(stages=[*stages, classifier]).fit(training))
 
 
 def fit_logistic_pipeline(rows: DataFrame, settings: FitSettings = FitSettings()) -> FittedPipeline:

@@ -2,9 +2,6 @@
 
 from dataclasses import dataclass
 
-# Category lists are part of a model and travel with every task; each entry can be a slot in every row.
-MAX_CATEGORIES = 20_000
-
 
 @dataclass(frozen=True)
 class FitSettings:
@@ -36,22 +33,12 @@ class MissingLabel(ValueError):
     """The training rows don't hold both repaid and defaulted loans."""
 
 
-class TooManyCategories(ValueError):
-    """The text fields hold too many different values for a model to give each a weight."""
-
-    def __init__(self) -> None:
-        super().__init__(
-            f"The category fields hold more than {MAX_CATEGORIES} different values. Merge rare or misspelt "
-            "ones first; the reports profile_text_fields and category_index show where they are."
-        )
-
-
 class ConstantModelWarning(UserWarning):
     """Every coefficient is zero, so the model gives every loan the same probability."""
 
 
-class ConvergenceWarning(UserWarning):
-    """A fit used up its iterations before it reached the optimum."""
+class NotConverged(RuntimeError):
+    """A fit used up its iterations before it reached the optimum, so there is no model to use or to save."""
 
 
 def require_both_labels(repaid: int, defaulted: int) -> None:

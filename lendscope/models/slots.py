@@ -1,13 +1,25 @@
 """The layout of the feature vector: 40 features, of which the three one-hot fields take many slots."""
 
+from collections.abc import Iterable
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.operators.columns import as_doubles
-from lendscope.operators.encoding import Indexed, Vocabulary
-from lendscope.schema import DERIVED_FEATURES, INDEXED_FIELDS, MODEL_FEATURES, ONE_HOT_FIELDS, PLAIN_FEATURES
+from lendscope.functions.sql_text import constant
+from lendscope.functions.statistics import mean, sample_stddev
+from lendscope.operators.columns import as_doubles, name_positions, stack_numbers
+from lendscope.operators.encoding import Indexed, Vocabulary, frequency_index
+from lendscope.schema import (
+    CATEGORY_FIELDS,
+    DERIVED_FEATURES,
+    INDEXED_FIELDS,
+    MODEL_FEATURES,
+    NUMERIC_FEATURES,
+    ONE_HOT_FIELDS,
+    PLAIN_FEATURES,
+)
 
 
 class Slot(NamedTuple):
@@ -36,3 +48,40 @@ def feature_vector(loans: Indexed) -> Column:
         *map(loans.one_hot, ONE_HOT_FIELDS),
         as_doubles(DERIVED_FEATURES),
     )
+
+
+def _category_slots(index: DataFrame, n_rows: int) -> DataFrame:
+    """The slots of the text fields, from their ``frequency_index``. Rows that don't set a slot hold 0 there."""
+    one_hot, n = F.col("field").isin(*ONE_HOT_FIELDS), F.col("n")
+    value = F.when(one_hot, 1.0).otherwise(F.col("category_no"))
+    total, squares = F.sum(n * value), F.sum(n * value * value)
+    return index.groupBy(
+        F.col("field").alias("feature"),
+        F.when(one_hot, F.col("category")).alias("category"),
+        F.when(one_hot, F.col("category_no")).alias("offset"),
+    ).agg(
+        F.sum(F.when(value != 0, n).otherwise(0)).alias("n_nonzero"),
+        F.try_divide(total, F.lit(n_rows)).alias("mean"),
+        F.sqrt(F.try_divide(squares * n_rows - total * total, F.lit(n_rows * (n_rows - 1.0)))).alias("stddev"),
+    )
+
+
+def describe_slots(rows: DataFrame) -> DataFrame:
+    """Per slot of the vectors of engineered, usable loans: its name, non-zero rows, mean and sample deviation."""
+    index = frequency_index(rows, CATEGORY_FIELDS)
+    fields = index.groupBy("field").agg(F.count("*"), F.sum("n")).collect()
+    one_hot_widths = {field: size - 1 for field, size, _ in fields if field in ONE_HOT_FIELDS}
+    widths = [one_hot_widths.get(feature, 1) for feature in MODEL_FEATURES]
+
+    figures = F.count_if(F.col("value") != 0), mean("value"), sample_stddev("value")
+    numbers = stack_numbers(rows, NUMERIC_FEATURES).groupBy("position").agg(*figures)
+    numeric = name_positions(numbers.toDF("position", "n_nonzero", "mean", "stddev"), NUMERIC_FEATURES, "feature")
+    categorical = _category_slots(index, max((n_rows for *_, n_rows in fields), default=0))
+    slots = categorical.unionByName(numeric, allowMissingColumns=True).fillna(0, "offset")
+
+    def of_feature(values: Iterable[int]) -> Column:
+        return F.map_from_arrays(constant(MODEL_FEATURES), constant(values))[F.col("feature")]
+
+    slot = (of_feature(accumulate([0, *widths[:-1]])) + F.col("offset")).alias("slot")
+    without_last_categories = slots.where(F.col("offset") < of_feature(widths))
+    return without_last_categories.select(slot, "feature", "category", "n_nonzero", "mean", "stddev")

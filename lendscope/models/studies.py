@@ -15,8 +15,7 @@ from lendscope.functions.scores import margin_log_loss, predict, sigmoid
 from lendscope.models.scorecard import Scorecard
 from lendscope.models.settings import to_convergence
 from lendscope.models.slots import slots_of
-from lendscope.models.summary import FeatureSummary
-from lendscope.models.trainer import ModelSpec, fit_model, model_inputs, trainer_for
+from lendscope.models.trainer import ModelSpec, fit_model, trainer_for
 from lendscope.operators import ranking
 from lendscope.schema import CATEGORY_FIELDS, DOCUMENT_FIELDS, RATIOS
 from lendscope.sources.tables import local_table
@@ -36,20 +35,6 @@ def is_held_out() -> Column:
     return F.col("loan_id") % 5 == 0
 
 
-def describe_slots(rows: DataFrame) -> DataFrame:
-    """Per slot of the feature vector: its name, non-zero rows, mean and sample standard deviation."""
-    summary = FeatureSummary(model_inputs(rows))
-    n, described = summary.counts.sum(), []
-    if n:
-        design, nonzero, _ = summary.slot_statistics(np.full(summary.counts.shape, 1 / n))
-        described = [
-            (place, *slot, nonzero[place], design.means[place], design.stddevs[place] if n > 1 else None)
-            for place, slot in enumerate(slots_of(design.vocabulary))
-        ]
-    schema = "slot INT, feature STRING, category STRING, n_nonzero BIGINT, mean DOUBLE, stddev DOUBLE"
-    return local_table(rows.sparkSession, described, schema)
-
-
 def assess(rows: DataFrame, group: Column, margin: Column) -> DataFrame:
     """Per value of the named column ``group``: how well the log-odds ``margin`` predict and rank."""
     scored = rows.select(group, "label", margin.alias("margin")).withColumn("probability", sigmoid("margin"))

@@ -1,125 +1,118 @@
-"""Counts and moments of the features, per part of the table and label, from a single aggregation.
+"""Counts and moments of the features, per part of the table and label, from a single pass.
 
 From these alone follow the category lists and slot statistics of any training set that is made of
-whole parts, so that folds, years or class weights cost no scan of their own.
+whole parts, so that folds, years or class weights cost no scan of their own. Like a model, a summary
+grows with the number of categories and not with that of the loans.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendscope.models.design import PART, Design
-from lendscope.models.settings import MAX_CATEGORIES, TooManyCategories
-from lendscope.operators.columns import as_doubles, name_positions, stack
+from lendscope.operators.batches import reduce_batches, unpack
 from lendscope.operators.encoding import by_frequency
+from lendscope.operators.moments import Moments, as_matrix, merge_moments, moments_of
 from lendscope.schema import CATEGORY_FIELDS, MODEL_FEATURES, NUMERIC_FEATURES, ONE_HOT_FIELDS
 
-_MAX_SUMMARY_ROWS = 1_000_000
+# By part and label: the moments of the numeric features, and the counts of each text field's categories.
+_Cells = dict[tuple[int, int], tuple[Moments, list[Counter]]]
 
 
 class SlotStatistics(NamedTuple):
-    """A training set's design and, per slot, its non-zero rows and its covariance with the label."""
+    """A training set's design and, per slot, its covariance with the label."""
 
     design: Design
-    nonzero: np.ndarray
     label_covariance: np.ndarray
 
 
-class _Cell(NamedTuple):
-    """One feature over the ``n`` rows of a part and label, and of a category if it is a text field."""
-
-    part: int
-    label: int
-    category: str
-    n: int
-    nonzero: int
-    centre: float
-    variance: float
-
-
-def _aggregate(rows: DataFrame) -> DataFrame:
-    """All cells, each after the name of its ``feature``."""
-    value, variance = F.col("value"), F.var_pop("value")
-    values = F.concat(F.array_repeat(F.lit(0.0), len(CATEGORY_FIELDS)), as_doubles(NUMERIC_FEATURES))
-    category = F.coalesce(F.get("texts", "position"), F.lit("")).alias("category")
-    cells = (
-        stack(rows.withColumn("texts", F.array(*CATEGORY_FIELDS)), values, [PART, "label", "texts"])
-        .groupBy(PART, "label", "position", category)
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(value != 0).alias("nonzero"),
-            # A sum divided by a count can miss a constant by a rounding error, which would look like spread.
-            F.when(variance == 0, F.min(value)).otherwise(F.avg(value)).alias("centre"),
-            variance.alias("variance"),
-        )
-    )
-    return name_positions(cells, [*CATEGORY_FIELDS, *NUMERIC_FEATURES], "feature")
+def _count_categories(column: pa.DictionaryArray, chosen: np.ndarray) -> Counter:
+    indexes, counts = np.unique(column.indices.to_numpy()[chosen], return_counts=True)
+    return Counter(dict(zip(column.dictionary.take(indexes).to_pylist(), counts.tolist())))
 
 
-def _single_slot(cells: Sequence[_Cell], share: np.ndarray) -> np.ndarray:
-    """Mean, variance, covariance with the label and non-zero rows, of cells with these shares of the weight."""
-    _, label, _, _, nonzero, centre, variance = map(np.array, zip(*cells))
-    mean = centre[0] + share @ (centre - centre[0])
-    deviation = centre - mean
-    return np.array([[mean, share @ (variance + deviation**2), share @ (label * deviation), nonzero.sum()]])
+def _summarise(batch: pa.RecordBatch) -> _Cells:
+    numbers, cells = as_matrix(batch, NUMERIC_FEATURES), {}
+    keys = 2 * batch.column(PART).to_numpy().astype(np.int64) + batch.column("label").to_numpy()
+    for key in np.unique(keys).tolist():
+        chosen = keys == key
+        counts = [_count_categories(batch.column(name), chosen) for name in CATEGORY_FIELDS]
+        cells[divmod(key, 2)] = moments_of(numbers.compress(chosen, axis=1)), counts
+    return cells
 
 
-def _one_hot_slots(cells: Sequence[_Cell], share: np.ndarray) -> np.ndarray:
-    """``_single_slot`` for each category but the last, of cells whose centre is their category's index."""
-    _, label, _, n, _, index, _ = map(np.array, zip(*cells))
-    mean = np.bincount(index, share)
-    covariance = np.bincount(index, share * label) - mean * (share @ label)
-    return np.column_stack([mean, mean * (1 - mean), covariance, np.bincount(index, n)])[:-1]
+def _merge(left: _Cells, right: _Cells) -> _Cells:
+    shared = {
+        key: (merge_moments(left[key][0], right[key][0]), list(map(add, left[key][1], right[key][1])))
+        for key in left.keys() & right.keys()
+    }
+    return left | right | shared
 
 
-def _indexed(cells: Sequence[_Cell]) -> tuple[list[str], list[_Cell]]:
-    """A text field's categories in index order, and its cells as those of that index."""
-    counts = Counter()
-    for cell in cells:
-        counts[cell.category] += cell.n
-    index = {category: place for place, category in enumerate(by_frequency(counts))}
-    return list(index), [c._replace(centre=index[c.category], nonzero=c.n if index[c.category] else 0) for c in cells]
+def _single_slot(share: np.ndarray, label: np.ndarray, centre: np.ndarray, variance: np.ndarray | float) -> np.ndarray:
+    """Mean, standard deviation and covariance with the label, of groups of rows with these shares of the weight."""
+    mean = centre[0] + share @ (centre - centre[0])
+    deviation = centre - mean
+    return np.array([[mean, np.sqrt(share @ (variance + deviation**2)), share @ (label * deviation)]])
+
+
+def _numeric_slots(moments: Sequence[Moments], labels: np.ndarray, row_weights: np.ndarray) -> dict[str, np.ndarray]:
+    n, units, means, sums = map(np.array, zip(*moments))
+    common_units = units.max(axis=0)
+    factors = units / common_units
+    centres, variances = means * factors, np.diagonal(sums, axis1=1, axis2=2) * factors**2 / n[:, None]
+    return {
+        name: _single_slot(n * row_weights, labels, centre, variance) * unit
+        for name, centre, variance, unit in zip(NUMERIC_FEATURES, centres.T, variances.T, common_units)
+    }
+
+
+def _category_slots(
+    name: str, counts: Sequence[Counter], labels: np.ndarray, row_weights: np.ndarray
+) -> tuple[list[str], np.ndarray]:
+    """A text field's categories in index order, and its one slot or its slot for each category but the last."""
+    places = {category: place for place, category in enumerate(by_frequency(reduce(add, counts)))}
+    groups = (
+        (places[category], label, n * weight)
+        for counted, label, weight in zip(counts, labels.tolist(), row_weights.tolist())
+        for category, n in counted.items()
+    )
+    index, label, share = map(np.array, zip(*groups))
+    if name not in ONE_HOT_FIELDS:
+        return list(places), _single_slot(share, label, index, 0.0)
+    mean = np.bincount(index, share)[:-1]
+    covariance = np.bincount(index, share * label)[:-1] - mean * (share @ label)
+    return list(places), np.column_stack([mean, np.sqrt(mean * (1 - mean)), covariance])
 
 
 class FeatureSummary:
-    """Summary of engineered, usable loans that also have an integer column ``part``."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        found = _aggregate(rows).take(_MAX_SUMMARY_ROWS + 1)
-        if len({(row.feature, row.category) for row in found if row.feature in CATEGORY_FIELDS}) > MAX_CATEGORIES:
-            raise TooManyCategories
-        if len(found) > _MAX_SUMMARY_ROWS:
-            raise ValueError("The training rows are divided into too many parts to fit a model for each.")
-        self._cells = defaultdict(list)
-        for feature, *cell in sorted(found):
-            self._cells[feature].append(_Cell(*cell))
-
-        self.parts = np.unique([row[PART] for row in found]).astype(int)
-        self._part_index = {part: index for index, part in enumerate(self.parts.tolist())}
+    """Summary of packed rows that hold ``part``, ``label`` and the features."""
+
+    def __init__(self, packed: DataFrame) -> None:
+        cells = reduce_batches(packed, lambda stored: reduce(_merge, map(_summarise, unpack(stored))), _merge) or {}
+        self.parts = np.unique([part for part, _ in cells]).astype(int)
+        part_index = {part: index for index, part in enumerate(self.parts.tolist())}
+        self._cells = {(part_index[part], label): cells[part, label] for part, label in sorted(cells)}
         # Row counts by [index in `parts`, label].
         self.counts = np.zeros((len(self.parts), 2), int)
-        for cell in self._cells[NUMERIC_FEATURES[0]]:
-            self.counts[self._part_index[cell.part], cell.label] = cell.n
+        for place, ((n, *_), _) in self._cells.items():
+            self.counts[place] = n
 
     def slot_statistics(self, weights: np.ndarray) -> SlotStatistics:
         """Statistics of the rows with a weight. ``weights`` is laid out like ``counts``; over rows it sums to 1."""
-
-        def share_of(cell: _Cell) -> float:
-            return cell.n * weights[self._part_index[cell.part], cell.label]
-
-        vocabulary, blocks = {}, []
-        for name in MODEL_FEATURES:
-            cells = [cell for cell in self._cells[name] if share_of(cell) > 0]
-            if name in CATEGORY_FIELDS:
-                vocabulary[name], cells = _indexed(cells)
-            statistics_of = _one_hot_slots if name in ONE_HOT_FIELDS else _single_slot
-            blocks.append(statistics_of(cells, np.array([share_of(cell) for cell in cells])))
-
-        means, variances, covariances, nonzero = np.concatenate(blocks).T
+        places = [place for place in self._cells if weights[place] > 0]
+        labels, row_weights = np.array([label for _, label in places]), np.array([weights[place] for place in places])
+        moments, counts = zip(*(self._cells[place] for place in places))
+
+        vocabulary, slots = {}, _numeric_slots(moments, labels, row_weights)
+        for name, own_counts in zip(CATEGORY_FIELDS, zip(*counts)):
+            vocabulary[name], slots[name] = _category_slots(name, own_counts, labels, row_weights)
+        means, spreads, covariances = np.concatenate([slots[name] for name in MODEL_FEATURES]).T
         n = self.counts[weights > 0].sum()
-        stddevs = np.sqrt(variances * n / max(n - 1, 1))
-        return SlotStatistics(Design(vocabulary, means, stddevs), nonzero.astype(int), covariances)
+        return SlotStatistics(Design(vocabulary, means, spreads * np.sqrt(n / max(n - 1, 1))), covariances)

@@ -6,7 +6,6 @@ that of Spark ML's ``LogisticRegression``, and so is the optimum.
 """
 
 import math
-import warnings
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,10 +15,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.models.design import PART, Design, Measurement, Probe, WeightedRows, measure
-from lendscope.models.newton import NewtonSearch
+from lendscope.models.design import PART, Design, Probe, WeightedRows, measure
+from lendscope.models.newton import Curvature, Measurement, NewtonSearch
 from lendscope.models.scorecard import Scorecard
-from lendscope.models.settings import ConvergenceWarning, FitSettings, require_both_labels, to_convergence
+from lendscope.models.settings import FitSettings, require_both_labels, to_convergence
 from lendscope.models.slots import slots_of
 from lendscope.models.summary import FeatureSummary
 from lendscope.operators.batches import pack
@@ -56,15 +55,13 @@ class Fit:
     def scorecard(self) -> Scorecard:
         """The model on the features' own scales."""
         coefficients = self.theta[1:] * self.design.scales + 0.0
-        intercept = self.theta[0] - coefficients @ np.nan_to_num(self.design.means)
+        intercept = self.theta[0] - coefficients @ self.design.means
         return Scorecard(self.design.vocabulary, coefficients.tolist(), float(intercept))
 
 
 def finish(search: NewtonSearch, design: Design, n: int) -> Fit:
     """The outcome of a search that is done."""
-    if not search.converged:
-        warnings.warn("A fit stopped short of its optimum; raise max_iterations.", ConvergenceWarning, stacklevel=3)
-    return Fit(design, search.theta, n, float(search.log_loss), float(search.objective))
+    return Fit(design, search.optimum(), n, float(search.log_loss), float(search.objective))
 
 
 @dataclass(frozen=True)
@@ -93,13 +90,14 @@ class Trainer:
         """A training set, its best constant model, and the loss there, all known without a pass."""
         require_both_labels(*self.label_counts(parts))
         weights = self._weights(parts, balanced)
-        design, _, label_covariance = self.summary.slot_statistics(weights)
+        design, label_covariance = self.summary.slot_statistics(weights)
         rate = weights[:, 1] @ self.summary.counts[:, 1]
         theta = np.r_[math.log(rate / (1 - rate)), np.zeros(len(design.means))]
+        variance = np.array([rate * (1 - rate)])
         measured = Measurement(
             loss=-rate * math.log(rate) - (1 - rate) * math.log1p(-rate),
-            gradient=np.r_[0, -np.nan_to_num(label_covariance) * design.scales],
-            hessian=np.array([[rate * (1 - rate)]]),
+            gradient=np.r_[0, -label_covariance * design.scales],
+            curvature=Curvature(lambda vector: variance * vector, variance),
         )
         return WeightedRows(design, self.summary.parts, weights), theta, measured
 
@@ -147,9 +145,8 @@ def model_inputs(rows: DataFrame, part: Column | None = None) -> DataFrame:
 @contextmanager
 def trainer_for(rows: DataFrame, part: Column | None = None) -> Iterator[Trainer]:
     """A trainer on engineered, usable loans, which stay cached for as long as the block runs."""
-    inputs = model_inputs(rows, part)
-    with cached(pack(inputs)) as packed:
-        yield Trainer(FeatureSummary(inputs), packed)
+    with cached(pack(model_inputs(rows, part))) as packed:
+        yield Trainer(FeatureSummary(packed), packed)
 
 
 def fit_model(rows: DataFrame, spec: ModelSpec = ModelSpec()) -> Fit:

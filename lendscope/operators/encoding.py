@@ -1,5 +1,6 @@
 """Categories as numbers: index 0 for the most frequent, ties in code point order."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -7,20 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import one_hot
-from lendscope.functions.sql_text import constant
+from lendscope.functions.sql_text import constant, for_each
 from lendscope.operators.columns import name_positions, stack
 from lendscope.operators.joins import Lookup
 from lendscope.operators.running import running_totals
 
-# Up to this many categories are compiled into the query itself; more are joined to the rows.
-MAX_INLINE_CATEGORIES = 2_000
+# Up to this many categories are searched for in lists within the query itself; more are hash-joined to the rows.
+MAX_INLINE_CATEGORIES = 500
 
 # Per field, its categories in index order.
 Vocabulary = Mapping[str, Sequence[str]]
 
 
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    present = stack(rows, columns).where(F.isnotnull("value"))
+    present = stack(rows, for_each("string({0})", columns)).where(F.isnotnull("value"))
     return present.groupBy("position", F.col("value").alias("category")).agg(F.count("*").alias("n"))
 
 
@@ -32,6 +33,14 @@ def frequency_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return name_positions(ranked.select("position", "category", "n", category_no), columns)
 
 
+def count_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, Counter]:
+    """Per column, how often each value occurs as text, from one scan. This is for models, which hold them all."""
+    counts = {name: Counter() for name in columns}
+    for position, category, n in _value_counts(rows, columns).collect():
+        counts[columns[position]][category] = n
+    return counts
+
+
 def by_frequency(counts: Mapping[str, int]) -> list[str]:
     """The categories that occur, in index order."""
     return sorted((category for category in counts if counts[category]), key=lambda c: (-counts[c], c))

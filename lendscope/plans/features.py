@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.loans import training_defect
 from lendscope.jobs.analysis import quarantine_unusable
-from lendscope.models.slots import feature_vector
-from lendscope.models.studies import describe_slots
+from lendscope.models.slots import describe_slots, feature_vector
 from lendscope.operators import drift, encoding
 from lendscope.operators.association import correlation_matrix
 from lendscope.operators.loans import current_applications, engineer, training_rows, with_defect
