@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import add_up
-from lendscope.operators.skew import SALT, salt
+from lendscope.operators.skew import SALT, hot_keys, salt
 from lendscope.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -19,12 +19,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _spark_will_broadcast(table: DataFrame) -> bool:
+    """Then no key is shuffled, and looking for hot ones would be a wasted scan."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join with a table of any size, in which many tasks share each hot key of ``rows``."""
+    if _spark_will_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
     divided, copied, salted_keys = salt(rows, lookup, keys)
     return divided.join(copied, salted_keys, how).drop(SALT)
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which many tasks share each key that dominates either side, or both."""
+    if _spark_will_broadcast(left) and _spark_will_broadcast(right):
+        return left.join(right, list(keys))
+    right_salt, hot_on_right = f"{SALT}_right", hot_keys(right, keys)
+    left, right, left_keys = salt(left, right, keys)
+    right, left, right_keys = salt(right, left, keys, hot_on_right, right_salt)
+    return left.join(right, list(dict.fromkeys(left_keys + right_keys))).drop(SALT, right_salt)
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
     row_bytes = add_up([F.lit(8 * (len(table.columns) + 1)), *texts])

@@ -5,7 +5,7 @@ times, as its copies compress to almost nothing. So here the dominant keys are f
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -39,18 +39,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return {hashed: count / n for hashed, count in frequent if count >= enough}
 
 
-def salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides of an inner or left join and its keys, with a further key ``SALT`` if ``rows`` have hot keys.
+def salt(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Mapping[int, float] | None = None, name: str = SALT
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of an inner or left join and its keys, with a further key ``name`` if ``rows`` have ``hot_keys``.
 
     The rows of a hot key then stay divided as they were read, and its lookup rows are copied to every part.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows, lookup, list(keys)
     # Equal numbers hash alike only if they are of the same type.
     hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     parts_by_hash = F.map_from_arrays(constant(hot), constant(math.ceil(share * _PARTS) for share in hot.values()))
     parts = F.when(hashed.isin(list(hot)), parts_by_hash[hashed]).otherwise(1)
-    divided = rows.withColumn(SALT, F.spark_partition_id() % parts)
-    copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return divided, copied, [*keys, SALT]
+    divided = rows.withColumn(name, F.spark_partition_id() % parts)
+    copied = lookup.withColumn(name, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return divided, copied, [*keys, name]

@@ -29,6 +29,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def too_large_to_broadcast(spark: SparkSession) -> Iterator[None]:
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -72,6 +72,7 @@ def test_lookups_too_large_to_broadcast_are_joined(spark, awkward, monkeypatch,
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.usefixtures("too_large_to_broadcast")
 def test_copies_of_a_row_are_joined_by_many_tasks(spark, how):
     rows = spark.range(90_000, numPartitions=32).selectExpr("if(id % 3 = 0, id, id % 3) AS key")
     lookup = spark.range(0, 90_000, 2).selectExpr("int(id) AS key", "id % 7 AS found").hint("merge")
@@ -81,15 +82,26 @@ def test_copies_of_a_row_are_joined_by_many_tasks(spark, how):
     assert max(Counter(salted).values()) < 30_000 / 3
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_keys_that_dominate_either_side_are_joined_by_many_tasks(spark):
+    left = spark.range(60_000, numPartitions=12).selectExpr("if(id % 3 = 0, 1, id) AS key")
+    right = spark.range(60_000, numPartitions=12).selectExpr("if(id % 3 = 0, 2, id) AS key").hint("merge")
+    joined = Counter(rows_of(joins.join_many_to_many(left, right, ["key"]).withColumn("task", F.spark_partition_id())))
+    assert Counter((key,) for key, _ in joined.elements()) == Counter(rows_of(left.join(right, "key")))
+    assert max(joined.values()) < 20_000 / 2
+
+
 @pytest.mark.parametrize(
     ("report", "sql"),
     [
         (scorers.error_rates_by_group, scorers_sql.ERROR_RATES_BY_GROUP),
         (scorers.roc_curve, scorers_sql.ROC_CURVE),
         (streams.stream_rolling_accuracy, streams_sql.STREAM_ROLLING_ACCURACY),
+        (streams.stream_label_applications, streams_sql.STREAM_LABEL_APPLICATIONS),
     ],
-    ids=["errors", "roc", "stream"],
+    ids=["errors", "roc", "accuracy", "examples"],
 )
+@pytest.mark.usefixtures("too_large_to_broadcast")
 def test_salting_changes_no_result(spark, awkward, monkeypatch, report, sql):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
     assert skew.hot_keys(read_table(spark, awkward, "score_log"), ["loan_id"])
