@@ -1,108 +1,150 @@
 """Updating a fitted model from new examples without reading the old ones again.
 
-Each example is remembered only as the second-order expansion of its log-loss around the weights of the
-first fit. Expansions add up, so examples can be added and retracted in any order and in any batches with
-the same result. The current weights minimise their mean plus the penalty. They lie very near those of a
-refit on everything for as long as they stay near the first ones; once they don't, it is time to refit.
+All earlier examples are remembered as one second-order expansion of their log-loss around the current
+weights. An update minimises that, plus the exact log-loss of the new examples, plus the penalty; then it
+folds the new examples in, expanded around the new weights. The memory grows only linearly with the slots:
+it keeps all curvature among the core slots, and of each rarer category just its own.
 """
 
 import json
-import math
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
-from operator import and_
+from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.models.design import Design, Measurement, Probe, WeightedRows, measure
-from lendscope.models.newton import NewtonSearch
+from lendscope.models.design import PART, Design, Probe, WeightedRows, measure
+from lendscope.models.newton import Curvature, Measurement, NewtonSearch
 from lendscope.models.settings import FitSettings
-from lendscope.models.slots import slots_of
 from lendscope.models.trainer import Fit, ModelSpec, finish, model_inputs, trainer_for
 from lendscope.operators.batches import pack
-from lendscope.schema import NUMERIC_FEATURES
 from lendscope.sources.filesystem import Location
+from lendscope.sources.scratch import cached
 
 MEMORY_FILE = "memory.json"
-# The memory holds a number for every two slots.
-MAX_SLOTS = 1_000
-_SIGNS = np.array([-1, 1])
+# The core is the intercept, the numeric slots and this many of each one-hot field's commonest categories.
+_CORE_CATEGORIES = 64
+# In standard deviations of the first fit's loans.
+_UNDAMPED_REACH = 20.0
+_RETRACTED, _ADDED = -1, 1
+# However many examples go at once, this share of the curvature at most goes with them, which bounds the step.
+_MOST_RETRACTED = 0.5
 
 
-def _expansion(packed: DataFrame, fit: Fit) -> Measurement:
-    """The summed loss of rows and its derivatives at a fit's weights. A row's part is its sign."""
-    signed = WeightedRows(fit.design, _SIGNS, np.outer(_SIGNS, [1.0, 1.0]))
-    return measure(packed, [Probe(signed, fit.theta, np.arange(len(fit.theta)))])[0]
+class _DampedRows(WeightedRows):
+    """Rows whose weight falls with the square of their furthest value, once that lies beyond the reach.
+
+    So every example counts, yet however absurd an amount, it pulls no harder than one at the reach.
+    """
+
+    def take(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        features, labels, weights = super().take(batch)
+        values = self.design.standardised(features, np.flatnonzero(self.design.category_index < 0))
+        return features, labels, weights * np.minimum(_UNDAMPED_REACH / np.abs(values).max(axis=0), 1) ** 2
+
+
+def _with_sign(kind: type[WeightedRows], design: Design, sign: int) -> WeightedRows:
+    signs = np.array([_RETRACTED, _ADDED])
+    return kind(design, signs, np.outer(signs == sign, [1.0, 1.0]))
+
+
+class Memory(NamedTuple):
+    """A summed log-loss near one point: value, gradient, and curvature in the ``core`` and of the ``rare`` slots."""
+
+    loss: float
+    gradient: np.ndarray
+    is_core: np.ndarray
+    core: np.ndarray
+    rare: np.ndarray
+
+    @classmethod
+    def of(cls, measured: Measurement, design: Design) -> Self:
+        """What is kept of a measurement in all places."""
+        is_core = np.r_[True, design.category_index < _CORE_CATEGORIES]
+        core = measured.curvature.matrix(np.flatnonzero(is_core))
+        return cls(measured.loss, measured.gradient, is_core, core, measured.curvature.diagonal * ~is_core)
+
+    def _bend(self, shift: np.ndarray) -> np.ndarray:
+        product = self.rare * shift
+        product[self.is_core] = self.core @ shift[self.is_core]
+        return product
+
+    def measure(self, shift: np.ndarray) -> Measurement:
+        """The loss and its derivatives, ``shift`` away from the point."""
+        bend, diagonal = self._bend(shift), self.rare.copy()
+        diagonal[self.is_core] = self.core.diagonal()
+        loss = self.loss + (self.gradient + bend / 2) @ shift
+        return Measurement(loss, self.gradient + bend, Curvature(self._bend, diagonal))
+
+    def without(self, retracted: Measurement, share: float) -> Self:
+        """Less some examples. They take their ``share`` of the curvature, which thus can never turn negative."""
+        loss, gradient = self.loss - retracted.loss, self.gradient - retracted.gradient
+        return type(self)(loss, gradient, self.is_core, self.core * (1 - share), self.rare * (1 - share))
 
 
 @dataclass(frozen=True, eq=False)
 class OnlineModel:
-    """The first fit, whose category lists and slot scales stay, and the expansion of all ``n`` examples."""
+    """The ``first`` fit, whose category lists and slot scales stay, and the ``current`` one with its ``memory``."""
 
     first: Fit
+    current: Fit
     settings: FitSettings
-    n: int
-    expansion: Measurement
+    memory: Memory
 
     @classmethod
-    def train(cls, rows: DataFrame, settings: FitSettings) -> "OnlineModel":
+    def train(cls, rows: DataFrame, settings: FitSettings) -> Self:
         """The first fit, on engineered, usable loans."""
-        with trainer_for(rows, F.lit(1)) as trainer:
+        with trainer_for(rows, F.lit(_ADDED)) as trainer:
             (fit,) = trainer.fit([ModelSpec(settings)])
-            if len(fit.design.means) > MAX_SLOTS:
-                raise ValueError(f"A model with more than {MAX_SLOTS} slots has to be refitted, not updated.")
-            return cls(fit, settings, fit.n, _expansion(trainer.packed, fit))
-
-    def is_plausible(self) -> Column:
-        """Whether no feature of an engineered loan lies further out than any row of the first fit can have.
-
-        That is the root of their number, in standard deviations. It keeps one absurd amount from moving
-        the weights by much more than their sampling error.
-        """
-        design, reach = self.first.design, math.sqrt(self.first.n)
-        within_reach = (
-            F.col(slot.feature).cast("double").between(mean - reach * stddev, mean + reach * stddev)
-            for slot, mean, stddev in zip(slots_of(design.vocabulary), design.means.tolist(), design.stddevs.tolist())
-            if slot.feature in NUMERIC_FEATURES and 0 < stddev < math.inf
-        )
-        return reduce(and_, within_reach, F.lit(True))
-
-    def updated(self, changes: DataFrame) -> "OnlineModel":
-        """The model after adding the engineered, usable loans with ``sign`` 1 and retracting those with -1.
-
-        It learns nothing from loans that fail ``is_plausible``.
-        """
-        examples = changes.where(self.is_plausible())
-        added = examples.agg(F.sum("sign")).first()[0]
-        if added is None:
-            return self
-        change = _expansion(pack(model_inputs(examples, F.col("sign"))), self.first)
-        return replace(self, n=self.n + added, expansion=Measurement(*map(np.add, self.expansion, change)))
-
-    def current(self) -> Fit:
-        """The best weights for all examples so far. Finding them reads no data."""
-        loss, gradient, hessian = (total / self.n for total in self.expansion)
-        search = NewtonSearch(self.first.theta, self.settings, np.ones(len(gradient), bool))
-        while not search.done:
-            shift = search.theta - self.first.theta
-            bend = hessian @ shift
-            curvature = hessian[np.ix_(search.working, search.working)]
-            search.advance(Measurement(loss + (gradient + bend / 2) @ shift, gradient + bend, curvature))
-        return finish(search, self.first.design, self.n)
+            everywhere = Probe(_with_sign(WeightedRows, fit.design, _ADDED), fit.theta, np.arange(len(fit.theta)))
+            return cls(fit, fit, settings, Memory.of(measure(trainer.packed, [everywhere])[0], fit.design))
+
+    def updated(self, changes: DataFrame) -> Self:
+        """The model after adding the engineered, usable loans with ``sign`` 1 and retracting those with -1."""
+        with cached(model_inputs(changes, F.col("sign"))) as inputs, cached(pack(inputs)) as packed:
+            counts = dict(inputs.groupBy(PART).count().collect())
+            return self._refitted(packed, counts.get(_ADDED, 0), counts.get(_RETRACTED, 0)) if counts else self
+
+    def _refitted(self, packed: DataFrame, n_added: int, n_retracted: int) -> Self:
+        design, start, n = self.current.design, self.current.theta, self.current.n + n_added - n_retracted
+
+        def measure_changes(theta: np.ndarray, *signs: int) -> list[Measurement]:
+            subsets = (_with_sign(_DampedRows, design, sign) for sign in signs)
+            return measure(packed, [Probe(subset, theta, np.arange(len(theta))) for subset in subsets])
+
+        added, retracted = measure_changes(start, _ADDED, _RETRACTED)
+        memory = self.memory.without(retracted, min(n_retracted / max(self.current.n, 1), _MOST_RETRACTED))
+        search = NewtonSearch(start, self.settings, np.ones(len(start), bool))
+        while True:
+            measured_at, total = search.theta, memory.measure(search.theta - start).plus(added)
+            search.advance(total.averaged(max(n, 1), search.working))
+            if search.done:
+                break
+            (added,) = measure_changes(search.theta, _ADDED)
+        moved = Memory.of(total, design).measure(search.theta - measured_at)
+        return replace(self, current=finish(search, design, n), memory=Memory.of(moved, design))
+
+    def drift(self) -> float:
+        """By how much a loan's log-odds have typically moved since the first fit. Near 1, it is time to refit."""
+        shift = self.current.theta - self.first.theta
+        curvature = self.memory.measure(shift).curvature
+        return float(np.sqrt(max(shift @ curvature.times(shift), 0) / curvature.diagonal[0]))
 
     def write(self, spark: SparkSession, path: str) -> None:
-        """Write the scorecard, which is all that scoring needs, and the memory into the new folder ``path``."""
-        self.current().scorecard().write(spark, path)
+        """Write the model with its memory into the new folder ``path``."""
         Location(spark, f"{path}/{MEMORY_FILE}").create_text(json.dumps(asdict(self), default=np.ndarray.tolist))
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> "OnlineModel":
+    def read(cls, spark: SparkSession, path: str) -> Self:
         """Read what ``write`` wrote."""
         stored = json.loads(Location(spark, f"{path}/{MEMORY_FILE}").read_text())
-        fit, design = stored["first"], stored["first"]["design"]
-        fit["design"] = Design(design["vocabulary"], np.array(design["means"]), np.array(design["stddevs"]))
-        fit["theta"] = np.array(fit["theta"])
-        expansion = Measurement(*map(np.array, stored["expansion"]))
-        return cls(Fit(**fit), FitSettings(**stored["settings"]), stored["n"], expansion)
+        vocabulary, means, stddevs = stored["first"]["design"].values()
+        design = Design(vocabulary, np.array(means), np.array(stddevs))
+        first, current = (
+            Fit(**stored[name] | {"design": design, "theta": np.array(stored[name]["theta"])})
+            for name in ("first", "current")
+        )
+        loss, *arrays = stored["memory"]
+        return cls(first, current, FitSettings(**stored["settings"]), Memory(loss, *map(np.array, arrays)))

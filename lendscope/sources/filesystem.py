@@ -31,10 +31,6 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._filesystem.listStatus(self._path))
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._filesystem.getContentSummary(self._path).getLength()
-
     def row_groups(self) -> int:
         """How many row groups this Parquet file has: the most tasks that can share the reading of it."""
         parquet = self._apache.parquet.hadoop

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lendscope.sources.filesystem import Location
 
-_VERSION_NAME = re.compile(r"v(?P<number>\d+)-[0-9a-f]{8}(?:-(?P<label>.+))?")
+_VERSION_NAME = re.compile(r"v(?P<number>\d+)-[0-9a-f]{8}")
 
 STATUS, ACCEPTED, QUARANTINED = "status", "accepted", "quarantined"
 
@@ -31,7 +31,6 @@ class Version(NamedTuple):
 
     number: int
     path: str
-    label: str
 
 
 class OutputFolder:
@@ -49,7 +48,7 @@ class OutputFolder:
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
         return sorted(
-            Version(int(name["number"]), f"{self.folder}/{name[0]}", name["label"] or "")
+            Version(int(name["number"]), f"{self.folder}/{name[0]}")
             for name in map(_VERSION_NAME.fullmatch, self._markers.names())
             if name
         )
@@ -62,11 +61,15 @@ class OutputFolder:
         return versions[-1]
 
     @contextmanager
-    def publishing(self, label: str = "") -> Iterator[str]:
-        """Yield an unused path to write to, and make it current if the block ends without an error."""
+    def publishing(self, number: int | None = None) -> Iterator[str]:
+        """Yield an unused path to write to, and make it current if the block ends without an error.
+
+        A caller that counts its versions can give the ``number``, and save the listing of all earlier ones.
+        """
         self._markers.create_folder()
-        number = max((version.number for version in self.versions()), default=0) + 1
-        name = f"v{number:06d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
+        if number is None:
+            number = max((version.number for version in self.versions()), default=0) + 1
+        name = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.folder}/{name}"
         Location(self.spark, f"{self.folder}/_published/{name}").create_text("")
 
@@ -77,10 +80,10 @@ def resolve(spark: SparkSession, path: str) -> str:
     return output.current().path if output.exists() else path
 
 
-def publish_table(rows: DataFrame, folder: str, label: str = "") -> DataFrame:
+def publish_table(rows: DataFrame, folder: str) -> DataFrame:
     """Make ``rows`` the content of an output folder, as Parquet, and return them as written."""
     spark = rows.sparkSession
-    with OutputFolder(spark, folder).publishing(label) as path:
+    with OutputFolder(spark, folder).publishing() as path:
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

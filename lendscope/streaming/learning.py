@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lendscope.functions.loans import is_usable
 from lendscope.models.online import OnlineModel
 from lendscope.models.settings import FitSettings, to_convergence
+from lendscope.operators.joins import join_many_to_many
 from lendscope.operators.loans import labelled, training_rows
-from lendscope.schema import MESSAGE_ORDER, REPORT_ORDER, TABLE_SCHEMAS
+from lendscope.schema import APPLICATION_FIELDS, MESSAGE_ORDER, REPORT_ORDER, TABLE_SCHEMAS
 from lendscope.sources.outputs import OutputFolder
 from lendscope.streaming.base import StreamJob, thin_copies
-from lendscope.streaming.sink import StreamTable, append, keep_latest
+from lendscope.streaming.sink import SEED, StreamTable, append, keep_latest
 
 _MESSAGE = TABLE_SCHEMAS["application_feed"]
-
-
-def _pair_schema(extra: str) -> str:
-    return f"{_MESSAGE.toDDL()}, report_id BIGINT, reported_at TIMESTAMP_NTZ, label INT, {extra}"
+_MESSAGE_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in _MESSAGE)
+_ARRIVAL = f"{_MESSAGE_COLUMNS}, report_id BIGINT, reported_at TIMESTAMP_NTZ, label INT"
+_EXAMPLE = f"{_ARRIVAL}, days_to_report INT"
 
 
 class LabelledExamples(StreamJob):
@@ -24,36 +25,33 @@ class LabelledExamples(StreamJob):
 
     Either side may arrive first, after any delay, so neither can ever be forgotten. Rather than hold
     whole applications in join state for good, the job keeps them in Parquet, and each batch reads only
-    the stretch of time that its own rows can match.
+    the buckets that hold its own loans.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 180) -> None:
         super().__init__(spark, folder)
         self._days = days
-        self._arrivals = StreamTable(spark, f"{folder}/arrivals", _pair_schema("day INT"), append)
-        self._examples = StreamTable(spark, f"{folder}/examples", _pair_schema("days_to_report INT"), append)
+        self._arrivals = StreamTable(spark, f"{folder}/arrivals", _ARRIVAL, append, "loan_id")
+        self._examples = StreamTable(spark, f"{folder}/examples", _EXAMPLE, append)
 
     def writer(self, messages: DataFrame, reports: DataFrame) -> DataStreamWriter:
         """Takes the stream of application messages and that of outcome reports."""
         sent = thin_copies(messages.where(F.isnotnull("submitted_at")), "message_id")
         reported = thin_copies(labelled(reports).withColumnRenamed("target", "label"), "report_id")
         arrivals = sent.unionByName(reported, allowMissingColumns=True).dropDuplicates(["message_id", "report_id"])
-        dated = arrivals.withColumn("day", F.unix_date(F.coalesce("submitted_at", "reported_at").cast("date")))
-        return dated.writeStream.foreachBatch(self._absorb)
+        return arrivals.writeStream.foreachBatch(self._absorb)
 
     def _match(self, with_messages: DataFrame, with_reports: DataFrame) -> DataFrame:
         messages = with_messages.where(F.isnotnull("message_id")).select(*_MESSAGE.names)
         reports = with_reports.where(F.isnotnull("report_id")).select("loan_id", *REPORT_ORDER, "label")
         delay = F.col("reported_at") - F.col("submitted_at")
         in_time = (F.col("reported_at") >= F.col("submitted_at")) & (delay <= F.make_dt_interval(F.lit(self._days)))
-        matches = messages.join(reports, "loan_id").where(in_time)
+        matches = join_many_to_many(messages, reports, ["loan_id"]).where(in_time)
         return matches.withColumn("days_to_report", F.extract(F.lit("DAY"), delay))
 
     def _absorb(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         new = self._arrivals.upsert(arrivals, batch_id)
-        # Only as constants do the bounds let Parquet skip what lies outside them.
-        first, last = new.agg(F.min("day") - self._days, F.max("day") + self._days).first()
-        earlier = self._arrivals.read(before=batch_id).where(F.col("day").between(first, last))
+        earlier = self._arrivals.read(before=batch_id, near=new)
         # A pair is found exactly once: in the batch in which its second half arrives.
         matches = self._match(new, new.unionByName(earlier)).unionByName(self._match(earlier, new))
         return self._examples.upsert(matches, batch_id)
@@ -67,8 +65,8 @@ class ModelUpdates(LabelledExamples):
     """Keeps the model in ``<folder>/model`` current as applications get their labels.
 
     The model is fitted once on past loans. From then on each loan counts by its latest example: an
-    amended application or an overturned label retracts the one before. Past loans are never read
-    again, so one that also comes as an application counts as both. Every batch publishes a new version,
+    amended application or an overturned label retracts the one before, and so does the first example
+    of a past loan. The model keeps the categories of its first fit. Every batch publishes a new version,
     which the scoring job can load like any saved model.
     """
 
@@ -79,35 +77,41 @@ class ModelUpdates(LabelledExamples):
         self._history, self._settings = history, settings
         self._models = OutputFolder(spark, f"{folder}/model")
         by_loan = keep_latest(["loan_id"], [*REPORT_ORDER, *MESSAGE_ORDER])
-        self._counted = StreamTable(spark, f"{folder}/counted", _pair_schema("days_to_report INT"), by_loan)
+        self._counted = StreamTable(spark, f"{folder}/counted", _EXAMPLE, by_loan, "loan_id")
 
     def writer(self, messages: DataFrame, reports: DataFrame) -> DataStreamWriter:
         """Takes both streams. The first start on a folder fits the initial model."""
-        if not self._models.versions():
+        if not self._counted.has_batch(SEED):
             self._publish(OnlineModel.train(training_rows(self._history), self._settings), batches=0)
+            past = self._history.where(is_usable()).withColumnRenamed("target", "label")
+            self._counted.upsert(past.select("loan_id", "label", *APPLICATION_FIELDS), SEED)
         return super().writer(messages, reports)
 
+    def _memory_after(self, batches: int) -> OutputFolder:
+        return OutputFolder(self.spark, f"{self.folder}/memory/after={batches}")
+
     def _publish(self, model: OnlineModel, batches: int) -> None:
-        with self._models.publishing(f"after-{batches}") as path:
+        with self._memory_after(batches).publishing() as path:
             model.write(self.spark, path)
+        with self._models.publishing(number=batches) as path:
+            model.current.scorecard().write(self.spark, path)
 
     def _model_after(self, batches: int) -> OnlineModel:
-        versions = [v for v in self._models.versions() if int(v.label.removeprefix("after-")) <= batches]
-        return OnlineModel.read(self.spark, versions[-1].path)
+        return OnlineModel.read(self.spark, self._memory_after(batches).current().path)
 
     def _absorb(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         examples = super()._absorb(arrivals, batch_id)
-        changes = self._counted.upsert_with_changes(self._counted.combine(examples), batch_id, "loan_id")
+        changes = self._counted.upsert_with_changes(self._counted.combine(examples), batch_id)
         usable = training_rows(changes.withColumnRenamed("label", "target"))
         # Starting from the model before this batch makes a replayed batch count once.
         self._publish(self._model_after(batch_id).updated(usable), batch_id + 1)
         return examples
 
     def result(self) -> DataFrame:
-        """Per slot: its current and its initial coefficient, and the ``n_examples`` behind the former."""
-        model = OnlineModel.read(self.spark, self._models.current().path)
-        initial, current = model.first.scorecard(), model.current()
-        table = current.scorecard().coefficient_table(
+        """Per slot: its current and its initial coefficient, with the model's ``n_examples`` and ``drift``."""
+        model = self._model_after(self._models.current().number)
+        initial = model.first.scorecard()
+        table = model.current.scorecard().coefficient_table(
             self.spark, initial_coefficient=[initial.intercept, *initial.coefficients]
         )
-        return table.withColumn("n_examples", F.lit(current.n).cast("bigint"))
+        return table.withColumns({"n_examples": F.lit(model.current.n).cast("bigint"), "drift": F.lit(model.drift())})

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from lendscope.functions.loans import age, employment_anomaly
 from lendscope.functions.numeric import finite, percent
 from lendscope.operators.columns import as_doubles, row_per_column, stack
-from lendscope.operators.loans import current_outcomes, valid_scores, with_labels
+from lendscope.operators.loans import current_outcomes, labelled, valid_scores, with_labels
 from lendscope.operators.metrics import CELLS, accuracy, cell_counts
 from lendscope.operators.profile import grand_total, summary_statistics
 from lendscope.schema import AGE_EDGES, NUMERIC_FIELDS, REPORT_ORDER, TABLE_SCHEMAS
 from lendscope.streaming.base import StreamJob, first_deliveries
-from lendscope.streaming.sink import StreamTable, add_counts, keep_latest
+from lendscope.streaming.sink import SEED, StreamTable, add_counts, append, keep_latest
 
 
 class ClassShares(StreamJob):
@@ -20,8 +20,8 @@ class ClassShares(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        report = TABLE_SCHEMAS["loan_outcomes"].toDDL()
-        self._loans = StreamTable(spark, f"{folder}/loans", report, keep_latest(["loan_id"], REPORT_ORDER))
+        report, by_loan = TABLE_SCHEMAS["loan_outcomes"].toDDL(), keep_latest(["loan_id"], REPORT_ORDER)
+        self._loans = StreamTable(spark, f"{folder}/loans", report, by_loan, "loan_id")
         self._counts = StreamTable(spark, f"{folder}/counts", "target INT, n BIGINT", add_counts(["target"]))
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
@@ -29,7 +29,7 @@ class ClassShares(StreamJob):
         return reports.writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, reports: DataFrame, batch_id: int) -> None:
-        changes = self._loans.upsert_with_changes(current_outcomes(reports), batch_id, "loan_id")
+        changes = self._loans.upsert_with_changes(current_outcomes(reports), batch_id)
         self._counts.upsert(changes.groupBy("target").agg(F.sum("sign").alias("n")), batch_id)
 
     def result(self) -> DataFrame:
@@ -103,16 +103,19 @@ class RollingAccuracy(StreamJob):
         super().__init__(spark, folder)
         self._loans, self._days = loans, days
         schema = "scorer STRING, window_start DATE, " + ", ".join(f"{cell} BIGINT" for cell in CELLS)
+        self._labels = StreamTable(spark, f"{folder}/labels", "loan_id BIGINT, target INT", append, "loan_id")
         self._windows = StreamTable(spark, f"{folder}/windows", schema, add_counts(["scorer", "window_start"]))
 
     def writer(self, scores: DataFrame) -> DataStreamWriter:
-        """Takes the stream of logged scores."""
+        """Takes the stream of logged scores. The first start on a folder stores the loans' labels for lookups."""
+        if not self._labels.has_batch(SEED):
+            self._labels.upsert(labelled(self._loans).select("loan_id", "target"), SEED)
         return valid_scores(scores).writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, scores: DataFrame, batch_id: int) -> None:
         # Counting per day first means that days, not scores, are repeated into their windows.
         day = F.col("scored_at").cast("date").alias("day")
-        daily = with_labels(scores, self._loans).groupBy("scorer", day).agg(*cell_counts())
+        daily = with_labels(scores, self._labels.read(near=scores)).groupBy("scorer", day).agg(*cell_counts())
         window_start = F.explode(F.sequence(F.date_sub("day", self._days - 1), "day")).alias("window_start")
         self._windows.upsert(self._windows.combine(daily.select("scorer", window_start, *CELLS)), batch_id)
 

@@ -1,22 +1,30 @@
 """Exactly-once upserts into plain Parquet from ``foreachBatch``.
 
-Each micro-batch publishes only the rows it changes, under its batch id, and reading combines the
-pieces per key. A replayed batch supersedes its earlier attempt. Small pieces are merged from time to
-time, so that a batch costs about its own size and not that of the table.
+Each micro-batch publishes only the rows it changes, with a manifest of the pieces that now make up the
+table, and reading combines the pieces per key. A replayed batch supersedes its earlier attempt. Small
+pieces are merged from time to time, and large ones are bucketed by loan, so that a batch costs about its
+own size and depends neither on that of the table nor on its age.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators.selection import latest
 from lendscope.sources.filesystem import Location
-from lendscope.sources.outputs import OutputFolder, publish_table
+from lendscope.sources.outputs import OutputFolder
+from lendscope.sources.scratch import cached
 from lendscope.sources.tables import local_table
 
+# The id under which a table gets the rows that it holds before the stream's first batch.
+SEED = -1
+# Looking up a loan reads about this many rows of each piece at most.
+ROWS_PER_BUCKET = 250_000
+
 # Reduces rows to one per key. Combining in several steps must give the same as combining at once.
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -37,62 +45,105 @@ def append(rows: DataFrame) -> DataFrame:
 
 
 class _Piece(NamedTuple):
-    first_batch: int
+    """``size`` rows at a ``path`` within the table's folder. ``buckets`` is a power of two."""
+
     path: str
+    size: int
+    buckets: int
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
 class StreamTable:
-    """A table of the given ``schema`` that micro-batches change in the way ``combine`` says."""
+    """A table of the given ``schema`` that micro-batches change in the way ``combine`` says.
+
+    With a ``key``, it can be read for just some values of that column.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, combine: Combine, merge_at: int = 8
+        self, spark: SparkSession, folder: str, schema: str, combine: Combine, key: str | None = None, merge_at: int = 8
     ) -> None:
-        self._spark, self._folder, self._schema, self._merge_at = spark, folder, schema, merge_at
+        self._spark, self._folder, self._schema, self._key, self._merge_at = spark, folder, schema, key, merge_at
         self.combine = combine
 
-    def _pieces(self, before: float = math.inf) -> list[_Piece]:
+    def _attempts(self, batch_id: int) -> OutputFolder:
+        return OutputFolder(self._spark, f"{self._folder}/batch={batch_id}")
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether that batch has been published."""
+        return bool(self._attempts(batch_id).versions())
+
+    def _pieces(self, before: int) -> list[_Piece]:
         """The pieces that cover each batch below ``before`` exactly once, newest first."""
-        pieces = []
-        for version in reversed(OutputFolder(self._spark, self._folder).versions()):
-            first, last = map(int, version.label.removeprefix("batches-").split("-"))
-            if last < before:
-                pieces.append(_Piece(first, version.path))
-                before = first
-        return pieces
-
-    def _combined(self, pieces: Sequence[_Piece], among: DataFrame | None = None) -> DataFrame:
-        if not pieces:
+        for batch_id in reversed(range(SEED, before)):
+            if attempts := self._attempts(batch_id).versions():
+                manifest = Location(self._spark, f"{attempts[-1].path}/pieces.json").read_text()
+                return [_Piece(*piece) for piece in json.loads(manifest)]
+        return []
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return local_table(self._spark, [], self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*(piece.path for piece in pieces))
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+        folders = (f"{self._folder}/{path}" for path in paths)
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _scan_near(self, pieces: Sequence[_Piece], rows: DataFrame) -> DataFrame:
+        """The buckets that hold the keys of ``rows``, and in them only the stretch between the least and greatest."""
+        if not pieces:
+            return self._scan([])
+        finest = _bucket(self._key, max(piece.buckets for piece in pieces))
+        touched, least, greatest = rows.agg(F.collect_set(finest), F.min(self._key), F.max(self._key)).first()
+        paths = {f"{piece.path}/bucket={bucket % piece.buckets}" for piece in pieces for bucket in touched}
+        filled = [path for path in sorted(paths) if Location(self._spark, f"{self._folder}/{path}").exists()]
+        return self._scan(filled).where(F.col(self._key).between(least, greatest))
+
+    def _combined(self, pieces: Sequence[_Piece], near: DataFrame | None = None) -> DataFrame:
+        rows = self._scan([piece.path for piece in pieces]) if near is None else self._scan_near(pieces, near)
         return self.combine(rows) if len(pieces) > 1 else rows
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table now, or as it was ``before`` the batch with that id."""
-        return self._combined(self._pieces(before))
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was ``before`` the batch with that id.
+
+        With ``near``, only a part of it that is sure to hold the keys of those rows.
+        """
+        if before is None:
+            batches = (int(name.removeprefix("batch=")) for name in Location(self._spark, self._folder).names())
+            before = max(batches, default=SEED) + 1
+        return self._combined(self._pieces(before), near)
+
+    def _write(self, rows: DataFrame, path: str) -> _Piece:
+        name = path.removeprefix(f"{self._folder}/")
+        if not self._key:
+            rows.write.parquet(path)
+            return _Piece(name, self._scan([name]).count(), 1)
+        with cached(rows):
+            size = rows.count()
+            buckets = 1 << math.ceil(math.log2(max(size / ROWS_PER_BUCKET, 1)))
+            dealt = rows.withColumn("bucket", _bucket(self._key, buckets)).hint("rebalance", "bucket")
+            dealt.sortWithinPartitions("bucket", self._key).write.partitionBy("bucket").parquet(path)
+        return _Piece(name, size, buckets)
+
+    def _merge_small_pieces(self, pieces: Sequence[_Piece], path: str) -> Sequence[_Piece]:
+        # Merge back to the oldest piece that the newer ones outweigh; each rewrite then doubles a row's piece.
+        sizes = [piece.size for piece in pieces]
+        count = max((age + 1 for age, size in enumerate(sizes) if size <= sum(sizes[:age])), default=0)
+        if count < self._merge_at:
+            return pieces
+        return [self._write(self._combined(pieces[:count]), path), *pieces[count:]]
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Publish a batch's rows, at most one per key, and return them as written."""
-        publish_table(rows, self._folder, f"batches-{batch_id}-{batch_id}")
-        pieces = self._pieces()
-        self._merge_small_pieces(pieces, batch_id)
-        return self._combined(pieces[:1])
+        with self._attempts(batch_id).publishing() as path:
+            piece = self._write(rows, f"{path}/rows")
+            pieces = self._merge_small_pieces([piece, *self._pieces(batch_id)], f"{path}/merged")
+            Location(self._spark, f"{path}/pieces.json").create_text(json.dumps(pieces))
+        return self._scan([piece.path])
 
-    def upsert_with_changes(self, rows: DataFrame, batch_id: int, key: str) -> DataFrame:
+    def upsert_with_changes(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """``upsert``, returning the touched keys' rows from before (``sign`` -1) and after (``sign`` 1)."""
-        written = self.upsert(rows, batch_id)
-        earlier = self._pieces(batch_id)
-        old = self._combined(earlier, among=written.select(key))
+        written, earlier = self.upsert(rows, batch_id), self._pieces(batch_id)
+        old = self.combine(self._scan_near(earlier, written).join(written, self._key, "left_semi"))
         new = self.combine(old.unionByName(written)) if earlier else written
         return new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
-
-    def _merge_small_pieces(self, pieces: Sequence[_Piece], batch_id: int) -> None:
-        if len(pieces) < self._merge_at:
-            return
-        # Merge back to the oldest piece that the newer ones outweigh; each rewrite then doubles a row's piece.
-        sizes = [Location(self._spark, piece.path).size() for piece in pieces]
-        count = max((age + 1 for age, size in enumerate(sizes) if size <= sum(sizes[:age])), default=0)
-        if count >= self._merge_at:
-            label = f"batches-{pieces[count - 1].first_batch}-{batch_id}"
-            publish_table(self._combined(pieces[:count]), self._folder, label)

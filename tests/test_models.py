@@ -10,16 +10,13 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from lendscope.models import pipeline, summary
+from lendscope.functions.scores import margin_log_loss
+from lendscope.jobs.scoring import train_and_save
+from lendscope.models import newton, pipeline
 from lendscope.models.online import OnlineModel
 from lendscope.models.per_group import fit_per_group
-from lendscope.models.settings import (
-    ConstantModelWarning,
-    ConvergenceWarning,
-    FitSettings,
-    TooManyCategories,
-    to_convergence,
-)
+from lendscope.models.settings import ConstantModelWarning, FitSettings, NotConverged, to_convergence
+from lendscope.models.slots import describe_slots
 from lendscope.models.store import load_model, save_model
 from lendscope.models.terms import StoredModels
 from lendscope.models.trainer import ModelSpec, fit_model
@@ -27,8 +24,9 @@ from lendscope.operators.loans import engineer, training_rows
 from lendscope.operators.metrics import classification_metrics
 from lendscope.operators.ranking import ranking_quality
 from lendscope.plans.features import assemble_features
-from lendscope.sources.tables import read_table
+from lendscope.sources.tables import local_table, read_table
 from tests import made_up
+from tests.brute_force import elastic_net
 from tests.comparing import assert_same_rows, rows_of
 
 SCORE = ("loan_id", "probability", "prediction")
@@ -58,8 +56,8 @@ def usable(spark, loans):
     return training_rows(spark.createDataFrame(made_up.as_arrow("loan_history", loans)))
 
 
-def test_pipeline_builds_the_documented_vector(spark, awkward, rows):
-    vectors = PipelineModel(pipeline.feature_stages(rows)).transform(rows)
+def test_pipeline_builds_the_documented_vector(spark, awkward, rows, fitted_pipeline):
+    vectors = PipelineModel(fitted_pipeline.model.stages[:-1]).transform(rows)
     found = vectors.select("loan_id", "label", vector_to_array(F.col("features")))
     assert_same_rows(rows_of(found), rows_of(assemble_features(spark, awkward)))
 
@@ -120,16 +118,45 @@ def test_trees_take_a_two_valued_field_with_many_spellings(spark):
     assert scored.where("probability BETWEEN 0 AND 1").count() == 70
 
 
-def test_too_few_iterations_warn(rows):
-    with pytest.warns(ConvergenceWarning):
-        fit_model(rows, ModelSpec(FitSettings(penalty=0.001, max_iterations=1)))
+def test_a_constant_field_gets_no_spread_however_the_rows_are_split(spark):
+    rng = random.Random(14)
+    loans = usable(spark, [made_up.loan(rng, cnt_fam_members=0.1) for _ in range(1500)]).cache()
+    expected = elastic_net(loans.toPandas()).theta
+    for parts in range(1, 18):
+        fit = fit_model(loans.repartition(parts), ModelSpec(FitSettings(penalty=0.01, max_iterations=9)))
+        assert np.count_nonzero(fit.design.stddevs == 0) == 2
+        assert fit.theta == pytest.approx(expected, abs=1e-6)
+    constant = describe_slots(loans.repartition(15)).where("stddev = 0")
+    assert {row.feature for row in constant.collect()} == {"flag_mobil", "cnt_fam_members"}
+    loans.unpersist()
 
 
-def test_too_many_categories_stop_a_fit_with_advice(rows, monkeypatch):
-    for module, train in ((summary, fit_model), (pipeline, pipeline.fit_logistic_pipeline)):
-        monkeypatch.setattr(module, "MAX_CATEGORIES", 20)
-        with pytest.raises(TooManyCategories, match="Merge rare"):
-            train(rows)
+def test_a_fit_that_stops_short_fails_and_saves_nothing(history, tmp_path):
+    with pytest.raises(NotConverged):
+        train_and_save(history, str(tmp_path), FitSettings(penalty=0.001, max_iterations=1))
+    assert not list(tmp_path.iterdir())
+
+
+def test_steps_by_products_reach_the_optimum_of_direct_ones(rows, fit, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_DIRECT_SLOTS", 0)
+    assert fit_model(rows).theta == pytest.approx(fit.theta, abs=1e-6)
+
+
+@pytest.mark.filterwarnings("ignore::lendscope.models.settings.ConstantModelWarning")
+def test_a_field_may_have_25000_categories(spark, tmp_path):
+    rng = random.Random(15)
+    few = usable(spark, [made_up.loan(rng, loan_id=number) for number in range(1000)])
+    employer = (F.col("copy") * 1000 + F.col("loan_id")) % 25_000
+    loans = few.withColumn("copy", F.explode(F.lit(list(range(26))))).withColumn("organization_type", F.hex(employer))
+    n_slots = 37 + 2 + 2 + 24_999
+
+    assert sorted(row.slot for row in describe_slots(loans).select("slot").collect()) == list(range(n_slots))
+    assert len(pipeline.fit_logistic_pipeline(loans).scorecard().coefficients) == n_slots
+    model = OnlineModel.train(loans, to_convergence(0.005))
+    assert np.count_nonzero(model.first.theta) > 1000
+    model.updated(loans.where("copy = 3").withColumn("sign", F.lit(1))).write(spark, str(tmp_path))
+    assert OnlineModel.read(spark, str(tmp_path)).current.n == 27_000
+    assert (tmp_path / "memory.json").stat().st_size < 300 * n_slots
 
 
 @pytest.mark.parametrize("settings", [{"penalty": -1}, {"l1_share": 1.5}, {"max_iterations": 0}])
@@ -159,39 +186,69 @@ def test_large_groups_get_the_fit_of_small_ones(rows):
     assert_same_rows(across_tasks, in_tasks, 1e-7)
 
 
+@pytest.mark.parametrize("amount", [1e12, 1e300, -1e300])
+def test_groups_with_an_absurd_amount_converge(spark, amount):
+    rng = random.Random(16)
+    ordinary = [(x, int(x + rng.gauss(0, 1) > 0)) for x in (rng.gauss(0, 1) for _ in range(50))]
+    groups = [ordinary, [*ordinary, (amount, int(amount > 0))], [*ordinary, (amount, int(amount < 0))]]
+    table = [(key, *row) for key, group in enumerate(groups) for row in group]
+    fits = fit_per_group(local_table(spark, table, "key INT, x DOUBLE, label INT"), "key", ["x"])
+    plain, confirmed, contradicted = (row.coefficients[0] for row in sorted(fits.collect()))
+    assert plain > 0.5 and (confirmed, contradicted) == pytest.approx((plain, 0), abs=1e-6)
+
+
+def signed(loans, sign):
+    return loans.withColumn("sign", F.lit(sign))
+
+
 def test_updates_land_near_a_refit_and_can_be_retracted(spark):
     rng = random.Random(4)
     loans = usable(spark, [made_up.loan(rng, loan_id=number) for number in range(4000)])
     old, new = loans.where("loan_id < 3000"), loans.where("loan_id >= 3000")
     start = OnlineModel.train(old, to_convergence())
-    updated = start.updated(new.withColumn("sign", F.lit(1)))
-    undone = updated.updated(new.withColumn("sign", F.lit(-1)))
+    updated = start.updated(signed(new, 1))
+    undone = updated.updated(signed(new, -1))
 
     def distance(left, right):
         return loans.agg(F.avg(F.abs(left.scorecard().margin() - right.scorecard().margin()))).first()[0]
 
     refit = fit_model(loans)
-    assert (updated.n, undone.n) == (4000, 3000)
-    assert distance(updated.current(), refit) < 0.1 * distance(start.first, refit)
-    assert undone.current().theta == pytest.approx(start.first.theta, abs=1e-7)
+    assert (updated.current.n, undone.current.n) == (4000, 3000)
+    assert distance(updated.current, refit) < 0.1 * distance(start.first, refit)
+    assert distance(undone.current, start.first) < 0.1 * distance(start.first, refit)
+
+
+def test_updates_follow_a_shift_as_a_refit_does(spark):
+    rng = random.Random(17)
+    loans = [made_up.loan(rng, loan_id=number) for number in range(9000)]
+    # From loan 1000 on, a phone number all but decides the outcome, and age no longer matters.
+    for loan in loans[1000:]:
+        loan["target"] = int(rng.random() < (0.9 if loan["flag_phone"] else 0.05))
+    model = OnlineModel.train(usable(spark, loans[:1000]), to_convergence())
+    for start in range(1000, 7000, 2000):
+        model = model.updated(signed(usable(spark, loans[start : start + 2000]), 1))
+
+    fits = model.first, model.current, fit_model(usable(spark, loans[:7000]))
+    losses = (F.avg(margin_log_loss(fit.scorecard().margin(), "label")) for fit in fits)
+    stale, updated, refitted = usable(spark, loans[7000:]).agg(*losses).first()
+    assert abs(updated - refitted) < 0.02 * (stale - refitted) and model.drift() > 1
 
 
-@pytest.mark.filterwarnings("error::lendscope.models.settings.ConvergenceWarning")
-@pytest.mark.filterwarnings("ignore:invalid value:RuntimeWarning")
-def test_a_feature_whose_spread_overflows_gets_no_weight(spark):
+def test_a_feature_whose_squares_overflow_keeps_its_true_spread(spark):
     rng = random.Random(12)
     absurd = [made_up.loan(rng, cnt_fam_members=1.7e308, target=1) for _ in range(9)]
     model = fit_model(usable(spark, [*absurd, *(made_up.loan(rng) for _ in range(500))])).scorecard()
     weights = {term.feature: term.weight for term in model.terms()}
-    assert "cnt_fam_members" not in weights and weights["age"] < 0 and np.isfinite(weights["intercept"])
+    assert 1 < weights["cnt_fam_members"] * 1.7e308 < 9 and weights["age"] < 0 and np.isfinite(weights["intercept"])
 
 
-@pytest.mark.filterwarnings("error::lendscope.models.settings.ConvergenceWarning")
-@pytest.mark.parametrize("amount", [1e7, 1e9, 1e15, 1e300])
-def test_one_absurd_example_does_not_spoil_an_updated_model(spark, amount):
+def test_an_absurd_example_counts_but_does_not_spoil_an_updated_model(spark):
     rng = random.Random(13)
     start = OnlineModel.train(usable(spark, [made_up.loan(rng) for _ in range(500)]), to_convergence())
-    absurd = usable(spark, [made_up.loan(rng, amt_annuity=amount, target=0)])
-    added = start.updated(absurd.withColumn("sign", F.lit(1)))
-    for model in (added, added.updated(absurd.withColumn("sign", F.lit(-1)))):
-        assert model.current().theta == pytest.approx(start.first.theta, abs=1e-7)
+    for amount in (1e7, 1e9, 1e15, 1e300):
+        absurd = usable(spark, [made_up.loan(rng, amt_annuity=amount, target=0)])
+        added = start.updated(signed(absurd, 1))
+        undone = added.updated(signed(absurd, -1))
+        assert (added.current.n, undone.current.n) == (501, 500)
+        assert added.current.theta == pytest.approx(start.first.theta, abs=0.01)
+        assert undone.current.theta == pytest.approx(start.first.theta, abs=1e-4)

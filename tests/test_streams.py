@@ -10,19 +10,25 @@ import pytest
 
 from lendscope.jobs.scoring import score_applications
 from lendscope.plans import streams, streams_sql
-from lendscope.schema import NUMERIC_FEATURES
+from lendscope.sources.filesystem import Location
 from lendscope.sources.loan_files import watch_lines
-from lendscope.sources.outputs import OutputFolder
 from lendscope.sources.tables import local_table, read_table
+from lendscope.streaming import sink
 from lendscope.streaming.intake import FileLoader
-from lendscope.streaming.sink import StreamTable, add_counts
+from lendscope.streaming.sink import SEED, StreamTable, add_counts
 from tests import made_up
 from tests.brute_force import usable_loans
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 STREAMED = ("application_feed", "loan_outcomes", "score_log")
 
 
+@pytest.fixture(autouse=True)
+def small_buckets(monkeypatch):
+    """Even the tests' tables are stored in several buckets."""
+    monkeypatch.setattr(sink, "ROWS_PER_BUCKET", 100)
+
+
 def forget_last_commit(job_folder: Path) -> None:
     """Leave the checkpoint as a crash would, after a batch's output but before its commit."""
     commits = job_folder / "checkpoint" / "commits"
@@ -83,14 +89,15 @@ def test_model_updates_count_each_loan_once_by_its_latest_example(spark, awkward
         ) = 1
     )"""
     past, new = (usable_loans(awkward, source) for source in ("loan_history", latest_examples))
-    past, new = (loans[list(NUMERIC_FEATURES)].astype(float) for loans in (past, new))
-    far_out = ((new - past.mean()).abs() > len(past) ** 0.5 * past.std()) & (past.std() > 0)
-    examples = len(past) + len(new) - far_out.any(axis=1).sum()
+    superseded = past.loan_id.isin(run_sql(awkward, f"FROM {latest_examples}")["loan_id"].to_pylist())
+    examples = len(past) - superseded.sum() + len(new)
+    assert superseded.any()
 
     in_parts = run_in_instalments(spark, streams.stream_model_update, tmp_path).toPandas()
     at_once = streams.stream_model_update(spark, awkward).toPandas()
     assert set(in_parts.n_examples) == set(at_once.n_examples) == {examples}
-    assert list(in_parts.coefficient) == pytest.approx(list(at_once.coefficient))
+    moved = (at_once.coefficient - at_once.initial_coefficient).abs().sum()
+    assert (in_parts.coefficient - at_once.coefficient).abs().sum() < 0.1 * moved
     assert list(at_once.coefficient) != pytest.approx(list(at_once.initial_coefficient), rel=0.01)
 
     scores = score_applications(read_table(spark, awkward, "application_feed"), str(tmp_path / "job" / "model"))
@@ -128,11 +135,26 @@ def test_merging_pieces_keeps_the_table_and_its_past(spark, tmp_path):
     for batch in (0, 1, 2, 2, 3, 4, 4, 5):
         table.upsert(local_table(spark, [(batch % 2, 10**batch)], schema), batch)
 
-    assert any(version.label == "batches-0-2" for version in OutputFolder(spark, str(tmp_path)).versions())
+    assert any("/merged/" in file for file in table.read().inputFiles())
     assert_same_rows(rows_of(table.read()), [(0, 10101), (1, 101010)])
     assert_same_rows(rows_of(table.read(before=2)), [(0, 1), (1, 10)])
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_table_and_lists_no_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "ROWS_PER_BUCKET", 1000)
+    schema = "key BIGINT, n BIGINT"
+    table = StreamTable(spark, str(tmp_path), schema, add_counts(["key"]), "key")
+    table.upsert(spark.range(60_000).selectExpr("id AS key", "1L AS n"), SEED)
+
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda location: listed.append(location.uri()) or names(location))
+    changes = table.upsert_with_changes(local_table(spark, [(3, 1), (59_000, 2), (-1, 5)], schema), 0)
+
+    assert_same_rows(rows_of(changes), [(3, 1, -1), (3, 2, 1), (59_000, 1, -1), (59_000, 3, 1), (-1, 5, 1)])
+    assert spark.read.parquet(*changes.inputFiles()).count() < 60_000 / 15
+    assert all("/batch=" in folder for folder in listed)
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     inbox, loader = tmp_path / "inbox", FileLoader(spark, str(tmp_path / "job"))
     inbox.mkdir()
