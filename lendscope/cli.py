@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.catalog import TOPICS, all_reports, reports_of
 from lendscope.jobs.analysis import analyse_files, explore_files, train_from_files
-from lendscope.jobs.intake import load_files
+from lendscope.jobs.intake import load_files, load_inferring_types
 from lendscope.jobs.refresh import promoted_terms, refresh_model
 from lendscope.jobs.scoring import score_applications, score_with_stored_models
-from lendscope.models.settings import FitSettings, MissingLabel, TooManyCategories
+from lendscope.models.settings import FitSettings, MissingLabel, NotConverged
 from lendscope.session import build_session
 from lendscope.sources.loan_files import watch_lines
 from lendscope.sources.outputs import publish_table
@@ -22,7 +22,8 @@ from lendscope.streaming.intake import FileLoader
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load loan files into a typed table, and count the quarantined lines by reason."""
-    return load_files(spark, args.data, args.output).quarantined.groupBy("reason", "bad_field").count()
+    load = load_inferring_types if args.infer_types else load_files
+    return load(spark, args.data, args.output).quarantined.groupBy("reason", "bad_field").count()
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -93,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("load", _load, "data", "output")
+    add("load", _load, "data", "output").add_argument("--infer-types", action="store_true", help="guess the types")
     add("explore", _explore, "data", "output")
     for command in (add("train", _train, "data", "model"), add("analyse", _analyse, "data", "output")):
         command.add_argument("--penalty", type=float, default=FitSettings.penalty)
@@ -136,5 +137,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         args.run(build_session(args.master), args).show(args.rows, truncate=60)
-    except (MissingLabel, TooManyCategories, FileNotFoundError, AnalysisException) as error:
+    except (MissingLabel, NotConverged, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(f"lendscope: {error}") from error

@@ -122,9 +122,20 @@ def line_defect(line: Column, schema: StructType) -> Column:
     return F.when(~_matches(line, _ordinary_line_pattern(schema)), diagnosis)
 
 
+def field_texts(line: Column) -> Column:
+    """The texts that the fields of a well-quoted line stand for; null for an empty one."""
+    return F.transform(split_fields(line), lambda field: F.when(~field.isin("", '""'), unquote(field)))
+
+
 def parse_record(line: Column, schema: StructType) -> Column:
     """A line without a defect as a struct of ``schema``."""
-    return F.from_csv(line, schema.toDDL(), CSV_OPTIONS)
+
+    def as_record(texts: Column) -> Column:
+        return F.struct(*(texts[place] for place in range(len(schema)))).cast(schema)
+
+    # Spark's reader loses a NUL that follows a quote, so the rare line with one is taken apart here.
+    by_fields = F.transform(F.array(field_texts(line)), as_record)[0]
+    return F.when(line.contains("\0"), by_fields).otherwise(F.from_csv(line, schema.toDDL(), CSV_OPTIONS))
 
 
 def writable(value: Column, data_type: DataType) -> Column:

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators.parsing import LINE_EVIDENCE, good_records, parse_leading_fields, parse_lines
+from lendscope.operators.parsing import (
+    LINE_EVIDENCE,
+    good_records,
+    parse_leading_fields,
+    parse_lines,
+    parse_with_inferred_types,
+)
 from lendscope.schema import LOAN_SCHEMA
 from lendscope.sources.loan_files import read_lines, write_loan_files
 from lendscope.sources.outputs import Screened, publish_screened
@@ -16,6 +22,11 @@ def load_files(spark: SparkSession, data_folder: str, output_folder: str) -> Scr
     return publish_screened(parse_lines(read_lines(spark, data_folder)), output_folder, _EVIDENCE)
 
 
+def load_inferring_types(spark: SparkSession, data_folder: str, output_folder: str) -> Screened:
+    """Like ``load_files``, but with the types that the text suggests, for a first look at an unfamiliar delivery."""
+    return publish_screened(parse_with_inferred_types(read_lines(spark, data_folder)), output_folder, _EVIDENCE)
+
+
 def load_first_ten_fields(spark: SparkSession, data_folder: str, output_folder: str) -> Screened:
     """Like ``load_files``, but for the first ten fields only, plus the credit-to-income ratio.
 

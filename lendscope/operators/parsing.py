@@ -1,16 +1,17 @@
 """From lines of text, in a column ``raw_line``, to typed loans and to reports on what was delivered."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lendscope.functions import delimited
 from lendscope.functions.defects import Rule, first_defect
 from lendscope.operators.columns import name_at
 from lendscope.operators.loans import with_defect
-from lendscope.schema import LOAN_SCHEMA, TEXT
+from lendscope.schema import LOAN_FIELDS, LOAN_SCHEMA, TEXT
 
 # What is kept of a line that can't be loaded.
 LINE_EVIDENCE = ("raw_line", "reason", "bad_field")
@@ -25,17 +26,54 @@ def _defect(schema: StructType) -> Column:
     return delimited.line_defect(_line(), schema)
 
 
+@cache
+def _record(schema: StructType) -> Column:
+    return delimited.parse_record(_line(), schema)
+
+
+def _is_header(names: Sequence[str]) -> Column:
+    return _line().rlike(rf"\A(?i)\Q{names[0]}\E,")
+
+
+def _with_fields(checked: DataFrame, schema: StructType) -> DataFrame:
+    record = F.when(F.isnull("reason"), _record(schema))
+    return checked.withColumn("_record", record).select("*", "_record.*").drop("_record")
+
+
+def _rungs(lines: DataFrame, width: int, keep: Sequence[str]) -> DataFrame:
+    """Per line of ``width`` fields and ``field_no``: the ``rung`` of the type ladder that the field's text needs."""
+    whole = lines.where(delimited.has_fields(_line(), width))
+    fields = whole.select(*keep, F.posexplode(delimited.split_fields(_line())).alias("field_no", "text"))
+    texts = fields.withColumn("text", delimited.unquote(F.col("text")))
+    return texts.withColumn("rung", delimited.narrowest_type(F.col("text")))
+
+
 def parse_lines(lines: DataFrame, schema: StructType = LOAN_SCHEMA) -> DataFrame:
     """Add to every line either its typed fields, or the ``reason`` and ``bad_field`` why it has none."""
-    checked = with_defect(lines, _defect(schema))
-    record = F.when(F.isnull("reason"), delimited.parse_record(_line(), schema))
-    return checked.withColumn("_record", record).select("*", "_record.*").drop("_record")
+    return _with_fields(with_defect(lines, _defect(schema)), schema)
+
+
+def parse_with_inferred_types(lines: DataFrame, names: Sequence[str] = LOAN_FIELDS) -> DataFrame:
+    """Like ``parse_lines``, with each field of the narrowest type that fits all its values; text if it has none.
+
+    That takes a pass of its own. Only headers and lines that don't have one field per name are refused,
+    so a single word among numbers makes their whole column text.
+    """
+    shape = [
+        Rule(delimited.is_well_quoted(_line()), "bad_quoting"),
+        Rule(delimited.has_fields(_line(), len(names)), "field_count"),
+    ]
+    defect = first_defect([Rule(~delimited.is_blank(_line()), "blank"), Rule(~_is_header(names), "header"), *shape])
+    widest = _rungs(lines.where(~_is_header(names)), len(names), []).groupBy("field_no").max("rung").dropna()
+    rungs = dict(widest.collect())
+    types = (delimited.TYPE_LADDER[rungs.get(place, -1)] for place in range(len(names)))
+    return _with_fields(with_defect(lines, defect), StructType(list(map(StructField, names, types))))
 
 
 def good_records(lines: DataFrame, schema: StructType = LOAN_SCHEMA) -> DataFrame:
     """The typed fields of the lines that are records of ``schema``."""
     good = lines.where(_defect(schema).isNull())
-    return good.select(delimited.parse_record(_line(), schema).alias("_record")).select("_record.*")
+    return good.select(_record(schema).alias("_record")).select("_record.*")
 
 
 def bad_lines(lines: DataFrame, schema: StructType = LOAN_SCHEMA) -> DataFrame:
@@ -66,7 +104,7 @@ def audit_files(lines: DataFrame, schema: StructType = LOAN_SCHEMA) -> DataFrame
     """Per ``file_name``: blank, repeated and header lines, and the range of comma counts and lengths."""
     line, copies = _line(), F.col("count")
     blank = delimited.is_blank(line)
-    header = line.rlike(rf"\A(?i)\Q{schema.names[0]}\E,")
+    header = _is_header(schema.names)
     commas = F.when(~blank, F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))))
     return (
         lines.groupBy("file_name", line)
@@ -89,12 +127,8 @@ def infer_types(lines: DataFrame, schema: StructType = LOAN_SCHEMA) -> DataFrame
 
     Only lines with the right number of fields count, whatever those fields hold.
     """
-    fields = lines.where(delimited.has_fields(_line(), len(schema))).select(
-        "file_name", F.posexplode(delimited.split_fields(_line())).alias("field_no", "text")
-    )
     per_file = (
-        fields.withColumn("text", delimited.unquote(F.col("text")))
-        .withColumn("rung", delimited.narrowest_type(F.col("text")))
+        _rungs(lines, len(schema), ["file_name"])
         .groupBy("file_name", "field_no")
         .agg(F.count("rung").alias("n_values"), F.max("rung").alias("file_rung"))
     )

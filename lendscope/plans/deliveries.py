@@ -7,7 +7,7 @@ archive is first restored to one.
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.jobs import analysis, intake
-from lendscope.operators import parsing
+from lendscope.operators import parsing, profile
 from lendscope.sources.loan_files import restore_lines
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import read_table
@@ -41,6 +41,12 @@ def load_loan_files(spark: SparkSession, tables: str, output: str | None = None)
     return intake.load_files(spark, _data_folder(spark, tables), output or scratch_folder(spark, "load")).accepted
 
 
+def load_with_inferred_types(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The files loaded without a declared schema: each column's inferred type, and what it then holds."""
+    output = output or scratch_folder(spark, "load")
+    return profile.describe_columns(intake.load_inferring_types(spark, _data_folder(spark, tables), output).accepted)
+
+
 def parse_ten_fields(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The first ten fields of each line, typed, and the credit-to-income ratio; bad lines are quarantined."""
     output = output or scratch_folder(spark, "parse")

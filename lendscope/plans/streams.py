@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.sources.loan_files import restore_deliveries, watch_lines
+from lendscope.sources.loan_files import restore_deliveries, watch_restored_deliveries
 from lendscope.sources.outputs import OutputFolder
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import read_table, stream_table
@@ -34,7 +34,7 @@ def stream_load_lines(spark: SparkSession, tables: str, output: str | None = Non
     if not inbox.versions():
         with inbox.publishing() as path:
             restore_deliveries(read_table(spark, tables, "loan_lines"), path)
-    return loader.catch_up(watch_lines(spark, inbox.current().path, in_parts=True))
+    return loader.catch_up(watch_restored_deliveries(spark, inbox.current().path))
 
 
 def stream_engineer_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.delimited import CSV_OPTIONS, writable
-from lendscope.schema import FIELD_TYPES, LOAN_FIELDS
+from lendscope.schema import FIELD_TYPES
 from lendscope.sources.outputs import OutputFolder, resolve
 from lendscope.sources.tables import arriving_files
 
 _BYTE_ORDER_MARK = "\ufeff"
+_LINES_PER_PART = 1_000_000
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,18 +18,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("_metadata.file_path", F.col("value").alias("raw_line"))
 
 
-def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Loan files with their columns named by position and their types guessed by Spark.
-
-    This is for a first look only. Guessing reads the data twice, and a single damaged line turns a
-    numeric column into text; the jobs use the declared schema instead.
-    """
-    unnamed = spark.read.options(**CSV_OPTIONS).csv(
-        resolve(spark, folder), inferSchema=True, recursiveFileLookup=True
-    )
-    return unnamed.toDF(*LOAN_FIELDS)
-
-
 def write_loan_files(loans: DataFrame, folder: str) -> str:
     """Publish the loan fields as headerless CSV, one line per row, and return the files' path."""
     fields = [writable(F.col(name), data_type).alias(name) for name, data_type in FIELD_TYPES.items()]
@@ -52,26 +41,26 @@ def restore_lines(lines: DataFrame, folder: str) -> str:
 def restore_deliveries(lines: DataFrame, folder: str) -> str:
     """Like ``restore_lines``, but keeping the lines of each ``file_name`` apart.
 
-    Each delivery becomes a subfolder ``file_name=<name>`` of parts, so that a huge one is written by
-    many tasks. Names are URL-encoded, since they may hold anything; one that is then too long for the
-    file system fails the write.
+    Deliveries are cut into parts, so that a huge one is shared by many tasks. A name may hold anything
+    and be of any length, so a part's folder ``lines/part=<id>`` has a short id, and the table ``names``
+    says whose it is.
     """
-    ranged = lines.repartitionByRange("file_name", "line_id")
-    named = ranged.select(F.url_encode("file_name").alias("file_name"), _archived_line().alias("raw_line"))
-    named.write.mode("append").partitionBy("file_name").text(folder)
+    part = F.md5(F.concat_ws(" ", F.floor(F.col("line_no") / _LINES_PER_PART), "file_name"))
+    parted = lines.withColumn("part", part)
+    parted.select("part", "file_name").distinct().write.parquet(f"{folder}/names")
+    ranged = parted.repartitionByRange("part", "line_id").select("part", _archived_line().alias("raw_line"))
+    ranged.write.partitionBy("part").text(f"{folder}/lines")
     return folder
 
 
-def watch_lines(spark: SparkSession, folder: str, in_parts: bool = False) -> DataFrame:
-    """The lines of files arriving in ``folder``, as a stream of ``file_name`` and ``raw_line``.
+def watch_restored_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """``watch_lines`` for a folder that ``restore_deliveries`` wrote."""
+    lines = arriving_files(spark).schema("value STRING, part STRING").text(f"{folder}/lines")
+    names = spark.read.schema("part STRING, file_name STRING").parquet(f"{folder}/names")
+    return lines.join(names, "part").select("file_name", F.col("value").alias("raw_line"))
 
-    With ``in_parts``, deliveries are subfolders as ``restore_deliveries`` writes them.
-    """
-    reader = arriving_files(spark)
-    if in_parts:
-        lines = reader.schema("value STRING, file_name STRING").text(folder)
-        name = F.coalesce(F.url_decode("file_name"), F.lit(""))
-    else:
-        lines = reader.text(folder)
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return lines.select(name.alias("file_name"), F.col("value").alias("raw_line"))
+
+def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of files arriving in ``folder``, as a stream of ``file_name`` and ``raw_line``."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return arriving_files(spark).text(folder).select(name.alias("file_name"), F.col("value").alias("raw_line"))

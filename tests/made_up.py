@@ -213,7 +213,7 @@ def awkward_tables(seed: int = 0) -> dict[str, Rows]:
     """Tables full of nulls, edge values, ties and copies, in which one key holds a third of the rows."""
     rng = random.Random(seed)
     history = _history(rng)
-    files = ["a.csv", "a.csv", "A.csv", "_hidden", ".dot", "in/a b+c%20=*.csv", "007", "\u00e9", ""]
+    files = ["a.csv", "a.csv", "A.csv", "_hidden", ".dot", "in/a b+c%20=*.csv", "007", "\u00e9", "", "\u0436" * 200]
     return {
         "loan_history": history,
         "loan_lines": [

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from lendscope.jobs import refresh
 from lendscope.jobs.analysis import analyse_files, explore_files
-from lendscope.jobs.intake import export_files, load_files, load_first_ten_fields
+from lendscope.jobs.intake import export_files, load_files, load_first_ten_fields, load_inferring_types
 from lendscope.models.scorecard import Scorecard
 from lendscope.models.settings import FitSettings
 from lendscope.models.store import load_model
 from lendscope.plans import deliveries, features
 from lendscope.plans.scoring_sql import MERGED_LOANS
 from lendscope.schema import LOAN_FIELDS, LOAN_SCHEMA
-from lendscope.sources.loan_files import read_inferred, read_lines
+from lendscope.sources.loan_files import read_lines
 from lendscope.sources.outputs import OutputFolder, publish_table, read_published
 from lendscope.sources.tables import read_tables
 from tests import made_up
@@ -85,13 +85,21 @@ def test_export_replaces_the_earlier_one_and_keeps_every_bit(spark, tmp_path):
     # Made-up values that CSV writers and readers tend to mangle.
     amounts = [5e-324, 1.7976931348623157e308, 1e22, 1e-7, 0.1 + 0.2, 2.0**53 + 2]
     texts = ['"', '""', '"a', 'a"', '\\"', "a\\", " a ", "\x00", "#", "\u2028", "\x85", "\ufeff", "NULL", "\\N", "\x1a"]
+    texts += ['a"\0b', '\0"\0', '\0,']
     loans = [made_up.loan(rng, amt_credit=amount, organization_type=text) for amount in amounts for text in texts]
     table = spark.createDataFrame(made_up.as_arrow("loan_history", loans))
     export_files(table.limit(3), str(tmp_path))
     assert_same_rows(rows_of(export_files(table, str(tmp_path))), rows_of(table.select(*LOAN_FIELDS)), 0)
 
-    guessed = read_inferred(spark, str(tmp_path))
-    assert guessed.schema == LOAN_SCHEMA and guessed.count() == len(loans)
+    guessed = load_inferring_types(spark, str(tmp_path), f"{tmp_path}/guessed").accepted
+    assert guessed.schema == LOAN_SCHEMA
+    assert_same_rows(rows_of(guessed), rows_of(table.select(*LOAN_FIELDS)), 0)
+
+
+def test_inferring_types_quarantines_only_lines_that_are_no_rows(spark, data_folder, tmp_path):
+    loaded = load_inferring_types(spark, data_folder, f"{tmp_path}/out")
+    refused = loaded.quarantined.select("raw_line", "reason")
+    assert_same_rows(rows_of(refused), [("", "blank"), (",".join(LOAN_FIELDS), "header")])
 
 
 def test_a_failed_write_leaves_the_earlier_output_in_force(spark, tmp_path):
