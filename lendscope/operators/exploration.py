@@ -3,17 +3,20 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.loans import age, age_bucket, employment_anomaly
 from lendscope.functions.numeric import percent
-from lendscope.operators.columns import complete
-from lendscope.operators.profile import crosstab_counts, describe, null_counts, share_of_total
+from lendscope.functions.sql_text import for_each
+from lendscope.operators.columns import complete, row_per_column, stack
+from lendscope.operators.profile import crosstab_counts, grand_total
 from lendscope.operators.rates import event_rate
 from lendscope.schema import LOAN_FIELDS
+from lendscope.sources.scratch import checkpoint
 
 LOAN_VIEW = "data_view"
+_DESCRIBED = ("days_employed", "days_birth", "age")
 
 # The window runs over the grouped result, one row per class.
 CLASS_SHARE_OVER_VIEW = f"""
@@ -29,11 +32,13 @@ def offer_to_sql(loans: DataFrame) -> DataFrame:
     return loans
 
 
+def _employment(anomalous: Column) -> Column:
+    return F.when(anomalous, "anomalous").when(~anomalous, "normal").otherwise("unknown").alias("employment")
+
+
 def default_rate_by_employment(loans: DataFrame) -> DataFrame:
     """Size and default rate of the 'anomalous', 'normal' and 'unknown' values of ``days_employed``."""
-    anomaly = employment_anomaly()
-    employment = F.when(anomaly, "anomalous").when(~anomaly, "normal").otherwise("unknown")
-    rates = event_rate(loans, [employment.alias("employment")])
+    rates = event_rate(loans, [_employment(employment_anomaly())])
     return complete(rates, "employment", ["anomalous", "normal", "unknown"], ["n", "n_labelled"])
 
 
@@ -51,31 +56,70 @@ def _section(name: str, table: DataFrame, item: Column, figures: Mapping[str, Co
     return table.select(F.lit(name).alias("section"), item.alias("item"), entries)
 
 
+def exploration_cells(loans: DataFrame) -> DataFrame:
+    """All that the first look needs, from one scan: counts and moments by target, age bucket and placeholder."""
+    moments = "struct(count({0}) AS n, avg({0}) AS mean, var_pop({0}) AS variance, min({0}) AS low, max({0}) AS high)"
+    described = {f"_{name}": (age() if name == "age" else F.col(name)).cast("double") for name in _DESCRIBED}
+    return (
+        loans.withColumns(described)
+        .groupBy("target", age_bucket().alias("age_bucket"), employment_anomaly().alias("anomalous"))
+        .agg(
+            F.count("*").alias("n"),
+            for_each("count({0})", LOAN_FIELDS).alias("present"),
+            for_each(moments, described).alias("moments"),
+        )
+    )
+
+
+def _describe_cells(cells: DataFrame) -> DataFrame:
+    n, mean, field = F.col("n"), F.col("mean"), Window.partitionBy("position")
+    parts = stack(cells, F.col("moments")).select("position", "value.*").where(n > 0)
+    squares = F.sum(n * (F.col("variance") + (mean - F.col("overall")) ** 2))
+    varies = (F.min("low") < F.max("high")).cast("int")
+    statistics = (
+        parts.withColumn("overall", F.sum(n * mean).over(field) / F.sum(n).over(field))
+        .groupBy("position")
+        .agg(
+            F.sum(n).alias("n"),
+            F.min("overall").alias("mean"),
+            F.sqrt(F.try_divide(squares * varies, F.sum(n) - 1)).alias("stddev"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+        )
+    )
+    return row_per_column(statistics, _DESCRIBED, ["n"])
+
+
 def exploration_report(loans: DataFrame) -> DataFrame:
     """The whole first look as one long table of ``section``, ``item``, ``statistic`` and ``figure``.
 
-    Only the null counts read every column. Each of the other sections reads one or two.
+    The loans are read once, and every section is rolled up from their ``exploration_cells``.
     """
-    n, field = F.col("n"), F.col("field")
-    target_text = F.coalesce(F.col("target").cast("string"), F.lit("null"))
-
-    classes = share_of_total(loans, ["target"])
-    missing = null_counts(loans, LOAN_FIELDS)
-    described = describe(loans.withColumn("age", age()), ["days_employed", "days_birth", "age"])
-    employment = default_rate_by_employment(loans).where(F.col("employment") != "unknown")
-    by_age = loans.groupBy(age_bucket().alias("age_bucket"), "target").count().where(F.isnotnull("age_bucket"))
+    cells = checkpoint(exploration_cells(loans))
+    n, field, target, summed = F.col("n"), F.col("field"), F.col("target"), F.sum("n").alias("n")
+    target_text = F.coalesce(target.cast("string"), F.lit("null"))
+
+    classes = cells.groupBy("target").agg(summed).withColumn("percentage", percent(n, grand_total(cells, "n")))
+    by_field = stack(cells, F.col("present"), ["n"]).groupBy("position")
+    gaps = by_field.agg(summed, F.sum(n - F.col("value")).alias("n_null"))
+    missing = row_per_column(gaps, LOAN_FIELDS, ["n_null"])
+    described = _describe_cells(cells)
+    default_pct = percent(F.sum(n.cast("double") * target), F.sum(F.when(target.isNotNull(), n))).alias("default_pct")
+    rates = cells.groupBy(_employment(F.col("anomalous"))).agg(summed, default_pct)
+    employment = complete(rates, "employment", ["anomalous", "normal"], ["n"])
+    by_age = cells.where(F.isnotnull("age_bucket")).groupBy("age_bucket", "target").agg(summed)
 
     statistics = {"count": "n", "mean": "mean", "stddev": "stddev", "min": "min_value", "max": "max_value"}
     sections = [
         _section("class", classes, target_text, {"count": n, "percent": F.col("percentage")}),
-        _section("missing", missing, field, {"count": F.col("n_null"), "percent": percent("n_null", "n_rows")}),
+        _section("missing", missing, field, {"count": F.col("n_null"), "percent": percent("n_null", n)}),
         _section("describe", described, field, {name: F.col(column) for name, column in statistics.items()}),
         _section("anomaly", employment, F.col("employment"), {"count": n, "default_percent": F.col("default_pct")}),
         by_age.select(
             F.lit("age_bucket").alias("section"),
             F.col("age_bucket").cast("string").alias("item"),
             F.concat(F.lit("target_"), target_text).alias("statistic"),
-            F.col("count").cast("double").alias("figure"),
+            n.cast("double").alias("figure"),
         ),
     ]
     return reduce(DataFrame.unionByName, sections)

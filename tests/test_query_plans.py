@@ -7,6 +7,7 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
+from lendscope.operators.exploration import exploration_cells, exploration_report
 from lendscope.operators.loans import training_rows
 from lendscope.plans import deliveries, estimates, features, profiling, risk, scorers, scoring
 from lendscope.schema import MODEL_FEATURES
@@ -66,6 +67,12 @@ def test_one_scan_and_no_python(spark, tiny, report):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan)
 
 
+def test_exploration_reads_the_loans_once(spark, tiny):
+    loans = read_table(spark, tiny, "loan_history")
+    assert final_plan(exploration_cells(loans)).count("FileScan") == 1
+    assert "FileScan" not in final_plan(exploration_report(loans))
+
+
 def test_features_need_no_shuffle_and_only_their_own_columns(spark, tiny):
     plan = explained(features.engineer_features(spark, tiny), "formatted")
     assert "Exchange" not in plan
