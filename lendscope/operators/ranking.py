@@ -96,7 +96,7 @@ def cheapest_cutoffs(scored: DataFrame, keys: Sequence[str], miss_costs: Sequenc
     """Per group and ``miss_cost``: the ``threshold`` of least ``cost``, the higher one on a tie.
 
     A repayer at or above the threshold costs 1, and a defaulter below it ``miss_cost``. ``saving`` is
-    measured against flagging nobody, so a scorer that isn't worth using has none.
+    measured against flagging nobody. Where nothing beats that, it is the choice, with a null threshold.
     """
     tp, fp, miss_cost = _flagged("defaults"), _flagged("repaid"), F.col("miss_cost")
     cost = fp + miss_cost * (F.col("defaults_total") - tp)
@@ -104,12 +104,13 @@ def cheapest_cutoffs(scored: DataFrame, keys: Sequence[str], miss_costs: Sequenc
     choice = F.struct(saving.alias("saving"), "threshold", tp.alias("tp"), fp.alias("fp"), cost.alias("cost"))
     # Going down to a step that holds no defaulter only adds cost.
     steps = ladder(scored, keys).where((F.col("defaults") > 0) | (_both("_before") == 0))
-    return (
-        steps.withColumn("miss_cost", F.explode(constant(miss_costs)))
-        .groupBy(*keys, "miss_cost")
-        .agg(F.max(choice).alias("best"))
-        .select(*keys, "miss_cost", *(f"best.{name}" for name in ("threshold", "tp", "fp", "cost", "saving")))
-    )
+    options = steps.withColumn("miss_cost", F.explode(constant(miss_costs)))
+    best = options.groupBy(*keys, "miss_cost").agg(F.max(choice).alias("best"))
+    pays = F.col("best.saving") > 0
+    tp, fp, saving = (F.when(pays, F.col(f"best.{name}")).otherwise(0).alias(name) for name in ("tp", "fp", "saving"))
+    cost = (F.col("best.cost") + F.least("best.saving", F.lit(0))).alias("cost")
+    threshold = F.when(pays, F.col("best.threshold")).alias("threshold")
+    return best.select(*keys, "miss_cost", threshold, tp, fp, cost, saving)
 
 
 def gains(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

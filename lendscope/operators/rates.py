@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import ColumnOrName, clamp, percent
+from lendscope.functions.numeric import ColumnOrName, as_column, percent
 from lendscope.functions.sql_text import for_each
 from lendscope.operators.columns import name_positions, row_per_column, stack, stack_numbers
 from lendscope.operators.joins import join_null_safe
 from lendscope.operators.quantiles import band, ranked_cells
+from lendscope.operators.selection import latest
+from lendscope.schema import REPORT_ORDER
 
 
 def _count_defaults() -> Column:
@@ -96,7 +98,7 @@ def rate_by_decile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def monthly_trend(rows: DataFrame, key: str, time: str, trailing_months: int = 3) -> DataFrame:
     """Per ``key`` and month: its default rate, the same over the trailing months, and that of all keys."""
-    month_start = F.trunc(F.col(time).cast("date"), "month").alias("month_start")
+    month_start = _month(time).alias("month_start")
     counts = default_counts(rows.where(F.isnotnull(time)), [key, month_start])
     overall = counts.groupBy("month_start").agg(percent(F.sum("defaults"), F.sum("n")).alias("overall_pct"))
 
@@ -107,22 +109,32 @@ def monthly_trend(rows: DataFrame, key: str, time: str, trailing_months: int = 3
     return join_null_safe(trend, overall, ["month_start"])
 
 
-def vintage_curves(rows: DataFrame, opened: str, reported: str) -> DataFrame:
-    """Per month of opening (``vintage``) and ``months_on_book``: the outcomes known by then.
+def _month(time: ColumnOrName) -> Column:
+    return F.trunc(as_column(time).cast("date"), "month")
 
-    ``rows`` are all loans, with null in ``reported`` and ``target`` while they have no outcome.
-    ``default_pct`` is taken of the whole vintage, so that vintages can be compared at the same age.
+
+def vintage_curves(messages: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per month of first submission (``vintage``) and ``months_on_book``: the outcomes as known at that month's end.
+
+    ``reports`` have valid targets. Every curve runs without gaps up to the month of the latest report,
+    and no later report or amendment changes an earlier point. ``default_pct`` is taken of the whole
+    vintage, so that vintages can be compared at the same age.
     """
-    vintage, report_month = (F.trunc(F.col(time).cast("date"), "month") for time in (opened, reported))
-    age = clamp(F.months_between(report_month, vintage), 0).cast("int")
-    counts = default_counts(rows.where(F.isnotnull(opened)), [vintage.alias("vintage"), age.alias("months_on_book")])
-    whole = Window.partitionBy("vintage")
-    so_far = whole.orderBy(F.asc_nulls_last("months_on_book"))
-    curves = counts.select(
-        "vintage",
-        "months_on_book",
-        F.sum("n").over(whole).alias("n"),
-        F.sum("n").over(so_far).alias("n_reported"),
-        F.sum("defaults").over(so_far).alias("defaults"),
+    loans = messages.groupBy("loan_id").agg(_month(F.min("submitted_at")).alias("vintage")).dropna()
+
+    def months_on_book(time: Column) -> Column:
+        return F.greatest(F.months_between(_month(time), "vintage"), F.lit(0)).cast("int")
+
+    monthly = latest(reports.withColumn("month", _month("reported_at")), ["loan_id", "month"], REPORT_ORDER)
+    known = monthly.withColumn("before", F.lag("target").over(Window.partitionBy("loan_id").orderBy("month")))
+    aged = known.join(loans, "loan_id").withColumn("months_on_book", months_on_book(F.col("month")))
+    changes = aged.groupBy("vintage", "months_on_book").agg(
+        F.count_if(F.isnull("before")).alias("n_reported"),
+        F.sum(F.col("target") - F.coalesce("before", F.lit(0))).alias("defaults"),
     )
-    return _with_default_pct(curves.where(F.isnotnull("months_on_book")))
+    oldest = months_on_book(reports.agg(F.max("reported_at")).scalar())
+    vintages = loans.groupBy("vintage").agg(F.count("*").alias("n")).withColumn("oldest", oldest)
+    points = vintages.select("vintage", F.explode(F.sequence(F.lit(0), "oldest")).alias("months_on_book"), "n")
+    so_far = Window.partitionBy("vintage").orderBy("months_on_book")
+    totals = {name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in ("n_reported", "defaults")}
+    return _with_default_pct(points.join(changes, ["vintage", "months_on_book"], "left").withColumns(totals))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.models.settings import FitSettings
-from lendscope.operators import association, drift, exploration, rates
-from lendscope.operators.loans import current_applications, current_outcomes, engineer, labelled
+from lendscope.operators import association, binning, exploration, rates
+from lendscope.operators.loans import engineer, labelled
 from lendscope.schema import APPLICATION_FIELDS, DISCRETE_FEATURES, NUMERIC_FEATURES, RATIOS, TEXT_FIELDS
 from lendscope.sources.tables import read_table, read_tables
 
@@ -53,19 +53,21 @@ def branch_monthly_trend(spark: SparkSession, tables: str) -> DataFrame:
 def vintage_curves(spark: SparkSession, tables: str) -> DataFrame:
     """How defaults build up, month by month, among the applications of each month."""
     messages, reports = read_tables(spark, tables, "application_feed", "loan_outcomes")
-    loans = current_applications(messages, []).join(current_outcomes(reports), "loan_id", "left")
-    return rates.vintage_curves(loans, "submitted_at", "reported_at")
+    return rates.vintage_curves(messages, labelled(reports))
 
 
 def information_value(spark: SparkSession, tables: str) -> DataFrame:
     """How well each feature alone separates defaulters from repayers, even where its effect isn't linear.
 
-    This is the stability index between the two classes, with ratios binned at the repayers' deciles.
+    Ratios are binned at their deciles, and values that fewer than 1% of the loans have share one bin.
     """
-    loans = engineer(_labelled_loans(spark, tables))
-    repaid, defaulted = (loans.where(F.col("target") == target) for target in (0, 1))
-    features = drift.stability_index(repaid, defaulted, DISCRETE_FEATURES, list(RATIOS))
-    return features.withColumnRenamed("psi", "information_value")
+    bins = binning.evidence_bins(engineer(_labelled_loans(spark, tables)), DISCRETE_FEATURES, list(RATIOS))
+    return binning.information_value(bins, [*DISCRETE_FEATURES, *RATIOS])
+
+
+def learn_bucket_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Up to three edges that best separate defaulters from repayers, for age and each domain ratio."""
+    return binning.learn_edges(engineer(_labelled_loans(spark, tables)), ["age", *RATIOS])
 
 
 def category_association(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,18 +1,16 @@
 """The reports of ``risk`` as DuckDB SQL, which the tests compare them with."""
 
 from lendscope.plans.common_sql import (
-    CURRENT_APPLICATIONS,
-    CURRENT_OUTCOMES,
     DEFAULT_COUNTS,
     LABELLED,
     each,
     engineered,
     finite,
     numbers,
-    stability_index,
     texts,
+    value_at,
 )
-from lendscope.schema import APPLICATION_FIELDS, NUMERIC_FEATURES, RATIOS, TEXT_FIELDS
+from lendscope.schema import APPLICATION_FIELDS, DISCRETE_FEATURES, NUMERIC_FEATURES, RATIOS, TEXT_FIELDS
 
 ANOMALY_DEFAULT_RATE = """
     SELECT employment, count(loan_id) AS n, count(target) AS n_labelled, 100 * avg(target) AS default_pct
@@ -79,22 +77,92 @@ BRANCH_MONTHLY_TREND = f"""
         recent AS (PARTITION BY branch_id ORDER BY month_start RANGE INTERVAL 2 MONTH PRECEDING)
 """
 
-VINTAGE_CURVES = f"""
-    WITH loans AS (
-        SELECT target, date_trunc('month', submitted_at)::DATE AS vintage,
-            if(target IS NULL, NULL, greatest(date_diff('month', submitted_at, reported_at), 0))::INT AS months
-        FROM {CURRENT_APPLICATIONS} LEFT JOIN {CURRENT_OUTCOMES} USING (loan_id) WHERE submitted_at IS NOT NULL
+VINTAGE_CURVES = """
+    WITH reports AS (FROM loan_outcomes WHERE target IN (0, 1)),
+    loans AS (
+        SELECT loan_id, date_trunc('month', min(submitted_at))::DATE AS vintage,
+            greatest(date_diff('month', vintage, any_value(newest)), 0) AS oldest
+        FROM application_feed, (SELECT max(reported_at) AS newest FROM reports)
+        WHERE submitted_at IS NOT NULL GROUP BY loan_id
+    ),
+    known AS (
+        SELECT vintage, months_on_book, target
+        FROM (SELECT *, unnest(range(oldest + 1))::INT AS months_on_book FROM loans) AS points
+        LEFT JOIN reports
+            ON points.loan_id = reports.loan_id AND date_diff('month', vintage, reported_at) <= months_on_book
+        QUALIFY row_number() OVER (
+            PARTITION BY points.loan_id, months_on_book ORDER BY reported_at DESC, report_id DESC
+        ) = 1
     )
-    SELECT vintage, months_on_book, count(*) AS n, count(*) FILTER (months <= months_on_book) AS n_reported,
-        count(*) FILTER (months <= months_on_book AND target = 1) AS defaults, defaults * 100 / n AS default_pct
-    FROM (SELECT DISTINCT vintage, months AS months_on_book FROM loans WHERE months IS NOT NULL)
-    JOIN loans USING (vintage)
-    GROUP BY vintage, months_on_book
+    SELECT vintage, months_on_book, count(*) AS n, count(target) AS n_reported,
+        count(*) FILTER (target = 1) AS defaults, defaults * 100 / n AS default_pct
+    FROM known GROUP BY vintage, months_on_book
 """
 
+_BINNED = [*DISCRETE_FEATURES, *RATIOS]
+_DECILE = "if({0} IS NULL, NULL, len([cut FOR cut IN {0}_cuts IF cut < {0}])) AS {0}"
+
 INFORMATION_VALUE = f"""
-    SELECT feature, n_bins, psi AS information_value
-    FROM ({stability_index("(FROM loan_history WHERE target = 0)", "(FROM loan_history WHERE target = 1)")})
+    WITH loans AS MATERIALIZED ({engineered(LABELLED)}),
+    deciles AS (
+        SELECT field, [{", ".join(value_at(k, 10) for k in range(1, 10))}] AS cuts
+        FROM ({numbers("loans", RATIOS)}) GROUP BY field
+    ),
+    binned AS MATERIALIZED (
+        SELECT * REPLACE ({each(_DECILE, RATIOS)})
+        FROM (SELECT *, {each("(SELECT cuts FROM deciles WHERE field = '{0}') AS {0}_cuts", RATIOS)} FROM loans)
+    ),
+    cells AS (
+        SELECT *, (SELECT avg(target) FROM loans) AS rate,
+            count(value) OVER (PARTITION BY field, value) * 100 BETWEEN 1 AND (SELECT count(*) - 1 FROM loans) AS pooled
+        FROM ({texts("binned", _BINNED, "target")})
+    ),
+    shares AS (
+        SELECT feature, bad / nullif(sum(bad) OVER own, 0) AS of_bad, good / nullif(sum(good) OVER own, 0) AS of_good
+        FROM (
+            SELECT field AS feature, sum(target) + rate AS bad, sum(1 - target) + 1 - rate AS good
+            FROM cells GROUP BY field, rate, pooled, if(pooled, NULL, value)
+        )
+        WINDOW own AS (PARTITION BY feature)
+    )
+    SELECT feature, count(shares.feature) AS n_bins, sum((of_bad - of_good) * ln(of_bad / of_good)) AS information_value
+    FROM (SELECT unnest({_BINNED}) AS feature) LEFT JOIN shares USING (feature)
+    GROUP BY feature
+"""
+
+
+def _best_edges(values: str) -> str:
+    """Of each ``feature`` and ``node`` of ``values``, which also have a ``target`` and their feature's ``m`` rows."""
+    return f"""
+        SELECT feature, node, edge,
+            defaults * (n - defaults) / n - defaults_lower * (n_lower - defaults_lower) / n_lower
+                - defaults_upper * (n_upper - defaults_upper) / n_upper AS gain,
+            n_lower, n_upper, defaults_lower, defaults_upper
+        FROM (
+            SELECT feature, node, m, value AS edge,
+                (sum(count(*)) OVER whole)::BIGINT AS n, (sum(sum(target)) OVER whole)::BIGINT AS defaults,
+                (sum(count(*)) OVER above)::BIGINT AS n_upper, (sum(sum(target)) OVER above)::BIGINT AS defaults_upper,
+                n - n_upper AS n_lower, defaults - defaults_upper AS defaults_lower
+            FROM {values} GROUP BY feature, node, m, value
+            WINDOW whole AS (PARTITION BY feature, node), above AS (PARTITION BY feature, node ORDER BY value DESC)
+        )
+        WHERE least(n_lower, n_upper) >= m / 20 AND gain > 0.000001
+        QUALIFY row_number() OVER (PARTITION BY feature, node ORDER BY round(gain, 10) DESC, edge) = 1
+    """
+
+
+LEARN_BUCKET_EDGES = f"""
+    WITH loans AS MATERIALIZED ({engineered(LABELLED)}),
+    everything AS (
+        SELECT field AS feature, 'all' AS node, value, target, count(*) OVER (PARTITION BY field) AS m
+        FROM ({numbers("loans", ["age", *RATIOS], "target")})
+    ),
+    roots AS ({_best_edges("everything")}),
+    sides AS (
+        SELECT feature, if(value < edge, 'lower', 'upper') AS node, value, target, m
+        FROM everything JOIN roots USING (feature)
+    )
+    FROM roots UNION ALL ({_best_edges("sides")})
 """
 
 CATEGORY_ASSOCIATION = f"""

@@ -50,8 +50,11 @@ ROC_CURVE = f"""
 CHEAPEST_CUTOFFS = f"""
     SELECT scorer, miss_cost, threshold, tp, fp, (fp + miss_cost * (positives - tp))::BIGINT AS cost,
         (miss_cost * positives - cost)::BIGINT AS saving
-    FROM {_THRESHOLDS}, (SELECT unnest([1, 2, 5, 10, 20]) AS miss_cost)
-    QUALIFY row_number() OVER (PARTITION BY scorer, miss_cost ORDER BY cost, threshold DESC) = 1
+    FROM (
+        SELECT scorer, positives, threshold, tp, fp FROM {_THRESHOLDS}
+        UNION SELECT scorer, positives, NULL, 0, 0 FROM {_THRESHOLDS}
+    ), (SELECT unnest([1, 2, 5, 10, 20]) AS miss_cost)
+    QUALIFY row_number() OVER (PARTITION BY scorer, miss_cost ORDER BY cost, threshold DESC NULLS FIRST) = 1
 """
 
 # A pair's placement is the share of the other class that has a lower probability, ties counting half.
