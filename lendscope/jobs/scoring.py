@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lendscope.functions.loans import REQUIRED_FIELDS
+from lendscope.models.points import fit_card, score_by_card
 from lendscope.models.settings import FitSettings, to_convergence
 from lendscope.models.store import load_model, save_model
 from lendscope.models.terms import StoredModels
 from lendscope.models.trainer import ModelSpec, fit_model
 from lendscope.operators.imputation import mend_incomplete, typical_values
-from lendscope.operators.loans import current_applications, engineer, training_rows
+from lendscope.operators.loans import current_applications, engineer, labelled, training_rows
 from lendscope.schema import APPLICATION_FIELDS, CATEGORY_FIELDS
-from lendscope.sources.outputs import publish_table
+from lendscope.sources.outputs import publish_table, read_published
 
 SCORE_COLUMNS = ("loan_id", "message_id", "probability", "prediction")
 
@@ -34,6 +35,18 @@ def score_applications(messages: DataFrame, model_folder: str, scores_folder: st
     return publish_table(scores, scores_folder or f"{model_folder}/scores")
 
 
+def build_card(loans: DataFrame, card_folder: str) -> DataFrame:
+    """Fit a points card on the labelled ones of these loans, and publish it as a table."""
+    return publish_table(fit_card(engineer(labelled(loans))).coalesce(1), card_folder)
+
+
+def score_with_card(messages: DataFrame, card_folder: str, scores_folder: str) -> DataFrame:
+    """Give every application its points by the published card, whatever fields it lacks, and publish the scores."""
+    scored = score_by_card(engineer(messages), read_published(messages.sparkSession, card_folder))
+    columns = ("loan_id", "message_id", "probability", "points")
+    return publish_table(current_applications(scored, columns).select(*columns), scores_folder)
+
+
 def stored_model_scores(messages: DataFrame, terms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``StoredModels.score`` for each loan's latest message, with its ``message_id`` and ``keep`` columns."""
     models = StoredModels(terms)

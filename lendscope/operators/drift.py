@@ -35,6 +35,19 @@ def _count_deciles(sides: DataFrame, old: DataFrame, columns: Sequence[str]) ->
     return _count_sides(values, columns, F.when(is_finite("value"), cuts_below).otherwise(-1))
 
 
+def psi() -> Column:
+    """Aggregate over bins with ``n_old`` and ``n_new``: the stability index; null if a side is empty.
+
+    A bin that neither side fills doesn't count.
+    """
+    filled = F.col("n_old") + F.col("n_new") > 0
+    old_count, new_count = (F.when(filled, F.col(side) + _SMOOTHING) for side in ("n_old", "n_new"))
+    # Both sides' shares sum to 1, so the totals drop out of the logarithm and one aggregation suffices.
+    growth = F.log(new_count / old_count)
+    index = F.sum(new_count * growth) / F.sum(new_count) - F.sum(old_count * growth) / F.sum(old_count)
+    return F.when((F.sum("n_old") > 0) & (F.sum("n_new") > 0), clamp(index, 0.0))
+
+
 def stability_index(
     old: DataFrame, new: DataFrame, discrete: Sequence[str], continuous: Sequence[str]
 ) -> DataFrame:
@@ -46,15 +59,7 @@ def stability_index(
     columns = [*discrete, *continuous]
     sides = old.select(*columns, F.lit(False).alias("is_new")).union(new.select(*columns, F.lit(True)))
     counts = _count_values(sides, discrete).union(_count_deciles(sides, old, continuous))
-
-    # Both sides' shares sum to 1, so the totals drop out of the logarithm and one aggregation suffices.
-    old_count, new_count = F.col("n_old") + _SMOOTHING, F.col("n_new") + _SMOOTHING
-    growth = F.log(new_count / old_count)
-    psi = F.sum(new_count * growth) / F.sum(new_count) - F.sum(old_count * growth) / F.sum(old_count)
-    both_sides = (F.sum("n_old") > 0) & (F.sum("n_new") > 0)
-    features = counts.groupBy("feature").agg(
-        F.count("*").alias("n_bins"), F.when(both_sides, clamp(psi, 0.0)).alias("psi")
-    )
+    features = counts.groupBy("feature").agg(F.count("*").alias("n_bins"), psi().alias("psi"))
     return complete(features, "feature", columns, ["n_bins"])
 
 

@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import is_finite
+from lendscope.jobs.monitoring import weekly_model_report
 from lendscope.jobs.refresh import update_training_table
-from lendscope.jobs.scoring import score_with_stored_models, scores_with_gaps_filled, stored_model_scores
+from lendscope.jobs.scoring import (
+    build_card,
+    score_with_card,
+    score_with_stored_models,
+    scores_with_gaps_filled,
+    stored_model_scores,
+)
 from lendscope.models.terms import StoredModels
 from lendscope.operators.loans import current_applications, engineer, labelled
 from lendscope.operators.metrics import CELLS, accuracy, cell_counts, decision_changes
 from lendscope.operators.selection import first_per_group
 from lendscope.schema import MESSAGE_ORDER
+from lendscope.sources.outputs import publish_table
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import read_table, read_tables
 
@@ -21,6 +29,20 @@ def score_stored_models(spark: SparkSession, tables: str, output: str | None = N
     return score_with_stored_models(messages, terms, output or scratch_folder(spark, "scores"))
 
 
+def build_points_scorecard(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every application's points by a card that is fitted on past loans and saved for loan officers to read."""
+    history, messages = read_tables(spark, tables, "loan_history", "application_feed")
+    output = output or scratch_folder(spark, "card")
+    build_card(history, f"{output}/card")
+    return score_with_card(messages, f"{output}/card", f"{output}/scores")
+
+
+def monitor_live_models(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Week by week, each stored model's coverage, the shift of its scores and their agreement with outcomes."""
+    inputs = read_tables(spark, tables, "application_feed", "loan_outcomes", "loan_history", "model_terms")
+    return publish_table(weekly_model_report(*inputs), output or scratch_folder(spark, "monitor"))
+
+
 def score_incomplete_applications(spark: SparkSession, tables: str) -> DataFrame:
     """Rough scores for applications with gaps, which are filled with the typical values of past loans."""
     history, messages, terms = read_tables(spark, tables, "loan_history", "application_feed", "model_terms")

@@ -112,3 +112,44 @@ MERGED_LOANS = f"""
 MERGE_OUTCOMES = f"""
     SELECT loan_id, branch_id, target, days_birth, organization_type, merge_action FROM ({MERGED_LOANS})
 """
+
+_BAND = "len([k FOR k IN range(1, 10) IF probability >= k / 10])"
+
+MONITOR_LIVE_MODELS = f"""
+    WITH past AS MATERIALIZED (
+        WITH {stored_scores("loan_history")}
+        SELECT model_name, {_BAND} AS band, count(*) AS n_old FROM scores WHERE margin IS NOT NULL GROUP BY ALL
+    ),
+    live AS MATERIALIZED (
+        WITH {stored_scores(CURRENT_APPLICATIONS)}
+        SELECT model_name, date_trunc('week', coalesce(submitted_at, received_at))::DATE AS week_start,
+            margin, probability, {_BAND} AS band, if(margin IS NULL, NULL, target) AS label
+        FROM scores LEFT JOIN {CURRENT_OUTCOMES} USING (loan_id)
+    ),
+    bands AS (
+        SELECT model_name, week_start, band, sum(n_old) AS n_old, sum(n_new) AS n_new
+        FROM (
+            SELECT model_name, week_start, band, 0 AS n_old, 1 AS n_new FROM live WHERE margin IS NOT NULL
+            UNION ALL SELECT DISTINCT model_name, week_start, past.band, n_old, 0 FROM live JOIN past USING (model_name)
+        )
+        GROUP BY ALL
+    ),
+    shifts AS (
+        SELECT model_name, week_start, sum((of_new - of_old) * ln(of_new / of_old)) AS score_psi
+        FROM (
+            SELECT *, (n_old + 0.5) / sum(n_old + 0.5) OVER own AS of_old,
+                (n_new + 0.5) / sum(n_new + 0.5) OVER own AS of_new
+            FROM bands WINDOW own AS (PARTITION BY model_name, week_start)
+        )
+        GROUP BY ALL HAVING sum(n_old) > 0 AND sum(n_new) > 0
+    ),
+    rankings AS (
+        SELECT model_name, week_start, avg((1 + sign(bad.margin - good.margin)) / 2) AS auc
+        FROM live AS bad JOIN live AS good USING (model_name, week_start)
+        WHERE bad.label = 1 AND good.label = 0 GROUP BY ALL
+    )
+    SELECT model_name, week_start, count(*) AS n, count(margin) AS n_scored, score_psi, count(label) AS n_labelled,
+        avg(label) AS default_rate, avg(probability) FILTER (label IS NOT NULL) AS mean_probability, auc
+    FROM live LEFT JOIN shifts USING (model_name, week_start) LEFT JOIN rankings USING (model_name, week_start)
+    GROUP BY ALL
+"""
