@@ -19,20 +19,25 @@ def _path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<tables>/<name>.parquet``: a file, a folder of files or a published output folder.
+def spread_over_cores(table: DataFrame, path: str) -> DataFrame:
+    """For callers that work hard on every row of the table at ``path``.
 
-    ``spread`` is for callers that work hard on every row. A single file with too few row groups to
-    keep even half of the cores busy is then dealt out over them. No other table is shuffled for it.
+    A single file with too few row groups to keep even half of the cores busy is dealt out over them.
+    No other table is shuffled for it.
     """
-    path = resolve(spark, _path(tables, name))
-    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    cores, location = spark.sparkContext.defaultParallelism, Location(spark, path)
-    if spread and not location.is_folder() and 2 * location.row_groups() < cores:
+    cores, location = table.sparkSession.sparkContext.defaultParallelism, Location(table.sparkSession, path)
+    if not location.is_folder() and 2 * location.row_groups() < cores:
         return table.repartition(cores, table.columns[0])
     return table
 
 
+def read_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<tables>/<name>.parquet``: a file, a folder of files or a published output folder."""
+    path = resolve(spark, _path(tables, name))
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return spread_over_cores(table, path) if spread else table
+
+
 def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
     """``read_table`` for each of the ``names``."""
     return [read_table(spark, tables, name) for name in names]
