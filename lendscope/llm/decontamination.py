@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lendscope.llm.arrays import extend_hash, owners, ranges, slices_by_size, starts_of, sums
+from lendscope.llm.arrays import extend_hash, owners, ranges, slices_by_size, starts_of
 from lendscope.llm.rows import document_key, look_up, named
 from lendscope.llm.words import chunks, clean_text, hash_forms, split_words
 from lendscope.sources.scratch import scratch_table
@@ -164,10 +164,10 @@ class _Benchmark:
         """
         known = self._is_known(shingles.hashes)
         surplus = np.cumsum(np.pad(shingles.weights * (known - self._matching.min_similarity), (1, 0)))
-        suspects = np.flatnonzero(sums(known, shingles.counts))
+        best_ahead = np.maximum.accumulate(surplus[:0:-1])[::-1]
         text_starts, text_stops = starts_of(shingles.counts), np.cumsum(shingles.counts)
-        lengths = shingles.counts[suspects]
-        all_texts, all_starts = np.repeat(suspects, lengths), ranges(text_starts[suspects], lengths)
+        all_starts = np.flatnonzero(best_ahead - surplus[:-1] > -_ROUNDING_ALLOWANCE)
+        all_texts = np.searchsorted(text_stops, all_starts, "right")
         sizes = np.unique(self._sizes)
         for part in slices_by_size(np.full(len(all_starts), len(sizes)), _WINDOWS_AT_ONCE):
             texts, starts = all_texts[part, None], all_starts[part, None]
