@@ -6,7 +6,6 @@ from collections import defaultdict
 from itertools import combinations, pairwise
 
 import pytest
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lendscope.llm.components import connected_components
