@@ -7,6 +7,7 @@ from lendscope.functions.numeric import finite
 from lendscope.llm import decontamination, kneser_ney, language_id, link_graph, mixing, nearest, quality, simhash, warc
 from lendscope.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, seed_hosts
 from lendscope.sources.scratch import scratch_folder
+from lendscope.sources.tables import spread_over_cores
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIN_QUALITY = 0.7
@@ -20,8 +21,10 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read ``<tables>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
+    """Read ``<tables>/<name>.parquet``, a file or a folder of files. Documents are spread over the cores."""
+    path = f"{tables.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    return spread_over_cores(table, path) if name == "documents" else table
 
 
 def _in_fold(fold: int, folds: int) -> Column:
