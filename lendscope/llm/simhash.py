@@ -27,8 +27,8 @@ from lendscope.sources.scratch import scratch_table
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE, _PAIRS_AT_ONCE = 60_000, 1_000_000
 _VARIANTS_PER_TASK = 1_000_000
-# A variant that more different fingerprints share is cut into parts of about this many.
-PART_SIZE = 2_000
+# Where more different fingerprints share a segment, they are cut into parts of about this many.
+PART_SIZE = 1_000
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -80,27 +80,39 @@ def _with_segments(fingerprints: DataFrame, segments: list[range]) -> DataFrame:
 
 
 def _with_variants(segmented: DataFrame) -> DataFrame:
-    """A row per bit of the segment: the ``wildcard`` position, and as ``variant`` the segment without that bit."""
+    """A row per ``wildcard`` position of the segment: the ``bit`` there, and as ``variant`` the segment without it."""
     exploded = segmented.withColumn("wildcard", F.explode(F.sequence("first_bit", "last_bit")))
-    return exploded.withColumn("variant", F.expr("segment & ~shiftleft(1L, wildcard)"))
+    variant = F.expr("segment & ~shiftleft(1L, wildcard)")
+    return exploded.withColumns({"bit": F.getbit("segment", "wildcard"), "variant": variant})
+
+
+def _crowded_variants(segmented: DataFrame, part_size: int) -> Lookup:
+    """For the variants of common segments: into how many parts to cut those with a 0, and with a 1, as wildcard."""
+    common = segmented.groupBy("first_bit", "last_bit", "segment").count().where(F.col("count") > part_size)
+    parts = F.ceil(F.col("count") / part_size)
+    by_bit = (F.max(F.when(F.col("bit") == bit, parts)).alias(f"parts_{bit}") for bit in (0, 1))
+    return Lookup(_with_variants(common).groupBy("wildcard", "variant").agg(*by_bit), ["wildcard", "variant"])
 
 
 def _tiled_variants(fingerprints: DataFrame, segments: list[range], part_size: int) -> DataFrame:
-    """Fingerprints by variant. A crowded variant is cut into parts, and each pair of parts meets in a ``tile``."""
+    """Fingerprints by ``tile``: a whole variant, or two parts of a crowded one that have to meet.
+
+    Equal segments match in all their variants. They are compared in the first, where every ``side`` is -1.
+    In the others the side is the wildcard bit, and only fingerprints on opposite sides are compared.
+    """
     segmented = _with_segments(fingerprints, segments)
-    # A variant stands for two segments, so it can be crowded only if one of them is at least half so.
-    common = segmented.groupBy("first_bit", "last_bit", "segment").count().where(F.col("count") > part_size / 2)
-    crowded = _with_variants(common).groupBy("wildcard", "variant").agg(F.ceil(2 * F.max("count") / part_size))
-    sized = Lookup(crowded.toDF("wildcard", "variant", "parts"), ["wildcard", "variant"])
-    variants = sized.attach(_with_variants(segmented), "left").fillna(1, "parts")
-    own, other = F.pmod(F.xxhash64("fingerprint"), "parts"), F.col("other")
-    return variants.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        F.xxhash64("wildcard", "variant", F.least(own, other), F.greatest(own, other)).alias("tile"),
-        # Equal segments match in all their variants. They are compared in the first, where side is -1;
-        # in the others, only fingerprints that differ in the wildcard bit are.
-        F.when(F.col("wildcard") > F.col("first_bit"), F.getbit("fingerprint", "wildcard")).otherwise(-1).alias("side"),
-        "fingerprint",
-    )
+    sized = _crowded_variants(segmented, part_size).attach(_with_variants(segmented), "left")
+    side = F.when(F.col("wildcard") > F.col("first_bit"), F.col("bit")).otherwise(-1)
+    zeros, ones = (F.coalesce(f"parts_{bit}", F.lit(1)) for bit in (0, 1))
+    both = F.greatest(zeros, ones)
+
+    def by_side(first_variant: Column, zero: Column, one: Column) -> Column:
+        return F.when(side == 0, zero).when(side == 1, one).otherwise(first_variant)
+
+    own, other = F.pmod(F.xxhash64("fingerprint"), by_side(both, zeros, ones)), F.col("other")
+    copied = sized.withColumn("other", F.explode(F.sequence(F.lit(0), by_side(both, ones, zeros) - 1)))
+    parts = by_side(F.least(own, other), own, other), by_side(F.greatest(own, other), other, own)
+    return copied.select(F.xxhash64("wildcard", "variant", *parts).alias("tile"), side.alias("side"), "fingerprint")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.llm import reports, reports_sql
+from lendscope.operators import joins, skew
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.made_up import run_sql
+from tests.test_lost_executors import lose_executors
 
 
 @pytest.fixture(params=["small", "odd_corpus"])
@@ -63,3 +65,13 @@ def test_url_rules_match_sql(spark, tables):
 )
 def test_empty_tables_give_no_rows(spark, no_corpus, report):
     assert report(spark, no_corpus).collect() == []
+
+
+@pytest.mark.parametrize("report", [reports.near_duplicate_groups, reports.source_mix])
+def test_results_outlive_the_executors_and_do_not_depend_on_broadcasts(spark, odd_corpus, monkeypatch, report):
+    expected = rows_of(report(spark, odd_corpus))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    salted = report(spark, odd_corpus)
+    lose_executors(spark)
+    assert_same_rows(rows_of(salted), expected)

@@ -65,6 +65,15 @@ def test_links_connect_just_what_all_near_pairs_do(spark, max_distance, part_siz
     assert plain_groups(rows_of(links)) == expected
 
 
+def test_two_crowded_segments_one_bit_apart_meet_in_all_their_parts(spark):
+    rng = random.Random(3)
+    # Each pair differs by one bit in the first segment and by two in both others, so only one variant finds it.
+    pairs = [(a, a ^ (1 << 5 | 3 << 30 | 3 << 50)) for a in (rng.getrandbits(42) << 21 for _ in range(60))]
+    prints = [*(value for pair in pairs for value in pair), *(rng.getrandbits(42) << 21 for _ in range(100))]
+    links = near_links(local_table(spark, zip(prints), "fingerprint BIGINT"), max_distance=5, part_size=10)
+    assert plain_groups(rows_of(links)) == plain_groups(pairs)
+
+
 def test_a_dense_group_is_not_expanded_into_its_pairs(spark):
     prints = [(1 << a | 1 << b,) for a, b in combinations(range(60), 2)]
     links = rows_of(near_links(local_table(spark, prints, "fingerprint BIGINT")))
