@@ -70,9 +70,9 @@ def source_targets(documents: DataFrame, weights: Weights, budget: float = 1.0,
 def mix(documents: DataFrame, targets: DataFrame, seed: int = 0, keep_untaken: bool = False) -> DataFrame:
     """Each document floor(rate) times, and once more with the probability of the rate's fraction.
 
-    ``targets`` come from ``source_targets``. Added are ``source_size``, ``target`` and ``copy`` (from 1),
-    in place of any columns of these names. With ``keep_untaken``, a document that gets no copy stays
-    once, with a null ``copy``.
+    ``targets`` come from ``source_targets``. Added are ``source_size``, ``target``, the document's number
+    of ``copies`` and this one's ``copy`` from 1, in place of any columns of these names. With
+    ``keep_untaken``, a document that gets no copy stays once, with a null ``copy``.
 
     The draw is a hash of ``doc_id``, ``text`` and ``seed``, so reruns and retried tasks agree. Each of
     several equal rows counts, and all get the same draw. Null and empty texts are copied at their
@@ -81,6 +81,7 @@ def mix(documents: DataFrame, targets: DataFrame, seed: int = 0, keep_untaken: b
     rated = look_up(documents, targets, {"source": F.col("source").cast("string")})
     whole = F.floor("rate")
     copies = whole + (draw("row.doc_id", "row.text", seed=seed) < F.col("rate") - whole).cast("long")
-    numbers = F.when(copies > 0, F.sequence(F.lit(1), copies.cast("int")))
-    emitted = rated.withColumn("copy", F.explode_outer(numbers) if keep_untaken else F.explode(numbers))
-    return unpack(emitted, {name: F.col(name) for name in ("source_size", "target", "copy")})
+    counted = rated.withColumn("copies", copies.cast("int"))
+    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
+    emitted = counted.withColumn("copy", F.explode_outer(numbers) if keep_untaken else F.explode(numbers))
+    return unpack(emitted, {name: F.col(name) for name in ("source_size", "target", "copies", "copy")})

@@ -53,9 +53,9 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     documents = read_corpus_table(spark, tables, "documents").select("doc_id", "text", "source")
     targets = mixing.source_targets(documents, mixing.weights_in_turn(SOURCE_WEIGHTS))
     mixed = mixing.mix(documents.withColumn("size", mixing.word_count()), targets, keep_untaken=True)
-    counted = mixed.groupBy("doc_id", "size", "source_size", "target", "source").agg(F.count("copy").alias("copies"))
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return counted.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    last_copies = mixed.where(F.isnull("copy") | (F.col("copy") == F.col("copies")))
+    taken = (F.col("size") * F.coalesce("copy", F.lit(0))).alias("taken")
+    return last_copies.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ from lendscope.llm.mixing import mix, source_targets, weights_by_name, weights_i
 from lendscope.llm.reports import source_mix
 from lendscope.sources.tables import local_table
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.made_up import DOCUMENT, with_clashing_columns
+from tests.llm.made_up import DOCUMENT, with_clashing_columns, write_tables
 
 SOURCED = f"{DOCUMENT}, source STRING"
 
@@ -52,6 +52,11 @@ def test_nulls_repeats_and_further_columns_pass_through(spark):
     assert_same_rows(rows_of(mixed.select("doc_id", "text", "source", "rate", "`a.b`", "copy")), expected)
 
 
+def test_report_has_a_row_for_each_repeat(spark, tmp_path):
+    report = source_mix(spark, write_tables(tmp_path, {"documents": [(1, "w w")] * 4}))
+    assert rows_of(report.select("size", "source_size", "taken")) == [(2, 8, 2)] * 4
+
+
 def test_report_takes_whole_copies_without_python(spark, odd_corpus, capsys):
     report = source_mix(spark, odd_corpus)
     assert all(row.taken == row.size * row.copies and row.copies <= 3 for row in report.collect())
