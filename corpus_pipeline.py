@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin documents until the sources have their weights: a row per ``copy``, numbered from 1."""
     targets = mixing.source_targets(docs, mixing.weights_in_turn(SOURCE_WEIGHTS))
-    return mixing.mix(docs, targets).drop("source_size", "target")
+    return mixing.mix(docs, targets).drop("source_size", "target", "copies")
 
 
 STAGES = [
