@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import finite
@@ -15,6 +15,13 @@ from lendscope.operators.skew import grouped_for_sketches
 _HLL_BITS = 14
 # Ranks are then off by less than 0.4%.
 _KLL_SIZE = 800
+_TASKS_PER_MERGE = 1_000
+
+
+def _partly_merged(rows: DataFrame, key: str, **sketches: Column) -> GroupedData:
+    """Sketches per ``key`` and thousand tasks, grouped for their last merge. So no task merges those of all."""
+    parts = rows.withColumn("_tasks", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)).groupBy(key, "_tasks")
+    return parts.agg(*(sketch.alias(name) for name, sketch in sketches.items())).groupBy(key)
 
 
 def estimate_percentiles(
@@ -33,10 +40,10 @@ def estimate_percentiles(
 def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column of any type: its ``n`` non-null values and a ``distinct_estimate`` of them."""
     hashes = for_each("if({0} IS NULL, NULL, xxhash64({0}))", columns)
-    n, estimate = F.count("value"), F.hll_sketch_estimate(F.hll_sketch_agg("value", _HLL_BITS))
-    fields = grouped_for_sketches(stack(rows, hashes), "position").agg(
-        n.alias("n"), F.least(estimate, n).alias("distinct_estimate")
-    )
+    sketch = F.hll_sketch_agg("value", _HLL_BITS)
+    parts = _partly_merged(stack(rows, hashes), "position", n=F.count("value"), ids=sketch)
+    n, estimate = F.sum("n"), F.hll_sketch_estimate(F.hll_union_agg("ids"))
+    fields = parts.agg(n.alias("n"), F.least(estimate, n).alias("distinct_estimate"))
     return row_per_column(fields, columns, ["n", "distinct_estimate"])
 
 
@@ -47,10 +54,11 @@ def estimate_frequent(rows: DataFrame, columns: Sequence[str], share: float = 0.
     so reporting from 0.9 of it upwards is safe on both sides.
     """
     reported_share, tracked = 0.9 * share, math.ceil(50 / share)
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(math.ceil(1.25 / share)), F.lit(tracked))
+    sketch = F.expr(f"approx_top_k_accumulate(value, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(1.25 / share)})")
     frequent = (
-        grouped_for_sketches(stack_numbers(rows, columns), "position")
-        .agg(F.count("*").alias("n"), top.alias("top"))
+        _partly_merged(stack_numbers(rows, columns), "position", n=F.count("*"), sketch=sketch)
+        .agg(F.sum("n").alias("n"), top.alias("top"))
         .select("position", "n", F.inline("top").alias("frequent_value", "count_estimate"))
         .where(F.col("count_estimate") >= reported_share * F.col("n"))
     )
@@ -59,13 +67,14 @@ def estimate_frequent(rows: DataFrame, columns: Sequence[str], share: float = 0.
 
 def summarise_months(rows: DataFrame, time: str, counted: str, amount: str) -> DataFrame:
     """Per ``month``: ``n`` rows, a sketch of the different ``counted`` ids and one of the ``amount``."""
-    month = F.trunc(F.col(time).cast("date"), "month").alias("month")
+    dated = rows.where(F.isnotnull(time)).withColumn("month", F.trunc(F.col(time).cast("date"), "month"))
     amounts = finite(amount)
-    return grouped_for_sketches(rows.where(F.isnotnull(time)), month).agg(
-        F.count("*").alias("n"),
-        F.count(amounts).alias("n_amounts"),
-        F.hll_sketch_agg(counted, _HLL_BITS).alias("id_sketch"),
-        F.kll_sketch_agg_double(amounts, _KLL_SIZE).alias("amount_sketch"),
+    sketches = {"ids": F.hll_sketch_agg(counted, _HLL_BITS), "amounts": F.kll_sketch_agg_double(amounts, _KLL_SIZE)}
+    return _partly_merged(dated, "month", n=F.count("*"), n_amounts=F.count(amounts), **sketches).agg(
+        F.sum("n").alias("n"),
+        F.sum("n_amounts").alias("n_amounts"),
+        F.hll_union_agg("ids").alias("id_sketch"),
+        F.kll_merge_agg_double("amounts", _KLL_SIZE).alias("amount_sketch"),
     )
 
 
