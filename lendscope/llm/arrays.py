@@ -35,6 +35,19 @@ def run_lengths(*keys: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(first), append=len(first))
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` of 64-bit keys by their leading bits only, which is several times quicker.
+
+    Each key's last bits make way for its position, so that sorting the keys alone gives the order.
+    """
+    last_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~last_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= last_bits
+    return tagged.view(np.int64)
+
+
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose ``sizes`` add up to ``limit`` at most. A larger element gets one to itself."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0

@@ -1,82 +1,93 @@
 """Tables of counts as sorted hash arrays, in files that workers memory-map.
 
-A table is split into shards by hash, one Arrow file each. A file holds the sorted hashes without their
-leading bits, which a directory of buckets supplies, and for each hash a code for its row of counts.
+A table is split into shards by ranges of hashes, one Arrow file each. A file holds the sorted hashes
+without their leading bits, which a directory of buckets supplies, and for each a code for its row of counts.
 That comes to about 6 bytes an entry. With 4 bytes kept per hash, an absent key passes for a present one
 about once in 200 million tries, whatever the size of the table; with 8 it never does.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 
-from lendscope.llm.arrays import extend_hash, run_lengths, starts_of
+from lendscope.llm.arrays import extend_hash, rough_order, run_lengths, starts_of
 from lendscope.llm.files import locate, writing
 
 _ENTRIES_PER_BUCKET = 16
 _HIGHEST_TALLIED = 5
 
-
-def hash_rows(columns: np.ndarray) -> np.ndarray:
-    """The hash of each entry of an array of shape (columns, entries)."""
-    hashes = 0
-    for column in columns:
-        hashes = extend_hash(hashes, column)
-    return hashes
+Columns = Sequence[np.ndarray]
 
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each hash. It says nothing about any of the hash's own bits."""
-    return (((extend_hash(0, hashes) >> 32) * shards) >> 32).astype(np.min_scalar_type(shards))
+def hash_rows(columns: Columns) -> np.ndarray:
+    """Of each row of unsigned columns: its values times random odd factors, summed. The leading bits are the best."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column, factor in zip(columns, extend_hash(0, np.arange(len(columns))) | 1):
+        hashes += column * factor
+    return hashes
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
+def _shard_width(shards: int) -> int:
+    return -(-(1 << 63) // shards)
 
 
-def _split(hashes: np.ndarray, bucket_bits: int, kept: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    remainders = (hashes << bucket_bits) >> (64 - 8 * kept.itemsize)
-    return (hashes >> (64 - bucket_bits)).astype(np.intp), remainders.astype(kept)
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each hash."""
+    return (hashes >> 1) // _shard_width(shards)
 
 
-def _file(folder: str, table: str, shard: int) -> str:
-    return f"{folder}/{table}-{shard:06d}.arrow"
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Counts in the smallest unsigned type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
 
 
-def write_shard(folder: str, table: str, shard: int, hashes: np.ndarray, counts: np.ndarray, kept_bytes: int) -> None:
-    """Store ascending ``hashes`` with their ``counts``, of shape (columns, entries)."""
-    bucket_bits = max(len(hashes) // (2 * _ENTRIES_PER_BUCKET), 1).bit_length()
-    buckets, remainders = _split(hashes, bucket_bits, np.dtype(f"u{kept_bytes}"))
-    different, codes = np.unique(hash_rows(counts), return_inverse=True)
-    rows = np.zeros((len(different), len(counts)), np.int64)
-    rows[codes] = counts.T
-    tallies = np.bincount(np.minimum(counts[0], _HIGHEST_TALLIED), minlength=_HIGHEST_TALLIED + 1)
-    arrays = {
-        "directory": _narrow(np.searchsorted(buckets, np.arange((1 << bucket_bits) + 1))),
-        "remainders": remainders,
-        "codes": _narrow(codes),
-        "rows": _narrow(rows.ravel()),
-        "summary": np.array([counts[0].sum(), *tallies[1:]], np.int64),
-    }
-    batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
-    with writing(_file(folder, table, shard)) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
-        writer.write_batch(batch)
+def _split(hashes: np.ndarray, shard: int, shards: int, bucket_bits: int, kept: np.dtype) -> tuple[np.ndarray, ...]:
+    width = _shard_width(shards)
+    within = ((hashes >> 1) - shard * width) * ((1 << 64) // width)
+    remainders = (within << bucket_bits) >> (64 - 8 * kept.itemsize)
+    return (within >> (64 - bucket_bits)).view(np.int64), remainders.astype(kept)
 
 
-class MappedTable:
+class HashTable:
     """A table as a task sees it. The operating system pages it in, once for all workers of a machine.
 
     A ``folder`` on a mounted file system is mapped in place; any other must have been sent with ``addFile``.
     """
 
-    def __init__(self, folder: str, table: str, shards: int, columns: int) -> None:
-        mounted = folder.startswith("file:")
-        self._folder = locate(folder)[1] if mounted else SparkFiles.get(folder.rpartition("/")[2])
-        self._table, self._shards, self._columns, self._mapped = table, shards, columns, {}
+    def __init__(self, folder: str, name: str, shards: int, columns: int, kept_bytes: int) -> None:
+        self._folder, self._name, self._shards, self.columns = folder, name, shards, columns
+        self._kept, self._mapped = np.dtype(f"u{kept_bytes}"), {}
+
+    def _file(self, folder: str, shard: int) -> str:
+        return f"{folder}/{self._name}-{shard:06d}.arrow"
+
+    def write(self, shard: int, hashes: np.ndarray, counts: Columns) -> None:
+        """Store a shard's ascending ``hashes`` with their ``counts``."""
+        bucket_bits = max(len(hashes) // _ENTRIES_PER_BUCKET, 1).bit_length()
+        buckets, remainders = _split(hashes, shard, self._shards, bucket_bits, self._kept)
+        coded = pa.array(hash_rows(counts)).dictionary_encode()
+        codes, example = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.intp)
+        example[codes] = np.arange(len(codes))
+        tallies = np.bincount(np.minimum(counts[0], _HIGHEST_TALLIED).astype(np.intp), minlength=_HIGHEST_TALLIED + 1)
+        arrays = {
+            "directory": narrow(np.cumsum(np.bincount(buckets + 1, minlength=(1 << bucket_bits) + 1))),
+            "remainders": remainders,
+            "codes": narrow(codes),
+            "rows": narrow(np.column_stack([column[example] for column in counts]).ravel()),
+            "summary": np.array([counts[0].sum(), *tallies[1:]], np.int64),
+        }
+        lists = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+        batch = pa.record_batch(lists)
+        with writing(self._file(self._folder, shard)) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
+            writer.write_batch(batch)
 
     def _arrays(self, shard: int) -> dict[str, np.ndarray]:
         if shard not in self._mapped:
-            with pa.memory_map(_file(self._folder, self._table, shard)) as file:
+            mounted = self._folder.startswith("file:")
+            local = locate(self._folder)[1] if mounted else SparkFiles.get(self._folder.rpartition("/")[2])
+            with pa.memory_map(self._file(local, shard)) as file:
                 batch = pa.ipc.open_file(file).get_batch(0)
             self._mapped[shard] = {name: batch[name].values.to_numpy() for name in batch.schema.names}
         return self._mapped[shard]
@@ -89,23 +100,25 @@ class MappedTable:
         arrays = self._arrays(shard)
         directory, stored = arrays["directory"], arrays["remainders"]
         if not len(stored):
-            return np.zeros((len(hashes), self._columns), np.int64)
-        bucket, wanted = _split(hashes, len(directory).bit_length() - 1, stored.dtype)
-        place, stop = directory[bucket].astype(np.intp), directory[bucket + 1]
-        for power in reversed(range(int((stop - place).max()).bit_length())):
-            probe = place + (1 << power)
-            place += ((probe < stop) & (stored.take(probe, mode="clip") <= wanted)) << power
-        found = (place < stop) & (stored.take(place, mode="clip") == wanted)
-        rows = arrays["rows"].reshape(-1, self._columns).take(arrays["codes"].take(place, mode="clip"), axis=0)
-        return rows * found[:, None]
-
-    def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """The counts of ``hashes``, of shape (columns, entries); zeros for absent ones."""
+            return np.zeros((len(hashes), self.columns), np.uint8)
+        bucket, wanted = _split(hashes, shard, self._shards, len(directory).bit_length() - 1, self._kept)
+        first, last = directory.take(bucket).astype(np.intp), directory[1:].take(bucket).astype(np.intp) - 1
+        place = np.minimum(first, last)
+        for power in reversed(range(int((last - place).max()).bit_length())):
+            step = np.minimum(last - place, 1 << power)
+            step *= stored.take(place + step) <= wanted
+            place += step
+        rows = arrays["rows"].reshape(-1, self.columns).take(arrays["codes"].take(place), axis=0)
+        rows[np.flatnonzero((last < first) | (stored.take(place) != wanted))] = 0
+        return rows
+
+    def look_up(self, keys: Columns) -> np.ndarray:
+        """A row of counts for each row of ``keys``; zeros for an absent one. Each file is read from front to back."""
+        hashes = hash_rows(keys)
+        order = rough_order(hashes)
+        hashes, place = hashes.take(order), np.empty_like(order)
+        place[order] = np.arange(len(order))
         shards = shard_of(hashes, self._shards)
-        order = np.argsort(shards, kind="stable")
-        sizes = run_lengths(shards[order])
-        counts = np.zeros((len(hashes), self._columns), np.int64)
-        for start, size in zip(starts_of(sizes).tolist(), sizes.tolist()):
-            asked = order[start : start + size]
-            counts[asked] = self._search(int(shards[asked[0]]), hashes[asked])
-        return counts.T
+        starts = starts_of(run_lengths(shards))
+        found = map(self._search, shards[starts].tolist(), np.split(hashes, starts[1:]))
+        return np.concatenate([np.zeros((0, self.columns), np.uint8), *found]).take(place, axis=0)

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lendscope.functions.numeric import ColumnOrName
-from lendscope.llm.arrays import extend_hash, ranges, starts_of, sums
+from lendscope.llm.arrays import ranges, starts_of, sums
 from lendscope.llm.files import new_folder
-from lendscope.llm.hash_arrays import MappedTable, hash_rows, write_shard
+from lendscope.llm.hash_arrays import HashTable, narrow
 from lendscope.llm.tallies import FAN_OUT, Exchange, Tally, shard_totals
 from lendscope.llm.words import chunks, clean_text, hash_forms, split_words
 from lendscope.sources.filesystem import Location
@@ -56,17 +56,13 @@ class Tables:
     order: int
     shards: int
 
-    def columns(self, n: int) -> int:
-        """How many counts the table of order ``n`` holds per n-gram."""
-        return 1 if n == self.order else 5
-
-    def words(self) -> MappedTable:
+    def words(self) -> HashTable:
         """The vocabulary."""
-        return MappedTable(self.words_folder, "words", self.shards, 2)
+        return HashTable(self.words_folder, "words", self.shards, 2, kept_bytes=8)
 
-    def grams(self, n: int) -> MappedTable:
+    def grams(self, n: int) -> HashTable:
         """The n-grams of one order."""
-        return MappedTable(self.grams_folder, f"order{n}", self.shards, self.columns(n))
+        return HashTable(self.grams_folder, f"order{n}", self.shards, 1 if n == self.order else 5, kept_bytes=4)
 
 
 def _tokenise(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,6 +76,10 @@ def _tokenise(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes, sequence, words.lengths + 1
 
 
+def _as_ids(sequence: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return narrow(np.append(ids, np.uint8(_START))).take(sequence)
+
+
 def _text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     return (batch["text"][part] for batch in batches for part in chunks(batch["text"]))
 
@@ -88,7 +88,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
     for texts in _text_chunks(batches):
         hashes, sequence, _ = _tokenise(texts, 1)
         counts = np.bincount(sequence).astype(np.uint32)
-        yield Tally(hashes[None, counts > 0], counts[None, counts > 0])
+        yield Tally([hashes[counts > 0]], [counts[counts > 0]])
 
 
 def _store_words(tables: Tables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +97,7 @@ def _store_words(tables: Tables, batches: Iterator[pa.RecordBatch]) -> Iterator[
     counts = words.counts[0].astype(np.int64)
     # Common words get small ids, which keeps the n-grams small in the shuffle.
     ids = _FIRST_WORD_ID + np.argsort(np.argsort(-counts, kind="stable")) * tables.shards + shard
-    write_shard(tables.words_folder, "words", shard, hashes, np.stack([counts, ids]), kept_bytes=8)
+    tables.words().write(shard, hashes, [narrow(counts), narrow(ids)])
     yield pa.record_batch({"entries": [len(hashes)]})
 
 
@@ -105,30 +105,30 @@ def _count_grams(tables: Tables, batches: Iterator[pa.RecordBatch]) -> Iterator[
     vocabulary = tables.words()
     for texts in _text_chunks(batches):
         hashes, sequence, _ = _tokenise(texts, tables.order)
-        ids = np.append(vocabulary.look_up(hash_rows(hashes[None]))[1], _START)
-        ids, ends = ids.astype(np.min_scalar_type(ids.max()))[sequence], np.flatnonzero(sequence >= 0)
-        grams = np.stack([ids[ends - back] for back in reversed(range(tables.order))])
-        yield Tally(grams, np.ones((1, len(ends)), np.uint8))
+        ids = _as_ids(sequence, vocabulary.look_up([hashes])[:, 1])
+        real = sequence[tables.order - 1 :] >= 0
+        grams = [ids[place : place + len(real)][real] for place in range(tables.order)]
+        yield Tally(grams, [np.ones(len(grams[0]), np.uint8)])
 
 
 def _store_grams(tables: Tables, n: int, batches: Iterator[pa.RecordBatch]) -> Tally:
-    hashes, grams = shard_totals(batches, n, tables.columns(n))
-    write_shard(tables.grams_folder, f"order{n}", TaskContext.get().partitionId(), hashes, grams.counts, kept_bytes=4)
+    table = tables.grams(n)
+    hashes, grams = shard_totals(batches, n, table.columns)
+    table.write(TaskContext.get().partitionId(), hashes, grams.counts)
     return grams
 
 
 def _store_and_shorten(tables: Tables, n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
     """Each different n-gram continues its suffix once, and adds its count to its context."""
-    grams = _store_grams(tables, n, batches)
-    count = grams.counts[0]
-    shorter = np.zeros((5, 2, len(count)), count.dtype)
-    shorter[0, 0] = 1
-    shorter[1:, 1] = count, count == 1, count == 2, count > 2
-    yield Tally(np.concatenate([grams.keys[1:], grams.keys[:-1]], axis=1), (shorter * (count > 0)).reshape(5, -1))
+    words, (count, *_) = _store_grams(tables, n, batches)
+    seen, *sizes = (test.view(np.uint8) for test in (count > 0, count == 1, count == 2, count > 2))
+    nothing = np.zeros_like(seen)
+    yield Tally(words[1:], [seen, *[nothing] * 4])
+    yield Tally(words[:-1], [nothing, count, *sizes])
 
 
 def _store_unigrams(tables: Tables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield pa.record_batch({"entries": [_store_grams(tables, 1, batches).counts.shape[1]]})
+    yield pa.record_batch({"entries": [len(_store_grams(tables, 1, batches).keys[0])]})
 
 
 def _summarise(tables: Tables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,6 +149,13 @@ def _discounts(tallies: np.ndarray) -> list[float]:
     return list(_FALLBACK_DISCOUNTS)
 
 
+def _interpolate(counts: np.ndarray, contexts: np.ndarray, discounts: list[float], lower: np.ndarray) -> np.ndarray:
+    """The discounted count, plus the ``lower`` order's share of all that the context's discounts free."""
+    total, *sizes = contexts.T
+    freed = sum(size * discount for size, discount in zip(sizes, discounts))
+    return (counts - np.array([0, *discounts])[np.minimum(counts, 3)] + freed * lower) / total
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A counted model. ``empty_context`` is to the unigrams what a context's four figures are to its followers."""
@@ -159,29 +166,27 @@ class LanguageModel:
     discounts: list[list[float]]
     empty_context: list[int]
 
-    def _probabilities(self, grams: list[MappedTable], ids: np.ndarray, sequence: np.ndarray) -> np.ndarray:
+    def _probabilities(self, grams: list[HashTable], ids: np.ndarray, sequence: np.ndarray) -> np.ndarray:
         """Of the token at each position, interpolated from the uniform distribution up to the highest order."""
-        probability = np.full(len(sequence), 1 / (self.n_words + 1))
-        places, context, hashes = np.arange(len(sequence)), np.array(self.empty_context)[:, None], extend_hash(0, ids)
-        counts, hashes = grams[0].look_up(hashes).take(sequence, axis=1), hashes[sequence]
-        for n, discounts in enumerate(self.discounts, 1):
-            if n > 1:
-                # Only positions whose context the corpus has continued go on to the longer n-grams.
-                continued = (counts[1] > 0) & (places < len(sequence) - 1)
-                places, context = places[continued] + 1, counts[1:, continued]
-                hashes = extend_hash(hashes[continued], ids[sequence[places]])
-                counts = grams[n - 1].look_up(hashes)
-            kept = counts[0] - np.array([0, *discounts])[np.minimum(counts[0], 3)]
-            probability[places] = (kept + discounts @ context[1:] * probability[places]) / context[0]
+        unigrams = grams[0].look_up([np.append(ids, np.uint8(_START))])
+        uniform = 1 / (self.n_words + 1)
+        probability = _interpolate(unigrams[:, 0], np.array([self.empty_context]), self.discounts[0], uniform)[sequence]
+        places, rows, tokens = np.arange(len(sequence)), unigrams.take(sequence, axis=0), _as_ids(sequence, ids)
+        for n in range(2, self.tables.order + 1):
+            # Only a context that the corpus has continued leads on to a longer n-gram. A text's end never does.
+            continued = np.flatnonzero(rows[:, 1])
+            places, contexts = places.take(continued) + 1, rows.take(continued, axis=0)[:, 1:]
+            rows = grams[n - 1].look_up([tokens.take(places - back) for back in reversed(range(n))])
+            probability[places] = _interpolate(rows[:, 0], contexts, self.discounts[n - 1], probability.take(places))
         return probability
 
-    def _score_chunk(self, vocabulary: MappedTable, grams: list[MappedTable], texts: pa.Array) -> pa.Array:
+    def _score_chunk(self, vocabulary: HashTable, grams: list[HashTable], texts: pa.Array) -> pa.Array:
         hashes, sequence, n_tokens = _tokenise(texts, self.tables.order)
         real = sequence >= 0
         counts, log10 = np.zeros(len(hashes)), np.zeros(len(texts))
         if self.n_tokens:
-            counts, ids = vocabulary.look_up(hash_rows(hashes[None]))
-            log10 = sums(np.log10(self._probabilities(grams, np.append(ids, _START), sequence)[real]), n_tokens)
+            counts, ids = vocabulary.look_up([hashes]).T
+            log10 = sums(np.log10(self._probabilities(grams, ids, sequence)[real]), n_tokens)
         unigram = np.log10((counts + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
         tokens = sequence[real]
         known, unigram_log10 = sums((counts > 0)[tokens], n_tokens, np.int64), sums(unigram[tokens], n_tokens)

@@ -14,8 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lendscope.llm.arrays import run_lengths, starts_of
-from lendscope.llm.hash_arrays import hash_rows, shard_of
+from lendscope.llm.arrays import rough_order, run_lengths, starts_of
+from lendscope.llm.hash_arrays import Columns, hash_rows, narrow, shard_of
 
 # A task sends to at most this many others, or its blocks would shrink to single rows. More shards take more hops.
 FAN_OUT = 256
@@ -27,61 +27,67 @@ _BLOCKS = pa.schema(
 
 
 class Tally(NamedTuple):
-    """Unsigned ``keys`` and their ``counts``, both of shape (columns, entries)."""
+    """Rows of unsigned ``keys`` and their ``counts``."""
 
-    keys: np.ndarray
-    counts: np.ndarray
+    keys: Columns
+    counts: Columns
 
     @classmethod
     def joined(cls, tallies: Iterable[Self]) -> Self:
-        """The entries of one or more tallies together."""
-        return cls(*(np.concatenate(arrays, axis=1) for arrays in zip(*tallies)))
+        """The rows of one or more tallies together."""
+        return cls(*([np.concatenate(parts) for parts in zip(*columns)] for columns in zip(*tallies)))
 
-    def merged(self) -> tuple[np.ndarray, Self]:
-        """The hashes of the different keys, ascending, and the tally with one entry for each."""
-        hashes = hash_rows(self.keys)
-        order = np.argsort(hashes)
-        firsts = starts_of(run_lengths(hashes[order]))
-        fitting = np.min_scalar_type(self.counts.sum(axis=1).max())
-        counts = np.add.reduceat(self.counts.take(order, axis=1), firsts, axis=1, dtype=fitting)
-        return hashes[order[firsts]], type(self)(self.keys.take(order[firsts], axis=1), counts)
+    def summed(self, order: np.ndarray, ordered_hashes: np.ndarray) -> tuple[np.ndarray, Self]:
+        """The hashes and rows in that ``order``, with neighbours of equal hash added up."""
+        is_last = np.ones(len(order), bool)
+        is_last[:-1] = ordered_hashes[1:] != ordered_hashes[:-1]
+        lasts = np.flatnonzero(is_last)
 
+        def totals(column: np.ndarray) -> np.ndarray:
+            if not column.any():
+                return column[: len(lasts)]
+            return narrow(np.diff(np.cumsum(column.take(order), dtype=np.int64).take(lasts), prepend=0))
 
-def _compress(column: np.ndarray, codec: pa.Codec) -> list[bytes]:
+        kept = order.take(lasts)
+        tally = type(self)([column.take(kept) for column in self.keys], list(map(totals, self.counts)))
+        return ordered_hashes.take(lasts), tally
+
+
+def _byte_planes(column: np.ndarray) -> list[np.ndarray]:
     """The low bytes of all values, then the next bytes, as far as any is used."""
-    used = (int(column.max()).bit_length() + 7) // 8
-    return [codec.compress((column >> 8 * place).astype(np.uint8), asbytes=True) for place in range(used)]
+    return [(column >> shift).astype(np.uint8) for shift in range(0, int(column.max()).bit_length(), 8)]
 
 
-def _expand(columns: list[list[bytes]], entries: int, codec: pa.Codec) -> np.ndarray:
-    width = max(1, *map(len, columns))
-    values = np.zeros((len(columns), entries), f"<u{1 << (width - 1).bit_length()}")
-    for column, planes in zip(values.view(np.uint8).reshape(len(columns), entries, -1), columns):
-        for place, plane in enumerate(planes):
-            column[:, place] = np.frombuffer(codec.decompress(plane, entries), np.uint8)
-    return values
+def _expand(planes: list[bytes], entries: int, codec: pa.Codec) -> np.ndarray:
+    column = np.zeros(entries, f"<u{1 << max(len(planes) - 1, 0).bit_length()}")
+    for place, plane in enumerate(planes):
+        column.view(np.uint8)[place :: column.itemsize] = np.frombuffer(codec.decompress(plane, entries), np.uint8)
+    return column
 
 
 def _send(tally: Tally, shards: int, span: int) -> pa.RecordBatch:
     """Blocks that bring each key to one of the ``span`` tasks whose range of shards holds its own."""
-    hashes, tally = tally.merged()
-    first = shard_of(hashes, shards).astype(np.int64) // span * span
-    slots = first + TaskContext.get().partitionId() % np.minimum(span, shards - first)
-    # In ascending order, the first column compresses to almost nothing.
-    order = np.argsort(slots << 32 | tally.keys[0].astype(np.uint32))
-    sizes, codec, blocks = run_lengths(slots[order]), pa.Codec("zstd", 1), []
+    hashes = hash_rows(tally.keys)
+    # By receiver; then by first column, which thus compresses to little; then by hash, so that equal keys meet.
+    leading = (shard_of(hashes, shards) // span) << 24 | (tally.keys[0].astype(np.uint32) & 0xFFFFFF)
+    order = rough_order(leading << 32 | hashes.astype(np.uint32))
+    hashes, tally = tally.summed(order, hashes.take(order))
+
+    groups, codec, blocks = shard_of(hashes, shards) // span, pa.Codec("zstd", 1), []
+    sizes, columns = run_lengths(groups), list(map(_byte_planes, (*tally.keys, *tally.counts)))
     for start, size in zip(starts_of(sizes).tolist(), sizes.tolist()):
-        sent = order[start : start + size]
-        planes = [_compress(column[sent], codec) for column in (*tally.keys, *tally.counts)]
-        blocks.append({"slot": slots[sent[0]], "entries": size, "key_columns": len(tally.keys), "planes": planes})
+        first = int(groups[start]) * span
+        slot = first + TaskContext.get().partitionId() % min(span, shards - first)
+        planes = [[codec.compress(plane[start : start + size], asbytes=True) for plane in own] for own in columns]
+        blocks.append({"slot": slot, "entries": size, "key_columns": len(tally.keys), "planes": planes})
     return pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
 def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
     codec = pa.Codec("zstd")
     for block in (block for batch in batches for block in batch.to_pylist()):
-        keys, counts = block["planes"][: block["key_columns"]], block["planes"][block["key_columns"] :]
-        yield Tally(_expand(keys, block["entries"], codec), _expand(counts, block["entries"], codec))
+        columns = [_expand(planes, block["entries"], codec) for planes in block["planes"]]
+        yield Tally(columns[: block["key_columns"]], columns[block["key_columns"] :])
 
 
 class Exchange(NamedTuple):
@@ -101,7 +107,7 @@ class Exchange(NamedTuple):
 
     def _hop(self, rows: DataFrame, count: Callable, span: int) -> DataFrame:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_send(tally, self.shards, span) for tally in count(batches))
+            return (_send(tally, self.shards, span) for tally in count(batches) if len(tally.keys[0]))
 
         return rows.mapInArrow(send, from_arrow_schema(_BLOCKS)).repartitionById(self.shards, "slot")
 
@@ -112,6 +118,11 @@ def _forward(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
 
 
 def shard_totals(batches: Iterator[pa.RecordBatch], key_columns: int, count_columns: int) -> tuple[np.ndarray, Tally]:
-    """``Tally.merged`` of all that one task has been sent by ``Exchange.gather``."""
+    """Of all that ``Exchange.gather`` has sent a task: the different hashes, ascending, and a row for each."""
     nothing = Tally(np.zeros((key_columns, 0), np.uint8), np.zeros((count_columns, 0), np.uint8))
-    return Tally.joined([nothing, *_receive(batches)]).merged()
+    received = Tally.joined([nothing, *_receive(batches)])
+    hashes = hash_rows(received.keys)
+    order = rough_order(hashes)
+    nearly_sorted = hashes.take(order)
+    mended = np.argsort(nearly_sorted, kind="stable")
+    return received.summed(order.take(mended), nearly_sorted.take(mended))

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendscope.llm.hash_arrays import MappedTable, shard_of, write_shard
+from lendscope.llm import kneser_ney
+from lendscope.llm.files import new_folder
+from lendscope.llm.hash_arrays import HashTable, hash_rows, shard_of
 from lendscope.llm.kneser_ney import count_model, load_model
 from lendscope.llm.reports import language_model_scores
 from lendscope.sources.tables import local_table
@@ -77,6 +79,12 @@ def test_corpora_too_small_to_fill_their_shards(spark, tmp_path, training):
     assert [row.log10 for row in scores(spark, model, ["", "a b a"])] == pytest.approx(expected)
 
 
+def test_a_model_outside_mounted_folders_is_sent_to_the_workers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "new_folder", lambda *place: new_folder(*place).removeprefix("file:"))
+    model = count_model(local_table(spark, [(1, "a b a")], DOCUMENT), str(tmp_path), order=2)
+    assert scores(spark, model, ["b a"])[0].log10 == pytest.approx(TextbookModel(["a b a"], 2).log10("b a"))
+
+
 def test_model_beats_the_unigram_yardstick_on_held_out_text(spark, small):
     held_out = language_model_scores(spark, small).where("held_out")
     assert held_out.agg(F.sum("score") > F.sum("base_score")).first()[0]
@@ -89,14 +97,15 @@ def test_a_model_is_never_overwritten(spark, tmp_path):
 
 
 def test_hash_arrays_are_small_and_return_what_was_stored(tmp_path):
-    rng, folder = np.random.default_rng(0), tmp_path.as_uri()
-    stored = np.sort(np.append(rng.integers(2**64, size=200_000, dtype=np.uint64), np.uint64([0, 2**64 - 1])))
-    counts = np.stack([rng.zipf(2, len(stored)), rng.integers(2, size=len(stored)) << 40])
+    rng, table = np.random.default_rng(0), HashTable(tmp_path.as_uri(), "table", 3, 2, kept_bytes=4)
+    keys = np.array(np.divmod(rng.permutation(400_000), 700), np.uint32)
+    counts = np.array([rng.zipf(2, 400_000), rng.integers(2, size=400_000) << 40], np.uint64)
+    counts[:, 200_000:] = 0
+    hashes = hash_rows(keys[:, :200_000])
+    order = np.argsort(hashes)
     for shard in range(3):
-        own = shard_of(stored, 3) == shard
-        write_shard(folder, "table", shard, stored[own], counts[:, own], kept_bytes=4)
-    table = MappedTable(folder, "table", 3, 2)
+        own = order[shard_of(hashes[order], 3) == shard]
+        table.write(shard, hashes[own], counts[:, own])
 
-    assert np.array_equal(table.look_up(stored[::-1]), counts[:, ::-1])
-    assert not table.look_up(rng.integers(2**64, size=200_000, dtype=np.uint64)).any()
-    assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 7 * len(stored)
+    assert np.array_equal(table.look_up(keys), counts.T)
+    assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 7 * len(hashes)
