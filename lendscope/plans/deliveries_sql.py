@@ -156,10 +156,10 @@ EXPLORE_TRAIN_EVALUATE = f"""
 
 LOAD_WITH_INFERRED_TYPES = f"""
     WITH cells AS (
-        SELECT field_no, field, part
+        SELECT field_no, field, part, line_id
         FROM (SELECT unnest(range(37))::INT AS field_no, unnest({list(LOAN_FIELDS)}) AS field)
         LEFT JOIN (
-            SELECT unnest(range(37)) AS field_no, unnest(parts) AS part FROM {_SPLIT_LINES}
+            SELECT line_id, unnest(range(37)) AS field_no, unnest(parts) AS part FROM {_SPLIT_LINES}
             WHERE len(parts) = 37 AND translate(raw_line, 'TARGE', 'targe') NOT LIKE 'target,%'
         ) USING (field_no)
     ),
@@ -167,7 +167,7 @@ LOAD_WITH_INFERRED_TYPES = f"""
         SELECT *, if(column_type = 'string', NULL, try_cast(part AS DOUBLE)) AS number
         FROM cells JOIN (SELECT field_no, {_FITTING_TYPE} AS column_type FROM cells GROUP BY ALL) USING (field_no)
     )
-    SELECT field_no, field, column_type, count(*) - count(part) AS n_null, count(part) AS n_values,
+    SELECT field_no, field, column_type, count(line_id) - count(part) AS n_null, count(part) AS n_values,
         min(number) AS min_value, max(number) AS max_value, avg(number) AS mean,
         if(column_type = 'string', coalesce(sum(length(part)), 0), NULL)::BIGINT AS n_chars
     FROM typed GROUP BY field_no, field, column_type
