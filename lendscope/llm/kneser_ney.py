@@ -173,8 +173,8 @@ class LanguageModel:
         probability = _interpolate(unigrams[:, 0], np.array([self.empty_context]), self.discounts[0], uniform)[sequence]
         places, rows, tokens = np.arange(len(sequence)), unigrams.take(sequence, axis=0), _as_ids(sequence, ids)
         for n in range(2, self.tables.order + 1):
-            # Only a context that the corpus has continued leads on to a longer n-gram. A text's end never does.
-            continued = np.flatnonzero(rows[:, 1])
+            # Only a context that the corpus has continued leads on to a longer n-gram.
+            continued = np.flatnonzero((rows[:, 1] > 0) & (places < len(sequence) - 1))
             places, contexts = places.take(continued) + 1, rows.take(continued, axis=0)[:, 1:]
             rows = grams[n - 1].look_up([tokens.take(places - back) for back in reversed(range(n))])
             probability[places] = _interpolate(rows[:, 0], contexts, self.discounts[n - 1], probability.take(places))
