@@ -76,6 +76,6 @@ def bucket(value: ColumnOrName, edges: Sequence[float]) -> Column:
 
 def one_hot(index: ColumnOrName, size: int) -> Column:
     """An array of ``size`` doubles with 1 at ``index``: all zeros for the index ``size``, null for null."""
-    index, zero = as_column(index), F.lit(0.0)
-    one = F.array_repeat(F.lit(1.0), (index < size).cast("int"))
-    return F.concat(F.array_repeat(zero, index), one, F.array_repeat(zero, size - 1 - index))
+    zeros = F.array_repeat(F.lit(0.0), size)
+    # The long array is a constant that Spark builds once, so a row costs only the copy of its slice.
+    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), size + 1 - as_column(index), size)
