@@ -96,6 +96,8 @@ def exploration_report(loans: DataFrame) -> DataFrame:
     The loans are read once, and every section is rolled up from their ``exploration_cells``.
     """
     cells = checkpoint(exploration_cells(loans))
+    # The cells nearly always lie in one partition. Told so, Spark rolls them up without any further shuffle.
+    cells = cells.coalesce(max(cells.rdd.getNumPartitions(), 1))
     n, field, target, summed = F.col("n"), F.col("field"), F.col("target"), F.sum("n").alias("n")
     target_text = F.coalesce(target.cast("string"), F.lit("null"))
 
