@@ -19,7 +19,6 @@ from lendscope.llm.arrays import owners, sums
 from lendscope.llm.rows import draw
 from lendscope.llm.sparse import Adagrad, SparseRows
 from lendscope.llm.words import as_bytes, hash_forms, map_texts, split_words
-from lendscope.operators.joins import Lookup
 from lendscope.sources.scratch import scratch_table
 
 # Kinds of byte whose shares describe a text: capitals, digits, sentence marks, symbols, line breaks.
@@ -145,8 +144,8 @@ def _sample(
 ) -> pa.Table:
     """Features and labels of the documents that draw the lowest lots, as far as both bounds allow."""
     valid = labels.select("doc_id", F.col("label").cast("double")).where(F.col("label").isin(0, 1))
-    agreed = Lookup(valid.groupBy("doc_id").agg(F.avg("label").alias("label")).dropna(), ["doc_id"])
-    present = agreed.attach(documents.select("doc_id")).distinct()
+    agreed = valid.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    present = agreed.join(documents.select("doc_id").distinct(), "doc_id", "semi")
     chosen = present.withColumn("lot", draw("doc_id", seed=seed)).orderBy("lot").limit(max_rows)
     inputs = documents.select("doc_id", "text", _metadata_buckets(metadata).alias("metadata"))
     stored = map_texts(_stored_features, _STORED, "text", F.col("metadata"), chunk_bytes=_CHUNK_BYTES)
