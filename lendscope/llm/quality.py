@@ -164,6 +164,16 @@ def _as_batch(examples: pa.Table) -> tuple[SparseRows, np.ndarray]:
     return SparseRows(len(examples), row, *entries), examples["label"].to_numpy()
 
 
+def _fit_machine(sample: pa.Table, rank: int, epochs: int, seed: int) -> FactorisationMachine:
+    batches = [_as_batch(sample.slice(start, _ROWS_PER_BATCH)) for start in range(0, len(sample), _ROWS_PER_BATCH)]
+    random, factors = np.random.default_rng(seed), np.zeros((rank, N_FEATURES), np.float32)
+    seen = np.unique(pc.list_flatten(sample["feature"]).to_numpy())
+    factors[:, seen] = random.normal(0, 0.01, (rank, len(seen)))
+    machine = FactorisationMachine(np.full((1, 1), np.log(9)), np.zeros((1, N_FEATURES), np.float32), factors)
+    machine.fit(batches, max(epochs, _MIN_STEPS // max(len(batches), 1)), random)
+    return machine
+
+
 def fit_classifier(
     documents: DataFrame,
     labels: DataFrame,
@@ -181,14 +191,11 @@ def fit_classifier(
     the tables are split. Other labels and null ids are ignored. An id counts once, with the mean of its
     labels. With nothing to learn from, every text gets the prior of 0.9 and so passes the usual filters.
     """
-    metadata, random = dict(metadata or {}), np.random.default_rng(seed)
-    sample = _sample(documents, labels, metadata, max_training_rows, max_training_values, seed)
-    batches = [_as_batch(sample.slice(start, _ROWS_PER_BATCH)) for start in range(0, len(sample), _ROWS_PER_BATCH)]
-    factors = np.zeros((rank, N_FEATURES), np.float32)
-    seen = np.unique(pc.list_flatten(sample["feature"]).to_numpy())
-    factors[:, seen] = random.normal(0, 0.01, (rank, len(seen)))
-    machine = FactorisationMachine(np.full((1, 1), np.log(9)), np.zeros((1, N_FEATURES), np.float32), factors)
-    machine.fit(batches, max(epochs, _MIN_STEPS // max(len(batches), 1)), random)
+    metadata = dict(metadata or {})
+    bounds = max_training_rows, max_training_values
+    machine = _fit_machine(_sample(documents, labels, metadata, *bounds, seed), rank, epochs, seed)
+    # Arrow would otherwise hold on to the sample's memory for as long as the application runs.
+    pa.default_memory_pool().release_unused()
     return QualityClassifier(machine, metadata)
 
 
