@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendscope.llm.arrays import extend_hash, owners, ranges, slices_by_size, starts_of
 from lendscope.llm.rows import document_key, look_up, named
-from lendscope.llm.words import chunks, clean_text, hash_forms, split_words
+from lendscope.llm.words import chunks, clean_text, hash_forms, split_words, use_small_batches
 from lendscope.sources.scratch import scratch_table
 
 # The benchmark is sent to the executors in slices of about this size, each with its own pass over the corpus.
@@ -210,6 +210,7 @@ def find_leaks(
     An item shorter than a shingle matches only documents that consist of just its words, so a one-word
     answer can't condemn a corpus. Items that share an id count as one. Either table may be empty.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(*named(document_key()), clean_text("text").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), clean_text("text").alias("text"))
     size = items.agg(F.sum(F.octet_length("text") + _INDEX_BYTES_PER_ITEM)).first()[0] or 1

@@ -21,7 +21,17 @@ from lendscope.llm import crf
 from lendscope.llm.arrays import owners, ranges, run_lengths, starts_of, sums
 from lendscope.llm.rows import draw
 from lendscope.llm.sparse import Adagrad, SparseRows
-from lendscope.llm.words import CHUNK_BYTES, Words, as_bytes, chunks, clean_text, hash_forms, map_texts, split_words
+from lendscope.llm.words import (
+    CHUNK_BYTES,
+    Words,
+    as_bytes,
+    chunks,
+    clean_text,
+    hash_forms,
+    map_texts,
+    split_words,
+    use_small_batches,
+)
 from lendscope.sources.scratch import scratch_table
 
 UNDETERMINED = "und"
@@ -181,6 +191,7 @@ def fit_tagger(
     ``max_training_texts`` different texts, chosen by hash, so the model doesn't depend on how the table
     is split. With nothing to learn from, the only language is ``und``.
     """
+    use_small_batches(documents.sparkSession)
     known = documents.select(F.col("lang").cast("string"), clean_text("text").alias("text")).dropna()
     texts = dict(sorted(known.groupBy("lang").count().collect())) or {UNDETERMINED: 1}
     labelled = known.select((F.array_position(constant(texts), F.col("lang")) - 1).alias("label"), "text")

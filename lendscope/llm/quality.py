@@ -18,7 +18,7 @@ from lendscope.functions.numeric import ColumnOrName, as_column
 from lendscope.llm.arrays import owners, sums
 from lendscope.llm.rows import draw
 from lendscope.llm.sparse import Adagrad, SparseRows
-from lendscope.llm.words import as_bytes, hash_forms, map_texts, split_words
+from lendscope.llm.words import as_bytes, hash_forms, map_texts, split_words, use_small_batches
 from lendscope.sources.scratch import scratch_table
 
 # Kinds of byte whose shares describe a text: capitals, digits, sentence marks, symbols, line breaks.
@@ -191,6 +191,7 @@ def fit_classifier(
     the tables are split. Other labels and null ids are ignored. An id counts once, with the mean of its
     labels. With nothing to learn from, every text gets the prior of 0.9 and so passes the usual filters.
     """
+    use_small_batches(documents.sparkSession)
     metadata = dict(metadata or {})
     bounds = max_training_rows, max_training_values
     machine = _fit_machine(_sample(documents, labels, metadata, *bounds, seed), rank, epochs, seed)

@@ -20,7 +20,7 @@ from lendscope.functions.numeric import ColumnOrName
 from lendscope.llm.arrays import owners, ranges, run_lengths, slices_by_size
 from lendscope.llm.components import connected_components, unite
 from lendscope.llm.rows import document_key, look_up, named
-from lendscope.llm.words import as_bytes, map_texts
+from lendscope.llm.words import as_bytes, map_texts, use_small_batches
 from lendscope.operators.joins import Lookup
 from lendscope.sources.scratch import scratch_table
 
@@ -155,6 +155,7 @@ def near_links(fingerprints: DataFrame, max_distance: int = 4, part_size: int =
 
 def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Per row: its key and fingerprint and, if its group has other rows, the key of the group's first document."""
+    use_small_batches(documents.sparkSession)
     key = document_key()
     prints = scratch_table(documents.select(*named(key), fingerprint("text", shingle_words).alias("fingerprint")))
     order = F.struct(F.isnull("doc_id").alias("lacks_id"), *key)

@@ -6,7 +6,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh64_intdigest
@@ -18,6 +18,9 @@ from lendscope.llm.arrays import slices_by_size, sums
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # A task works on this much text at a time, or on one longer text, which bounds its memory.
 CHUNK_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch only behind the row that fills it, so this leaves that row room in the same chunk.
+_BATCH_BYTES = CHUNK_BYTES * 7 // 8
 
 
 class Words(NamedTuple):
@@ -64,6 +67,16 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices_by_size(pc.binary_length(texts).to_numpy(), limit)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send tasks about a chunk at a time from now on, unless the session sets a size of its own.
+
+    By default a batch holds up to 64 MB. It is copied twice outside the JVM's heap and once into the
+    worker, for every core, which can take a small executor past its memory overhead.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def clean_text(text: ColumnOrName) -> Column:
     """The text as tasks expect it: null is empty, and bytes that aren't UTF-8 are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
