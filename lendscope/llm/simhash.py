@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lendscope.functions.numeric import ColumnOrName
-from lendscope.llm.arrays import owners, ranges, run_lengths, slices_by_size
+from lendscope.llm.arrays import ranges, run_lengths, slices_by_size
 from lendscope.llm.components import connected_components, unite
 from lendscope.llm.rows import document_key, look_up, named
 from lendscope.llm.words import as_bytes, map_texts, use_small_batches
@@ -27,6 +27,8 @@ from lendscope.sources.scratch import scratch_table
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE, _PAIRS_AT_ONCE = 60_000, 1_000_000
 _VARIANTS_PER_TASK = 1_000_000
+# Sorting a row costs about as much as comparing this many pairs.
+_PAIRS_PER_SORTED_ROW = 16
 # Where more different fingerprints share a segment, they are cut into parts of about this many.
 PART_SIZE = 1_000
 
@@ -127,16 +129,42 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
+def _partners(side: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by ``keys`` and ``side``: the first later row that each has to meet, and how many it meets."""
+    key_end, side_end = (np.repeat(np.cumsum(n), n) for n in (run_lengths(*keys), run_lengths(*keys, side)))
+    first = np.where(side < 0, np.arange(len(side)) + 1, side_end)
+    return first, key_end - first
+
+
+def candidate_pairs(
+    tile: np.ndarray, side: np.ndarray, bits: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of row numbers, among which is every pair of sorted rows that has to meet and is near.
+
+    Among billions of fingerprints, thousands share each variant by chance. Near ones also agree on one
+    of ``max_distance + 1`` interleaved combs of bits, so those become a further join key where that saves work.
+    """
+    joins = [(np.arange(len(bits)), *_partners(side, tile))]
+    n_combs, n_pairs = max_distance + 1, joins[0][2].sum()
+    if n_pairs > _PAIRS_PER_SORTED_ROW * n_combs * len(bits):
+        combed = []
+        for first_bit in range(n_combs):
+            comb = bits & sum(1 << bit for bit in range(first_bit, 64, n_combs))
+            order = np.lexsort((comb, tile))
+            combed.append((order, *_partners(side[order], tile, comb[order])))
+        if sum(n_partners.sum() for *_, n_partners in combed) < n_pairs:
+            joins = combed
+    for order, first, n_partners in joins:
+        for part in slices_by_size(n_partners, _PAIRS_AT_ONCE):
+            yield np.repeat(order[part], n_partners[part]), order[ranges(first[part], n_partners[part])]
+
+
 def _join_and_verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for rows in _whole_tiles(batches):
         tile, side, prints = (column.to_numpy() for column in rows.columns)
-        tile_end, side_end = (np.repeat(np.cumsum(n), n) for n in (run_lengths(tile), run_lengths(tile, side)))
-        first_partner = np.where(side < 0, np.arange(len(rows)) + 1, side_end)
-        n_partners, bits = tile_end - first_partner, prints.view(np.uint64)
         nodes, node = np.unique(prints, return_inverse=True)
-        roots = np.arange(len(nodes))
-        for part in slices_by_size(n_partners, _PAIRS_AT_ONCE):
-            left, right = part.start + owners(n_partners[part]), ranges(first_partner[part], n_partners[part])
+        roots, bits = np.arange(len(nodes)), prints.view(np.uint64)
+        for left, right in candidate_pairs(tile, side, bits, max_distance):
             near = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
             roots = unite(roots, node[left[near]], node[right[near]])
         linked = roots != np.arange(len(nodes))
@@ -145,10 +173,13 @@ def _join_and_verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> It
 
 def near_links(fingerprints: DataFrame, max_distance: int = 4, part_size: int = PART_SIZE) -> DataFrame:
     """Pairs ``a``, ``b`` that connect the distinct fingerprints just as all pairs within ``max_distance`` would."""
-    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, 64 * fingerprints.count() // _VARIANTS_PER_TASK)
+    n, segments = fingerprints.count(), _segments(max_distance)
+    tasks = max(fingerprints.sparkSession.sparkContext.defaultParallelism, 64 * n // _VARIANTS_PER_TASK)
+    # Cutting a segment into parts copies its rows, so it is kept for those that are fuller than chance makes them.
+    by_chance = n >> min(map(len, segments))
+    part_size = max(part_size, min(2 * by_chance, _VARIANTS_PER_TASK // 10))
     spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
-    variants = _tiled_variants(spread, _segments(max_distance), part_size)
+    variants = _tiled_variants(spread, segments, part_size)
     ordered = variants.repartition(tasks, "tile").sortWithinPartitions("tile", "side")
     return ordered.mapInArrow(partial(_join_and_verify, max_distance=max_distance), "a BIGINT, b BIGINT")
 

@@ -5,12 +5,13 @@ import re
 from collections import defaultdict
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
 from lendscope.llm.components import connected_components
 from lendscope.llm.reports import near_duplicate_groups
-from lendscope.llm.simhash import drop_near_duplicates, duplicate_groups, near_links
+from lendscope.llm.simhash import candidate_pairs, drop_near_duplicates, duplicate_groups, near_links
 from lendscope.sources.tables import local_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.made_up import DOCUMENT, ODD_TEXTS, prose, with_clashing_columns, write_tables
@@ -74,6 +75,21 @@ def test_two_crowded_segments_one_bit_apart_meet_in_all_their_parts(spark):
     assert plain_groups(rows_of(links)) == plain_groups(pairs)
 
 
+@pytest.mark.parametrize("two_sided", [False, True])
+def test_few_pairs_of_a_variant_filled_by_chance_are_compared_and_no_near_one_is_missed(two_sided):
+    rng = random.Random(4)
+    centres = [rng.getrandbits(43) << 21 for _ in range(1500)]
+    beside = [centre ^ sum(1 << bit for bit in rng.sample(range(21, 64), 4)) for centre in centres]
+    bits = np.array(centres[:750] + beside[:750] + centres[750:] + beside[750:], np.uint64)
+    tile, side = np.repeat([-3, 8], 1500), np.repeat([0, 1, 0, 1] if two_sided else [-1] * 4, 750)
+    meet = np.triu(np.equal.outer(tile, tile) & (np.less.outer(side, side) | (side < 0)), 1)
+    near = meet & (np.bitwise_count(np.bitwise_xor.outer(bits, bits)) <= 4)
+
+    left, right = map(np.concatenate, zip(*candidate_pairs(tile, side, bits, 4)))
+    assert near.sum() >= 1500 and set(zip(*np.nonzero(near))) <= set(zip(left, right))
+    assert meet[left, right].all() and len(left) < meet.sum() / 30
+
+
 def test_a_dense_group_is_not_expanded_into_its_pairs(spark):
     prints = [(1 << a | 1 << b,) for a, b in combinations(range(60), 2)]
     links = rows_of(near_links(local_table(spark, prints, "fingerprint BIGINT")))
