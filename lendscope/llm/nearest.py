@@ -10,7 +10,7 @@ broadcast and a vector with many copies burdens no task more than any other.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Literal
 
 import numpy as np
@@ -26,8 +26,10 @@ from lendscope.sources.scratch import scratch_table
 
 Metric = Literal["inner_product", "squared_distance"]
 
+# Blocks have about this many rows at first. They grow with the tables, as far as _BLOCK_VALUES components.
 QUERY_BLOCK, CANDIDATE_BLOCK = 1_024, 16_384
-_PAIRS_AT_ONCE, _VALUES_AT_ONCE = 250_000, 100_000
+_BLOCK_VALUES, _TILES_PER_CORE, _MAX_TASKS = 4 << 20, 4, 100_000
+_QUERIES_AT_ONCE, _PAIRS_AT_ONCE, _VALUES_AT_ONCE = 256, 250_000, 100_000
 # While more than this share of the pairs survives, one matrix product is cheaper than picking them out.
 _DENSE_SHARE = 0.05
 _LARGEST_SCORE = np.iinfo(np.int64).max
@@ -121,27 +123,40 @@ def search_block(queries: pa.Table, candidates: pa.Table, k: int, metric: Metric
     offsets = [square * (metric == "squared_distance") for square in squares]
     margins = [(offset - 1e-9 * square).astype(np.float64) for offset, square in zip(offsets, squares)]
 
-    best = _Leaders(len(asked), k, asked.dtype)
-    for part in _growing_slices(len(offered), k + 1, max(_PAIRS_AT_ONCE // len(asked), 1)):
-        needed = np.add.outer((margins[0] - best.cost_to_beat()) / 2, margins[1][part] / 2)
-        in_part = [(of_queries, of_candidates[part]) for of_queries, of_candidates in levels]
-        query, candidate = survivors(in_part, needed, np.not_equal.outer(query_ids, ids[part]))
-        candidate += part.start
-        products = _products(asked, offered, query, candidate)
-        best.offer(query, candidate, offsets[0][query] + offsets[1][candidate] - 2 * products)
-
-    query, candidate, cost = best.entries
+    def best_for(few: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        best = _Leaders(len(few), k, asked.dtype)
+        for part in _growing_slices(len(offered), k + 1, _PAIRS_AT_ONCE // len(few)):
+            needed = np.add.outer((margins[0][few] - best.cost_to_beat()) / 2, margins[1][part] / 2)
+            in_part = [(of_queries[few], of_candidates[part]) for of_queries, of_candidates in levels]
+            row, column = survivors(in_part, needed, np.not_equal.outer(query_ids[few], ids[part]))
+            query, candidate = few[row], column + part.start
+            products = _products(asked, offered, query, candidate)
+            best.offer(row, candidate, offsets[0][query] + offsets[1][candidate] - 2 * products)
+        row, candidate, cost = best.entries
+        return few[row], candidate, cost
+
+    groups = np.array_split(np.arange(len(asked)), math.ceil(len(asked) / _QUERIES_AT_ONCE))
+    query, candidate, cost = map(np.concatenate, zip(*map(best_for, groups)))
     score = cost if metric == "squared_distance" else _products(asked, offered, query, candidate)
     if score.dtype == object:
         score = score.clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
     return pa.table([query_ids[query], ids[candidate], score], schema=schema)
 
 
-def _in_blocks(vectors: DataFrame, kind: str, block_size: int) -> tuple[DataFrame, int]:
+def _usable(vectors: DataFrame, kind: str) -> DataFrame:
     typed = vectors.select(F.col("id").cast("long"), F.col("vector").cast(f"array<{kind}>"))
-    usable = scratch_table(typed.where(F.isnotnull("id") & F.forall("vector", lambda x: is_finite(x * 1.0))).distinct())
-    n_blocks = max(math.ceil(usable.count() / block_size), 1)
-    return usable.withColumn("block", F.pmod(F.xxhash64("id", "vector"), n_blocks)), n_blocks
+    return scratch_table(typed.where(F.isnotnull("id") & F.forall("vector", lambda x: is_finite(x * 1.0))).distinct())
+
+
+def count_blocks(sizes: Sequence[int], first_blocks: Sequence[int], width: int, cores: int) -> list[int]:
+    """Into how many blocks to cut two tables of these ``sizes``, whose rows hold ``width`` values.
+
+    Each side is shuffled once per block of the other, so blocks grow as long as every core still has
+    several pairs of them to work on, and a block fits a task's memory.
+    """
+    growth = max(math.sqrt(math.prod(sizes) / math.prod(first_blocks) / (_TILES_PER_CORE * cores)), 1)
+    largest = max(_BLOCK_VALUES // max(width, 1), 1)
+    return [max(math.ceil(size / min(block * growth, largest)), 1) for size, block in zip(sizes, first_blocks)]
 
 
 def top_k(
@@ -161,12 +176,17 @@ def top_k(
     """
     components = [table.schema["vector"].dataType.elementType for table in (queries, candidates)]
     kind = "bigint" if all(isinstance(component, IntegralType) for component in components) else "double"
-    asked, rows = _in_blocks(queries, kind, query_block)
-    offered, columns = _in_blocks(candidates, kind, candidate_block)
-    first = F.col("block") * columns
-    asked = asked.select(F.explode(F.sequence(first, first + columns - 1)).alias("tile"), "id", "vector")
-    last = F.lit(rows * columns - 1)
-    offered = offered.select(F.explode(F.sequence("block", last, F.lit(columns))).alias("tile"), "id", "vector")
+    asked, offered = _usable(queries, kind), _usable(candidates, kind)
+    width = asked.union(offered).agg(F.max(F.size("vector"))).first()[0] or 0
+    sizes, cores = (asked.count(), offered.count()), queries.sparkSession.sparkContext.defaultParallelism
+    rows, columns = count_blocks(sizes, (query_block, candidate_block), max(width, 3 * k), cores)
+    row, column = (F.pmod(F.xxhash64("id", "vector"), n_blocks) for n_blocks in (rows, columns))
+    along_row = F.sequence(row * columns, row * columns + columns - 1)
+    down_column = F.sequence(column, F.lit(rows * columns - 1), F.lit(columns))
+    # A tile is much work on few bytes, so the number of tasks is stated: Spark would merge them by size.
+    tasks = min(rows * columns, _MAX_TASKS)
+    asked = asked.withColumn("tile", F.explode(along_row)).repartition(tasks, "tile")
+    offered = offered.withColumn("tile", F.explode(down_column)).repartition(tasks, "tile")
 
     def search(of_queries: pa.Table, of_candidates: pa.Table) -> pa.Table:
         return search_block(of_queries, of_candidates, k, metric)

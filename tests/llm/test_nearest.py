@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lendscope.llm.nearest import segment_statistics, survivors, top_k
+from lendscope.llm.nearest import count_blocks, search_block, segment_statistics, survivors, top_k
 from lendscope.sources.tables import local_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.made_up import with_clashing_columns
@@ -49,6 +50,24 @@ def test_search_in_many_blocks_equals_all_pairs(spark, metric, kind):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_block_of_many_queries_equals_all_pairs():
+    vectors = np.random.default_rng(3).integers(-9, 10, (700, 16))
+    table, scores = pa.table({"id": range(700), "vector": vectors.tolist()}), vectors @ vectors.T
+    np.fill_diagonal(scores, -(10**6))
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3].tolist()
+    expected = [(query, other, int(scores[query, other])) for query in range(700) for other in best[query]]
+    assert_same_rows(rows_of(search_block(table, table, 3, "inner_product")), expected)
+
+
+def test_blocks_grow_with_the_tables_as_far_as_memory_allows():
+    first = (1_000, 10_000)
+    assert count_blocks((0, 0), first, 64, cores=4) == [1, 1]
+    assert count_blocks((2_000, 40_000), first, 64, cores=4) == [2, 4]
+    assert count_blocks((16_000, 160_000), first, 64, cores=4) == [4, 4]
+    assert count_blocks((1 << 20, 1 << 24), first, 64, cores=4) == [16, 256]
+    assert count_blocks((500, 8_192), first, 4_096, cores=4) == [1, 8]
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, []), (4, [0.0, 1.0, 9.0])]
     unusable = [(None, [9.0]), (5, None), (6, [9.0, None]), (7, [9.0, math.nan]), (8, [math.inf])]
