@@ -8,7 +8,7 @@ each state; chaining these moves validates the conversation. Nearly every conver
 import hashlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, count, groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -20,6 +20,7 @@ from lendscope.functions.numeric import whole_quotient
 from lendscope.functions.sql_text import constant
 from lendscope.llm.chat_template import HEADINGS, REJECTED, ChatTemplate
 from lendscope.llm.words import chunks, clean_text
+from lendscope.operators.joins import Lookup
 
 TURNS_PER_STRETCH = 1_024
 _DIGESTS_PER_BATCH = 10_000
@@ -29,6 +30,7 @@ _PIECES = pa.schema(
         ("conv_id", pa.int64()),
         ("stretch", pa.int64()),
         ("piece", pa.int64()),
+        ("whole", pa.bool_()),
         ("segments", pa.list_(pa.struct([("text", pa.string()), ("loss", pa.bool_())]))),
         ("moves", pa.list_(pa.int32())),
     ]
@@ -46,17 +48,21 @@ _DIGESTS = pa.schema(
 
 
 def _format_sorted(template: ChatTemplate, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    previous, numbers = None, count()
+    previous, pieces = None, []
     for chunk in (batch[part] for batch in batches for part in chunks(batch["text"])):
-        pieces = []
-        for place, rows in groupby(chunk.to_pylist(), itemgetter("conv_id", "stretch")):
-            if place != previous:
-                previous, numbers = place, count()
+        for (*place, divided), rows in groupby(chunk.to_pylist(), itemgetter("conv_id", "stretch", "divided")):
+            number = 0
+            if place == previous:
+                number, pieces[-1]["whole"] = pieces[-1]["piece"] + 1, False
             roles, texts = zip(*map(itemgetter("role", "text"), rows))
             segments = [segment for turn in map(template.segments, roles, texts) for segment in turn]
             moves = [template.states.index(template.run(state, roles)) for state in template.states]
-            pieces.append(dict(zip(_PIECES.names, (*place, next(numbers), segments, moves))))
-        yield pa.RecordBatch.from_pylist(pieces, _PIECES)
+            pieces.append(dict(zip(_PIECES.names, (*place, number, not (divided or number), segments, moves))))
+            previous = place
+        # The last piece waits for the next chunk, which may continue it.
+        yield pa.RecordBatch.from_pylist(pieces[:-1], _PIECES)
+        pieces = pieces[-1:]
+    yield pa.RecordBatch.from_pylist(pieces, _PIECES)
 
 
 def format_conversations(
@@ -65,6 +71,7 @@ def format_conversations(
     """Rows (``conv_id``, ``turn``, ``role``, ``text``) as pieces, to be read by ascending ``stretch`` and ``piece``.
 
     A piece holds ``segments``, each a ``text`` with its ``loss`` flag, and the machine's ``moves``.
+    It is ``whole`` if its conversation has no other piece.
     Every row becomes a turn, also a repeated one and one that is out of order. Null turn numbers come
     last, and equal ones go by role and then text. A null role or text is empty, and the rows without a
     ``conv_id`` are one conversation. Other columns aren't read.
@@ -74,7 +81,9 @@ def format_conversations(
     texts = (clean_text(name).alias(name) for name in ("role", "text"))
     typed = turns.select(F.col("conv_id").cast("long"), stretch.alias("stretch"), turn, *texts)
     order = ["conv_id", "stretch", F.asc_nulls_last("turn"), "role", "text"]
-    ordered = typed.repartition("conv_id", "stretch").sortWithinPartitions(*order)
+    divided = typed.groupBy("conv_id").agg((F.min("stretch") < F.max("stretch")).alias("divided")).where("divided")
+    marked = Lookup(divided, ["conv_id"]).attach(typed, "left")
+    ordered = marked.repartition("conv_id", "stretch").sortWithinPartitions(*order)
     return ordered.mapInArrow(partial(_format_sorted, template), from_arrow_schema(_PIECES))
 
 
@@ -111,7 +120,11 @@ def read_back(pieces: DataFrame, template: ChatTemplate = HEADINGS) -> DataFrame
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` of each role and text, a line break after either;
     ``loss_chars`` and ``loss_sha256`` of all unescaped text under the loss; and ``formatted_chars``.
-    SHA-256 is sequential, so one task streams through a conversation's pieces, holding few at a time.
+
+    Whole pieces are read where they lie. Only the others are shuffled: SHA-256 is sequential, so one task
+    streams through the pieces of such a conversation, holding few at a time.
     """
-    ordered = pieces.drop("moves").repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "piece")
-    return ordered.mapInArrow(partial(_digest_sorted, template), from_arrow_schema(_DIGESTS))
+    whole, divided = (pieces.where(condition).drop("moves") for condition in ("whole", "NOT whole"))
+    ordered = divided.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "piece")
+    digest, schema = partial(_digest_sorted, template), from_arrow_schema(_DIGESTS)
+    return whole.mapInArrow(digest, schema).union(ordered.mapInArrow(digest, schema))

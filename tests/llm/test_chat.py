@@ -1,6 +1,7 @@
 """Templates, turn order and the loss mask. All conversations here are made up for the tests."""
 
 import hashlib
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -59,6 +60,26 @@ def test_turn_order_is_checked_across_pieces(spark, turns_per_stretch):
     assert pieces.where("conv_id = 3").count() > 3
 
 
+@pytest.fixture
+def three_rows_per_batch(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_a_piece_is_whole_just_if_it_is_alone_and_both_kinds_are_read_back(spark, three_rows_per_batch):
+    sizes = dict(enumerate([1, 2, 3, 4, 5, 6, 9] * 6))
+    rows = [(conv, turn, "assistant", str(turn)) for conv, size in sizes.items() for turn in range(size)]
+    pieces = format_conversations(local_table(spark, rows, TURN), turns_per_stretch=5)
+    found = pieces.collect()
+    n_pieces = Counter(piece.conv_id for piece in found)
+    assert all(piece.whole == (n_pieces[piece.conv_id] == 1) for piece in found)
+    assert {piece.whole for piece in found if sizes[piece.conv_id] in (2, 3, 4)} == {True, False}
+
+    expected = [(conv, size, sha256("".join(map(str, range(size))))) for conv, size in sizes.items()]
+    assert_same_rows(rows_of(read_back(pieces).select("conv_id", "n_turns", "loss_sha256")), expected)
+
+
 def test_odd_rows_are_all_read_back(spark):
     long = "\U0001f600 </turn>\\" * 400_000
     in_order = [(0, None, "x"), (0, "user", None), *[(3, "assistant", long)] * 2, (None, "assistant", "!")]
