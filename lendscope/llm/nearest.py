@@ -16,7 +16,7 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -159,6 +159,11 @@ def count_blocks(sizes: Sequence[int], first_blocks: Sequence[int], width: int,
     return [max(math.ceil(size / min(block * growth, largest)), 1) for size, block in zip(sizes, first_blocks)]
 
 
+def _in_tiles(vectors: DataFrame, tiles: Column, tasks: int) -> DataFrame:
+    """A copy of each row per tile. A tile is much work on few bytes, so tiles are dealt out in turn, not by hash."""
+    return vectors.withColumn("tile", F.explode(tiles.cast("array<int>"))).repartitionById(tasks, "tile")
+
+
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
@@ -183,10 +188,8 @@ def top_k(
     row, column = (F.pmod(F.xxhash64("id", "vector"), n_blocks) for n_blocks in (rows, columns))
     along_row = F.sequence(row * columns, row * columns + columns - 1)
     down_column = F.sequence(column, F.lit(rows * columns - 1), F.lit(columns))
-    # A tile is much work on few bytes, so the number of tasks is stated: Spark would merge them by size.
     tasks = min(rows * columns, _MAX_TASKS)
-    asked = asked.withColumn("tile", F.explode(along_row)).repartition(tasks, "tile")
-    offered = offered.withColumn("tile", F.explode(down_column)).repartition(tasks, "tile")
+    asked, offered = _in_tiles(asked, along_row, tasks), _in_tiles(offered, down_column, tasks)
 
     def search(of_queries: pa.Table, of_candidates: pa.Table) -> pa.Table:
         return search_block(of_queries, of_candidates, k, metric)
