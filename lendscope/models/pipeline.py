@@ -1,5 +1,6 @@
 """Models as standard Spark ML pipelines, which any Spark application can load and apply to engineered loans."""
 
+import math
 import warnings
 from dataclasses import dataclass
 
@@ -15,12 +16,16 @@ from lendscope.functions.loans import is_scorable
 from lendscope.functions.scores import predict
 from lendscope.models.scorecard import Scorecard
 from lendscope.models.settings import ConstantModelWarning, FitSettings, require_both_labels
+from lendscope.models.slots import slots_of
 from lendscope.operators.encoding import Vocabulary, by_frequency, count_categories
 from lendscope.operators.loans import engineer
 from lendscope.schema import AGE_EDGES, CATEGORY_FIELDS, INDEXED_FIELDS, MODEL_FEATURES, ONE_HOT_FIELDS
-from lendscope.sources.scratch import cached
+from lendscope.sources.scratch import cached, in_bounded_tasks
 from lendscope.sources.tables import local_table
 
+# Spark ML keeps a task's rows as one block, some twenty times their size in Parquet, and rereads it in every pass.
+MAX_VALUES_PER_TASK = 16_000_000
+
 
 def _vocabulary(indexer: StringIndexerModel) -> Vocabulary:
     return dict(zip(indexer.getInputCols(), map(list, indexer.labelsArray), strict=True))
@@ -103,13 +108,24 @@ class FittedPipeline:
         return cls(PipelineModel.read().session(spark).load(path))
 
 
-def fit_pipeline(rows: DataFrame, classifier: Estimator) -> FittedPipeline:
-    """Learn the categories of engineered, usable loans, and fit ``classifier`` on their features."""
-    with cached(rows.select("label", *MODEL_FEATURES)) as training:
-        counts = count_categories(training, ["label", *CATEGORY_FIELDS])
-        require_both_labels(counts["label"]["0"], counts["label"]["1"])
-        stages = feature_stages(rows.sparkSession, {field: by_frequency(counts[field]) for field in CATEGORY_FIELDS})
-        return FittedPipeline(Pipeline(stages=[*stages, classifier]).fit(training))
+def fit_pipeline(rows: DataFrame, classifier: Estimator, dense: bool = False) -> FittedPipeline:
+    """Learn the categories of engineered, usable loans, and fit ``classifier`` on their features.
+
+    ``dense`` says that the classifier holds a value for every one-hot slot of a loan, not just for those it sets.
+    """
+    inputs = rows.select("label", *MODEL_FEATURES)
+    counts = count_categories(inputs.withColumn("task", F.spark_partition_id()), ["task", "label", *CATEGORY_FIELDS])
+    require_both_labels(counts["label"]["0"], counts["label"]["1"])
+    vocabulary = {field: by_frequency(counts[field]) for field in CATEGORY_FIELDS}
+    stages = feature_stages(rows.sparkSession, vocabulary)
+
+    rows_per_task = math.ceil(MAX_VALUES_PER_TASK / len(slots_of(vocabulary) if dense else MODEL_FEATURES))
+    if max(counts["task"].values()) <= rows_per_task:
+        with cached(inputs):
+            return FittedPipeline(Pipeline(stages=[*stages, classifier]).fit(inputs))
+    vectors = PipelineModel(stages).transform(inputs).select("label", "features")
+    with in_bounded_tasks(vectors, rows_per_task) as training:
+        return FittedPipeline(PipelineModel([*stages, classifier.fit(training)]))
 
 
 def fit_logistic_pipeline(rows: DataFrame, settings: FitSettings = FitSettings()) -> FittedPipeline:
@@ -138,4 +154,4 @@ def fit_boosted_trees(rows: DataFrame, trees: int = 16, depth: int = 2) -> Fitte
     a forest of deep ones. The step is long because the gradients of a rare label are small.
     """
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.7, minInstancesPerNode=40, seed=0)
-    return fit_pipeline(rows, boosting)
+    return fit_pipeline(rows, boosting, dense=True)

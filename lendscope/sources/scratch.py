@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendscope.session import adjusted
 from lendscope.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -50,14 +51,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, **write_options: str | int) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: smaller and quicker to rescan when there are many rows."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def in_bounded_tasks(rows: DataFrame, rows_per_task: int) -> Iterator[DataFrame]:
+    """A ``scratch_table`` of which no task reads more than so many rows while the block runs. Nothing is shuffled."""
+    spark, table = rows.sparkSession, scratch_table(rows, maxRecordsPerFile=rows_per_task)
+    # If opening a file counts as a whole task's work, no two files share a task.
+    with adjusted(spark, {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")}):
+        yield table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while the block runs. Their lineage stays, so lost partitions are recomputed."""

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -118,6 +118,31 @@ def test_trees_take_a_two_valued_field_with_many_spellings(spark):
     assert scored.where("probability BETWEEN 0 AND 1").count() == 70
 
 
+@pytest.mark.parametrize(
+    "classifier, train, values_per_loan",
+    [
+        (GBTClassifier, lambda loans: pipeline.fit_boosted_trees(loans, trees=1), 37 + 2 + 2 + 59),
+        (LogisticRegression, lambda loans: pipeline.fit_logistic_pipeline(loans, FitSettings(penalty=0.01)), 40),
+    ],
+)
+def test_a_pipeline_learns_from_every_loan_in_bounded_tasks(spark, monkeypatch, classifier, train, values_per_loan):
+    rng = random.Random(16)
+    loans = usable(spark, [made_up.loan(rng, loan_id=i, organization_type=f"trade {i % 60}") for i in range(1500)])
+    expected = rows_of(train(loans).score_usable(loans).select(*SCORE))
+    sizes, fit = [], classifier._fit
+
+    def fit_and_count(estimator, training):
+        sizes.extend(n for _, n in training.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, training)
+
+    monkeypatch.setattr(classifier, "_fit", fit_and_count)
+    monkeypatch.setattr(pipeline, "MAX_VALUES_PER_TASK", 10_000)
+    model = train(loans.coalesce(1))
+    assert sum(sizes) == 1500
+    assert max(sizes) * values_per_loan <= 10_000
+    assert_same_rows(rows_of(model.score_usable(loans).select(*SCORE)), expected)
+
+
 def test_a_constant_field_gets_no_spread_however_the_rows_are_split(spark):
     rng = random.Random(14)
     loans = usable(spark, [made_up.loan(rng, cnt_fam_members=0.1) for _ in range(1500)]).cache()
