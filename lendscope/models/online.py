@@ -7,6 +7,7 @@ it keeps all curvature among the core slots, and of each rarer category just its
 """
 
 import json
+import math
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple, Self
 
@@ -19,7 +20,7 @@ from lendscope.models.design import PART, Design, Probe, WeightedRows, measure
 from lendscope.models.newton import Curvature, Measurement, NewtonSearch
 from lendscope.models.settings import FitSettings
 from lendscope.models.trainer import Fit, ModelSpec, finish, model_inputs, trainer_for
-from lendscope.operators.batches import pack
+from lendscope.operators.batches import pack, reduce_batches, unpack
 from lendscope.sources.filesystem import Location
 from lendscope.sources.scratch import cached
 
@@ -31,6 +32,8 @@ _UNDAMPED_REACH = 20.0
 _RETRACTED, _ADDED = -1, 1
 # However many examples go at once, this share of the curvature at most goes with them, which bounds the step.
 _MOST_RETRACTED = 0.5
+# A pass over packed examples is so quick that much smaller tasks would spend their time starting.
+_EXAMPLES_PER_TASK = 250_000
 
 
 class _DampedRows(WeightedRows):
@@ -50,6 +53,11 @@ def _with_sign(kind: type[WeightedRows], design: Design, sign: int) -> WeightedR
     return kind(design, signs, np.outer(signs == sign, [1.0, 1.0]))
 
 
+def _count_signs(packed: pa.RecordBatch) -> np.ndarray:
+    signs = np.concatenate([batch.column(PART).to_numpy() for batch in unpack(packed)])
+    return np.array([np.count_nonzero(signs == sign) for sign in (_ADDED, _RETRACTED)])
+
+
 class Memory(NamedTuple):
     """A summed log-loss near one point: value, gradient, and curvature in the ``core`` and of the ``rare`` slots."""
 
@@ -103,9 +111,13 @@ class OnlineModel:
 
     def updated(self, changes: DataFrame) -> Self:
         """The model after adding the engineered, usable loans with ``sign`` 1 and retracting those with -1."""
-        with cached(model_inputs(changes, F.col("sign"))) as inputs, cached(pack(inputs)) as packed:
-            counts = dict(inputs.groupBy(PART).count().collect())
-            return self._refitted(packed, counts.get(_ADDED, 0), counts.get(_RETRACTED, 0)) if counts else self
+        with cached(pack(model_inputs(changes, F.col("sign")))) as packed:
+            counts = reduce_batches(packed, _count_signs, np.add)
+            if counts is None:
+                return self
+            cores = changes.sparkSession.sparkContext.defaultParallelism
+            tasks = max(cores, math.ceil(counts.sum() / _EXAMPLES_PER_TASK))
+            return self._refitted(packed.coalesce(tasks), *counts.tolist())
 
     def _refitted(self, packed: DataFrame, n_added: int, n_retracted: int) -> Self:
         design, start, n = self.current.design, self.current.theta, self.current.n + n_added - n_retracted

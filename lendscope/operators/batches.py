@@ -5,8 +5,10 @@ import pickle
 from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # No task, and no collect, ever receives more partial results than about this many.
 FAN_IN = 64
@@ -18,19 +20,28 @@ def pack(rows: DataFrame) -> DataFrame:
     Converting rows to Arrow costs far more than the arithmetic on them, so this is the form in which
     to cache a table that ``reduce_batches`` is to read many times.
     """
-    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    kinds = dict(rows.dtypes)
+    # The conversion costs by the column, so the numbers of each type cross over as one array.
+    numbers = {kind: [name for name in kinds if kinds[name] == kind] for kind in ("int", "double")}
+    arrays = (F.array(*names).alias(f"_{kind}") for kind, names in numbers.items() if names)
+    narrow = rows.select(*arrays, *(name for name, kind in kinds.items() if kind not in numbers))
+
+    def column(batch: pa.RecordBatch, name: str, kind: str) -> pa.Array:
+        if names := numbers.get(kind):
+            values = batch.column(f"_{kind}").flatten()
+            return values.take(np.arange(names.index(name), len(values), len(names)))
+        return batch.column(name).dictionary_encode() if kind == "string" else batch.column(name)
 
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
         for batch in batches:
-            columns = zip(batch.schema.names, batch.columns)
-            coded = pa.record_batch({name: c.dictionary_encode() if name in texts else c for name, c in columns})
+            coded = pa.record_batch({name: column(batch, name, kind) for name, kind in kinds.items()})
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, coded.schema, options=options) as writer:
                 writer.write_batch(coded)
             yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
 
-    return rows.mapInArrow(serialise, "batch BINARY")
+    return narrow.mapInArrow(serialise, "batch BINARY")
 
 
 def unpack(packed: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -2,13 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lendscope.session import adjusted
 from lendscope.sources.scratch import on_one_machine
 
 # A copy may arrive after any delay, so no id is ever forgotten, and state belongs on disk.
@@ -17,27 +17,18 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the ids for the progress report would look each new one up a second time.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Adjust the session while a query starts, which takes its own copy of the settings."""
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What to adjust in the session while a query starts, which takes its own copy of the settings."""
     settings = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
     if on_one_machine(spark):
         # Every partition opens its own state store in every batch, and adaptive execution can't merge them.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return settings
 
 
 def thin_copies(stream: DataFrame, id_column: str) -> DataFrame:
@@ -78,7 +69,7 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or keep going at an interval such as ``"1 minute"``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _stream_settings(self.spark):
+        with adjusted(self.spark, _stream_settings(self.spark)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

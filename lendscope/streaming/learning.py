@@ -82,9 +82,10 @@ class ModelUpdates(LabelledExamples):
     def writer(self, messages: DataFrame, reports: DataFrame) -> DataStreamWriter:
         """Takes both streams. The first start on a folder fits the initial model."""
         if not self._counted.has_batch(SEED):
-            self._publish(OnlineModel.train(training_rows(self._history), self._settings), batches=0)
+            model = OnlineModel.train(training_rows(self._history), self._settings)
+            self._publish(model, batches=0)
             past = self._history.where(is_usable()).withColumnRenamed("target", "label")
-            self._counted.upsert(past.select("loan_id", "label", *APPLICATION_FIELDS), SEED)
+            self._counted.upsert(past.select("loan_id", "label", *APPLICATION_FIELDS), SEED, at_most=model.first.n)
         return super().writer(messages, reports)
 
     def _memory_after(self, batches: int) -> OutputFolder:
@@ -101,7 +102,7 @@ class ModelUpdates(LabelledExamples):
 
     def _absorb(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         examples = super()._absorb(arrivals, batch_id)
-        changes = self._counted.upsert_with_changes(self._counted.combine(examples), batch_id)
+        changes = self._counted.upsert_with_changes(self._counted.combine(examples), batch_id, at_most=examples.count())
         usable = training_rows(changes.withColumnRenamed("label", "target"))
         # Starting from the model before this batch makes a replayed batch count once.
         self._publish(self._model_after(batch_id).updated(usable), batch_id + 1)

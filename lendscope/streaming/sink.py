@@ -14,7 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.operators.joins import Lookup
 from lendscope.operators.selection import latest
+from lendscope.session import adjusted
 from lendscope.sources.filesystem import Location
 from lendscope.sources.outputs import OutputFolder
 from lendscope.sources.scratch import cached
@@ -113,17 +115,27 @@ class StreamTable:
             before = max(batches, default=SEED) + 1
         return self._combined(self._pieces(before), near)
 
-    def _write(self, rows: DataFrame, path: str) -> _Piece:
-        name = path.removeprefix(f"{self._folder}/")
-        if not self._key:
-            rows.write.parquet(path)
-            return _Piece(name, self._scan([name]).count(), 1)
-        with cached(rows):
-            size = rows.count()
-            buckets = 1 << math.ceil(math.log2(max(size / ROWS_PER_BUCKET, 1)))
+    def _write_buckets(self, rows: DataFrame, path: str, at_most: int) -> int:
+        buckets = 1 << math.ceil(math.log2(max(at_most / ROWS_PER_BUCKET, 1)))
+        # Spark turns adaptive execution off for the batches of a stream with state. Without it the hint
+        # is ignored, and every task writes a file of its own into every bucket.
+        with adjusted(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             dealt = rows.withColumn("bucket", _bucket(self._key, buckets)).hint("rebalance", "bucket")
             dealt.sortWithinPartitions("bucket", self._key).write.partitionBy("bucket").parquet(path)
-        return _Piece(name, size, buckets)
+        return buckets
+
+    def _write(self, rows: DataFrame, path: str, at_most: int | None = None) -> _Piece:
+        name, buckets = path.removeprefix(f"{self._folder}/"), 1
+        if not self._key:
+            rows.write.parquet(path)
+        elif at_most is not None:
+            buckets = self._write_buckets(rows, path, at_most)
+        else:
+            # The rows are read only once more, which doesn't repay compressing them.
+            with adjusted(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}), cached(rows):
+                size = rows.count()
+                return _Piece(name, size, self._write_buckets(rows, path, size))
+        return _Piece(name, self._scan([name]).count(), buckets)
 
     def _merge_small_pieces(self, pieces: Sequence[_Piece], path: str) -> Sequence[_Piece]:
         # Merge back to the oldest piece that the newer ones outweigh; each rewrite then doubles a row's piece.
@@ -133,17 +145,26 @@ class StreamTable:
             return pieces
         return [self._write(self._combined(pieces[:count]), path), *pieces[count:]]
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Publish a batch's rows, at most one per key, and return them as written."""
+    def upsert(self, rows: DataFrame, batch_id: int, at_most: int | None = None) -> DataFrame:
+        """Publish a batch's rows, at most one per key, and return them as written.
+
+        Knowing that there are ``at_most`` so many saves caching them for a count. It only sizes the buckets.
+        """
         with self._attempts(batch_id).publishing() as path:
-            piece = self._write(rows, f"{path}/rows")
+            piece = self._write(rows, f"{path}/rows", at_most)
             pieces = self._merge_small_pieces([piece, *self._pieces(batch_id)], f"{path}/merged")
             Location(self._spark, f"{path}/pieces.json").create_text(json.dumps(pieces))
         return self._scan([piece.path])
 
-    def upsert_with_changes(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def upsert_with_changes(self, rows: DataFrame, batch_id: int, at_most: int | None = None) -> DataFrame:
         """``upsert``, returning the touched keys' rows from before (``sign`` -1) and after (``sign`` 1)."""
-        written, earlier = self.upsert(rows, batch_id), self._pieces(batch_id)
-        old = self.combine(self._scan_near(earlier, written).join(written, self._key, "left_semi"))
-        new = self.combine(old.unionByName(written)) if earlier else written
+        written, earlier = self.upsert(rows, batch_id, at_most), self._pieces(batch_id)
+        if not earlier:
+            return written.withColumn("sign", F.lit(1))
+        stored = self._scan_near(earlier, written)
+        # The keys are matched alone first, so that whole rows need a shuffle only where they replace one another.
+        known = Lookup(written.select(self._key).join(stored, self._key, "left_semi"), [self._key])
+        old = self.combine(known.attach(stored, "left_semi"))
+        replaced = self.combine(old.unionByName(known.attach(written, "left_semi")))
+        new = replaced.unionByName(known.attach(written, "left_anti"))
         return new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.operators import joins, skew
-from lendscope.operators.batches import reduce_batches
+from lendscope.operators.batches import pack, reduce_batches, unpack
 from lendscope.operators.encoding import index_categories
 from lendscope.operators.profile import null_patterns, profile_table
 from lendscope.operators.quantiles import exact_quantiles
@@ -144,3 +144,13 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.shared_folder(spark)
+
+
+def test_packing_keeps_columns_types_and_nulls(spark):
+    values = [(1, 0.5, "a", None, True, 2**60, None), (None, -1e308, None, 2**31 - 1, None, None, 3.0)]
+    rows = local_table(spark, values * 3, "a INT, b DOUBLE, c STRING, d INT, e BOOLEAN, f BIGINT, g DOUBLE").coalesce(1)
+    (stored,) = pack(rows).toArrow().to_batches()
+    (batch,) = unpack(stored)
+    assert batch.schema.names == rows.columns
+    assert batch.drop_columns("c").schema.types == rows.drop("c").toArrow().schema.types
+    assert [tuple(row.values()) for row in batch.to_pylist()] == values * 3

@@ -3,12 +3,14 @@
 import os
 import random
 import time
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from lendscope.jobs.scoring import score_applications
+from lendscope.operators import joins
 from lendscope.plans import streams, streams_sql
 from lendscope.sources.filesystem import Location
 from lendscope.sources.loan_files import watch_lines
@@ -155,6 +157,34 @@ def test_a_small_batch_reads_a_small_part_of_a_large_table_and_lists_no_history(
     assert all("/batch=" in folder for folder in listed)
 
 
+def test_a_batch_of_a_stream_with_state_writes_one_file_per_bucket(spark, awkward, tmp_path):
+    streams.stream_label_applications(spark, awkward, str(tmp_path))
+    files = Counter(file.parent for file in (tmp_path / "arrivals").rglob("part-*.parquet"))
+    assert len(files) > 1 and set(files.values()) == {1}
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+@pytest.mark.parametrize("few_known_keys", [True, False])
+def test_a_large_batch_adds_and_replaces_rows(spark, tmp_path, monkeypatch, capsys, few_known_keys):
+    if not few_known_keys:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    table = StreamTable(spark, str(tmp_path), "key BIGINT, n BIGINT", add_counts(["key"]), "key")
+    table.upsert(spark.range(0, 2100, 7).selectExpr("nullif(id, 0) AS key", "1L AS n"), SEED)
+    changes = table.upsert_with_changes(spark.range(0, 2100, 3).selectExpr("nullif(id, 0) AS key", "2L AS n"), 0)
+
+    after = [(key, 2 if key % 7 else 3, 1) for key in range(3, 2100, 3)]
+    assert_same_rows(rows_of(changes), [(None, 2, 1), *after, *((key, 1, -1) for key in range(21, 2100, 21))])
+    changes.explain()
+    assert ("SortMergeJoin" not in capsys.readouterr().out) == few_known_keys
+
+
+def test_model_updates_cache_only_the_arrivals_for_a_count(spark, awkward, monkeypatch):
+    counted, cached = [], sink.cached
+    monkeypatch.setattr(sink, "cached", lambda rows: counted.append(rows) or cached(rows))
+    streams.stream_model_update(spark, awkward)
+    assert len(counted) == 1
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     inbox, loader = tmp_path / "inbox", FileLoader(spark, str(tmp_path / "job"))
     inbox.mkdir()
