@@ -31,7 +31,9 @@ class LabelledExamples(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = 180) -> None:
         super().__init__(spark, folder)
         self._days = days
-        self._arrivals = StreamTable(spark, f"{folder}/arrivals", _ARRIVAL, append, "loan_id")
+        # With messages ahead of reports, a scan for either side skips the other.
+        side = F.isnull("message_id")
+        self._arrivals = StreamTable(spark, f"{folder}/arrivals", _ARRIVAL, append, "loan_id", sort_first=[side])
         self._examples = StreamTable(spark, f"{folder}/examples", _EXAMPLE, append)
 
     def writer(self, messages: DataFrame, reports: DataFrame) -> DataStreamWriter:
@@ -53,7 +55,9 @@ class LabelledExamples(StreamJob):
         new = self._arrivals.upsert(arrivals, batch_id)
         earlier = self._arrivals.read(before=batch_id, near=new)
         # A pair is found exactly once: in the batch in which its second half arrives.
-        matches = self._match(new, new.unionByName(earlier)).unionByName(self._match(earlier, new))
+        matches = self._match(new, new.unionByName(earlier))
+        if earlier.inputFiles():
+            matches = matches.unionByName(self._match(earlier, new))
         return self._examples.upsert(matches, batch_id)
 
     def result(self) -> DataFrame:

@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators.joins import Lookup
@@ -61,13 +61,22 @@ def _bucket(key: str, buckets: int) -> Column:
 class StreamTable:
     """A table of the given ``schema`` that micro-batches change in the way ``combine`` says.
 
-    With a ``key``, it can be read for just some values of that column.
+    With a ``key``, it can be read for just some values of that column. Each bucket is then sorted by
+    ``sort_first`` and the key, so that Parquet can skip the rows which a filter on either would drop.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, combine: Combine, key: str | None = None, merge_at: int = 8
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        combine: Combine,
+        key: str | None = None,
+        merge_at: int = 8,
+        sort_first: Sequence[Column] = (),
     ) -> None:
         self._spark, self._folder, self._schema, self._key, self._merge_at = spark, folder, schema, key, merge_at
+        self._sort_first = sort_first
         self.combine = combine
 
     def _attempts(self, batch_id: int) -> OutputFolder:
@@ -121,20 +130,21 @@ class StreamTable:
         # is ignored, and every task writes a file of its own into every bucket.
         with adjusted(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             dealt = rows.withColumn("bucket", _bucket(self._key, buckets)).hint("rebalance", "bucket")
-            dealt.sortWithinPartitions("bucket", self._key).write.partitionBy("bucket").parquet(path)
+            dealt.sortWithinPartitions("bucket", *self._sort_first, self._key).write.partitionBy("bucket").parquet(path)
         return buckets
 
     def _write(self, rows: DataFrame, path: str, at_most: int | None = None) -> _Piece:
-        name, buckets = path.removeprefix(f"{self._folder}/"), 1
+        name = path.removeprefix(f"{self._folder}/")
         if not self._key:
-            rows.write.parquet(path)
-        elif at_most is not None:
-            buckets = self._write_buckets(rows, path, at_most)
-        else:
+            written = Observation()
+            rows.observe(written, F.count("*").alias("size")).write.parquet(path)
+            return _Piece(name, written.get["size"], 1)
+        if at_most is None:
             # The rows are read only once more, which doesn't repay compressing them.
             with adjusted(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}), cached(rows):
                 size = rows.count()
                 return _Piece(name, size, self._write_buckets(rows, path, size))
+        buckets = self._write_buckets(rows, path, at_most)
         return _Piece(name, self._scan([name]).count(), buckets)
 
     def _merge_small_pieces(self, pieces: Sequence[_Piece], path: str) -> Sequence[_Piece]:

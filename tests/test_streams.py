@@ -1,23 +1,25 @@
 """Arrival order, batch boundaries, replayed batches and restarts don't change what a stream job keeps."""
 
+import json
 import os
 import random
 import time
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from lendscope.jobs.scoring import score_applications
-from lendscope.operators import joins
+from lendscope.operators import joins, skew
 from lendscope.plans import streams, streams_sql
 from lendscope.sources.filesystem import Location
 from lendscope.sources.loan_files import watch_lines
 from lendscope.sources.tables import local_table, read_table
 from lendscope.streaming import sink
 from lendscope.streaming.intake import FileLoader
-from lendscope.streaming.sink import SEED, StreamTable, add_counts
+from lendscope.streaming.sink import SEED, StreamTable, add_counts, append
 from tests import made_up
 from tests.brute_force import usable_loans
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -163,6 +165,66 @@ def test_a_batch_of_a_stream_with_state_writes_one_file_per_bucket(spark, awkwar
     assert len(files) > 1 and set(files.values()) == {1}
 
 
+def test_a_scan_for_one_side_of_the_arrivals_skips_the_other(spark, tmp_path, monkeypatch):
+    loans, day = 100_000, "TIMESTAMP_NTZ '2025-03-01'"
+    monkeypatch.setattr(sink, "ROWS_PER_BUCKET", 2 * loans)
+    messages = spark.range(loans).selectExpr("id AS message_id", "id AS loan_id", f"{day} AS submitted_at")
+    reports = spark.range(loans).selectExpr("id AS report_id", "id AS loan_id", "1 AS target", f"{day} AS reported_at")
+    messages.write.parquet(f"{tmp_path}/application_feed.parquet")
+    reports.write.parquet(f"{tmp_path}/loan_outcomes.parquet")
+    assert streams.stream_label_applications(spark, str(tmp_path), f"{tmp_path}/job").count() == loans
+
+    arrivals = spark.read.parquet(f"{tmp_path}/job/arrivals", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    for id_column in ("message_id", "report_id"):
+        side = arrivals.where(f"{id_column} IS NOT NULL").select("loan_id")
+        assert len(side.collect()) == loans
+        scan = side._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert loans <= scan.metrics().apply("numOutputRows").value() < 1.5 * loans
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_a_batch_without_earlier_arrivals_looks_for_hot_loans_once_per_side(spark, lone, monkeypatch):
+    sketched, grouped = [], skew.grouped_for_sketches
+    monkeypatch.setattr(skew, "grouped_for_sketches", lambda rows: sketched.append(rows) or grouped(rows))
+    streams.stream_label_applications(spark, lone)
+    assert len(sketched) == 2
+
+
+def test_copies_match_once_and_null_loans_or_times_never_whichever_side_is_first(spark, tmp_path):
+    sent, reported = datetime(2025, 3, 1), datetime(2025, 3, 4)
+
+    def message(message_id, loan_id, at=sent):
+        return {"message_id": message_id, "loan_id": loan_id, "submitted_at": at}
+
+    def report(report_id, loan_id, at=reported, target=1):
+        return {"report_id": report_id, "loan_id": loan_id, "reported_at": at, "target": target}
+
+    batches = [
+        ([message(1, None)], [report(1, None)]),
+        ([message(2, 10), message(2, 10), message(3, 10, None)], [report(2, 20), report(3, None)]),
+        ([], []),
+        ([message(2, 10), message(4, 20)], [report(2, 20), report(4, 10), report(5, 10, None)]),
+        ([message(5, None)], [report(4, 10), report(6, 10, target=None)]),
+    ]
+    for number, batch in enumerate(batches):
+        for name, rows in zip(["application_feed", "loan_outcomes"], batch):
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(made_up.as_arrow(name, rows), tmp_path / f"{name}.parquet" / f"{number}.parquet")
+        examples = streams.stream_label_applications(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_same_rows(rows_of(examples), [(2, 4, 10, 1, 3), (4, 2, 20, 1, 3)])
+
+
+@pytest.mark.parametrize("size", [0, 50])
+def test_a_piece_without_buckets_is_counted_by_the_job_that_writes_it(spark, tmp_path, size):
+    tracker = spark.sparkContext.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+    StreamTable(spark, str(tmp_path), "id BIGINT", append).upsert(spark.range(size), 0)
+    assert len(set(tracker.getJobIdsForGroup()) - earlier_jobs) == 1
+
+    (manifest,) = tmp_path.rglob("pieces.json")
+    assert [rows for _, rows, _ in json.loads(manifest.read_text())] == [size]
+
+
 @pytest.mark.usefixtures("too_large_to_broadcast")
 @pytest.mark.parametrize("few_known_keys", [True, False])
 def test_a_large_batch_adds_and_replaces_rows(spark, tmp_path, monkeypatch, capsys, few_known_keys):
