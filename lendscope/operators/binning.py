learn_bucket_edges: rank only values that can be the best edge

Symptom: Learning edges from 58 MB of loans wrote and read 245 MB of shuffle.
Evidence: Every distinct value of the five features was shuffled four times: to count it (84 MB), to cut ranges (53 MB), and for the running totals of each of the two levels (54 MB each).
Fix: Count loans in a bounded number of cells first, rule out the cells whose greatest possible gain is below one already reached, and count and rank single values only in the rest, which gives exactly the same edges.
Effect: at 1 GB of input CPU 642 -> 390 s, shuffle 1.69 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 570 -> 109 MB; at 6 GB of input CPU 2240 -> 956 s, shuffle 7.27 -> 0.63 GB, spill 2.85 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 1275 -> 168 MB; with hot keys, at 1 GB of input CPU 671 -> 365 s, shuffle 1.59 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 570 -> 109 MB.

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope.functions.numeric import clamp
 from lendscope.functions.sql_text import constant, for_each, identifier
 from lendscope.operators.columns import complete, name_positions, stack, stack_numbers
 from lendscope.operators.quantiles import exact_quantiles
@@ -18,6 +19,12 @@ RAREST_BIN = 100
 # An edge leaves at least one loan in this many on either side.
 SMALLEST_BUCKET = 20
 _LEAST_GAIN = 1e-6
+# A bound on gains is raised by this factor, so that rounding can't rule out an edge.
+_ROUNDING_MARGIN = 1 + 1e-5
+# Edges are sought in cells of neighbouring values, on a log scale that reaches so many doublings either way
+# from 1. A column thus has at most 262,145 cells, whatever its size. They decide the cost, never the result.
+_CELLS_PER_DOUBLING = 2048
+_DOUBLINGS = 32
 
 # Per continuous feature, its different cuts in ascending order.
 Cuts = Mapping[str, Sequence[float]]
@@ -77,19 +84,71 @@ def information_value(bins: DataFrame, features: Sequence[str]) -> DataFrame:
     return complete(valued, "feature", features, ["n_bins"])
 
 
-def _best_edges(steps: DataFrame, node: Column, below: Sequence[Column], through: Sequence[Column]) -> DataFrame:
-    """The best edge of each node, whose loans and defaults are those counted ``through`` it less those ``below``."""
+def _cell(value: Column) -> Column:
+    """The number of the value's cell, which never falls as the value rises."""
+    doublings = F.log2(clamp(F.abs(value), 2.0**-_DOUBLINGS, 2.0**_DOUBLINGS)) + _DOUBLINGS
+    return (F.signum(value) * doublings * _CELLS_PER_DOUBLING).cast("int")
+
+
+def _in_node(cells: DataFrame, node: str, below: Sequence[Column], through: Sequence[Column]) -> DataFrame:
+    """Each cell with the node's counts on either side of the cell's start.
+
+    The node's loans and defaults are those counted ``through`` it less those ``below``.
+    """
     (n_below, defaults_below), (n_through, defaults_through) = below, through
-    lower = F.col("n_before") - n_below, F.col("defaults_before") - defaults_below
-    upper = n_through - F.col("n_before"), defaults_through - F.col("defaults_before")
+    sides = {
+        "n_lower": F.col("n_before") - n_below,
+        "n_upper": n_through - F.col("n_before"),
+        "defaults_lower": F.col("defaults_before") - defaults_below,
+        "defaults_upper": defaults_through - F.col("defaults_before"),
+    }
+    placed = cells.withColumns({"node": F.lit(node), **sides})
+    return placed.select("position", "node", "cell", "n", "defaults", "n_total", *sides)
+
+
+def _edge_after(n: Column | int, defaults: Column | int) -> dict[str, Column]:
+    """The gain and the sides of an edge that lies so many loans and defaults past the start of its cell."""
+    lower = F.col("n_lower") + n, F.col("defaults_lower") + defaults
+    upper = F.col("n_upper") - n, F.col("defaults_upper") - defaults
     # With the impurities brought over one denominator, equal gains are equal doubles.
     imbalance = lower[1].cast("double") * upper[0] - upper[1].cast("double") * lower[0]
     gain = F.try_divide(imbalance * imbalance, lower[0].cast("double") * upper[0] * (lower[0] + upper[0]))
     sides = {"n_lower": lower[0], "n_upper": upper[0], "defaults_lower": lower[1], "defaults_upper": upper[1]}
-    edges = steps.withColumns({"node": node, "edge": F.col("value"), "gain": gain, **sides})
-    roomy = F.least("n_lower", "n_upper") * SMALLEST_BUCKET >= F.col("n_total")
-    best = F.max_by(F.struct("edge", "gain", *sides), F.struct("gain", -F.col("edge"))).alias("best")
-    chosen = edges.where(roomy & (F.col("gain") > _LEAST_GAIN)).groupBy("position", "node").agg(best)
+    return {"gain": gain, **sides}
+
+
+def _roomy(n_lower: Column, n_upper: Column) -> Column:
+    return F.least(n_lower, n_upper) * SMALLEST_BUCKET >= F.col("n_total")
+
+
+def _promising(cells: DataFrame) -> DataFrame:
+    """The cells that may hold the best edge of their node.
+
+    The gain is convex in the defaulters and repayers below an edge. So no edge within a cell gains more
+    than the best of four extremes: none of the cell below it, just its defaulters, just its repayers, or
+    all of it. A cell is ruled out if the start of some other cell does better than that.
+    """
+    n, defaults, n_lower, n_upper = map(F.col, ["n", "defaults", "n_lower", "n_upper"])
+    extremes = [(0, 0), (defaults, defaults), (n - defaults, 0), (n, defaults)]
+    at_start, *further = (_edge_after(*extreme)["gain"] for extreme in extremes)
+    best_starts = cells.where(_roomy(n_lower, n_upper)).groupBy("position", "node").agg(F.max(at_start).alias("bar"))
+    with_room = cells.where(_roomy(n_lower + n, n_upper)).join(F.broadcast(best_starts), ["position", "node"], "left")
+    may_win = F.greatest(at_start, *further) * _ROUNDING_MARGIN >= F.greatest("bar", F.lit(_LEAST_GAIN))
+    # The extremes say nothing about a cell that reaches out of the node.
+    reaches_out = (n_lower < 0) | (n_upper < n)
+    return with_room.where(may_win | reaches_out).drop("bar", "n", "defaults")
+
+
+def _best_edges(values: DataFrame, cells: DataFrame) -> DataFrame:
+    """The best edge of each node of ``cells``, found by trying all ``values`` in its promising cells."""
+    keys, promising = ["position", "cell"], F.broadcast(checkpoint(_promising(cells)))
+    counts = default_counts(values.join(promising, keys, "left_semi"), [*keys, "value"])
+    steps = running_totals(checkpoint(counts), keys, [F.asc("value")], ["n", "defaults"])
+    tried = steps.select(*keys, F.col("value").alias("edge"), "n_before", "defaults_before").join(promising, keys)
+    measures = _edge_after(F.col("n_before"), F.col("defaults_before"))
+    allowed = _roomy(F.col("n_lower"), F.col("n_upper")) & (F.col("gain") > _LEAST_GAIN)
+    best = F.max_by(F.struct("edge", *measures), F.struct("gain", -F.col("edge"))).alias("best")
+    chosen = tried.withColumns(measures).where(allowed).groupBy("position", "node").agg(best)
     return chosen.select("position", "node", "best.*")
 
 
@@ -97,24 +156,21 @@ def learn_edges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: the edge that best parts 'all' its loans by label, and those of its two sides.
 
     An edge is a value, and parts the loans below it from the rest. Its ``gain`` is the fall in impurity,
-    which is a set's defaulters times its repayers over its size. Every value is tried; ties go to the smallest.
+    which is a set's defaulters times its repayers over its size. It is the best of all values; ties go to
+    the smallest. Loans are first counted per cell of neighbouring values, and single values are shuffled
+    only from the cells that those counts can't rule out.
     """
-    counts = default_counts(stack_numbers(rows, columns, ["target"]), ["position", "value"])
-    steps = running_totals(checkpoint(counts), ["position"], [F.asc("value")], ["n", "defaults"])
+    # Three passes follow, whose counts fit together only if they see the very same rows.
+    loans = checkpoint(rows.select(*map(identifier, dict.fromkeys([*columns, "target"]))))
+    values = stack_numbers(loans, columns, ["target"]).withColumn("cell", _cell(F.col("value")))
+    counts = default_counts(values, ["position", "cell"])
+    cells = checkpoint(running_totals(checkpoint(counts), ["position"], [F.asc("cell")], ["n", "defaults"]))
     nothing, everything = [F.lit(0), F.lit(0)], [F.col("n_total"), F.col("defaults_total")]
-    roots = checkpoint(_best_edges(steps, F.lit("all"), nothing, everything))
+    roots = checkpoint(_best_edges(values, _in_node(cells, "all", nothing, everything)))
 
     # There is one root per column.
-    splits = roots.selectExpr("position", "edge AS root", "n_lower AS root_n", "defaults_lower AS root_defaults")
-    is_lower, lower_side = F.col("value") < F.col("root"), [F.col("root_n"), F.col("root_defaults")]
-
-    def by_side(if_lower: Sequence[Column], if_upper: Sequence[Column]) -> list[Column]:
-        return [F.when(is_lower, low).otherwise(high) for low, high in zip(if_lower, if_upper)]
-
-    sides = _best_edges(
-        steps.join(F.broadcast(splits), "position"),
-        F.when(is_lower, "lower").otherwise("upper"),
-        by_side(nothing, lower_side),
-        by_side(lower_side, everything),
-    )
+    splits = roots.selectExpr("position", "n_lower AS root_n", "defaults_lower AS root_defaults")
+    parted, lower_side = cells.join(F.broadcast(splits), "position"), [F.col("root_n"), F.col("root_defaults")]
+    lower, upper = _in_node(parted, "lower", nothing, lower_side), _in_node(parted, "upper", lower_side, everything)
+    sides = _best_edges(values, lower.unionByName(upper))
     return name_positions(roots.unionByName(sides), columns, "feature")
